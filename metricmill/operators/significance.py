@@ -50,10 +50,14 @@ def welch_test(rows: DataFrame, value: str, by: Sequence[str] = (), **more: Colu
 
     These three are null if an arm has under two values or both arms are constant.
     """
+    return welch_from_moments(sample_moments(rows, value, by, **more))
+
+
+def welch_from_moments(moments: DataFrame) -> DataFrame:
+    """``welch_test`` for rows that already hold the moments of both arms."""
     sizes = [F.col(name) for name in SIZES]
     a, b = (F.try_divide(f"var_{arm}", size) for arm, size in zip(ARMS, sizes))
     spread = F.try_divide(a * a, sizes[0] - 1) + F.try_divide(b * b, sizes[1] - 1)
-    moments = sample_moments(rows, value, by, **more)
     return _t_test(moments, a + b, F.try_divide((a + b) ** 2, spread))
 
 

@@ -75,6 +75,11 @@ def audience_drop_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.lost_users(read_feed(spark, data_dir), defaults.AUDIENCE_DROP_DATE)
 
 
+def user_activity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated weekly percentiles of views, likes and CTR per user."""
+    return segments.usage_percentiles(read_feed(spark, data_dir))
+
+
 def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-time feed users per day and source, with the running total."""
     return lifecycle.new_users(read_feed(spark, data_dir))

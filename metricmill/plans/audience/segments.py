@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, count_likes, count_views
 from metricmill.functions.numeric import sums, total
-from metricmill.functions.times import utc_date
-from metricmill.operators.reshape import SLICE, WHOLE, slices
+from metricmill.functions.times import utc_date, week_start
+from metricmill.operators.reshape import SLICE, WHOLE, metric_rows, slices
 from metricmill.periods import Period, within
 from metricmill.storage.workspace import materialize
 
 AUDIENCE_DIMENSIONS = ("gender", "age", "os", "source", "country")
 
+# An estimated percentile's rank is off by at most one part in this many.
+RANK_ACCURACY = 2000
+
 
 def breakdown(feed: DataFrame, dimensions: Sequence[str] = AUDIENCE_DIMENSIONS) -> DataFrame:
     """Users, their share of all users, views and likes for each value of each dimension."""
@@ -88,3 +91,21 @@ def lost_users(
         (shortfall / baseline_days).alias("lost_users"),
         F.rank().over(Window.partitionBy("level").orderBy(shortfall.desc())).alias("loss_rank"),
     )
+
+
+def usage_percentiles(feed: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per week, estimated percentiles of views, likes and CTR per user, found without sorting."""
+    users = feed.groupBy(week_start().alias("week_start"), "user_id").agg(count_views(), count_likes())
+    values = metric_rows(
+        users.withColumn("ctr", F.try_divide("likes", "views")),
+        ["week_start"],
+        ["views", "likes", "ctr"],
+    )
+    estimates = F.percentile_approx("value", [pct / 100 for pct in percents], RANK_ACCURACY)
+    return (
+        values.where("value IS NOT NULL")
+        .groupBy("week_start", "metric")
+        .agg(F.count("*").alias("num_users"), estimates.alias("estimates"))
+        .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
+        .selectExpr("week_start", "metric", "pct", "num_users", "estimates[position] AS estimate")
+    )

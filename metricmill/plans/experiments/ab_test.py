@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
 from metricmill.operators.resampling import poisson_bootstrap
-from metricmill.operators.reshape import metric_rows, stack, stack_labelled
+from metricmill.operators.reshape import literal_rows, metric_rows, stack, stack_labelled
 from metricmill.operators.shapes import histogram
 from metricmill.operators.significance import SIZES, mann_whitney_test, student_test, welch_test
 from metricmill.periods import Period, within
@@ -72,9 +72,7 @@ def run_ab_test(
         metric: rows.select("exp_group", F.col(column).alias("value"))
         for metric, (rows, column) in sources.items()
     }
-    every_metric = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(samples))).alias("metric")
-    )
+    every_metric = literal_rows(spark, ([metric] for metric in samples), "metric string")
     observed = assign_arms(stack_labelled("metric", samples), [pair])
     values = materialize(stack(observed.select("metric", "arm", "value"), every_metric))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from metricmill.functions import ColumnOrName
 from metricmill.functions.actions import count_likes, count_views
 from metricmill.operators.ratios import Ratio
-from metricmill.operators.reshape import one_row_each
+from metricmill.operators.reshape import literal_rows, one_row_each
 from metricmill.operators.significance import ARMS
 from metricmill.periods import Period
 
@@ -51,8 +51,7 @@ def assign_arms(rows: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
 
 def pair_rows(spark: SparkSession, pairs: Sequence[Pair]) -> DataFrame:
     """One row per pair. Stacked under the units, it gives a pair without data its result row."""
-    rows = one_row_each(*(dict(zip(PAIR_KEY, map(F.lit, pair))) for pair in pairs))
-    return spark.range(1, numPartitions=1).select(rows)
+    return literal_rows(spark, pairs, "control_group int, treatment_group int")
 
 
 def run_label(period: Period, pairs: Sequence[Pair], seed: int | None = None) -> str:

@@ -42,7 +42,7 @@ def quarter_totals(users: DataFrame, *more: Column) -> DataFrame:
     return quarters.agg(F.count_distinct("user_id").alias("users"), *sums(*COUNTERS), *more)
 
 
-def metric_series(totals: DataFrame) -> DataFrame:
+def metric_series(totals: DataFrame, *keep: str) -> DataFrame:
     """One ``value`` per ``metric`` and quarter hour in which the metric's log has rows."""
     candidates = one_row_each(
         *(
@@ -50,8 +50,8 @@ def metric_series(totals: DataFrame) -> DataFrame:
             for name, (log, value) in _metrics().items()
         )
     )
-    values = totals.select(*QUARTER_KEY, candidates).where("log = of_log")
-    return values.select("metric", "ts", "value")
+    values = totals.select("*", candidates).where("log = of_log")
+    return values.select("metric", "ts", "value", *keep)
 
 
 def log_series(feed: DataFrame, messages: DataFrame) -> DataFrame:

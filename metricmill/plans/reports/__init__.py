@@ -3,5 +3,3 @@
 # The reports go out at this UTC hour and cover the days up to yesterday.
 REPORT_HOUR = 11
 REPORT_DAYS = 7
-
-DATE_PATTERN = "dd-MM-yyyy"

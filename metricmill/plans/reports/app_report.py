@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.actions import LIKE, MESSAGE, VIEW
 from metricmill.functions.numeric import round_half_even, total
-from metricmill.operators.reshape import stack
+from metricmill.operators.reshape import literal_rows, stack
 from metricmill.periods import Period, within
 from metricmill.plans.audience.activity import ACTIVITY_DIMENSIONS, activity_slices, app_activity
 from metricmill.plans.audience.lifecycle import weekly_statuses
-from metricmill.plans.reports import DATE_PATTERN, REPORT_DAYS
-from metricmill.storage.outbox import Outbox
+from metricmill.plans.reports import REPORT_DAYS
+from metricmill.storage.outbox import MESSAGE_SCHEMA, Outbox
 from metricmill.storage.tables import publish
 from metricmill.storage.workspace import materialize_all
 
@@ -53,12 +53,8 @@ def send_app_report(feed: DataFrame, messages: DataFrame, run_date: date, output
     publish(output, run_date, {**by_dimension, "daily_ctr": ctr, "lifecycle": lifecycle})
 
     spark = feed.sparkSession
-    day = F.date_format(F.lit(run_date), DATE_PATTERN)
-    announcement = spark.range(1, numPartitions=1).select(
-        F.lit(f"app-report/{run_date}").alias("message_id"),
-        F.format_string("App report for %s: feed and messenger", day).alias("text"),
-    )
-    Outbox(spark, f"{output}/outbox").post(announcement)
+    message = (f"app-report/{run_date}", f"App report for {run_date:%d-%m-%Y}: feed and messenger")
+    Outbox(spark, f"{output}/outbox").post(literal_rows(spark, [message], MESSAGE_SCHEMA))
 
     return stack(
         slices.withColumnsRenamed(

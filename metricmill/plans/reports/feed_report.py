@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.text import shown
-from metricmill.operators.reshape import stack
+from metricmill.operators.reshape import literal_rows
 from metricmill.periods import Period, within
-from metricmill.plans.reports import DATE_PATTERN, REPORT_DAYS
+from metricmill.plans.reports import REPORT_DAYS
 from metricmill.plans.reports.kpis import KPI_LABELS, daily_kpis, kpi_changes
 from metricmill.storage.outbox import Outbox
 from metricmill.storage.tables import publish
@@ -27,7 +27,7 @@ def digest_lines(changes: DataFrame) -> DataFrame:
     )
     # The first KPI's row also yields the heading.
     line_numbers = F.when(position == 1, F.lit([0, 1])).otherwise(F.array(position))
-    heading = F.date_format("date", DATE_PATTERN)
+    heading = F.date_format("date", "dd-MM-yyyy")
     return changes.withColumn("line_no", F.explode(line_numbers)).select(
         "date", "line_no", F.when(F.col("line_no") == 0, heading).otherwise(kpi_line).alias("line")
     )
@@ -55,9 +55,8 @@ def send_feed_report(feed: DataFrame, run_date: date, output: str) -> DataFrame:
     publish(output, run_date, {"feed_kpis": report})
 
     spark = feed.sparkSession
-    expected = spark.range(1, numPartitions=1).select(
-        F.lit(week.last).alias("date"), F.explode(F.lit(list(KPI_LABELS))).alias("metric")
-    )
+    every_kpi = ((week.last, metric) for metric in KPI_LABELS)
+    expected = literal_rows(spark, every_kpi, "date date, metric string")
     yesterday = expected.join(report, ["date", "metric"], "left")
     Outbox(spark, f"{output}/outbox").post(digest_messages(digest_lines(yesterday)))
     return report

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.errors import SchemaError
-from metricmill.sources.schemas import FEED, MESSAGES, Table
+from metricmill.sources.schemas import (
+    FEED,
+    MESSAGES,
+    MOBILE_PLANS,
+    MOBILE_SUBSCRIBERS,
+    MOBILE_USAGE,
+    Table,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -26,6 +33,12 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_feed(spark, data_dir), read_messages(spark, data_dir)
 
 
+def read_mobile_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ...]:
+    """The mobile operator's usage records, subscribers and plans."""
+    tables = (MOBILE_USAGE, MOBILE_SUBSCRIBERS, MOBILE_PLANS)
+    return tuple(read_table(spark, data_dir, table) for table in tables)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
