@@ -1,12 +1,15 @@
 """Both logs as one activity log, and its daily slices by action, OS and traffic source."""
 
-from pyspark.sql import Column, DataFrame, Window
+import itertools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, message_action
 from metricmill.functions.numeric import round_half_even, sums
 from metricmill.functions.sketches import estimate_of_union, sketch_of
 from metricmill.functions.times import utc_date
+from metricmill.operators.cubes import distinct_by_dimension, distinct_by_sets
 from metricmill.operators.ranking import top_k
 from metricmill.operators.reshape import SLICE, WHOLE, slices, stack_labelled
 
@@ -29,12 +32,10 @@ def with_daily_users(activity: DataFrame) -> DataFrame:
 
 def activity_slices(activity: DataFrame) -> DataFrame:
     """Exact users and actions per date and single dimension value."""
-    sliced = slices(
-        _user_actions(activity), ["date", "user_id", "num_actions"], ACTIVITY_DIMENSIONS, True
-    )
-    return _relative_to_app(_count(sliced.groupBy("date", *SLICE)), "dimension").where(
-        F.col("dimension") != WHOLE
+    counts = distinct_by_dimension(
+        _user_actions(activity), ["date"], "user_id", ACTIVITY_DIMENSIONS, ["num_actions"]
     )
+    return _relative_to_app(counts, "dimension").where(F.col("dimension") != WHOLE)
 
 
 def estimated_activity_slices(activity: DataFrame) -> DataFrame:
@@ -45,23 +46,20 @@ def estimated_activity_slices(activity: DataFrame) -> DataFrame:
     counts = (
         slices(combinations, ["date", "num_actions", "users"], ACTIVITY_DIMENSIONS, True)
         .groupBy("date", *SLICE)
-        .agg(*sums("num_actions"), estimate_of_union("users").alias("num_users"))
+        .agg(*sums("num_actions"), estimate_of_union("users").alias("units"))
     )
     return _relative_to_app(counts, "dimension").where(F.col("dimension") != WHOLE)
 
 
 def activity_combinations(activity: DataFrame) -> DataFrame:
     """Users and actions per date for every subset of the dimensions, named in ``sliced_by``."""
-    subsets = [
-        ["date", *(name for bit, name in enumerate(ACTIVITY_DIMENSIONS) if mask >> bit & 1)]
-        for mask in range(2 ** len(ACTIVITY_DIMENSIONS))
-    ]
-    used = F.concat_ws("+", *(F.when(F.grouping(name) == 0, name) for name in ACTIVITY_DIMENSIONS))
-    sliced_by = F.when(used == "", WHOLE).otherwise(used).alias("sliced_by")
-    cube = _user_actions(activity).groupingSets(subsets, "date", *ACTIVITY_DIMENSIONS)
-    return _relative_to_app(_count(cube, sliced_by), "sliced_by").select(
-        "date", "sliced_by", *ACTIVITY_DIMENSIONS, "num_users", "num_actions", "per_user"
-    )
+    subsets = {
+        "+".join(subset) or WHOLE: subset
+        for size in range(len(ACTIVITY_DIMENSIONS) + 1)
+        for subset in itertools.combinations(ACTIVITY_DIMENSIONS, size)
+    }
+    cube = distinct_by_sets(_user_actions(activity), ["date"], "user_id", subsets, ["num_actions"])
+    return _relative_to_app(cube, "sliced_by").drop("dau")
 
 
 def busiest_users(activity: DataFrame, places: int = 5) -> DataFrame:
@@ -75,17 +73,15 @@ def busiest_users(activity: DataFrame, places: int = 5) -> DataFrame:
 
 
 def _user_actions(activity: DataFrame) -> DataFrame:
-    """Merge a user's like rows before the slices multiply them."""
     users = activity.groupBy("date", "user_id", *ACTIVITY_DIMENSIONS)
     return users.agg(F.count("*").alias("num_actions"))
 
 
-def _count(groups, *more: Column) -> DataFrame:
-    return groups.agg(F.count_distinct("user_id").alias("num_users"), *sums("num_actions"), *more)
-
-
 def _relative_to_app(counts: DataFrame, slice_name: str) -> DataFrame:
     """Add the whole app's ``dau``, and ``per_user``, which divides by it and not by the slice."""
-    whole_app = F.when(F.col(slice_name) == WHOLE, F.col("num_users"))
-    with_dau = counts.withColumn("dau", F.max(whole_app).over(Window.partitionBy("date")))
-    return with_dau.withColumn("per_user", round_half_even(F.try_divide("num_actions", "dau"), 2))
+    whole_app = F.when(F.col(slice_name) == WHOLE, F.col("units"))
+    return (
+        counts.withColumn("dau", F.max(whole_app).over(Window.partitionBy("date")))
+        .withColumn("per_user", round_half_even(F.try_divide("num_actions", "dau"), 2))
+        .withColumnRenamed("units", "num_users")
+    )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, count_likes, count_views
-from metricmill.functions.numeric import sums, total
+from metricmill.functions.numeric import total
 from metricmill.functions.times import utc_date, week_start
-from metricmill.operators.reshape import SLICE, WHOLE, metric_rows, slices
+from metricmill.operators.cubes import distinct_by_dimension, distinct_by_sets
+from metricmill.operators.reshape import SLICE, WHOLE, metric_rows
 from metricmill.periods import Period, within
 from metricmill.storage.workspace import materialize
 
@@ -26,15 +27,11 @@ RANK_ACCURACY = 2000
 def breakdown(feed: DataFrame, dimensions: Sequence[str] = AUDIENCE_DIMENSIONS) -> DataFrame:
     """Users, their share of all users, views and likes for each value of each dimension."""
     users = feed.groupBy("user_id", *dimensions).agg(count_views(), count_likes())
-    counts = materialize(
-        slices(users, ["user_id", "views", "likes"], dimensions, with_whole=True)
-        .groupBy(*SLICE)
-        .agg(F.count_distinct("user_id").alias("num_users"), *sums("views", "likes"))
-    )
+    counts = materialize(distinct_by_dimension(users, [], "user_id", dimensions, ["views", "likes"]))
     is_whole = F.col("dimension") == WHOLE
-    share = F.col("num_users") / counts.where(is_whole).select("num_users").scalar()
+    share = F.col("units") / counts.where(is_whole).select("units").scalar()
     return counts.where(~is_whole).select(
-        *SLICE, "num_users", share.alias("user_share"), "views", "likes"
+        *SLICE, F.col("units").alias("num_users"), share.alias("user_share"), "views", "likes"
     )
 
 
@@ -50,12 +47,14 @@ def overlap(activity: DataFrame, dimensions: Sequence[str] = ("os", "source")) -
         .when(F.sum("feed_rows").over(by_user) == 0, "messenger_only")
         .otherwise("both")
     )
-    kept = ["segment", "user_id", "feed_rows", "message_rows"]
-    return (
-        slices(users.withColumn("segment", segment), kept, dimensions, with_whole=True)
-        .groupBy("segment", *SLICE)
-        .agg(F.count_distinct("user_id").alias("num_users"), *sums("feed_rows", "message_rows"))
+    counts = distinct_by_dimension(
+        users.withColumn("segment", segment),
+        ["segment"],
+        "user_id",
+        dimensions,
+        ["feed_rows", "message_rows"],
     )
+    return counts.withColumnRenamed("units", "num_users")
 
 
 def lost_users(
@@ -68,18 +67,16 @@ def lost_users(
 
     Each dimension is a ``level`` with its own ranking, and so is their combination.
     """
-    levels = dict.fromkeys([*((name,) for name in dimensions), tuple(dimensions)])
-    level = F.concat_ws("_", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
-    daily = (
+    levels = {name: [name] for name in dimensions} | {"_".join(dimensions): dimensions}
+    visits = (
         within(feed, Period(day - timedelta(baseline_days), day))
         .select(utc_date().alias("date"), "user_id", *dimensions)
         .distinct()
-        .groupingSets([["date", *columns] for columns in levels], "date", *dimensions)
-        .agg(level.alias("level"), F.count_distinct("user_id").alias("users"))
     )
+    daily = distinct_by_sets(visits, ["date"], "user_id", levels)
     on_the_day = F.col("date") == day
-    segments = daily.groupBy("level", *dimensions).agg(
-        total("users", on_the_day).alias("day_users"), total("users", ~on_the_day).alias("before")
+    segments = daily.groupBy(F.col("sliced_by").alias("level"), *dimensions).agg(
+        total("units", on_the_day).alias("day_users"), total("units", ~on_the_day).alias("before")
     )
     # Whole numbers are ranked, so that equal losses tie whatever the division rounds to.
     shortfall = F.col("before") - F.col("day_users") * baseline_days

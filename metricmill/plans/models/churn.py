@@ -14,7 +14,6 @@ from metricmill.plans.models.evaluation import Scored, classifier_quality, score
 from metricmill.plans.models.training import (
     Features,
     binary_label,
-    chance_of_one,
     learn,
     logistic_regression,
     with_split,
@@ -37,7 +36,7 @@ def bank_churn(customers: DataFrame) -> Scored:
         categorical=["products", "city", clean_label("family_status"), clean_label("education")],
     )
     rows = with_split(customers, "customer_id", binary_label("churned"))
-    estimates = learn(rows, ["customer_id"], features, logistic_regression(), chance_of_one(), 0.5)
+    estimates = learn(rows, ["customer_id"], features, logistic_regression(), prior=0.5)
     return scored_classes("bank_churn", estimates, "customer_id")
 
 
@@ -65,9 +64,7 @@ def feed_churn(feed: DataFrame, monday: date) -> Scored:
             *AUDIENCES,
         ]
     )
-    estimates = learn(
-        examples, ["user_id", "week"], features, logistic_regression(), chance_of_one(), 0.5
-    )
+    estimates = learn(examples, ["user_id", "week"], features, logistic_regression(), prior=0.5)
     predictions = materialize(
         estimates.where(F.col("week") == monday).selectExpr(
             "user_id", "int(active_days) AS active_days", "gone", "estimate AS score"

@@ -1,19 +1,15 @@
 """Sort shop comments into positive and negative by their words."""
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.text import words
 from metricmill.plans.models.evaluation import Scored, scored_classes
-from metricmill.plans.models.training import (
-    binary_label,
-    chance_of_one,
-    learn,
-    logistic_regression,
-    with_split,
-)
+from metricmill.plans.models.training import binary_label, learn, with_split
 
 # The model keeps a weight for this many of the commonest words, which bounds its size.
 VOCABULARY_SIZE = 2**18
@@ -30,7 +26,9 @@ def comment_sentiment(comments: DataFrame) -> Scored:
             IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
             Normalizer(inputCol="weights", outputCol="features"),
             # Standardizing would blow up the weights of rare words.
-            logistic_regression(penalty=1e-4).setStandardization(False),
+            LogisticRegression(
+                labelCol="target", regParam=1e-4, standardization=False, maxIter=30, tol=1e-3
+            ),
         ]
     )
     rows = with_split(comments, "comment_id", binary_label("is_negative")).select(
@@ -40,5 +38,6 @@ def comment_sentiment(comments: DataFrame) -> Scored:
         "target",
         F.array_append(words("body"), _ALWAYS_PRESENT).alias("words"),
     )
-    estimates = learn(rows, ["comment_id"], None, pipeline, chance_of_one(), 0.5)
+    chance_negative = vector_to_array(F.col("probability"))[1]
+    estimates = learn(rows, ["comment_id"], None, pipeline, chance_negative, prior=0.5)
     return scored_classes("comment_sentiment", estimates, "comment_id")

@@ -9,10 +9,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import TargetEncoder
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +53,12 @@ def binary_label(column: str) -> Column:
     return F.when(F.col(column).isin(0, 1), F.col(column))
 
 
-def logistic_regression(penalty: float = 1e-3) -> LogisticRegression:
-    """A classifier whose ridge penalty keeps it finite on separable data."""
-    return LogisticRegression(labelCol="target", regParam=penalty, maxIter=30, tol=1e-4)
+def logistic_regression() -> GeneralizedLinearRegression:
+    """A classifier that predicts a probability and needs only a handful of passes over the rows.
+
+    Its ridge penalty keeps it finite on separable data.
+    """
+    return GeneralizedLinearRegression(labelCol="target", family="binomial", regParam=1e-3, tol=1e-2)
 
 
 def linear_regression() -> LinearRegression:
@@ -64,11 +66,6 @@ def linear_regression() -> LinearRegression:
     return LinearRegression(labelCol="target", solver="normal", regParam=1e-4)
 
 
-def chance_of_one() -> Column:
-    """A fitted classifier's probability of the label 1."""
-    return vector_to_array(F.col("probability"))[1]
-
-
 @dataclass(frozen=True)
 class Features:
     """The expressions that a model learns from. No missing or unseen value ever drops a row.

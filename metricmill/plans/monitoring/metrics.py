@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, count_likes, count_views
 from metricmill.functions.numeric import round_half_even, sums
 from metricmill.functions.times import clock_label, quarter_start, utc_date
-from metricmill.operators.reshape import one_row_each, stack_labelled
+from metricmill.operators.reshape import one_row_each, stack, stack_labelled
 
 METRIC_LABELS = {
     "users_feed": "Feed users",
@@ -37,9 +37,9 @@ def user_quarters(events: DataFrame, *more: Column) -> DataFrame:
 
 
 def quarter_totals(users: DataFrame, *more: Column) -> DataFrame:
-    """The counters and the exact ``users`` of each log's quarter hours that have rows."""
+    """From ``user_quarters``: the counters and exact ``users`` per log and quarter hour."""
     quarters = users.groupBy(*QUARTER_KEY)
-    return quarters.agg(F.count_distinct("user_id").alias("users"), *sums(*COUNTERS), *more)
+    return quarters.agg(F.count("*").alias("users"), *sums(*COUNTERS), *more)
 
 
 def metric_series(totals: DataFrame, *keep: str) -> DataFrame:
@@ -56,7 +56,7 @@ def metric_series(totals: DataFrame, *keep: str) -> DataFrame:
 
 def log_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """``metric_series`` of two whole logs."""
-    return metric_series(quarter_totals(user_quarters(both_logs(feed, messages))))
+    return metric_series(_log_totals(feed, messages))
 
 
 def metrics_dashboard(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -65,12 +65,19 @@ def metrics_dashboard(feed: DataFrame, messages: DataFrame) -> DataFrame:
         F.max(F.when(F.col("log") == log, value)).alias(name)
         for name, (log, value) in _metrics().items()
     )
-    quarters = quarter_totals(user_quarters(both_logs(feed, messages))).groupBy("ts").agg(*columns)
+    quarters = _log_totals(feed, messages).groupBy("ts").agg(*columns)
     return quarters.select(
         "ts", utc_date("ts").alias("date"), clock_label("ts").alias("hm"), *METRIC_LABELS
     )
 
 
+def _log_totals(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Grouping each log on its own makes ``log`` a constant, so no text is hashed per row."""
+    events = both_logs(feed, messages)
+    users = (user_quarters(events.where(F.col("log") == log)) for log in (FEED_LOG, MESSAGE_LOG))
+    return quarter_totals(stack(*users))
+
+
 def _metrics() -> dict[str, tuple[str, Column]]:
     return {
         "users_feed": (FEED_LOG, F.col("users")),

@@ -4,7 +4,8 @@ Readers apply these schemas instead of inferring them, so opening a table reads
 and its types cannot drift with the data.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,10 @@ class Table:
         """Each column's type, in the declared order."""
         return dict(column.split() for column in self.ddl.split(","))
 
+    def only(self, *columns: str) -> Self:
+        """The same table, for a reader that needs just some of its columns."""
+        return replace(self, ddl=", ".join(f"{name} {self.types[name]}" for name in columns))
+
     def path(self, data_dir: str) -> str:
         """The file or folder that holds the table."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +35,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, for use by several later steps."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # A small result already lies in one partition. Saying so spares later steps their shuffles.
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` independent frames at the same time."""
     spark = frames[0].sparkSession
     shared_folder(spark)
-    return run_together(spark, (rows.checkpoint for rows in frames))
+    return run_together(spark, (partial(materialize, rows) for rows in frames))
 
 
 @contextmanager

@@ -13,6 +13,7 @@ from metricmill.functions.sketches import estimate_of_union, sketch_of
 from metricmill.functions.times import utc_date
 from metricmill.plans.audience.lifecycle import first_visit
 from metricmill.plans.monitoring.metrics import both_logs
+from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.storage.tables import UpsertTable
 from metricmill.streaming.job import StreamingJob
 
@@ -25,6 +26,8 @@ class ActiveUsersStream(StreamingJob):
     The state is one sketch per date and log. The app's estimate is the union of the two.
     """
 
+    logs = (FEED.only("user_id", "time"), MESSAGES.only("user_id", "time"))
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = "date date, log string, num_actions bigint, users binary"
@@ -49,6 +52,8 @@ class ActiveUsersStream(StreamingJob):
 class UserLifespanStream(StreamingJob):
     """Each user's first and latest activity, first source and row counts over both logs."""
 
+    logs = (FEED.only("user_id", "time", "source"), MESSAGES.only("user_id", "time", "source"))
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = (

@@ -24,7 +24,7 @@ class ExperimentStream(StreamingJob):
     that arrive from the next start on.
     """
 
-    logs = (FEED,)
+    logs = (FEED.only("user_id", "time", "action", "exp_group"),)
 
     def __init__(self, spark: SparkSession, output: str, experiments: DataFrame) -> None:
         super().__init__(spark, output)

@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from metricmill.sources.schemas import FEED, MESSAGES, Table
+from metricmill.sources.schemas import Table
 from metricmill.sources.tables import stream_table
 
 
@@ -17,7 +17,11 @@ class StreamingJob(ABC):
     leaves the same tables when that happens, so no row is lost or counted twice.
     """
 
-    logs: ClassVar[tuple[Table, ...]] = (FEED, MESSAGES)
+    # The logs that the job reads, with the columns it needs.
+    logs: ClassVar[tuple[Table, ...]]
+
+    # Whether the result depends on the files landing in order of ``loaded_at``.
+    needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark

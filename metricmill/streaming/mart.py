@@ -8,6 +8,7 @@ from metricmill.functions.times import utc_date
 from metricmill.plans.mart.build import DIMENSIONS, PAIR_KEY, mart_from_totals, merge_pairs
 from metricmill.plans.mart.jobs import open_mart
 from metricmill.plans.monitoring.metrics import both_logs
+from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.storage.tables import PartialsTable
 from metricmill.streaming.job import StreamingJob
 
@@ -25,17 +26,18 @@ class MartStream(StreamingJob):
     instead: the feed's per combination of attributes, the messenger's per sender and receiver.
     """
 
+    logs = (
+        FEED.only("time", "action", *DIMENSIONS),
+        MESSAGES.only("time", "user_id", "receiver_id", *DIMENSIONS),
+    )
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.partials = PartialsTable(spark, f"{output}/partials", PARTIALS_SCHEMA)
         self.mart = open_mart(spark, f"{output}/mart")
 
     def transform(self, *streams: DataFrame) -> DataFrame:
-        feed, messages = streams
-        shared = (utc_date().alias("event_date"), *DIMENSIONS)
-        return both_logs(
-            feed.select(*shared, "action"), messages.select(*shared, "user_id", "receiver_id")
-        )
+        return both_logs(*streams).withColumn("event_date", utc_date()).drop("time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_message = F.col("log") == MESSAGE_LOG

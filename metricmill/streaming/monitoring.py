@@ -8,24 +8,30 @@ way neither changes the result.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metricmill.functions.numeric import sums
 from metricmill.functions.times import quarter_end, utc_date
 from metricmill.operators.bands import STANDARD_RULE, BandRule
-from metricmill.operators.ranking import top_k
-from metricmill.operators.reshape import stack
 from metricmill.plans.monitoring.alerts import ALERT_COLUMNS, judge, with_message
 from metricmill.plans.monitoring.metrics import (
+    COUNTERS,
     QUARTER_KEY,
     both_logs,
     metric_series,
     quarter_totals,
     user_quarters,
 )
+from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.storage.outbox import MESSAGE_SCHEMA, Outbox
 from metricmill.storage.tables import PartialsTable, UpsertTable
-from metricmill.storage.workspace import cached
 from metricmill.streaming.job import StreamingJob
 
-EVENT_COLUMNS = ("log", "user_id", "time", "action", "receiver_id")
+MONITORED_LOGS = (
+    FEED.only("user_id", "time", "loaded_at", "action"),
+    MESSAGES.only("user_id", "time", "loaded_at", "receiver_id"),
+)
+
+# The number under which the last open quarters are closed; it follows that of any real batch.
+FINAL_BATCH = 2**62
 
 QUARTER_SCHEMA = "log string, ts timestamp, views bigint, likes bigint, messages bigint"
 USER_QUARTER_SCHEMA = f"{QUARTER_SCHEMA}, user_id bigint, event_date date"
@@ -36,6 +42,8 @@ ALERT_SCHEMA = f"{MESSAGE_SCHEMA}, {SERIES_SCHEMA}, low double, up double, devia
 class MetricsStream(StreamingJob):
     """The six metrics, exact, with each quarter hour revised until the next day ends."""
 
+    logs = MONITORED_LOGS
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.partials = PartialsTable(spark, f"{output}/partials", USER_QUARTER_SCHEMA)
@@ -43,14 +51,14 @@ class MetricsStream(StreamingJob):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         in_time = F.datediff(utc_date("loaded_at"), utc_date()) <= 1
-        return both_logs(*streams).where(in_time).select(*EVENT_COLUMNS)
+        return both_logs(*streams).where(in_time)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         users = user_quarters(batch).withColumn("event_date", utc_date("ts"))
         if dates := self.partials.add(users, batch_id):
-            is_revised = F.bool_or(F.col("batch") == batch_id).alias("is_revised")
-            totals = quarter_totals(self.partials.read(min(dates)), is_revised)
-            self.metrics.upsert(metric_series(totals.where("is_revised")), batch_id)
+            totals = _totals_of_partials(self.partials.read(min(dates)), latest="batch")
+            revised = totals.where(F.col("batch") == batch_id)
+            self.metrics.upsert(metric_series(revised), batch_id)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
@@ -63,6 +71,9 @@ class AlertStream(StreamingJob):
     become the history for later bands and are never opened again.
     """
 
+    logs = MONITORED_LOGS
+    needs_arrival_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -83,38 +94,41 @@ class AlertStream(StreamingJob):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         in_time = F.col("loaded_at") < quarter_end()
-        return both_logs(*streams).where(in_time).select(*EVENT_COLUMNS, "loaded_at")
+        return both_logs(*streams).where(in_time)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         users = user_quarters(batch, F.max("loaded_at").alias("loaded_at"))
         if self.partials.add(users.withColumn("event_date", utc_date("ts")), batch_id):
-            self._close_quarters(batch_id, logs_ended=False)
+            self._close_quarters(batch_id)
 
     def finish(self) -> None:
-        self._close_quarters(self.history.last_batch() + 1, logs_ended=True)
+        self._close_quarters(FINAL_BATCH)
 
     def result(self) -> DataFrame:
         return self.outbox.read().select(*ALERT_COLUMNS)
 
-    def _close_quarters(self, batch_id: int, logs_ended: bool) -> None:
+    def _close_quarters(self, batch_id: int) -> None:
         earlier = self.history.read(before_batch=batch_id)
-        # A few rows per log, so they are fetched once and handed back as a local table.
-        latest = top_k(earlier, ["log"], [F.desc("ts")], self.rule.lookback).toArrow()
-        last_closed = {row["log"]: row["ts"] for row in latest.to_pylist() if row["place"] == 1}
-
+        last_closed = earlier.groupBy("log").agg(F.max("ts").alias("ts")).toArrow().to_pylist()
         is_new = F.lit(True)
-        for log, quarter in last_closed.items():
-            is_new &= (F.col("log") != log) | (F.col("ts") > quarter)
-        since = min(last_closed.values()).date() if len(last_closed) == len(self.logs) else None
-        unclosed = quarter_totals(
-            self.partials.read(since).where(is_new), F.max("loaded_at").alias("loaded_at")
-        )
-        clocked = unclosed.withColumn("clock", F.max("loaded_at").over(Window.partitionBy("log")))
-        has_ended = F.lit(logs_ended) | (quarter_end("ts") <= F.col("clock"))
-
-        with cached(clocked.where(has_ended).select(earlier.columns)) as closing:
-            quarters = stack(self.spark.createDataFrame(latest), closing)
-            alerts = judge(metric_series(quarters, "log"), self.rule).where(is_new & F.col("is_alert"))
-            # Alerts go first: if the job stops in between, the quarters are simply judged again.
-            self.outbox.post(with_message(alerts, self.dashboard_link))
-            self.history.upsert(closing, batch_id)
+        for last in last_closed:
+            is_new &= (F.col("log") != last["log"]) | (F.col("ts") > last["ts"])
+        all_begun = len(last_closed) == len(self.logs)
+        since = min(last["ts"] for last in last_closed).date() if all_begun else None
+
+        closing = _totals_of_partials(self.partials.read(since).where(is_new), latest="loaded_at")
+        if batch_id != FINAL_BATCH:
+            clock = F.max("loaded_at").over(Window.partitionBy("log"))
+            closing = closing.withColumn("clock", clock).where(quarter_end("ts") <= F.col("clock"))
+        self.history.upsert(closing.select(earlier.columns), batch_id)
+
+        series = metric_series(self.history.read(before_batch=batch_id + 1), "log")
+        alerts = judge(series, self.rule).where(is_new & F.col("is_alert"))
+        self.outbox.post(with_message(alerts, self.dashboard_link))
+
+
+def _totals_of_partials(partials: DataFrame, latest: str) -> DataFrame:
+    """``quarter_totals`` over several batches, with the greatest value of the column ``latest``."""
+    greatest = F.max(latest).alias(latest)
+    users = partials.groupBy(*QUARTER_KEY, "user_id").agg(*sums(*COUNTERS), greatest)
+    return quarter_totals(users, greatest)

@@ -1,5 +1,7 @@
-"""Backtest a streaming job: feed it stored logs in the order in which their rows once arrived."""
+"""Backtest a streaming job by running it, in several batches, over stored logs."""
 
+import itertools
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -7,46 +9,63 @@ from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
 from metricmill.operators.reshape import stack
+from metricmill.sources.schemas import FEED, MESSAGES, Table
 from metricmill.sources.tables import read_table
 from metricmill.storage import files
 from metricmill.storage.workspace import scratch_folder
 from metricmill.streaming.job import StreamingJob
 
-DELIVERIES = 3
+BATCHES = 3
 
+_WHOLE_LOGS = {table.name: table for table in (FEED, MESSAGES)}
 
-def replay(job: StreamingJob, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+
+def replay(job: StreamingJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Run a new job over the whole logs and return its final result.
 
-    The logs are copied, unchanged, into deliveries that cover equal spans of ``loaded_at``. These
-    land one at a time, and for each the job resumes from its checkpoint.
+    Logs of many files are streamed where they lie, unless the job needs its rows in order of
+    arrival. Otherwise they are cut into deliveries by ``loaded_at``, which land one at a time.
     """
     spark = job.spark
     if "checkpoint" in files.list_names(spark, job.output):
         raise ValueError(f"{job.output} belongs to a stream that has already run")
+    logs = {table: read_table(spark, data_dir, _WHOLE_LOGS[table.name]) for table in job.logs}
+    file_counts = [len(log.inputFiles()) for log in logs.values()]
+    if job.needs_arrival_order or min(file_counts) < max(batches, 2):
+        _deliver_in_order(job, logs, batches)
+    else:
+        job.start(data_dir, files_per_batch=math.ceil(max(file_counts) / batches)).awaitTermination()
+    job.finish()
+    return job.result()
+
+
+def _deliver_in_order(job: StreamingJob, logs: dict[Table, DataFrame], deliveries: int) -> None:
+    spark = job.spark
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    logs = {table: read_table(spark, data_dir, table) for table in job.logs}
-    delivery = _delivery_number(list(logs.values()), deliveries)
-    writers = {
-        table: log.withColumn("delivery", delivery).write.partitionBy("delivery")
+    copies = (
+        partial(log.where(span).select(*table.types).write.parquet, table.path(f"{waiting}/{number}"))
+        for number, span in enumerate(_arrival_spans(list(logs.values()), deliveries))
         for table, log in logs.items()
-    }
-    run_together(spark, (partial(writers[table].parquet, table.path(waiting)) for table in logs))
-
-    for name in (f"delivery={number}" for number in range(deliveries)):
-        for table in logs:
-            source, target = table.path(waiting), table.path(landing)
-            files.make_folder(spark, target)
-            if name in files.list_names(spark, source):
-                files.move(spark, f"{source}/{name}", f"{target}/{name}")
-        job.start(landing).awaitTermination()
-    job.finish()
-    return job.result()
+    )
+    run_together(spark, copies)
+
+    files.make_folder(spark, landing)
+    query = job.start(f"{landing}/*", every="0 seconds")
+    try:
+        for number in range(deliveries):
+            files.move(spark, f"{waiting}/{number}", f"{landing}/{number}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
 
 
-def _delivery_number(logs: list[DataFrame], deliveries: int) -> Column:
-    arrival = F.unix_seconds("loaded_at")
-    arrivals = stack(*(log.select("loaded_at") for log in logs))
-    first, last = (bound or 0 for bound in arrivals.agg(F.min(arrival), F.max(arrival)).first())
-    return F.floor((arrival - first) * deliveries / (last - first + 1))
+def _arrival_spans(logs: list[DataFrame], count: int) -> list[Column]:
+    """Conditions that split the rows into equally long spans of ``loaded_at``."""
+    arrival = F.col("loaded_at")
+    extremes = (F.unix_seconds(extreme(arrival)) for extreme in (F.min, F.max))
+    arrivals = stack(*(log.select(arrival) for log in logs))
+    first, last = (second or 0 for second in arrivals.agg(*extremes).first())
+    cuts = (first + (last + 1 - first) * number // count for number in range(count + 1))
+    moments = (F.timestamp_seconds(F.lit(cut)) for cut in cuts)
+    return [(arrival >= start) & (arrival < end) for start, end in itertools.pairwise(moments)]
