@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions import ColumnOrName
@@ -46,23 +46,26 @@ class Period:
         """The last instant of the period."""
         return datetime.combine(self.last, time.max, UTC)
 
+    def holds(self, time_column: str = "time") -> Column:
+        """Whether a timestamp lies in the period, as a filter that can skip row groups."""
+        return F.col(time_column).between(self.start.isoformat(), self.end.isoformat())
+
     def slots(self, length: int) -> range:
         """The numbers of the period's slots of ``length`` seconds, counted from the epoch."""
         first, last = (int(moment.timestamp() // length) for moment in (self.start, self.end))
         return range(first, last + 1)
 
 
-def within(log: DataFrame, period: Period | None, time_column: str = "time") -> DataFrame:
+def within(log: DataFrame, period: Period | None) -> DataFrame:
     """The rows that happened in the period, or all rows if it is ``None``.
 
-    The raw timestamp is compared so that row groups are skipped. A log that is stored in
-    ``event_date`` folders has the other folders pruned as well.
+    A log that is stored in ``event_date`` folders has the other folders pruned.
     """
     if period is None:
         return log
     if "event_date" in log.columns:
-        log = log.where(F.col("event_date").between(period.first, period.last))
-    return log.where(F.col(time_column).between(period.start, period.end))
+        log = log.where(F.col("event_date").between(str(period.first), str(period.last)))
+    return log.where(period.holds())
 
 
 def on_dates(log: DataFrame, dates: Collection[date]) -> DataFrame:

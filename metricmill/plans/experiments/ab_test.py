@@ -16,7 +16,7 @@ from metricmill.plans.experiments.registered import (
     arm_summary,
     ctr_difference,
 )
-from metricmill.plans.experiments.transforms import bucketize, linearize, smooth
+from metricmill.plans.experiments.transforms import bucketize, linearize, linearized_tests, smooth
 from metricmill.plans.experiments.units import (
     CTR,
     PAIR_KEY,
@@ -118,9 +118,9 @@ def run_linearized_test(
     publish(output, run_label(period, pairs), {"linearized_histograms": histograms})
 
     complete = stack(units, pair_rows(feed.sparkSession, pairs))
-    linearized = welch_test(
-        complete, "linearized_likes", PAIR_KEY, control_ctr=F.max("control_ctr")
-    ).selectExpr(*PAIR_KEY, *SIZES, "control_ctr", "t_stat AS linearized_t", "p_value AS linearized_p")
+    linearized = linearized_tests(complete, PAIR_KEY).selectExpr(
+        *PAIR_KEY, *SIZES, "control_ctr", "t_stat AS linearized_t", "p_value AS linearized_p"
+    )
     raw = student_test(complete, "ctr", PAIR_KEY).selectExpr(
         *PAIR_KEY, "t_stat AS ctr_t", "p_value AS ctr_p"
     )

@@ -1,6 +1,7 @@
 """Closer looks at an experiment: by segment, day by day, and against the time before it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from metricmill.operators.significance import (
     welch_test,
 )
 from metricmill.periods import Period, within
-from metricmill.plans.experiments.transforms import linearize
+from metricmill.plans.experiments.transforms import linearize, linearized_tests
 from metricmill.plans.experiments.units import (
     CTR,
     PAIR_KEY,
@@ -77,21 +78,25 @@ def cumulative_tests(feed: DataFrame, period: Period, pairs: Sequence[Pair]) ->
 
     The p-values are not corrected for looking repeatedly.
     """
-    last = F.lit(period.last)
     so_far = (
         user_ctr(within(feed, period), utc_date().alias("date"))
-        .withColumn("through_date", F.explode(F.sequence(F.unix_date("date"), F.unix_date(last))))
-        .groupBy(F.date_from_unix_date("through_date").alias("through_date"), "exp_group", "user_id")
+        .transform(_for_each_later_day, period.last)
+        .groupBy("through_date", "exp_group", "user_id")
         .agg(*sums(*CTR.counters))
     )
-    every_day = pair_rows(feed.sparkSession, pairs).withColumn(
-        "through_date", F.explode(F.sequence(F.lit(period.first), last))
+    from_the_start = pair_rows(feed.sparkSession, pairs).withColumn("date", F.lit(period.first))
+    units = stack(
+        linearize(so_far, pairs, per_date="through_date"),
+        _for_each_later_day(from_the_start, period.last),
     )
-    key = [*PAIR_KEY, "through_date"]
-    pooled = {f"{arm}_ctr": CTR.pooled(F.col("arm") == arm) for arm in ARMS}
-    units = stack(linearize(so_far, pairs, per_date="through_date"), every_day)
-    tests = welch_test(units, "linearized_likes", key, **pooled)
-    return tests.select(*key, *SIZES, *pooled, "t_stat", "p_value")
+    return linearized_tests(units, [*PAIR_KEY, "through_date"])
+
+
+def _for_each_later_day(rows: DataFrame, last: date) -> DataFrame:
+    """Repeat each row for every ``through_date`` from its own ``date`` to the last."""
+    days_on = F.explode(F.sequence(F.lit(0), F.datediff(F.lit(last), "date")))
+    repeated = rows.withColumn("days_on", days_on)
+    return repeated.withColumn("through_date", F.date_add("date", "days_on"))
 
 
 def before_after_tests(
@@ -99,10 +104,7 @@ def before_after_tests(
 ) -> DataFrame:
     """Welch's test on each user's change in CTR, which cancels how users differ to begin with."""
     span = Period(min(before.first, after.first), max(before.last, after.last))
-    in_before, in_after = (
-        F.col("time").between(period.start, period.end).alias(name)
-        for name, period in (("in_before", before), ("in_after", after))
-    )
+    in_before, in_after = before.holds().alias("in_before"), after.holds().alias("in_after")
     change = CTR.pooled(F.col("in_after")) - CTR.pooled(F.col("in_before"))
     units = (
         user_ctr(within(feed, span), in_before, in_after)

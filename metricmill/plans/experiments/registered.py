@@ -22,6 +22,7 @@ from metricmill.operators.significance import (
     mann_whitney_test,
     welch_test,
 )
+from metricmill.periods import Period, within
 from metricmill.plans.experiments.units import CTR, with_ctr
 
 BOOTSTRAP_REPLICATES = 2000
@@ -42,7 +43,9 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     A row counts in every experiment whose arm and dates it fits.
     """
     arms = Lookup(experiment_arms(experiments), ["exp_group"])
-    exposures = arms.attach_to(feed.select("user_id", "time", "action", "exp_group"))
+    first, last = arms.table.agg(F.min("start_date"), F.max("end_date")).first()
+    relevant = within(feed, first and Period(first, max(first, last)))
+    exposures = arms.attach_to(relevant.select("user_id", "time", "action", "exp_group"))
     during = exposures.where(utc_date().between(F.col("start_date"), F.col("end_date")))
     return with_ctr(during.groupBy(*UNIT_KEY, "exp_group").agg(count_likes(), count_views()))
 

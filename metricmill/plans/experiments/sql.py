@@ -152,7 +152,8 @@ FROM {_units(_IN_WEEK)} WHERE exp_group IN (1, 2) WINDOW arm AS (PARTITION BY ex
 def _linearized(rows: str, by: str) -> str:
     pooled = ", ".join(
         f"""sum(likes) FILTER (arm = '{arm}') OVER test
-            / nullif(sum(views) FILTER (arm = '{arm}') OVER test, 0) AS {arm}_ctr"""
+            / nullif(sum(views) FILTER (arm = '{arm}') OVER test, 0) AS {arm}_ctr,
+            count(user_id) FILTER (arm = '{arm}') OVER test AS units_{arm}"""
         for arm in ("control", "treatment")
     )
     return f"""(
@@ -160,6 +161,8 @@ def _linearized(rows: str, by: str) -> str:
     FROM {rows} WINDOW test AS (PARTITION BY {by}))"""
 
 
+_PER_ARM = "units_control, units_treatment, control_ctr, treatment_ctr"
+_SIZES = "units_control AS n_control, units_treatment AS n_treatment"
 _LINEARIZED = _linearized(f"{_PAIR_ARMS} LEFT JOIN {_units(_IN_WEEK)} USING (exp_group)", _PAIR)
 
 LINEARIZED_USER_LIKES = f"""
@@ -168,11 +171,11 @@ FROM {_LINEARIZED} WHERE user_id IS NOT NULL
 """
 
 LINEARIZED_LIKES_ANALYSIS = f"""
-SELECT {_PAIR}, l.n_control, l.n_treatment, control_ctr, l.t_stat AS linearized_t,
+SELECT {_PAIR}, {_SIZES}, control_ctr, l.t_stat AS linearized_t,
        l.p_value AS linearized_p, c.t_stat AS ctr_t, c.p_value AS ctr_p,
        if(l.p_value + c.p_value = 0, abs(l.t_stat) > abs(c.t_stat), l.p_value < c.p_value)
            AS more_sensitive
-FROM {_t_test(_LINEARIZED, "linearized_likes", f"{_PAIR}, control_ctr")} l
+FROM {_t_test(_LINEARIZED, "linearized_likes", f"{_PAIR}, {_PER_ARM}")} l
 JOIN {_t_test(_LINEARIZED, "ctr", _PAIR, _STUDENT)} c USING ({_PAIR})
 """
 
@@ -186,8 +189,8 @@ WITH days AS (
     UNION ALL BY NAME
     SELECT {_PAIR}, through_date FROM days
 ), units AS {_linearized("so_far", f"{_PAIR}, through_date")}
-SELECT {_PAIR}, through_date, n_control, n_treatment, control_ctr, treatment_ctr, t_stat, p_value
-FROM {_t_test("units", "linearized_likes", f"{_PAIR}, through_date, control_ctr, treatment_ctr")}
+SELECT {_PAIR}, through_date, {_SIZES}, control_ctr, treatment_ctr, t_stat, p_value
+FROM {_t_test("units", "linearized_likes", f"{_PAIR}, through_date, {_PER_ARM}")}
 """
 
 EXPERIMENT_BEFORE_AFTER = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.operators.ratios import bucket_ratios
-from metricmill.operators.significance import CONTROL
+from metricmill.operators.significance import ARMS, CONTROL, SIZES, welch_test
 from metricmill.plans.experiments.units import CTR, PAIR_KEY, Pair, assign_arms, in_groups
 
 SMOOTHING_VIEWS = 5
@@ -38,6 +38,18 @@ def linearize(units: DataFrame, pairs: Sequence[Pair], per_date: str | None = No
     return paired.join(controls, keys).withColumn("linearized_likes", linearized)
 
 
+def linearized_tests(linearized: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Welch's test of linearized likes, with each arm's pooled CTR.
+
+    The sizes count all units, also where a control arm without views leaves them no value.
+    """
+    pooled = {f"{arm}_ctr": CTR.pooled(F.col("arm") == arm) for arm in ARMS}
+    units = {f"units_{arm}": F.count_if(F.col("arm") == arm) for arm in ARMS}
+    sizes = (F.col(name).alias(size) for name, size in zip(units, SIZES))
+    tests = welch_test(linearized, "linearized_likes", by, **pooled, **units)
+    return tests.select(*by, *sizes, *pooled, "t_stat", "p_value")
+
+
 def bucketize(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Per arm and hash bucket of users: pooled ``bucket_ctr``, and ``ctr9``, the 0.9 quantile."""
     summary = bucket_ratios(units, CTR, ["exp_group"], "user_id", buckets, BUCKET_QUANTILE)

@@ -7,7 +7,7 @@ and then opens only the dates it needs.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
@@ -16,30 +16,27 @@ from metricmill.functions.actions import FEED_LOG, LIKE, MESSAGE, MESSAGE_LOG, V
 from metricmill.functions.times import utc_date
 from metricmill.operators.reshape import stack_labelled
 from metricmill.sources.schemas import FEED, MESSAGES
-from metricmill.sources.tables import read_checked
 from metricmill.storage.tables import DailyTable
 from metricmill.storage.workspace import materialize
 
 LOG_TABLES = {FEED_LOG: FEED, MESSAGE_LOG: MESSAGES}
 
 
-def load_logs(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+def store_logs(feed: DataFrame, messages: DataFrame, store_dir: str) -> DataFrame:
     """Store every row of both logs unchanged, and describe the loaded dates from the store.
 
-    Both inputs are checked before anything is written. A date is replaced as a whole, so the
-    input must hold all of its rows; one that would shrink a stored date is refused.
+    A date is replaced as a whole, so the input must hold all of its rows; an input that would
+    shrink a stored date is refused.
     """
-    raw = {log: read_checked(spark, data_dir, table) for log, table in LOG_TABLES.items()}
-    is_sound = {FEED_LOG: F.col("action").isin(VIEW, LIKE), MESSAGE_LOG: message_action() == MESSAGE}
-    loads = (
-        partial(
-            _load,
-            raw[log],
-            DailyTable(spark, table.path(store_dir), f"{table.ddl}, event_date date"),
-            is_sound[log],
-        )
-        for log, table in LOG_TABLES.items()
+    spark = feed.sparkSession
+    feed_store, message_store = (
+        DailyTable(spark, table.path(store_dir), f"{table.ddl}, event_date date")
+        for table in LOG_TABLES.values()
     )
+    loads = [
+        partial(_load, feed, feed_store, F.col("action").isin(VIEW, LIKE)),
+        partial(_load, messages, message_store, message_action() == MESSAGE),
+    ]
     return stack_labelled("log", dict(zip(LOG_TABLES, run_together(spark, loads))))
 
 
@@ -54,7 +51,8 @@ def _load(raw: DataFrame, store: DailyTable, is_sound: Column) -> DataFrame:
             raise ValidationError(f"{store.path}: the input lacks stored rows of {min(shrunk)}")
 
     store.create()
-    store.replace(dated)
+    # Logs come in order of arrival, so each task holds few dates and no shuffle is needed.
+    store.replace(dated, rebalance=False)
     summary = materialize(_describe(store.read(expected), is_sound))
     if dict(summary.select("event_date", "num_rows").collect()) != expected:
         raise ValidationError(f"{store.path}: the stored row counts differ from the input's")

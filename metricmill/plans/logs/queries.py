@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from metricmill.operators.reshape import stack_labelled
 from metricmill.plans import defaults
 from metricmill.plans.logs import audits
-from metricmill.plans.logs.load import LOG_TABLES, load_logs
+from metricmill.plans.logs.load import LOG_TABLES, store_logs
 from metricmill.sources.schemas import FEED
-from metricmill.sources.tables import read_feed, read_logs, read_table
+from metricmill.sources.tables import read_checked_logs, read_feed, read_logs, read_table
 from metricmill.sources.templated_sql import run_sql
 from metricmill.storage.workspace import scratch_folder
 
@@ -28,7 +28,7 @@ FROM (
 
 def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day of both logs holds, after loading them into a new store arranged by date."""
-    return load_logs(spark, data_dir, scratch_folder(spark, "event-store"))
+    return store_logs(*read_checked_logs(spark, data_dir), scratch_folder(spark, "event-store"))
 
 
 def log_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,7 @@ def correct_late_rows(
     """
     is_late = missed_nightly_run()
     if arrived:
-        is_late &= F.col("loaded_at").between(arrived.start, arrived.end)
+        is_late &= arrived.holds("loaded_at")
     dates = _logged_dates(feed.where(is_late), messages.where(is_late))
     stored = mart.read(dates)
     rebuilt = _checked_rows(feed, messages, dates) if dates else stored

@@ -9,7 +9,7 @@ from metricmill.functions.actions import AUDIENCES, count_likes
 from metricmill.functions.numeric import positive, sums
 from metricmill.functions.text import clean_label
 from metricmill.functions.times import utc_date
-from metricmill.periods import Period
+from metricmill.periods import Period, within
 from metricmill.plans.models.evaluation import Scored, classifier_quality, scored_classes
 from metricmill.plans.models.training import (
     Features,
@@ -48,8 +48,7 @@ def feed_churn(feed: DataFrame, monday: date) -> Scored:
     """
     if monday.weekday() != 0:
         raise ValueError(f"{monday} is not a Monday")
-    judged_weeks = Period(monday, monday + timedelta(13))
-    weeks = _user_weeks(feed.where(F.col("time") <= judged_weeks.end))
+    weeks = _user_weeks(within(feed, Period(date.min, monday + timedelta(13))))
     examples = materialize(
         weeks.where(F.col("week") <= monday).withColumn(
             "target", F.when(F.col("week") < monday, F.col("gone"))

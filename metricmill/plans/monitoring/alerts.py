@@ -1,7 +1,7 @@
 """The quarter-hourly alert check, and replays of its rule over history."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from metricmill.functions.text import shown
 from metricmill.functions.times import (
     QUARTER_HOUR,
     minute_label,
-    quarter_start,
     slot_number,
     slot_start,
     utc_date,
@@ -27,7 +26,7 @@ from metricmill.operators.bands import (
 from metricmill.operators.reshape import stack_labelled
 from metricmill.operators.series import fill_gaps
 from metricmill.periods import Period, as_utc, within
-from metricmill.plans.monitoring.metrics import METRIC_LABELS, log_series
+from metricmill.plans.monitoring.metrics import METRIC_LABELS, gapless_series, log_series
 from metricmill.storage.outbox import Outbox
 from metricmill.storage.tables import publish
 from metricmill.storage.workspace import materialize
@@ -64,16 +63,20 @@ def check_latest_quarter(
     output: str,
     rule: BandRule = STANDARD_RULE,
     dashboard_link: str | None = None,
+    count_silence: bool = False,
 ) -> DataFrame:
     """Judge each metric's latest closed quarter hour, and return the verdicts.
 
     The series are rebuilt from the start of yesterday, which takes in rows that came late. For
     each metric that alerts, its series is stored for the chart and a message is posted once.
+    Quarters without rows are skipped, unless ``count_silence`` makes them zeros that can alert.
     """
     now = as_utc(now)
     days = Period(now.date() - timedelta(1), now.date())
-    closed = F.col("time") < quarter_start(F.lit(now))
-    series = log_series(*(within(log, days).where(closed) for log in (feed, messages)))
+    closed = range(days.slots(QUARTER_HOUR).start, int(now.timestamp() // QUARTER_HOUR))
+    closing_time = datetime.fromtimestamp(closed.stop * QUARTER_HOUR, UTC)
+    logs = [within(log, days).where(F.col("time") < closing_time) for log in (feed, messages)]
+    series = gapless_series(*logs, closed) if count_silence else log_series(*logs)
 
     # The chart's bands use hindsight. Nothing follows the latest row, so its verdict is the same.
     by_metric = Window.partitionBy("metric")
@@ -86,8 +89,7 @@ def check_latest_quarter(
     alerts = verdicts.where("is_alert")
     if not alerts.isEmpty():
         charts = judged.where("metric_alerts").select("metric", "ts", "value", "low", "up")
-        quarter = now.replace(minute=now.minute // 15 * 15)
-        publish(output, f"{quarter:%Y-%m-%dT%H%M}", {"alert_charts": charts})
+        publish(output, f"{closing_time:%Y-%m-%dT%H%M}", {"alert_charts": charts})
         Outbox(feed.sparkSession, f"{output}/outbox").post(with_message(alerts, dashboard_link))
     return verdicts.select("metric", "ts", "value", "low", "up", "is_alert", "deviation_pct")
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, count_likes, count_views
-from metricmill.functions.numeric import round_half_even, sums
-from metricmill.functions.times import clock_label, quarter_start, utc_date
-from metricmill.operators.reshape import one_row_each, stack, stack_labelled
+from metricmill.functions.numeric import round_half_even, sums, total
+from metricmill.functions.times import clock_label, quarter_start, slot_number, slot_start, utc_date
+from metricmill.operators.reshape import literal_rows, one_row_each, stack, stack_labelled
+from metricmill.operators.series import fill_gaps
 
 METRIC_LABELS = {
     "users_feed": "Feed users",
@@ -30,9 +31,13 @@ def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return stack_labelled("log", {FEED_LOG: feed, MESSAGE_LOG: messages})
 
 
-def user_quarters(events: DataFrame, *more: Column) -> DataFrame:
-    """The counters, and any ``more`` aggregates, per log, quarter hour ``ts`` and user."""
-    users = events.groupBy("log", quarter_start().alias("ts"), "user_id")
+def user_quarters(events: DataFrame, *more: Column, quarter: Column | None = None) -> DataFrame:
+    """The counters, and any ``more`` aggregates, per log, quarter hour ``ts`` and user.
+
+    A watermarked stream passes its event-time window as the ``quarter``.
+    """
+    ts = quarter_start() if quarter is None else quarter
+    users = events.groupBy("log", ts.alias("ts"), "user_id")
     return users.agg(count_views(), count_likes(), F.count("receiver_id").alias("messages"), *more)
 
 
@@ -59,6 +64,19 @@ def log_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return metric_series(_log_totals(feed, messages))
 
 
+def gapless_series(feed: DataFrame, messages: DataFrame, quarters: range) -> DataFrame:
+    """``log_series`` over the numbered quarter hours that hold the logs, zero where one is silent."""
+    counts = ("users", *COUNTERS)
+    logs = [(log, quarters.start) for log in (FEED_LOG, MESSAGE_LOG)]
+    totals = stack(
+        _log_totals(feed, messages).withColumn("slot", slot_number("ts")),
+        literal_rows(feed.sparkSession, logs, "log string, slot bigint"),
+    )
+    merged = totals.groupBy("log", "slot").agg(*(total(name).alias(name) for name in counts))
+    filled = fill_gaps(merged, ["log"], "slot", counts, quarters)
+    return metric_series(filled.withColumn("ts", slot_start("slot")))
+
+
 def metrics_dashboard(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per quarter hour with a column per metric; a silent log's metrics are null."""
     columns = (

@@ -63,11 +63,12 @@ def check_columns(found: DataFrame, table: Table) -> None:
         raise SchemaError(f"{table.name}: {'; '.join(problems)}")
 
 
-def read_checked(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Like ``read_table``, for files of unknown origin.
+def read_checked_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``read_logs``, for files of unknown origin.
 
     A declared schema alone would read a missing column as nulls, so it is first compared with
     the schema that the files themselves carry.
     """
-    check_columns(spark.read.parquet(table.path(data_dir), mergeSchema=True), table)
-    return read_table(spark, data_dir, table)
+    for table in (FEED, MESSAGES):
+        check_columns(spark.read.parquet(table.path(data_dir), mergeSchema=True), table)
+    return read_logs(spark, data_dir)

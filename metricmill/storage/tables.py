@@ -74,11 +74,21 @@ class DailyTable:
         folders = [f"event_date={day}" for day in sorted(stored)]
         return read_folders(self.spark, self.schema, self.path, folders).select(self._columns)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Store whole dates. Rebalancing gives a small date one file and splits a large one."""
-        arranged = rows.select(self._columns).hint("rebalance", "event_date")
+        rows = rows.select(self._columns)
+        arranged = rows.hint("rebalance", "event_date") if rebalance else rows
         replace_partitions(arranged, self.path, "event_date")
 
+    def register(self, name: str) -> None:
+        """Make the stored dates visible to SQL, as a catalog table that is created if absent."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema}) "
+            "USING parquet PARTITIONED BY (event_date) LOCATION :path",
+            args={"name": name, "path": files.qualified(self.spark, self.path)},
+        )
+        self.spark.catalog.recoverPartitions(name)
+
     @property
     def _columns(self) -> list[str]:
         return [column.split()[0] for column in self.schema.split(",")]

@@ -23,6 +23,8 @@ class StreamingJob(ABC):
     # Whether the result depends on the files landing in order of ``loaded_at``.
     needs_arrival_order: ClassVar[bool] = False
 
+    output_mode: ClassVar[str] = "update"
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
@@ -54,7 +56,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(*streams)
-            .writeStream.outputMode("update")
+            .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)

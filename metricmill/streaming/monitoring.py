@@ -1,8 +1,8 @@
 """Live quarter-hour metrics and alerts.
 
-Whether a row is in time is decided by its own ``loaded_at``, not by a watermark on event time. A
-watermark moves with the batch boundaries and can be dragged ahead by one fast device clock; this
-way neither changes the result.
+For ``MetricsStream`` and ``AlertStream`` a row's own ``loaded_at`` decides whether it is in time.
+A watermark moves with the batch boundaries and can be dragged ahead by one fast device clock; this
+way neither changes the result. ``SettledMetricsStream`` gives that up to store no partial counts.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,6 +64,34 @@ class MetricsStream(StreamingJob):
         return self.metrics.read()
 
 
+class SettledMetricsStream(StreamingJob):
+    """The six metrics, each quarter hour written once, when the watermark has passed its end.
+
+    Spark holds a quarter's users until events are ``delay`` past it and then evicts them, so the
+    state stays bounded. Rows that come later still are not counted.
+    """
+
+    logs = MONITORED_LOGS
+    needs_arrival_order = True
+    output_mode = "append"
+
+    def __init__(self, spark: SparkSession, output: str, delay: str = "5 days") -> None:
+        super().__init__(spark, output)
+        self.delay = delay
+        self.metrics = UpsertTable(spark, f"{output}/metrics", SERIES_SCHEMA, ["metric", "ts"])
+
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        events = both_logs(*streams).withWatermark("time", self.delay)
+        totals = quarter_totals(user_quarters(events, quarter=F.window("time", "15 minutes")))
+        return metric_series(totals.withColumn("ts", F.col("ts.start")))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.metrics.upsert(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.metrics.read()
+
+
 class AlertStream(StreamingJob):
     """Judges each quarter hour once, on the rows that were loaded before it ended.
 

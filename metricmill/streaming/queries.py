@@ -8,7 +8,7 @@ from metricmill.storage.workspace import scratch_folder
 from metricmill.streaming.audience import ActiveUsersStream, UserLifespanStream
 from metricmill.streaming.experiments import ExperimentStream
 from metricmill.streaming.mart import MartStream
-from metricmill.streaming.monitoring import AlertStream, MetricsStream
+from metricmill.streaming.monitoring import AlertStream, MetricsStream, SettledMetricsStream
 from metricmill.streaming.replay import replay
 
 
@@ -17,6 +17,11 @@ def stream_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(MetricsStream(spark, scratch_folder(spark, "live-metrics")), data_dir)
 
 
+def stream_settled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final metrics of the quarter hours that a five-day watermark has passed."""
+    return replay(SettledMetricsStream(spark, scratch_folder(spark, "settled-metrics")), data_dir)
+
+
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts posted when each quarter hour is judged once, as it closes."""
     return replay(AlertStream(spark, scratch_folder(spark, "live-alerts")), data_dir)
