@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from metricmill.plans.audience import queries as audience
 from metricmill.plans.experiments import queries as experiments
@@ -15,13 +15,11 @@ from metricmill.plans.reports import queries as reports
 from metricmill.plans.studies import queries as studies
 from metricmill.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 QUERY_MODULES = (logs, mart, reports, monitoring, experiments, audience, streaming, studies, models)
 
 
-def ready_made_queries() -> dict[str, Query]:
-    """Every public function of the ``queries`` modules; each takes ``(spark, data_dir)``."""
+def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the ``queries`` modules; each needs only ``(spark, data_dir)``."""
     return {
         name: function
         for module in QUERY_MODULES

@@ -1,4 +1,4 @@
-"""The command line: one command per function of ``metricmill.commands``."""
+"""The command line: the jobs of ``metricmill.commands`` and the ready-made queries."""
 
 import argparse
 import inspect
@@ -44,20 +44,22 @@ _PERIOD = {"type": period, "metavar": "FIRST..LAST"}
 _PAIR = {"type": pair, "metavar": "CONTROL,TREATMENT"}
 
 # How each command parameter is read. Those in POSITIONAL are given without an option name.
-POSITIONAL = {"name", "job", "text"}
+POSITIONAL = {"job", "text"}
 OPTIONS: dict[str, dict[str, Any]] = {
-    "name": {"choices": list(ready_made_queries()), "metavar": "NAME", "help": "see: list"},
     "job": {"choices": list(STREAMS)},
     "text": {"help": "the SQL statement"},
-    "data": {"help": "the folder that holds the input tables"},
+    "data_dir": {"metavar": "FOLDER", "help": "the folder that holds the input tables"},
     "database": {"help": "the catalog database that holds the input tables"},
     "store": {"help": "the folder of the date-arranged logs"},
     "mart": {"help": "the mart's folder"},
     "output": {"help": "the folder for the job's tables and outbox"},
     "register_as": {"metavar": "TABLE", "help": "also expose the mart in the catalog"},
     "run_date": {"type": date.fromisoformat, "help": "default: today in UTC"},
-    "now": {"type": datetime.fromisoformat, "help": "UTC unless it has an offset; default: now"},
+    "now": {"type": datetime.fromisoformat, "help": "UTC unless it has an offset"},
+    "day": {"type": date.fromisoformat, "help": "the date to examine"},
+    "monday": {"type": date.fromisoformat, "help": "the start of the week to examine"},
     "period": {**_PERIOD, "help": "UTC dates, both included"},
+    "before": {**_PERIOD, "help": "the dates to compare the period with"},
     "arrived": {**_PERIOD, "help": "look only at rows that were loaded on these dates"},
     "pair": {**_PAIR, "help": "two values of exp_group"},
     "pairs": {**_PAIR, "nargs": "+", "help": "pairs of values of exp_group"},
@@ -70,21 +72,26 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "count_silence": {"action": "store_true", "help": "count empty quarter hours as zero"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every e.g. '1 minute'"},
     "backtest": {"action": "store_true", "help": "replay stored logs from start to end"},
-    "parameters": {"type": parameter, "nargs": "+", "metavar": "NAME=VALUE", "help": "JSON or text"},
+    "parameters": {"type": parameter, "nargs": "+", "metavar": "NAME=VALUE"},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command for each job and query, whose options are the parameters of its function."""
     parser = argparse.ArgumentParser(prog="metricmill", description="Product analytics on Spark.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    commands.add_parser("list", help="List the ready-made queries.").set_defaults(command=None)
-    for command in COMMANDS:
-        name, summary = command.__name__.replace("_", "-"), command.__doc__
-        _add_options(commands.add_parser(name, help=summary, description=summary), command)
+    for job in COMMANDS:
+        _describe(commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__), job)
+
+    query = commands.add_parser("query", help="Run a ready-made query; --help lists them.")
+    queries = query.add_subparsers(metavar="NAME", required=True)
+    for name, function in ready_made_queries().items():
+        _describe(queries.add_parser(name, help=function.__doc__.replace("%", "%%")), function)
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
+def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
+    parser.description = command.__doc__
     _, *parameters = inspect.signature(command).parameters.values()
     for given in parameters:
         if given.name in POSITIONAL:
@@ -101,18 +108,13 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and save its result or show the first rows."""
+    """Run one command, and save its result or show the first rows in sorted order."""
     arguments = vars(build_parser().parse_args(argv))
-    command, destination = arguments.pop("command"), arguments.pop("save", None)
-    if command is None:
-        for name, function in ready_made_queries().items():
-            print(f"{name:32}{function.__doc__}")
-        return
-
+    command, destination = arguments.pop("command"), arguments.pop("save")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("metricmill").setLevel(logging.INFO)
     result = command(build_session(), **arguments)
     if destination:
         result.write.parquet(destination)
     else:
-        result.show(PREVIEW_ROWS, truncate=60)
+        result.orderBy(result.columns).show(PREVIEW_ROWS, truncate=60)

@@ -9,7 +9,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricmill.catalog import ready_made_queries
 from metricmill.operators.bands import STANDARD_RULE, BandRule
 from metricmill.periods import Period
 from metricmill.plans.experiments.aa_test import REPLICATES, SAMPLE_SIZE, run_aa_test
@@ -41,21 +40,21 @@ STREAMS = {
 }
 
 
-def load_logs(spark: SparkSession, data: str, store: str) -> DataFrame:
+def load_logs(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
     """Check both raw logs and copy them into a store arranged by date."""
-    return store_logs(*read_checked_logs(spark, data), store)
+    return store_logs(*read_checked_logs(spark, data_dir), store)
 
 
 def daily_mart(
     spark: SparkSession,
-    data: str,
+    data_dir: str,
     mart: str,
     run_date: date | None = None,
     register_as: str | None = None,
 ) -> DataFrame:
     """Add yesterday's activity to the mart."""
     table = mart_jobs.open_mart(spark, mart)
-    stored = mart_jobs.load_day(*read_logs(spark, data), table, run_date or _today())
+    stored = mart_jobs.load_day(*read_logs(spark, data_dir), table, run_date or _today())
     if register_as:
         table.register(register_as)
     return stored
@@ -63,46 +62,47 @@ def daily_mart(
 
 def backfill_mart(
     spark: SparkSession,
-    data: str,
+    data_dir: str,
     mart: str,
     period: Period | None = None,
     days_per_commit: int = mart_jobs.DAYS_PER_COMMIT,
 ) -> DataFrame:
     """Fill in the dates that the mart lacks."""
     table = mart_jobs.open_mart(spark, mart)
-    return table.read(mart_jobs.backfill(*read_logs(spark, data), table, period, days_per_commit))
+    filled = mart_jobs.backfill(*read_logs(spark, data_dir), table, period, days_per_commit)
+    return table.read(filled)
 
 
 def correct_mart(
-    spark: SparkSession, data: str, mart: str, arrived: Period | None = None
+    spark: SparkSession, data_dir: str, mart: str, arrived: Period | None = None
 ) -> DataFrame:
     """Merge rows that missed their nightly run into the mart."""
     table = mart_jobs.open_mart(spark, mart)
-    return mart_jobs.correct_late_rows(*read_logs(spark, data), table, arrived)
+    return mart_jobs.correct_late_rows(*read_logs(spark, data_dir), table, arrived)
 
 
 def feed_report(
-    spark: SparkSession, data: str, output: str, run_date: date | None = None
+    spark: SparkSession, data_dir: str, output: str, run_date: date | None = None
 ) -> DataFrame:
     """Send the morning feed report."""
-    return send_feed_report(read_feed(spark, data), run_date or _today(), output)
+    return send_feed_report(read_feed(spark, data_dir), run_date or _today(), output)
 
 
 def app_report(
-    spark: SparkSession, data: str, output: str, run_date: date | None = None
+    spark: SparkSession, data_dir: str, output: str, run_date: date | None = None
 ) -> DataFrame:
     """Send the morning report on the whole app."""
-    return send_app_report(*read_logs(spark, data), run_date or _today(), output)
+    return send_app_report(*read_logs(spark, data_dir), run_date or _today(), output)
 
 
-def digest_archive(spark: SparkSession, data: str, output: str) -> DataFrame:
+def digest_archive(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Post the feed digest of every past day that has none."""
-    return archive_digests(read_feed(spark, data), output)
+    return archive_digests(read_feed(spark, data_dir), output)
 
 
 def check_alerts(
     spark: SparkSession,
-    data: str,
+    data_dir: str,
     output: str,
     now: datetime | None = None,
     rule: BandRule = STANDARD_RULE,
@@ -111,7 +111,7 @@ def check_alerts(
 ) -> DataFrame:
     """Judge the latest closed quarter hour and post its alerts."""
     return check_latest_quarter(
-        *read_logs(spark, data),
+        *read_logs(spark, data_dir),
         now or datetime.now(UTC),
         output,
         rule,
@@ -122,7 +122,7 @@ def check_alerts(
 
 def aa_test(
     spark: SparkSession,
-    data: str,
+    data_dir: str,
     output: str,
     period: Period,
     pair: Pair,
@@ -131,12 +131,13 @@ def aa_test(
     seed: int = 0,
 ) -> DataFrame:
     """Check that two untreated arms do not differ."""
-    return run_aa_test(read_feed(spark, data), period, pair, output, sample_size, replicates, seed)
+    feed = read_feed(spark, data_dir)
+    return run_aa_test(feed, period, pair, output, sample_size, replicates, seed)
 
 
 def ab_test(
     spark: SparkSession,
-    data: str,
+    data_dir: str,
     output: str,
     period: Period,
     pair: Pair,
@@ -144,20 +145,20 @@ def ab_test(
     seed: int = 0,
 ) -> DataFrame:
     """Compare the CTR of two arms by several methods."""
-    return run_ab_test(read_feed(spark, data), period, pair, output, replicates, seed)
+    return run_ab_test(read_feed(spark, data_dir), period, pair, output, replicates, seed)
 
 
 def linearized_test(
-    spark: SparkSession, data: str, output: str, period: Period, pairs: Sequence[Pair]
+    spark: SparkSession, data_dir: str, output: str, period: Period, pairs: Sequence[Pair]
 ) -> DataFrame:
     """Test pairs of arms on linearized likes and on raw CTR."""
-    return run_linearized_test(read_feed(spark, data), period, pairs, output)
+    return run_linearized_test(read_feed(spark, data_dir), period, pairs, output)
 
 
 def stream(
     spark: SparkSession,
     job: str,
-    data: str,
+    data_dir: str,
     output: str,
     every: str | None = None,
     backtest: bool = False,
@@ -169,11 +170,11 @@ def stream(
     if job == "alerts":
         extras = {"rule": rule, "dashboard_link": dashboard_link}
     elif job == "experiments":
-        extras = {"experiments": read_table(spark, data, EXPERIMENTS)}
+        extras = {"experiments": read_table(spark, data_dir, EXPERIMENTS)}
     chosen = STREAMS[job](spark, output, **extras)
     if backtest:
-        return replay(chosen, data)
-    chosen.start(data, every).awaitTermination()
+        return replay(chosen, data_dir)
+    chosen.start(data_dir, every).awaitTermination()
     return chosen.result()
 
 
@@ -181,16 +182,11 @@ def sql(
     spark: SparkSession,
     text: str,
     parameters: Sequence[tuple[str, Any]] = (),
-    data: str | None = None,
+    data_dir: str | None = None,
     database: str | None = None,
 ) -> DataFrame:
     """Run SQL in which {db} stands for the tables' location."""
-    return run_sql(spark, text, dict(parameters), data_dir=data, database=database)
-
-
-def query(spark: SparkSession, name: str, data: str) -> DataFrame:
-    """Run a ready-made query."""
-    return ready_made_queries()[name](spark, data)
+    return run_sql(spark, text, dict(parameters), data_dir=data_dir, database=database)
 
 
 COMMANDS = (
@@ -207,7 +203,6 @@ COMMANDS = (
     linearized_test,
     stream,
     sql,
-    query,
 )
 
 

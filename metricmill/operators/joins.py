@@ -42,6 +42,9 @@ class Lookup:
         """Inner or left join of the rows with the table."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
+        if rows.isStreaming:
+            # A stream's hot keys cannot be counted in advance.
+            return join_on(rows, self.table, self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
 
 

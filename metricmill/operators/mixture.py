@@ -73,7 +73,8 @@ def _search_on_grid(cells: DataFrame, by: Sequence[str]) -> DataFrame:
         *((F.sum(units * F.col(name)) / F.sum(units)).alias(name) for name in COUNTS),
         F.sum(units).alias("units"),
     )
-    fields = [cells.schema[name] for name in by] + [StructField(p, DoubleType()) for p in PARAMETERS]
+    fields = [cells.schema[name] for name in by]
+    fields += [StructField(name, DoubleType()) for name in PARAMETERS]
     return summary.groupBy(*by).applyInArrow(search, StructType(fields))
 
 
@@ -153,7 +154,8 @@ class _Sample:
         pooled = successes / max(successes + failures, 1)
         busiest = self.rates[np.argsort(self.trials)[-3:]]
         outliers = np.concatenate([np.linspace(0.01, 0.99, 12) ** 2, busiest])
-        beside = [(rate, pooled, share) for rate in outliers for share in (0.05, 0.5 / self.units.sum())]
+        shares = (0.05, 0.5 / self.units.sum())
+        beside = [(rate, pooled, share) for rate in outliers for share in shares]
         return np.clip(np.vstack([self._maximize(below, 1 - below), beside]), 1e-6, 1 - 1e-6)
 
     def _climb(self, fits: np.ndarray, cycles: int) -> np.ndarray:

@@ -33,7 +33,7 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k:
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], weight: Column
 ) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``n``, that of all its rows.
+    """Add ``total_before``, the weight of the group's earlier rows, and the ``group_total``.
 
     A plain window would sort a whole group in one task. Here the rows are cut into ordered ranges
     of even size, and each range continues from the weight of the ranges before it. ``order`` must
@@ -61,8 +61,8 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = {
-        "before": F.sum("_weight").over(so_far) - F.col("_weight"),
-        "n": F.first("_group_weight").over(so_far),
+        "total_before": F.sum("_weight").over(so_far) - F.col("_weight"),
+        "group_total": F.first("_group_weight").over(so_far),
     }
     continued = stack(ranged, openings).withColumns(totals)
     return continued.where("_group_weight IS NULL").select(*rows.columns, *totals)
@@ -71,11 +71,11 @@ def running_totals(
 def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Number all rows of each group from 1 in ``place``."""
     counted = running_totals(rows, by, order, F.lit(1))
-    return counted.select(*rows.columns, (F.col("before") + 1).alias("place"))
+    return counted.select(*rows.columns, (F.col("total_before") + 1).alias("place"))
 
 
 def value_ranks(rows: DataFrame, by: Sequence[str], value: str, *carried: Column) -> DataFrame:
-    """One row per group and distinct value: its ``ties``, and ``before`` and ``n`` as counts.
+    """One row per group and distinct value: its number of ``ties``, and their running totals.
 
     Equal values are merged before anything is sorted. Null gets a row that counts for nothing, so
     that the ``carried`` aggregates still cover every input row.
@@ -86,18 +86,18 @@ def value_ranks(rows: DataFrame, by: Sequence[str], value: str, *carried: Column
 
 def exact_quantile(value: str, level: float) -> Column:
     """Aggregate over ``value_ranks``: the value at zero-based position ``floor(level * n)``."""
-    return _value_at(value, F.floor(F.col("n") * F.lit(_as_level(level))))
+    return _value_at(value, F.floor(F.col("group_total") * F.lit(_as_level(level))))
 
 
 def interpolated_quantile(value: str, level: float) -> Column:
     """Aggregate over ``value_ranks``: the quantile, linear between its two neighbouring values."""
-    position = (F.col("n") - 1) * F.lit(_as_level(level))
+    position = (F.col("group_total") - 1) * F.lit(_as_level(level))
     below, above = _value_at(value, F.floor(position)), _value_at(value, F.ceil(position))
     return below + (above - below) * F.max(position % 1).cast("double")
 
 
 def _value_at(value: str, position: Column) -> Column:
-    return F.max(F.when(F.col("before") <= position, F.col(value)))
+    return F.max(F.when(F.col("total_before") <= position, F.col(value)))
 
 
 def _as_level(level: float) -> Decimal:

@@ -116,22 +116,27 @@ def logistic_coefficients(rows: DataFrame, label: str, features: Sequence[str])
             F.array(*map(F.avg, usable.columns)),
             F.array(*map(F.stddev_pop, features)),
         ).first()
-        solution = None
-        if all_vary:
-            rate, *means = means
-            standardized = [(F.col(x) - mean) / scale for x, mean, scale in zip(features, means, scales)]
-            design = usable.select(
-                (F.col(label) * 2.0 - 1).alias("sign"),
-                *(term.alias(f"x{i}") for i, term in enumerate([F.lit(1.0), *standardized])),
-            )
-            solution = _newton(design, np.array([np.log(rate / (1 - rate))] + [0.0] * len(features)))
-
-    coefficients = [None] * (len(features) + 1)
-    if solution is not None:
-        slopes = solution[1:] / scales
-        coefficients = [float(solution[0] - slopes @ means), *slopes.tolist()]
-    terms = [(term, count, value) for term, value in zip(["intercept", *features], coefficients)]
-    return literal_rows(rows.sparkSession, terms, "term string, num_rows bigint, coefficient double")
+        coefficients = _fit_standardized(usable, means, scales) if all_vary else []
+    terms = itertools.zip_longest(["intercept", *features], coefficients)
+    return literal_rows(
+        rows.sparkSession,
+        ((term, count, coefficient) for term, coefficient in terms),
+        "term string, num_rows bigint, coefficient double",
+    )
+
+
+def _fit_standardized(rows: DataFrame, means: list[float], scales: list[float]) -> list[float]:
+    """Fit on features of unit variance, and convert back. The label is the first column."""
+    (label, *features), (rate, *centres) = rows.columns, means
+    terms = [F.lit(1.0), *((F.col(x) - c) / s for x, c, s in zip(features, centres, scales))]
+    design = rows.select(
+        (F.col(label) * 2.0 - 1).alias("sign"), *(x.alias(f"x{i}") for i, x in enumerate(terms))
+    )
+    solution = _newton(design, np.array([np.log(rate / (1 - rate))] + [0.0] * len(features)))
+    if solution is None:
+        return []
+    slopes = solution[1:] / scales
+    return [float(solution[0] - slopes @ centres), *slopes.tolist()]
 
 
 def _newton(design: DataFrame, start: np.ndarray) -> np.ndarray | None:
@@ -150,14 +155,15 @@ def _newton(design: DataFrame, start: np.ndarray) -> np.ndarray | None:
         trial = accepted + step
         log_odds = add_up(x * weight for x, weight in zip(terms, trial.tolist()))
         scored = design.withColumn("margin", F.col("sign") * log_odds)
-        loss, worst, gradient, upper = scored.withColumn("miss", sigmoid(-margin)).agg(*totals).first()
+        scored = scored.withColumn("miss", sigmoid(-margin))
+        loss, least_margin, gradient, upper = scored.agg(*totals).first()
         if not loss <= best_loss * (1 + 1e-12):
             step = step / 2
             continue
         hessian = np.zeros((len(start), len(start)))
         hessian[np.triu_indices(len(start))] = upper
         hessian += np.triu(hessian, 1).T
-        if worst > 0 or np.linalg.cond(hessian) > 1 / COLLINEAR:
+        if least_margin > 0 or np.linalg.cond(hessian) > 1 / COLLINEAR:
             return None
         accepted, step, best_loss = trial, np.linalg.solve(hessian, gradient), loss
         if np.abs(step).max() < LAST_STEP:

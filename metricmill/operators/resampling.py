@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from metricmill.functions.numeric import sums
 from metricmill.operators.joins import FIELD_BYTES, ROW_BYTES
 from metricmill.operators.ranking import numbered, top_k
-from metricmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from metricmill.settings import BROADCAST_BYTES, ROWS_PER_TASK, full_parallelism
 
 
 def exact_sample(
@@ -61,7 +61,7 @@ def repeated_samples(
 
     spark = units.sparkSession
     needed_tasks = replicates * size * len(counts) // (4 * ROWS_PER_TASK.get(spark))
-    tasks = max(1, min(replicates, max(spark.sparkContext.defaultParallelism, needed_tasks)))
+    tasks = max(1, min(replicates, max(full_parallelism(spark), needed_tasks)))
     places = (
         spark.range(1, replicates + 1, numPartitions=tasks)
         .select(F.col("id").cast("int").alias("replicate"))
@@ -81,21 +81,23 @@ def poisson_bootstrap(
     The weights of k units with equal counters add up to one Poisson(k) weight. Such units are
     therefore merged first, and the number of draws follows the number of distinct counter values,
     which grows far more slowly than the audience.
+
+    Replicates are numbered from 1. Replicate 0 holds the observed sums, with all weights 1.
     """
     by, counters = list(by), list(counters)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = pa.array(np.arange(1, replicates + 1, dtype=np.int32))
+        numbers = pa.array(np.arange(replicates + 1, dtype=np.int32))
         for batch in batches:
-            groups = defaultdict(lambda: np.zeros((len(counters), replicates), dtype=np.int64))
+            groups = defaultdict(lambda: np.zeros((len(counters), len(numbers)), dtype=np.int64))
             for cell in batch.to_pylist():
                 random = np.random.default_rng(cell["_seed"] % 2**64)
-                weights = random.poisson(cell["_units"], replicates)
+                weights = np.append(cell["_units"], random.poisson(cell["_units"], replicates))
                 group = tuple(cell[name] for name in by)
                 groups[group] += np.outer([cell[name] or 0 for name in counters], weights)
             for group, totals in groups.items():
                 keys = [pa.scalar(key, batch[name].type) for key, name in zip(group, by)]
-                columns = [*(pa.repeat(key, replicates) for key in keys), numbers, *totals]
+                columns = [*(pa.repeat(key, len(numbers)) for key in keys), numbers, *totals]
                 yield pa.record_batch(columns, names=[*by, "replicate", *counters])
 
     schema = StructType(
@@ -110,7 +112,7 @@ def poisson_bootstrap(
         .agg(F.count("*").alias("_units"))
         .withColumn("_seed", F.xxhash64(F.lit(seed), *by, *counters))
         # The cells are few but costly, so adaptive execution must not merge them into one task.
-        .repartition(units.sparkSession.sparkContext.defaultParallelism, "_seed")
+        .repartition(full_parallelism(units.sparkSession), "_seed")
         .sortWithinPartitions(*by, "_seed")
         .mapInArrow(weigh, schema)
         .groupBy(*by, "replicate")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions import ColumnOrName
+from metricmill.settings import full_parallelism
 
 
 def days_earlier(value: ColumnOrName, days: int, by: Sequence[str], date: str = "date") -> Column:
@@ -29,7 +30,7 @@ def fill_gaps(
     in_order = Window.partitionBy(*by).orderBy(slot)
     own = F.col(slot)
     # A few rows can stand for long series, so adaptive execution must not merge their tasks.
-    spread = counts.repartition(counts.sparkSession.sparkContext.defaultParallelism, *by)
+    spread = counts.repartition(full_parallelism(counts.sparkSession), *by)
     spans = spread.select(
         *by,
         *values,

@@ -13,6 +13,7 @@ from metricmill.functions.numeric import finite, total
 from metricmill.operators.joins import join_on
 from metricmill.operators.ranking import interpolated_quantile, running_totals
 from metricmill.operators.reshape import stack
+from metricmill.settings import full_parallelism
 from metricmill.storage.workspace import materialize
 
 
@@ -35,7 +36,7 @@ def histogram(
     extent = ranked.groupBy(*chart).agg(
         F.min("x").alias("lowest"),
         (F.max("x") - F.min("x")).alias("span"),
-        F.max("n").alias("size"),
+        F.max("group_total").alias("size"),
         spread.alias("iqr"),
     )
     lowest, span, k = F.col("lowest"), F.col("span"), F.col("bins")
@@ -93,7 +94,7 @@ def density_curve(rows: DataFrame, value: str, by: Sequence[str], points: int =
     return (
         join_on(counts, layouts, by)
         # Each value is about to meet every point, so the values are spread over all cores first.
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, centre)
+        .repartition(full_parallelism(rows.sparkSession), centre)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", x)
         .groupBy(*by, "point", "x", "bandwidth")

@@ -94,7 +94,7 @@ def mann_whitney_test(rows: DataFrame, value: str, by: Sequence[str] = ()) -> Da
     in_control = F.count(F.when(F.col("arm") == CONTROL, F.col(value))).alias("in_control")
     ties = F.col("ties").cast("double")
     # Ranks are measured from the middle one, which spares subtracting two huge rank sums.
-    centred_rank = F.col("before") + (ties - F.col("n")) / 2
+    centred_rank = F.col("total_before") + (ties - F.col("group_total")) / 2
     totals = (
         value_ranks(rows, by, value, in_control)
         .groupBy(*by)

@@ -17,7 +17,7 @@ from metricmill.functions.times import (
 )
 from metricmill.operators.reshape import WHOLE, metric_rows, one_row_each, stack
 from metricmill.periods import Period, as_utc, on_dates
-from metricmill.plans.reports.kpis import feed_usage
+from metricmill.plans.events import feed_usage
 from metricmill.storage.tables import DailyTable
 
 TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
@@ -29,12 +29,22 @@ SUMMARY_SCHEMA = "event_date date, country string, num_actions bigint, users bin
 
 
 def users_by_period(feed: DataFrame) -> DataFrame:
-    """Exact active users, views, likes and CTR per calendar day, week and month."""
-    user_days = feed.groupBy("user_id", utc_date().alias("date")).agg(count_views(), count_likes())
+    """Exact active users, views, likes and CTR per calendar day, week and month.
+
+    A user counts for a period on the one active day whose previous visit lies before that period,
+    so all three grains follow from a small table of days and previous visits.
+    """
+    previous_visit = F.lag("date").over(Window.partitionBy("user_id").orderBy("date"))
+    is_first = F.isnull("previous_visit") | (F.col("previous_visit") < F.col("period_start"))
     return (
-        user_days.select("user_id", "views", "likes", _periods(F.col("date")))
+        feed.groupBy("user_id", utc_date().alias("date"))
+        .agg(count_views(), count_likes())
+        .withColumn("previous_visit", previous_visit)
+        .groupBy("date", "previous_visit")
+        .agg(F.count("*").alias("users"), *sums("views", "likes"))
+        .select("*", _periods(F.col("date")))
         .groupBy("grain", "period_start")
-        .agg(F.count_distinct("user_id").alias("active_users"), *sums("views", "likes"))
+        .agg(total("users", is_first).alias("active_users"), *sums("views", "likes"))
         .withColumn("ctr", F.try_divide("likes", "views"))
     )
 

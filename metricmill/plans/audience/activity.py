@@ -5,21 +5,21 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, message_action
+from metricmill.functions.actions import message_action
 from metricmill.functions.numeric import round_half_even, sums
 from metricmill.functions.sketches import estimate_of_union, sketch_of
 from metricmill.functions.times import utc_date
 from metricmill.operators.cubes import distinct_by_dimension, distinct_by_sets
 from metricmill.operators.ranking import top_k
-from metricmill.operators.reshape import SLICE, WHOLE, slices, stack_labelled
+from metricmill.operators.reshape import SLICE, WHOLE, slices
+from metricmill.plans.events import both_logs
 
 ACTIVITY_DIMENSIONS = ("action", "os", "source")
 
 
 def app_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Every row of both logs, batch or streaming. A message is an action of its sender."""
-    logs = {FEED_LOG: feed, MESSAGE_LOG: messages.withColumn("action", message_action())}
-    both = stack_labelled("log", logs)
+    both = both_logs(feed, messages.withColumn("action", message_action()))
     return both.select("log", "user_id", utc_date().alias("date"), *ACTIVITY_DIMENSIONS)
 
 

@@ -1,7 +1,10 @@
 """Ready-made audience queries."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from metricmill.periods import Period
 from metricmill.plans import defaults
 from metricmill.plans.audience import active_users, activity, lifecycle, segments
 from metricmill.plans.audience.contacts import contact_groups
@@ -30,9 +33,11 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_users.trailing_users(_read_activity(spark, data_dir))
 
 
-def intraday_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def intraday_comparison(
+    spark: SparkSession, data_dir: str, now: datetime = defaults.NOW
+) -> DataFrame:
     """Today's quarter hours in the feed beside the same ones yesterday and a week ago."""
-    return active_users.intraday_metrics(read_feed(spark, data_dir), defaults.NOW)
+    return active_users.intraday_metrics(read_feed(spark, data_dir), now)
 
 
 def app_activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +75,11 @@ def service_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.overlap(_read_activity(spark, data_dir))
 
 
-def audience_drop_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_drop_segments(
+    spark: SparkSession, data_dir: str, day: date = defaults.AUDIENCE_DROP_DATE
+) -> DataFrame:
     """OS and country segments, ranked by the users they lost on a bad day."""
-    return segments.lost_users(read_feed(spark, data_dir), defaults.AUDIENCE_DROP_DATE)
+    return segments.lost_users(read_feed(spark, data_dir), day)
 
 
 def user_activity_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +107,11 @@ def campaign_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.acquisition_retention(read_feed(spark, data_dir))
 
 
-def weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_lifecycle(
+    spark: SparkSession, data_dir: str, period: Period = defaults.FULL_WEEKS
+) -> DataFrame:
     """New, retained and gone feed users for each full week."""
-    return lifecycle.weekly_statuses(read_feed(spark, data_dir), defaults.FULL_WEEKS)
+    return lifecycle.weekly_statuses(read_feed(spark, data_dir), period)
 
 
 def user_week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ RANK_ACCURACY = 2000
 def breakdown(feed: DataFrame, dimensions: Sequence[str] = AUDIENCE_DIMENSIONS) -> DataFrame:
     """Users, their share of all users, views and likes for each value of each dimension."""
     users = feed.groupBy("user_id", *dimensions).agg(count_views(), count_likes())
-    counts = materialize(distinct_by_dimension(users, [], "user_id", dimensions, ["views", "likes"]))
+    counts = materialize(
+        distinct_by_dimension(users, [], "user_id", dimensions, ["views", "likes"])
+    )
     is_whole = F.col("dimension") == WHOLE
     share = F.col("units") / counts.where(is_whole).select("units").scalar()
     return counts.where(~is_whole).select(
@@ -92,12 +94,12 @@ def lost_users(
 
 def usage_percentiles(feed: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per week, estimated percentiles of views, likes and CTR per user, found without sorting."""
-    users = feed.groupBy(week_start().alias("week_start"), "user_id").agg(count_views(), count_likes())
-    values = metric_rows(
-        users.withColumn("ctr", F.try_divide("likes", "views")),
-        ["week_start"],
-        ["views", "likes", "ctr"],
+    users = (
+        feed.groupBy(week_start().alias("week_start"), "user_id")
+        .agg(count_views(), count_likes())
+        .withColumn("ctr", F.try_divide("likes", "views"))
     )
+    values = metric_rows(users, ["week_start"], ["views", "likes", "ctr"])
     estimates = F.percentile_approx("value", [pct / 100 for pct in percents], RANK_ACCURACY)
     return (
         values.where("value IS NOT NULL")

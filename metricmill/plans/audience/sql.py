@@ -119,7 +119,8 @@ FROM activity JOIN days USING (date) GROUP BY date, dau, CUBE (action, os, sourc
 TOP_ACTIVE_USERS = f"""
 WITH {_ACTIVITY}
 SELECT log, date,
-       (row_number() OVER (PARTITION BY log, date ORDER BY num_actions DESC, user_id))::INT AS place,
+       (row_number() OVER (PARTITION BY log, date ORDER BY num_actions DESC, user_id))::INT
+           AS place,
        user_id, num_actions,
        num_actions / sum(num_actions) OVER (PARTITION BY log, date) AS action_share
 FROM (SELECT log, date, user_id, count(*) AS num_actions FROM activity GROUP BY ALL)

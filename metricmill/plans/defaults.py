@@ -1,4 +1,4 @@
-"""The dates and arms that the ready-made queries use. Every job takes its own as arguments."""
+"""The dates and arms that the ready-made queries use unless they are given others."""
 
 from datetime import UTC, date, datetime
 
@@ -8,6 +8,7 @@ HISTORY = Period(date(2023, 1, 30), date(2023, 4, 10))
 RUN_DATE = date(2023, 4, 10)
 NOW = datetime(2023, 4, 10, 19, 20, tzinfo=UTC)
 AUDIENCE_DROP_DATE = date(2023, 3, 21)
+CHURN_MONDAY = date(2023, 3, 27)
 FULL_WEEKS = Period(date(2023, 1, 30), date(2023, 4, 9))
 
 AA_WEEK = Period(date(2023, 2, 23), date(2023, 3, 1))

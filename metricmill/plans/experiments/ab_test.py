@@ -29,14 +29,15 @@ from metricmill.plans.experiments.units import (
     with_ctr,
 )
 from metricmill.storage.tables import publish
-from metricmill.storage.workspace import materialize
+from metricmill.storage.workspace import materialize, materialize_all
 
 
 def bootstrap_ctr(
     units: DataFrame, seed: int, replicates: int = BOOTSTRAP_REPLICATES
 ) -> DataFrame:
     """Per arm and replicate: likes, views and pooled CTR under Poisson(1) user weights."""
-    return with_ctr(poisson_bootstrap(units, ["exp_group"], CTR.counters, replicates, seed))
+    sums = poisson_bootstrap(units, ["exp_group"], CTR.counters, replicates, seed)
+    return with_ctr(sums.where("replicate > 0"))
 
 
 def run_ab_test(
@@ -55,27 +56,14 @@ def run_ab_test(
     """
     spark = feed.sparkSession
     units = materialize(user_ctr(in_groups(within(feed, period), pair)))
-    buckets, bootstrap = run_together(
-        spark,
-        [
-            lambda: materialize(bucketize(units)),
-            lambda: materialize(bootstrap_ctr(units, seed, replicates)),
-        ],
+    buckets, bootstrap = materialize_all(bucketize(units), bootstrap_ctr(units, seed, replicates))
+    values = _observations(
+        pair,
+        ctr=units.select("exp_group", "ctr"),
+        smoothed=smooth(units, pair).select("exp_group", "smoothed_ctr"),
+        bucket=buckets.select("exp_group", "bucket_ctr"),
+        bootstrap=bootstrap.select("exp_group", "ctr"),
     )
-    sources = {
-        "ctr": (units, "ctr"),
-        "smoothed": (smooth(units, pair), "smoothed_ctr"),
-        "bucket": (buckets, "bucket_ctr"),
-        "bootstrap": (bootstrap, "ctr"),
-    }
-    samples = {
-        metric: rows.select("exp_group", F.col(column).alias("value"))
-        for metric, (rows, column) in sources.items()
-    }
-    every_metric = literal_rows(spark, ([metric] for metric in samples), "metric string")
-    observed = assign_arms(stack_labelled("metric", samples), [pair])
-    values = materialize(stack(observed.select("metric", "arm", "value"), every_metric))
-
     ranks, histograms = run_together(
         spark,
         [
@@ -84,18 +72,16 @@ def run_ab_test(
         ],
     )
     is_bootstrap = F.col("metric") == "bootstrap"
-    publish(
-        output,
-        run_label(period, [pair], seed),
-        {
-            "ab_arms": arm_summary(units, ["exp_group"]),
-            "ab_buckets": buckets,
-            "ab_bootstrap": bootstrap,
-            "ab_bootstrap_differences": ctr_difference(assign_arms(bootstrap, [pair]), ["replicate"]),
-            "ab_bootstrap_rank_test": ranks.where(is_bootstrap).withColumn("descriptive", F.lit(True)),
-            "ab_histograms": histograms,
-        },
-    )
+    tables = {
+        "ab_arms": arm_summary(units, ["exp_group"]),
+        "ab_buckets": buckets,
+        "ab_bootstrap": bootstrap,
+        "ab_bootstrap_differences": ctr_difference(assign_arms(bootstrap, [pair]), ["replicate"]),
+        "ab_bootstrap_rank_test": ranks.where(is_bootstrap).withColumn("descriptive", F.lit(True)),
+        "ab_histograms": histograms,
+    }
+    publish(output, run_label(period, [pair], seed), tables)
+
     tests = {
         "welch": welch_test(values, "value", ["metric"]).withColumnRenamed("t_stat", "statistic"),
         "mann_whitney": ranks.withColumnRenamed("u_stat", "statistic"),
@@ -104,6 +90,14 @@ def run_ab_test(
     return results.select("metric", "test", *SIZES, "statistic", "p_value")
 
 
+def _observations(pair: Pair, **samples: DataFrame) -> DataFrame:
+    """Samples of ``(exp_group, value)`` as one table, in which even an empty metric is named."""
+    values = {metric: rows.toDF("exp_group", "value") for metric, rows in samples.items()}
+    observed = assign_arms(stack_labelled("metric", values), [pair])
+    every_metric = literal_rows(observed.sparkSession, zip(samples), "metric string")
+    return materialize(stack(observed.select("metric", "arm", "value"), every_metric))
+
+
 def run_linearized_test(
     feed: DataFrame, period: Period, pairs: Sequence[Pair], output: str
 ) -> DataFrame:

@@ -122,7 +122,8 @@ def daily_ctr_quantiles(feed: DataFrame) -> DataFrame:
     key = ["date", "exp_group"]
     units = user_ctr(feed, utc_date().alias("date")).where("views > 0")
     quantiles = (exact_quantile("ctr", at).alias(name) for name, at in QUANTILE_LEVELS.items())
-    return value_ranks(units, key, "ctr").groupBy(key).agg(F.max("n").alias("num_users"), *quantiles)
+    ranked = value_ranks(units, key, "ctr")
+    return ranked.groupBy(key).agg(F.sum("ties").alias("num_users"), *quantiles)
 
 
 def two_peak_fit(units: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Ready-made experiment queries. Side tables go to a new place in the shared folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.operators.shapes import density_curve, histogram
-from metricmill.periods import within
+from metricmill.periods import Period, within
 from metricmill.plans.defaults import (
     AA_PAIR,
     AA_WEEK,
@@ -13,18 +15,14 @@ from metricmill.plans.defaults import (
     SEED,
 )
 from metricmill.plans.experiments import aa_test, ab_test, diagnostics, registered, transforms
-from metricmill.plans.experiments.units import in_groups, user_ctr
+from metricmill.plans.experiments.units import Pair, in_groups, user_ctr
 from metricmill.sources.schemas import EXPERIMENTS
 from metricmill.sources.tables import read_feed, read_logs, read_table
 from metricmill.storage.workspace import scratch_folder
 
 
-def _week_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_ctr(within(read_feed(spark, data_dir), EXPERIMENT_WEEK))
-
-
-def _aa_sampler(spark: SparkSession, data_dir: str) -> aa_test.Subsampler:
-    return aa_test.Subsampler.of(within(read_feed(spark, data_dir), AA_WEEK), AA_PAIR)
+def _units(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    return user_ctr(within(read_feed(spark, data_dir), period))
 
 
 def _registered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -38,14 +36,28 @@ def aa_test_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return aa_test.run_aa_test(read_feed(spark, data_dir), AA_WEEK, AA_PAIR, output, seed=SEED)
 
 
-def aa_replicate_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def aa_replicate_tests(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = AA_WEEK,
+    pair: Pair = AA_PAIR,
+    seed: int = SEED,
+) -> DataFrame:
     """Each of the 10,000 subsampled t-tests of the A/A check."""
-    return _aa_sampler(spark, data_dir).replicate_tests(aa_test.REPLICATES, SEED)
+    sampler = aa_test.Subsampler.of(within(read_feed(spark, data_dir), period), pair)
+    return sampler.replicate_tests(aa_test.REPLICATES, seed)
 
 
-def arm_user_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def arm_user_sample(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = AA_WEEK,
+    pair: Pair = AA_PAIR,
+    seed: int = SEED,
+) -> DataFrame:
     """A repeatable random sample of the same number of users from each A/A arm."""
-    return _aa_sampler(spark, data_dir).sample(SEED)
+    sampler = aa_test.Subsampler.of(within(read_feed(spark, data_dir), period), pair)
+    return sampler.sample(seed)
 
 
 def ab_test_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,39 +72,58 @@ def linearized_likes_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ab_test.run_linearized_test(feed, EXPERIMENT_WEEK, EXPERIMENT_PAIRS, output)
 
 
-def smoothed_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def smoothed_user_ctr(
+    spark: SparkSession, data_dir: str, period: Period = EXPERIMENT_WEEK, pair: Pair = AB_PAIR
+) -> DataFrame:
     """Each user's CTR pulled towards their arm's, so that users with few views add less noise."""
-    return transforms.smooth(_week_units(spark, data_dir), AB_PAIR).drop("ctr")
+    return transforms.smooth(_units(spark, data_dir, period), pair).drop("ctr")
 
 
-def linearized_user_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+def linearized_user_likes(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = EXPERIMENT_PAIRS,
+) -> DataFrame:
     """Each user's likes beyond what the control arm's CTR predicts."""
-    return transforms.linearize(_week_units(spark, data_dir), EXPERIMENT_PAIRS).select(
+    return transforms.linearize(_units(spark, data_dir, period), pairs).select(
         "exp_group", "user_id", "control_group", "likes", "views", "control_ctr", "linearized_likes"
     )
 
 
-def bucket_ctr_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_ctr_transform(
+    spark: SparkSession, data_dir: str, period: Period = EXPERIMENT_WEEK, pair: Pair = AB_PAIR
+) -> DataFrame:
     """Each arm as 50 hash buckets of users, with pooled CTR and the 0.9 quantile of user CTR."""
-    return transforms.bucketize(in_groups(_week_units(spark, data_dir), AB_PAIR))
+    return transforms.bucketize(in_groups(_units(spark, data_dir, period), pair))
 
 
-def poisson_bootstrap_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+def poisson_bootstrap_ctr(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = EXPERIMENT_WEEK,
+    pair: Pair = AB_PAIR,
+    seed: int = SEED,
+) -> DataFrame:
     """The sampling distribution of each arm's pooled CTR, from 2,000 bootstrap replicates."""
-    replicates = ab_test.bootstrap_ctr(in_groups(_week_units(spark, data_dir), AB_PAIR), SEED)
+    replicates = ab_test.bootstrap_ctr(in_groups(_units(spark, data_dir, period), pair), seed)
     return replicates.withColumnsRenamed({"likes": "weighted_likes", "views": "weighted_views"})
 
 
-def user_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_ctr_histogram(
+    spark: SparkSession, data_dir: str, period: Period = EXPERIMENT_WEEK, pair: Pair = AB_PAIR
+) -> DataFrame:
     """User CTR in control and treatment, over shared and automatically sized bins."""
-    units = in_groups(_week_units(spark, data_dir), AB_PAIR).selectExpr("*", "'ctr' AS metric")
+    units = in_groups(_units(spark, data_dir, period), pair).selectExpr("*", "'ctr' AS metric")
     bins = histogram(units, "ctr", ["metric"], ["exp_group"])
     return bins.drop("metric").withColumnRenamed("count", "num_users")
 
 
-def user_ctr_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_ctr_density(
+    spark: SparkSession, data_dir: str, period: Period = EXPERIMENT_WEEK
+) -> DataFrame:
     """A smooth density curve of user CTR for each arm."""
-    units = _week_units(spark, data_dir).where("exp_group IS NOT NULL")
+    units = _units(spark, data_dir, period).where("exp_group IS NOT NULL")
     return density_curve(units, "ctr", ["exp_group"])
 
 
@@ -101,15 +132,22 @@ def user_ctr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.daily_ctr_quantiles(read_feed(spark, data_dir))
 
 
-def ctr_two_peak_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ctr_two_peak_fit(
+    spark: SparkSession, data_dir: str, period: Period = EXPERIMENT_WEEK
+) -> DataFrame:
     """Each arm's users as a mixture of a low-CTR and a high-CTR population."""
-    return diagnostics.two_peak_fit(_week_units(spark, data_dir))
+    return diagnostics.two_peak_fit(_units(spark, data_dir, period))
 
 
-def segment_welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_welch_tests(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = EXPERIMENT_PAIRS,
+) -> DataFrame:
     """Where a treatment works: a test of user CTR for each OS, source, gender and country."""
-    week = within(read_feed(spark, data_dir), EXPERIMENT_WEEK)
-    return diagnostics.segment_tests(week, EXPERIMENT_PAIRS)
+    feed = within(read_feed(spark, data_dir), period)
+    return diagnostics.segment_tests(feed, pairs)
 
 
 def weekly_arm_pair_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,16 +155,27 @@ def weekly_arm_pair_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.weekly_pair_tests(read_feed(spark, data_dir))
 
 
-def experiment_cumulative_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_cumulative_test(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = EXPERIMENT_PAIRS,
+) -> DataFrame:
     """How the evidence built up: the test of linearized likes at the end of each day."""
     feed = read_feed(spark, data_dir)
-    return diagnostics.cumulative_tests(feed, EXPERIMENT_WEEK, EXPERIMENT_PAIRS)
+    return diagnostics.cumulative_tests(feed, period, pairs)
 
 
-def experiment_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_before_after(
+    spark: SparkSession,
+    data_dir: str,
+    before: Period = AA_WEEK,
+    period: Period = EXPERIMENT_WEEK,
+    pairs: Sequence[Pair] = EXPERIMENT_PAIRS,
+) -> DataFrame:
     """Each user's change in CTR from the A/A week to the experiment week, between the arms."""
     feed = read_feed(spark, data_dir)
-    return diagnostics.before_after_tests(feed, AA_WEEK, EXPERIMENT_WEEK, EXPERIMENT_PAIRS)
+    return diagnostics.before_after_tests(feed, before, period, pairs)
 
 
 def experiment_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +205,8 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return registered.scorecard(*read_logs(spark, data_dir), experiments)
 
 
-def bootstrap_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def bootstrap_difference_interval(
+    spark: SparkSession, data_dir: str, seed: int = SEED
+) -> DataFrame:
     """A 95% bootstrap interval for the change in pooled CTR of every registered experiment."""
-    return registered.difference_intervals(experiment_user_ctr(spark, data_dir), SEED)
+    return registered.difference_intervals(experiment_user_ctr(spark, data_dir), seed)

@@ -148,16 +148,18 @@ def difference_intervals(
     """Per experiment, the change in pooled CTR with its 95% Poisson bootstrap interval."""
     key = ["experiment_id"]
     resampled = poisson_bootstrap(units, [*key, "arm"], CTR.counters, replicates, seed)
-    intervals = (
+    observed = F.max(F.when(F.col("replicate") == 0, F.col("difference")))
+    drawn = F.when(F.col("replicate") > 0, F.col("difference"))
+    return (
         ctr_difference(resampled, [*key, "replicate"])
         .groupBy(key)
         .agg(
-            F.percentile("difference", ALPHA / 2).alias("ci_low"),
-            F.percentile("difference", 1 - ALPHA / 2).alias("ci_high"),
-            F.avg((F.col("difference") > 0).cast("double")).alias("share_positive"),
+            observed.alias("difference"),
+            F.percentile(drawn, ALPHA / 2).alias("ci_low"),
+            F.percentile(drawn, 1 - ALPHA / 2).alias("ci_high"),
+            F.avg((drawn > 0).cast("double")).alias("share_positive"),
         )
     )
-    return ctr_difference(units, key).join(intervals, key)
 
 
 def _for_every(experiments: DataFrame, units: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ _IN_AA_WEEK = "time::DATE BETWEEN DATE '2023-02-23' AND DATE '2023-03-01'"
 _PAIR = "control_group, treatment_group"
 
 _PAIR_ARMS = """(
-    VALUES (0, 3, 'control', 0), (0, 3, 'treatment', 3), (1, 2, 'control', 1), (1, 2, 'treatment', 2)
+    VALUES (0, 3, 'control', 0), (0, 3, 'treatment', 3),
+           (1, 2, 'control', 1), (1, 2, 'treatment', 2)
 ) pair_arms(control_group, treatment_group, arm, exp_group)"""
 
 _EXPERIMENT_ARMS = """(
@@ -42,7 +43,8 @@ def _normal_p(z: str) -> str:
 _WELCH = """
     var_control / n_control + var_treatment / n_treatment AS squared_error,
     pow(squared_error, 2) / (pow(var_control / n_control, 2) / (n_control - 1)
-                             + pow(var_treatment / n_treatment, 2) / (n_treatment - 1)) AS freedom"""
+                             + pow(var_treatment / n_treatment, 2) / (n_treatment - 1))
+        AS freedom"""
 
 _STUDENT = """
     n_control + n_treatment - 2 AS freedom,

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from metricmill.functions.numeric import total
 from metricmill.functions.times import next_day_at, quarter_end, utc_date
 from metricmill.operators.reshape import stack
+from metricmill.plans.events import both_logs
 from metricmill.plans.mart.jobs import missed_nightly_run
-from metricmill.plans.monitoring.metrics import both_logs
 from metricmill.plans.reports import REPORT_HOUR
 
 MICROS_PER_SECOND = 1_000_000

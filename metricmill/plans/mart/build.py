@@ -83,7 +83,9 @@ def mart_rows(feed: DataFrame, messages: DataFrame, two_way_only: bool = True) -
     return mart_from_totals(feed_totals(feed), message_pairs(messages), two_way_only)
 
 
-def mart_from_totals(feed_days: DataFrame, pairs: DataFrame, two_way_only: bool = True) -> DataFrame:
+def mart_from_totals(
+    feed_days: DataFrame, pairs: DataFrame, two_way_only: bool = True
+) -> DataFrame:
     """``mart_rows`` from the results of ``feed_totals`` and ``message_pairs``."""
     activity = stack(feed_days, _counted_users(pairs, two_way_only))
     sliced = slices(activity, ["event_date", *METRICS], DIMENSIONS)

@@ -58,7 +58,8 @@ def root_mean_squared_error(predicted: str, actual: str = "label") -> Column:
 def classifier_quality(rows: DataFrame, label: str = "label") -> Quality:
     """The area under the ROC curve of ``score``, and F1 at a score of one half."""
     predicted, actual = F.col("score") >= 0.5, F.col(label) == 1
-    f1 = F.try_divide(2 * F.count_if(predicted & actual), F.count_if(predicted) + F.count_if(actual))
+    hits = F.count_if(predicted & actual)
+    f1 = F.try_divide(2 * hits, F.count_if(predicted) + F.count_if(actual))
     found = measure(rows, f1=f1, has_both=F.min(label) < F.max(label))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=label, numBins=0)
     return {"roc_auc": evaluator.evaluate(rows) if found["has_both"] else None, "f1": found["f1"]}

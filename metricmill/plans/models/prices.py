@@ -106,5 +106,6 @@ def _predict(rows: DataFrame, estimator: Estimator) -> DataFrame:
         ],
         categorical=[clean_label("locality")],
     )
-    estimates = learn(rows.withColumn("target", F.log("target")), ["listing_id"], features, estimator)
+    log_prices = rows.withColumn("target", F.log("target"))
+    estimates = learn(log_prices, ["listing_id"], features, estimator)
     return estimates.withColumn("predicted_price", F.exp(F.least("estimate", F.lit(MAX_LOG_PRICE))))

@@ -1,9 +1,10 @@
 """Ready-made model queries. Each logs its quality and stores it in the shared folder."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricmill.periods import Period
 from metricmill.plans import defaults
 from metricmill.plans.models.churn import bank_churn, feed_churn
 from metricmill.plans.models.demand import taxi_demand
@@ -21,15 +22,16 @@ def bank_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank_churn(customers).report(scratch_folder(spark, "models"))
 
 
-def feed_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the feed's users of the last full week but one, the chance of being gone in the last."""
-    monday = defaults.FULL_WEEKS.last - timedelta(13)
+def feed_churn_model(
+    spark: SparkSession, data_dir: str, monday: date = defaults.CHURN_MONDAY
+) -> DataFrame:
+    """For the feed's users of one week, the chance of being gone in the next."""
     return feed_churn(read_feed(spark, data_dir), monday).report(scratch_folder(spark, "models"))
 
 
-def plan_choice_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_choice_model(spark: SparkSession, data_dir: str, seed: int = defaults.SEED) -> DataFrame:
     """A recommended mobile plan for every subscriber."""
-    scored = plan_choice(*read_mobile_tables(spark, data_dir), defaults.SEED)
+    scored = plan_choice(*read_mobile_tables(spark, data_dir), seed)
     return scored.report(scratch_folder(spark, "models"))
 
 
@@ -39,15 +41,19 @@ def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_prices(listings).report(scratch_folder(spark, "models"))
 
 
-def price_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_model_selection(
+    spark: SparkSession, data_dir: str, seed: int = defaults.SEED
+) -> DataFrame:
     """A constant, a linear model and boosted trees for flat prices, cross-validated."""
-    return select_price_model(read_table(spark, data_dir, schemas.PROPERTY_LISTINGS), defaults.SEED)
+    return select_price_model(read_table(spark, data_dir, schemas.PROPERTY_LISTINGS), seed)
 
 
-def taxi_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_demand_forecast(
+    spark: SparkSession, data_dir: str, period: Period = defaults.HISTORY
+) -> DataFrame:
     """Next-hour forecasts of every zone's taxi orders over the last week."""
     orders = read_table(spark, data_dir, schemas.TAXI_ORDERS)
-    return taxi_demand(orders, defaults.HISTORY).report(scratch_folder(spark, "models"))
+    return taxi_demand(orders, period).report(scratch_folder(spark, "models"))
 
 
 def comment_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:

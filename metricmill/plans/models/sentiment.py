@@ -1,5 +1,7 @@
 """Sort shop comments into positive and negative by their words."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.text import words
 from metricmill.plans.models.evaluation import Scored, scored_classes
-from metricmill.plans.models.training import binary_label, learn, with_split
+from metricmill.plans.models.training import Encoder, binary_label, learn, with_split
 
 # The model keeps a weight for this many of the commonest words, which bounds its size.
 VOCABULARY_SIZE = 2**18
@@ -18,26 +20,30 @@ VOCABULARY_SIZE = 2**18
 _ALWAYS_PRESENT = " "
 
 
-def comment_sentiment(comments: DataFrame) -> Scored:
-    """Every comment's chance of being negative, from the TF-IDF weights of its whole body."""
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+@dataclass(frozen=True)
+class WordWeights:
+    """The TF-IDF weights of a whole text, scaled to unit length."""
+
+    text: str
+
+    def fit(self, train: DataFrame) -> Encoder:
+        terms = F.array_append(words(self.text), _ALWAYS_PRESENT)
+        stages = [
+            CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE),
             IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
             Normalizer(inputCol="weights", outputCol="features"),
-            # Standardizing would blow up the weights of rare words.
-            LogisticRegression(
-                labelCol="target", regParam=1e-4, standardization=False, maxIter=30, tol=1e-3
-            ),
         ]
+        weighting = Pipeline(stages=stages).fit(train.withColumn("terms", terms))
+        return lambda rows: weighting.transform(rows.withColumn("terms", terms))
+
+
+def comment_sentiment(comments: DataFrame) -> Scored:
+    """Every comment's chance of being negative, judged by its body alone."""
+    # Standardizing would blow up the weights of rare words.
+    classifier = LogisticRegression(
+        labelCol="target", regParam=1e-4, standardization=False, maxIter=30, tol=1e-3
     )
-    rows = with_split(comments, "comment_id", binary_label("is_negative")).select(
-        "comment_id",
-        "split",
-        "label",
-        "target",
-        F.array_append(words("body"), _ALWAYS_PRESENT).alias("words"),
-    )
-    chance_negative = vector_to_array(F.col("probability"))[1]
-    estimates = learn(rows, ["comment_id"], None, pipeline, chance_negative, prior=0.5)
+    rows = with_split(comments, "comment_id", binary_label("is_negative"))
+    chance = vector_to_array(F.col("probability"))[1]
+    estimates = learn(rows, ["comment_id"], WordWeights("body"), classifier, chance, prior=0.5)
     return scored_classes("comment_sentiment", estimates, "comment_id")

@@ -7,6 +7,7 @@ nothing that is fitted, not even a mean for imputation, can depend on them.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import TargetEncoder
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from metricmill.functions import ColumnOrName
 from metricmill.functions.numeric import finite
 from metricmill.operators.regression import varies
-from metricmill.settings import ROWS_PER_TASK
+from metricmill.settings import ROWS_PER_TASK, full_parallelism
 from metricmill.storage.workspace import cached, shared_folder
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -58,7 +59,9 @@ def logistic_regression() -> GeneralizedLinearRegression:
 
     Its ridge penalty keeps it finite on separable data.
     """
-    return GeneralizedLinearRegression(labelCol="target", family="binomial", regParam=1e-3, tol=1e-2)
+    return GeneralizedLinearRegression(
+        labelCol="target", family="binomial", regParam=1e-3, tol=1e-2
+    )
 
 
 def linear_regression() -> LinearRegression:
@@ -66,9 +69,19 @@ def linear_regression() -> LinearRegression:
     return LinearRegression(labelCol="target", solver="normal", regParam=1e-4)
 
 
+Encoder = Callable[[DataFrame], DataFrame]
+
+
+class FeatureSet(Protocol):
+    """What a model learns from."""
+
+    def fit(self, train: DataFrame) -> Encoder:
+        """A function, fitted to the training rows, that adds a ``features`` vector to any rows."""
+
+
 @dataclass(frozen=True)
 class Features:
-    """The expressions that a model learns from. No missing or unseen value ever drops a row.
+    """Numeric and categorical expressions. No missing or unseen value ever drops a row.
 
     A number that is not finite becomes the training mean, with a flag that says so. A category
     becomes its smoothed mean target, so the vector stays short enough for any estimator.
@@ -77,8 +90,7 @@ class Features:
     numeric: Sequence[ColumnOrName]
     categorical: Sequence[ColumnOrName] = ()
 
-    def fit(self, train: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """A function that adds the ``features`` vector to any rows."""
+    def fit(self, train: DataFrame) -> Encoder:
         numbers = {f"_number{i}": finite(value) for i, value in enumerate(self.numeric)}
         buckets = {
             f"_bucket{i}": F.pmod(F.xxhash64(value), CATEGORY_BUCKETS)
@@ -114,26 +126,26 @@ class Features:
 def learn(
     rows: DataFrame,
     key: Sequence[str],
-    features: Features | None,
+    features: FeatureSet,
     estimator: Estimator,
     output: Column | None = None,
-    prior: float | None = 0.0,
+    prior: float = 0.0,
 ) -> DataFrame:
     """Fit the estimator to the rows with a ``target``, and add its ``estimate`` to all rows.
 
-    ``output`` picks the estimate from the fitted model's columns, by default ``prediction``.
-    ``features`` is ``None`` for a pipeline that builds its own. If all targets are equal the
-    estimate is that value, and if there are none it is the ``prior``.
+    ``output`` picks the estimate from the fitted model's columns, by default ``prediction``. If
+    all targets are equal the estimate is that value, and if there are none it is the ``prior``.
     """
-    train = rows.where("target IS NOT NULL").withColumn("target", F.col("target").cast("double"))
-    size, learnable, only = train.agg(F.count("*"), varies(F.col("target")), F.min("target")).first()
+    target = F.col("target")
+    train = rows.where(target.isNotNull()).withColumn("target", target.cast("double"))
+    size, learnable, only = train.agg(F.count("*"), varies(target), F.min(target)).first()
     if not learnable:
         return rows.withColumn("estimate", F.lit(only if size else prior).cast("double"))
 
     # Tree ensembles cut their own lineage, provided that the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
     with cached(_in_fixed_order(train, key, size)) as arranged:
-        encode = features.fit(arranged) if features else lambda frame: frame
+        encode = features.fit(arranged)
         model = estimator.fit(encode(arranged))
     estimate = F.round(F.col("prediction") if output is None else output, SCORE_PLACES)
     return model.transform(encode(rows)).select(*rows.columns, estimate.alias("estimate"))
@@ -142,6 +154,6 @@ def learn(
 def _in_fixed_order(train: DataFrame, key: Sequence[str], size: int) -> DataFrame:
     """Place rows by their key alone, because MLlib seeds its sampling by a row's position."""
     spark = train.sparkSession
-    worthwhile = min(math.ceil(size / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    worthwhile = min(math.ceil(size / MIN_ROWS_PER_TASK), full_parallelism(spark))
     tasks = max(worthwhile, math.ceil(size / ROWS_PER_TASK.get(spark)))
     return train.repartition(tasks, *key).sortWithinPartitions(*key)

@@ -44,12 +44,12 @@ def judge(series: DataFrame, rule: BandRule = STANDARD_RULE, hindsight: bool = F
 def with_message(alerts: DataFrame, dashboard_link: str | None = None) -> DataFrame:
     """Add the outbox ``text`` of each alert, and an id made of its metric and quarter hour."""
     labels = F.map_from_arrays(F.lit(list(METRIC_LABELS)), F.lit(list(METRIC_LABELS.values())))
-    quarter = minute_label("ts")
+    quarter, fall = minute_label("ts"), shown("%,.2f%%", F.col("deviation_pct"))
     text = F.concat_ws(
         "\n",
         F.format_string("%s left its usual range at %s UTC", labels[F.col("metric")], quarter),
         F.format_string("Value: %s", F.format_number("value", 2)),
-        F.format_string("Fall from the quarter before: %s", shown("%,.2f%%", F.col("deviation_pct"))),
+        F.format_string("Fall from the quarter before: %s", fall),
         F.lit(dashboard_link and f"Dashboard: {dashboard_link}"),
     )
     message_id = F.format_string("alert/%s/%s", "metric", quarter)

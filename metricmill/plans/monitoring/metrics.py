@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, count_likes, count_views
 from metricmill.functions.numeric import round_half_even, sums, total
 from metricmill.functions.times import clock_label, quarter_start, slot_number, slot_start, utc_date
-from metricmill.operators.reshape import literal_rows, one_row_each, stack, stack_labelled
+from metricmill.operators.reshape import literal_rows, one_row_each, stack
 from metricmill.operators.series import fill_gaps
+from metricmill.plans.events import both_logs
 
 METRIC_LABELS = {
     "users_feed": "Feed users",
@@ -26,11 +27,6 @@ QUARTER_KEY = ("log", "ts")
 COUNTERS = ("views", "likes", "messages")
 
 
-def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """The rows of both logs, batch or streaming, told apart by ``log``."""
-    return stack_labelled("log", {FEED_LOG: feed, MESSAGE_LOG: messages})
-
-
 def user_quarters(events: DataFrame, *more: Column, quarter: Column | None = None) -> DataFrame:
     """The counters, and any ``more`` aggregates, per log, quarter hour ``ts`` and user.
 
@@ -65,7 +61,7 @@ def log_series(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def gapless_series(feed: DataFrame, messages: DataFrame, quarters: range) -> DataFrame:
-    """``log_series`` over the numbered quarter hours that hold the logs, zero where one is silent."""
+    """``log_series`` for every one of the numbered quarter hours, zero where a log is silent."""
     counts = ("users", *COUNTERS)
     logs = [(log, quarters.start) for log in (FEED_LOG, MESSAGE_LOG)]
     totals = stack(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG
 from metricmill.functions.times import slot_number, slot_start
-from metricmill.plans.monitoring.metrics import both_logs
+from metricmill.plans.events import both_logs
 
 
 def silent_stretches(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricmill.operators.bands import with_bands
+from metricmill.operators.bands import STANDARD_RULE, BandRule, with_bands
+from metricmill.periods import Period
 from metricmill.plans import defaults
 from metricmill.plans.monitoring import alerts
 from metricmill.plans.monitoring.metrics import log_series, metrics_dashboard
@@ -22,15 +23,17 @@ def anomaly_alert_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.check_latest_quarter(*read_logs(spark, data_dir), defaults.NOW, output)
 
 
-def iqr_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_bands(spark: SparkSession, data_dir: str, rule: BandRule = STANDARD_RULE) -> DataFrame:
     """The six metrics with their quartiles and smoothed bands, as the alert charts show them."""
-    bands = with_bands(log_series(*read_logs(spark, data_dir)), ["metric"], hindsight=True)
+    bands = with_bands(log_series(*read_logs(spark, data_dir)), ["metric"], rule, hindsight=True)
     return bands.selectExpr("metric", "ts", "value", "q25", "q75", "q75 - q25 AS iqr", "low", "up")
 
 
-def alert_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_history_replay(
+    spark: SparkSession, data_dir: str, rule: BandRule = STANDARD_RULE
+) -> DataFrame:
     """Every alert that the rule raises over the whole history."""
-    return alerts.alert_history(log_series(*read_logs(spark, data_dir)))
+    return alerts.alert_history(log_series(*read_logs(spark, data_dir)), rule)
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,9 +41,14 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.threshold_sweep(log_series(*read_logs(spark, data_dir)))
 
 
-def segment_alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_alert_replay(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = defaults.HISTORY,
+    rule: BandRule = STANDARD_RULE,
+) -> DataFrame:
     """Daily spikes and drops in the views of every country and OS."""
-    return alerts.segment_alerts(read_feed(spark, data_dir), defaults.HISTORY)
+    return alerts.segment_alerts(read_feed(spark, data_dir), period, rule=rule)
 
 
 def outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

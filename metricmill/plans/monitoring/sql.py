@@ -39,7 +39,9 @@ def bands_of(series: str, by: str = "metric", a: int = 5, n: int = 4, ahead: int
                    if(count(value) OVER past = {n}, quantile_cont(value, 0.25) OVER past, NULL) q25,
                    if(count(value) OVER past = {n}, quantile_cont(value, 0.75) OVER past, NULL) q75
             FROM ({series})
-            WINDOW past AS (PARTITION BY {by} ORDER BY ts ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)
+            WINDOW past AS (
+                PARTITION BY {by} ORDER BY ts ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING
+            )
         )
         WINDOW near AS (
             PARTITION BY {by} ORDER BY ts ROWS BETWEEN {n // 2} PRECEDING AND {ahead} FOLLOWING

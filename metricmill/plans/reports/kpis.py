@@ -1,13 +1,13 @@
 """The feed's KPIs and how they change from day to day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.functions.actions import AUDIENCES, count_likes, count_views
-from metricmill.functions.numeric import change_pct, round_half_even, sums
+from metricmill.functions.numeric import change_pct, round_half_even
 from metricmill.functions.times import utc_date
 from metricmill.operators.reshape import metric_rows
 from metricmill.operators.series import days_earlier
+from metricmill.plans.events import feed_usage
 
 # The eight daily KPIs with their labels, in the order of the digest.
 KPI_LABELS = {
@@ -22,28 +22,6 @@ KPI_LABELS = {
 }
 
 
-def feed_usage(feed: DataFrame, **keys: Column) -> DataFrame:
-    """Per value of the keys: exact ``users``, likes, views and the users of each audience.
-
-    Five distinct counts in one aggregation would shuffle every row five times. Reducing each user
-    to flags first takes one shuffle, and then the users only need to be counted.
-    """
-    flags = (
-        F.bool_or(F.col(column) == value).alias(audience)
-        for audience, (column, value) in AUDIENCES.items()
-    )
-    users = feed.withColumns(keys).groupBy(*keys, "user_id")
-    return (
-        users.agg(count_likes(), count_views(), *flags)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("users"),
-            *sums("likes", "views"),
-            *(F.count_if(audience).alias(audience) for audience in AUDIENCES),
-        )
-    )
-
-
 def daily_kpis(feed: DataFrame) -> DataFrame:
     """One row per date with the eight KPIs; CTR is a percentage to three places."""
     names = {"users": "dau", "ads_users": "ads_traffic", "organic_users": "organic_traffic"}

@@ -1 +1 @@
-"""Descriptive studies on other businesses' tables: music, games, lending, telecom, oil and taxis."""
+"""Studies of other businesses: music, games, lending, property, telecom, oil, taxis and shops."""

@@ -63,4 +63,5 @@ def unmask_customers(spark: SparkSession, table_path: str, key_path: str) -> Dat
     """The personal numbers behind a table that ``mask_customers`` stored."""
     inverse = np.linalg.inv(spark.read.parquet(str(key_path)).first()["matrix"])
     originals = dict(zip(PERSONAL_COLUMNS, times_matrix(MASKED_COLUMNS, inverse)))
-    return spark.read.parquet(str(table_path)).withColumns(originals).select("customer_id", *originals)
+    masked = spark.read.parquet(str(table_path))
+    return masked.withColumns(originals).select("customer_id", *originals)

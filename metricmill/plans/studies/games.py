@@ -38,7 +38,8 @@ def success_patterns(titles: DataFrame, sales: DataFrame, traits: Sequence[str])
     own_part = own_squares + size * (mean - market_mean) ** 2
     others = market_size - size
     others_mean = F.try_divide(market_size * market_mean - size * mean, others)
-    others_squares = F.sum(own_part).over(trait) - own_part - others * (others_mean - market_mean) ** 2
+    others_part = F.sum(own_part).over(trait) - own_part
+    others_squares = others_part - others * (others_mean - market_mean) ** 2
     moments = values.withColumns(
         {
             "market_size": F.sum(size).over(trait),

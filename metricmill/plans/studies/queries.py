@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.operators.masking import random_mask
 from metricmill.operators.regression import logistic_coefficients
+from metricmill.periods import Period
 from metricmill.plans import defaults
 from metricmill.plans.studies import bank, music, taxi, telecom
 from metricmill.plans.studies.comments import tfidf
@@ -36,11 +37,13 @@ def loan_overdue_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.withColumnRenamed("num_rows", "num_borrowers")
 
 
-def mask_personal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def mask_personal_features(
+    spark: SparkSession, data_dir: str, seed: int = defaults.SEED
+) -> DataFrame:
     """Customers' personal numbers under a reversible linear mask."""
     return bank.mask_customers(
         read_table(spark, data_dir, schemas.BANK_CUSTOMERS),
-        random_mask(len(bank.PERSONAL_COLUMNS), defaults.SEED),
+        random_mask(len(bank.PERSONAL_COLUMNS), seed),
         scratch_folder(spark, "masked-customers"),
         scratch_folder(spark, "mask-key"),
     )
@@ -69,10 +72,12 @@ def drilling_region_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return choose_region(sites, scratch_folder(spark, "drilling"))
 
 
-def taxi_hourly_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def taxi_hourly_features(
+    spark: SparkSession, data_dir: str, period: Period = defaults.HISTORY
+) -> DataFrame:
     """Hourly taxi orders per zone, with calendar, lag and rolling features for forecasting."""
     orders = read_table(spark, data_dir, schemas.TAXI_ORDERS)
-    return taxi.hourly_features(taxi.hourly_orders(orders, defaults.HISTORY))
+    return taxi.hourly_features(taxi.hourly_orders(orders, period))
 
 
 def comment_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

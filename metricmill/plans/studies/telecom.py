@@ -49,7 +49,8 @@ def monthly_bills(usage: DataFrame, subscribers: DataFrame, plans: DataFrame) ->
 
     Usage beyond the month's allowance is charged by the unit, and nothing carries over.
     """
-    months = monthly_usage(usage).join(subscribers.select("subscriber_id", "plan_id"), "subscriber_id")
+    chosen_plans = subscribers.select("subscriber_id", "plan_id")
+    months = monthly_usage(usage).join(chosen_plans, "subscriber_id")
     priced = Lookup(plans.drop("plan_name"), ["plan_id"]).attach_to(months)
     return (
         priced.withColumns({service.charge: _charge(service) for service in SERVICES.values()})

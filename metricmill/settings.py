@@ -24,3 +24,10 @@ BROADCAST_BYTES = Limit("spark.metricmill.broadcastBytes", 64 * 1024 * 1024)
 
 # The number of rows beyond which one key's work is split over several tasks.
 ROWS_PER_TASK = Limit("spark.metricmill.rowsPerTask", 1_000_000)
+
+
+def full_parallelism(spark: SparkSession) -> int:
+    """Enough tasks for the whole cluster, also while dynamic allocation has it scaled down."""
+    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    configured = int(shuffle_partitions) if shuffle_partitions.isdigit() else 0
+    return max(configured, spark.sparkContext.defaultParallelism)

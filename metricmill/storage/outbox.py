@@ -3,7 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from metricmill.functions.times import utc_date
 from metricmill.storage import files
 
 MESSAGE_SCHEMA = "message_id string, text string"
@@ -11,7 +13,7 @@ MESSAGE_SCHEMA = "message_id string, text string"
 
 @dataclass(frozen=True)
 class Outbox:
-    """An append-only table that holds each ``message_id`` once.
+    """An append-only table that holds each ``message_id`` once, in a folder per day of posting.
 
     A message may already have been delivered, so it is never revised. Jobs derive the id from
     what the message is about, which makes posting safe to retry.
@@ -24,10 +26,11 @@ class Outbox:
     def read(self) -> DataFrame:
         """All messages posted so far."""
         files.make_folder(self.spark, self.path)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(f"{self.schema}, posted_on date").parquet(self.path)
 
     def post(self, messages: DataFrame) -> None:
         """Append those of the messages whose id is new."""
         posted = self.read()
-        fresh = messages.join(posted, "message_id", "left_anti").select(posted.columns)
-        fresh.write.mode("append").parquet(self.path)
+        fresh = messages.join(posted, "message_id", "left_anti")
+        dated = fresh.withColumn("posted_on", utc_date(F.current_timestamp()))
+        dated.select(posted.columns).write.parquet(self.path, "append", partitionBy="posted_on")

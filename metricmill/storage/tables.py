@@ -151,7 +151,7 @@ class UpsertTable:
 
 @dataclass(frozen=True)
 class PartialsTable:
-    """What each batch of a stream contributed to each ``event_date``, for totals to be rebuilt from.
+    """What each batch of a stream contributed to each ``event_date``; totals are rebuilt from it.
 
     A batch is one folder, so a replayed batch replaces itself. The folders are filed under the
     latest date they hold, so reading recent dates never lists the batches of earlier days.
@@ -163,7 +163,7 @@ class PartialsTable:
 
     def add(self, partials: DataFrame, batch_id: int) -> set[date]:
         """Store a batch's partial aggregates and return the dates they touch."""
-        with cached(partials.coalesce(self.spark.sparkContext.defaultParallelism)) as rows:
+        with cached(partials) as rows:
             dates = distinct_dates(rows, "event_date")
             if dates:
                 labels = {"through": F.lit(max(dates)), "batch": F.lit(batch_id)}

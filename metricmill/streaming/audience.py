@@ -12,7 +12,7 @@ from metricmill.functions.numeric import sums
 from metricmill.functions.sketches import estimate_of_union, sketch_of
 from metricmill.functions.times import utc_date
 from metricmill.plans.audience.lifecycle import first_visit
-from metricmill.plans.monitoring.metrics import both_logs
+from metricmill.plans.events import both_logs
 from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.storage.tables import UpsertTable
 from metricmill.streaming.job import StreamingJob

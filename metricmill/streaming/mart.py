@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, count_likes, count_views
 from metricmill.functions.times import utc_date
+from metricmill.plans.events import both_logs
 from metricmill.plans.mart.build import DIMENSIONS, PAIR_KEY, mart_from_totals, merge_pairs
 from metricmill.plans.mart.jobs import open_mart
-from metricmill.plans.monitoring.metrics import both_logs
 from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.storage.tables import PartialsTable
 from metricmill.streaming.job import StreamingJob

@@ -34,7 +34,8 @@ def replay(job: StreamingJob, data_dir: str, batches: int = BATCHES) -> DataFram
     if job.needs_arrival_order or min(file_counts) < max(batches, 2):
         _deliver_in_order(job, logs, batches)
     else:
-        job.start(data_dir, files_per_batch=math.ceil(max(file_counts) / batches)).awaitTermination()
+        per_batch = math.ceil(max(file_counts) / batches)
+        job.start(data_dir, files_per_batch=per_batch).awaitTermination()
     job.finish()
     return job.result()
 
@@ -43,12 +44,12 @@ def _deliver_in_order(job: StreamingJob, logs: dict[Table, DataFrame], deliverie
     spark = job.spark
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    copies = (
-        partial(log.where(span).select(*table.types).write.parquet, table.path(f"{waiting}/{number}"))
+    parts = {
+        table.path(f"{waiting}/{number}"): log.where(span).select(*table.types)
         for number, span in enumerate(_arrival_spans(list(logs.values()), deliveries))
         for table, log in logs.items()
-    )
-    run_together(spark, copies)
+    }
+    run_together(spark, (partial(rows.write.parquet, path) for path, rows in parts.items()))
 
     files.make_folder(spark, landing)
     query = job.start(f"{landing}/*", every="0 seconds")

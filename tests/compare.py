@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -40,6 +41,17 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [{name: plain(value) for name, value in row.items()} for row in rows]
 
 
+def stored_rows(output: Path | str, table: str) -> list[dict]:
+    """The rows of a table that a job stored, read without Spark."""
+    return pq.read_table(Path(output, table)).to_pylist()
+
+
+def files_by_folder(table_path: str) -> dict[str, list[str]]:
+    """The file names in each partition. Spark names files anew whenever it rewrites one."""
+    folders = (folder for folder in Path(table_path).iterdir() if folder.is_dir())
+    return {folder.name: sorted(file.name for file in folder.iterdir()) for folder in folders}
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal as multisets, up to floating-point noise."""
     assert len(actual) == len(expected)

@@ -5,6 +5,11 @@ import os
 import pytest
 
 from metricmill import build_session
+from metricmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from tests.tables import write_awkward_tables
+
+# The tables are too small to repay the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -24,7 +30,53 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change Spark settings until the end of the test."""
+    original = {}
+
+    def apply(settings: dict) -> None:
+        for key, value in settings.items():
+            original.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in original.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Make small tables take the paths meant for large ones: no broadcasts, many partitions."""
+    configure(
+        {
+            BROADCAST_BYTES.key: 0,
+            ROWS_PER_TASK.key: 40,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.optimizer.windowGroupLimitThreshold": 1,
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    """Tables of about a hundred thousand events."""
+    """Realistic tables with about a hundred thousand events."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Small tables full of nulls, repeats, extreme values and rows on boundaries."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def output(tmp_path):
+    """A place that no job has written to."""
+    return str(tmp_path / "output")

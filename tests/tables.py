@@ -123,16 +123,17 @@ class _AwkwardRows(random.Random):
         return rows
 
     def moment(self) -> datetime:
-        seconds = self.choice(
-            [0, -1e-6, 900 * self.randint(-12, 12), self.uniform(-9e3, 9e3), self.uniform(-3e5, 3e5)]
-        )
+        near, far = self.uniform(-9e3, 9e3), self.uniform(-3e5, 3e5)
+        seconds = self.choice([0, -1e-6, 900 * self.randint(-12, 12), near, far])
         return at(self.choice(self.EDGES)) + timedelta(seconds=seconds)
 
     def user(self) -> int:
         return 1 if self.random() < 1 / 3 else self.choice(self.USERS)
 
     def number(self, low: float, high: float) -> float | None:
-        return self.choice([*NOT_FINITE, 0.0, -1.0]) if self.random() < 0.1 else self.uniform(low, high)
+        if self.random() < 0.1:
+            return self.choice([*NOT_FINITE, 0.0, -1.0])
+        return self.uniform(low, high)
 
     def log_row(self) -> dict:
         time = self.moment()
@@ -158,10 +159,11 @@ class _AwkwardRows(random.Random):
         small = ("age", "children", "credit_score", "products", "rooms", "floor_no", "quantity")
         amounts = ("income", "balance", "total_area", "kitchen_area", "centre_km", "price")
         readings = ("porosity", "thickness", "pressure", "reserves")
+        spellings = ["Jazz", " jazz ", "jazz\t", "ЭХО", " ", None]
         words = ["Ёж", "ёж", "a", "a_1", "x²", "naïve", "naïve", "42", "漢字", "😀😀", "no\nway"]
         return {
             **{f"{name}_id": key for name in ids},
-            **{name: self.choice(["Jazz", " jazz ", "jazz\t", "ЭХО", " ", None]) for name in labels},
+            **{name: self.choice(spellings) for name in labels},
             **{name: self.choice([None, -1, *range(30)]) for name in small},
             **{name: self.number(1, 500) for name in (*amounts, *readings)},
             **{name: self.choice([0, 0, 1, 1, 2, None]) for name in ("loan_overdue", "churned")},
