@@ -23,6 +23,7 @@ from metricmill.plans.reports.feed_report import archive_digests, send_feed_repo
 from metricmill.sources.schemas import EXPERIMENTS
 from metricmill.sources.tables import read_checked_logs, read_feed, read_logs, read_table
 from metricmill.sources.templated_sql import run_sql
+from metricmill.storage import files
 from metricmill.streaming.audience import ActiveUsersStream, UserLifespanStream
 from metricmill.streaming.experiments import ExperimentStream
 from metricmill.streaming.mart import MartStream
@@ -166,6 +167,8 @@ def stream(
     dashboard_link: str | None = None,
 ) -> DataFrame:
     """Start or resume a streaming job."""
+    if not files.list_names(spark, data_dir):
+        raise FileNotFoundError(f"{data_dir} holds no logs")
     extras: dict[str, Any] = {}
     if job == "alerts":
         extras = {"rule": rule, "dashboard_link": dashboard_link}

@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from metricmill.functions.distributions import sigmoid, softplus
 from metricmill.operators.joins import join_on
+from metricmill.settings import full_parallelism
 from metricmill.storage.workspace import materialize
 
 # The search runs on executors, where this package need not be installed.
@@ -75,7 +76,9 @@ def _search_on_grid(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     fields = [cells.schema[name] for name in by]
     fields += [StructField(name, DoubleType()) for name in PARAMETERS]
-    return summary.groupBy(*by).applyInArrow(search, StructType(fields))
+    # The summaries are small but costly, so adaptive execution must not merge them into one task.
+    spread = summary.repartition(full_parallelism(cells.sparkSession), *by)
+    return spread.groupBy(*by).applyInArrow(search, StructType(fields))
 
 
 def _distributed_step(cells: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ COLLINEAR = 1e-12
 
 # Newton's method converges quadratically, so the error left after such a step is far smaller.
 LAST_STEP = 1e-5
-MAX_NEWTON_STEPS = 100
+MAX_NEWTON_STEPS = 60
 
 
 def varies(value: Column) -> Column:
@@ -108,15 +108,18 @@ def logistic_coefficients(rows: DataFrame, label: str, features: Sequence[str])
     MLlib would return some large numbers when the classes are separable. Newton's method, with one
     aggregation per step, can tell: the coefficients are null unless a unique finite maximum exists.
     """
-    usable = rows.where(F.col(label).isin(0, 1) & all_finite(features)).select(label, *features)
+    numbers = rows.select(label, *(finite(name).alias(name) for name in features))
+    usable = numbers.where(F.col(label).isin(0, 1)).dropna()
     with cached(usable):
-        count, all_vary, means, scales = usable.agg(
+        count, all_vary, rate, centres, scales = usable.agg(
             F.count("*"),
             F.array_min(F.array(*(varies(F.col(name)) for name in usable.columns))),
-            F.array(*map(F.avg, usable.columns)),
+            F.avg(label),
+            # One huge value would put a mean far from all the other rows.
+            F.array(*(F.percentile_approx(name, 0.5, 100) for name in features)),
             F.array(*map(F.stddev_pop, features)),
         ).first()
-        coefficients = _fit_standardized(usable, means, scales) if all_vary else []
+        coefficients = _fit_standardized(usable, rate, centres, scales) if all_vary else []
     terms = itertools.zip_longest(["intercept", *features], coefficients)
     return literal_rows(
         rows.sparkSession,
@@ -125,9 +128,11 @@ def logistic_coefficients(rows: DataFrame, label: str, features: Sequence[str])
     )
 
 
-def _fit_standardized(rows: DataFrame, means: list[float], scales: list[float]) -> list[float]:
+def _fit_standardized(
+    rows: DataFrame, rate: float, centres: list[float], scales: list[float]
+) -> list[float]:
     """Fit on features of unit variance, and convert back. The label is the first column."""
-    (label, *features), (rate, *centres) = rows.columns, means
+    label, *features = rows.columns
     terms = [F.lit(1.0), *((F.col(x) - c) / s for x, c, s in zip(features, centres, scales))]
     design = rows.select(
         (F.col(label) * 2.0 - 1).alias("sign"), *(x.alias(f"x{i}") for i, x in enumerate(terms))
@@ -163,9 +168,14 @@ def _newton(design: DataFrame, start: np.ndarray) -> np.ndarray | None:
         hessian = np.zeros((len(start), len(start)))
         hessian[np.triu_indices(len(start))] = upper
         hessian += np.triu(hessian, 1).T
-        if least_margin > 0 or np.linalg.cond(hessian) > 1 / COLLINEAR:
+        if least_margin > 0 or _is_singular(hessian):
             return None
         accepted, step, best_loss = trial, np.linalg.solve(hessian, gradient), loss
         if np.abs(step).max() < LAST_STEP:
             return accepted + step
     return None
+
+
+def _is_singular(hessian: np.ndarray) -> bool:
+    scale = np.sqrt(np.diag(hessian))
+    return not scale.all() or np.linalg.cond(hessian / np.outer(scale, scale)) > 1 / COLLINEAR

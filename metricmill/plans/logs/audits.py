@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import total
 from metricmill.functions.times import next_day_at, quarter_end, utc_date
-from metricmill.operators.reshape import stack
+from metricmill.operators.reshape import literal_rows, stack
 from metricmill.plans.events import both_logs
 from metricmill.plans.mart.jobs import missed_nightly_run
 from metricmill.plans.reports import REPORT_HOUR
@@ -19,18 +19,23 @@ def column_profile(rows: DataFrame) -> DataFrame:
     Each column is scanned and grouped on its own. On columnar files that reads no more than one
     pass does, while several distinct counts in one aggregation would copy every row per column.
     """
-
-    def profile(name: str, data_type: str) -> DataFrame:
-        values = rows.groupBy(F.col(name).alias("value")).count()
-        return values.agg(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
+    values = (
+        rows.groupBy(F.col(name).alias("value"))
+        .count()
+        .select(F.lit(name).alias("column_name"), F.isnotnull("value").alias("filled"), "count")
+        for name in rows.columns
+    )
+    types = literal_rows(rows.sparkSession, rows.dtypes, "column_name string, data_type string")
+    counts = (
+        stack(*values)
+        .groupBy("column_name")
+        .agg(
             total("count").alias("num_rows"),
-            total("count", F.isnotnull("value")).alias("non_null"),
-            F.count("value").alias("num_distinct"),
+            total("count", F.col("filled")).alias("non_null"),
+            F.count_if("filled").alias("num_distinct"),
         )
-
-    return stack(*(profile(name, data_type) for name, data_type in rows.dtypes))
+    )
+    return types.join(counts, "column_name", "left").fillna(0)
 
 
 def distinct_events(log: DataFrame) -> DataFrame:

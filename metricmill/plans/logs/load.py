@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
 from metricmill.errors import ValidationError
-from metricmill.functions.actions import FEED_LOG, LIKE, MESSAGE, MESSAGE_LOG, VIEW, message_action
+from metricmill.functions.actions import LIKE, MESSAGE, VIEW, message_action
 from metricmill.functions.times import utc_date
 from metricmill.operators.reshape import stack_labelled
-from metricmill.sources.schemas import FEED, MESSAGES
+from metricmill.sources.schemas import LOG_TABLES
 from metricmill.storage.tables import DailyTable
 from metricmill.storage.workspace import materialize
 
-LOG_TABLES = {FEED_LOG: FEED, MESSAGE_LOG: MESSAGES}
-
 
 def store_logs(feed: DataFrame, messages: DataFrame, store_dir: str) -> DataFrame:
     """Store every row of both logs unchanged, and describe the loaded dates from the store.

@@ -52,7 +52,8 @@ def steel_batches(log: DataFrame) -> DataFrame:
     amounts of each treatment. Repeated rows count once. A batch that was measured only once has
     no final temperature yet, and all its treatments so far are summed.
     """
-    entries = log.select("batch_id", "time", "kind", finite("value").alias("value")).dropna()
+    complete = log.select("batch_id", "time", "kind", finite("value").alias("value")).dropna()
+    entries = materialize(complete.distinct())
     reading = F.struct("time", "value")
     ends = (
         entries.where(F.col("kind") == TEMPERATURE)
@@ -70,7 +71,7 @@ def steel_batches(log: DataFrame) -> DataFrame:
     elapsed = F.unix_seconds(F.max("time")) - F.unix_seconds(F.min("time"))
     return (
         Lookup(ends, ["batch_id"])
-        .attach_to(entries.distinct())
+        .attach_to(entries)
         .where(F.col("time").between(F.col("start"), F.coalesce("end", "time")))
         .groupBy("batch_id", "first_temperature", "final_temperature")
         .agg(

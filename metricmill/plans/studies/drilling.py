@@ -23,10 +23,10 @@ def choose_region(sites: DataFrame, output: str, wells: int = WELLS) -> DataFram
     or without a unique fit comes last. The chosen sites are stored with their predictions.
     """
     region = ["oil_region"]
-    surveyed = sites.where(all_finite(MEASUREMENTS)).withColumn("reserves", finite("reserves"))
-    models = least_squares(surveyed, region, "reserves", MEASUREMENTS)
+    measured = sites.where(all_finite(MEASUREMENTS)).withColumn("reserves", finite("reserves"))
+    models = least_squares(measured, region, "reserves", MEASUREMENTS)
     trusted = Lookup(models.where(F.col("num_rows") >= MIN_DRILLED), region)
-    predicted = trusted.attach_to(surveyed, "left").select(
+    predicted = trusted.attach_to(measured, "left").select(
         *region, "site_id", "reserves", fitted_value(MEASUREMENTS).alias("predicted_reserves")
     )
     candidates = predicted.where("reserves IS NULL AND predicted_reserves IS NOT NULL")

@@ -5,19 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default INT96 encoding has no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Sketch aggregates fall back to sorting their input beyond this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Listing a few months of date folders directly is faster than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column expression makes plans five times slower to build.
+    # The jobs end in many small stages, whose cost is mostly compiling code and clearing memory.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.buffer.pageSize": "4m",
+    # Scheduled jobs run unattended, so no time is spent on describing them as they go.
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,8 +4,9 @@ Readers apply these schemas instead of inferring them, so opening a table reads
 and its types cannot drift with the data.
 """
 
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
+
+from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG
 
 
 @dataclass(frozen=True)
@@ -20,13 +21,14 @@ class Table:
         """Each column's type, in the declared order."""
         return dict(column.split() for column in self.ddl.split(","))
 
-    def only(self, *columns: str) -> Self:
-        """The same table, for a reader that needs just some of its columns."""
-        return replace(self, ddl=", ".join(f"{name} {self.types[name]}" for name in columns))
+    @property
+    def file_name(self) -> str:
+        """The name of the file or folder that holds the table."""
+        return f"{self.name}.parquet"
 
     def path(self, data_dir: str) -> str:
-        """The file or folder that holds the table."""
-        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
+        """Where the table lies in a data folder."""
+        return f"{str(data_dir).rstrip('/')}/{self.file_name}"
 
 
 # One row per action on a post. ``time`` is when it happened and ``loaded_at`` when it reached the
@@ -44,6 +46,8 @@ MESSAGES = Table(
     "source string, loaded_at timestamp",
 )
 
+LOG_TABLES = {FEED_LOG: FEED, MESSAGE_LOG: MESSAGES}
+
 # One row per registered comparison of two values of ``exp_group``; both dates are included.
 EXPERIMENTS = Table(
     "experiments",

@@ -1,10 +1,15 @@
 """Batch and streaming readers for the declared tables in a folder of Parquet data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricmill.errors import SchemaError
+from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG
 from metricmill.sources.schemas import (
     FEED,
+    LOG_TABLES,
     MESSAGES,
     MOBILE_PLANS,
     MOBILE_SUBSCRIBERS,
@@ -39,14 +44,27 @@ def read_mobile_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, .
     return tuple(read_table(spark, data_dir, table) for table in tables)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
+def stream_logs(
+    spark: SparkSession,
+    data_dir: str,
+    logs: Sequence[str],
+    columns: Sequence[str],
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that land anywhere below the table's folder, as a stream."""
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+    """The files that land anywhere below the logs' folders as one stream, with their ``log``.
+
+    A column that a log lacks is null in its rows. This must not be a union of one stream per log:
+    in a batch with files of only one of them, Spark would take ``log`` for a constant and stamp it
+    on the other log's rows as they leave the state.
+    """
+    types = FEED.types | MESSAGES.types
+    reader = spark.readStream.schema(", ".join(f"{name} {types[name]}" for name in columns))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table.path(data_dir))
+    folders = ",".join(LOG_TABLES[log].file_name for log in logs)
+    rows = reader.parquet(f"{data_dir}/{{{folders}}}", recursiveFileLookup=True)
+    is_message = F.col("_metadata.file_path").contains(f"/{MESSAGES.file_name}")
+    return rows.withColumn("log", F.when(is_message, MESSAGE_LOG).otherwise(FEED_LOG))
 
 
 def check_columns(found: DataFrame, table: Table) -> None:

@@ -12,8 +12,6 @@ from metricmill.functions.numeric import sums
 from metricmill.functions.sketches import estimate_of_union, sketch_of
 from metricmill.functions.times import utc_date
 from metricmill.plans.audience.lifecycle import first_visit
-from metricmill.plans.events import both_logs
-from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.storage.tables import UpsertTable
 from metricmill.streaming.job import StreamingJob
 
@@ -26,15 +24,15 @@ class ActiveUsersStream(StreamingJob):
     The state is one sketch per date and log. The app's estimate is the union of the two.
     """
 
-    logs = (FEED.only("user_id", "time"), MESSAGES.only("user_id", "time"))
+    columns = ("user_id", "time")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = "date date, log string, num_actions bigint, users binary"
         self.sketches = UpsertTable(spark, f"{output}/sketches", schema, ["date", "log"])
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        days = both_logs(*streams).groupBy(utc_date().alias("date"), "log")
+    def transform(self, events: DataFrame) -> DataFrame:
+        days = events.groupBy(utc_date().alias("date"), "log")
         return days.agg(F.count("*").alias("num_actions"), sketch_of("user_id").alias("users"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +50,7 @@ class ActiveUsersStream(StreamingJob):
 class UserLifespanStream(StreamingJob):
     """Each user's first and latest activity, first source and row counts over both logs."""
 
-    logs = (FEED.only("user_id", "time", "source"), MESSAGES.only("user_id", "time", "source"))
+    columns = ("user_id", "time", "source")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
@@ -62,17 +60,13 @@ class UserLifespanStream(StreamingJob):
         )
         self.users = UpsertTable(spark, f"{output}/users", schema, ["user_id"])
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        return (
-            both_logs(*streams)
-            .groupBy("user_id")
-            .agg(
-                F.min("time").alias("first_time"),
-                F.max("time").alias("last_time"),
-                first_visit("time")["source"].alias("first_source"),
-                F.count_if(F.col("log") == FEED_LOG).alias("feed_rows"),
-                F.count_if(F.col("log") == MESSAGE_LOG).alias("message_rows"),
-            )
+    def transform(self, events: DataFrame) -> DataFrame:
+        return events.groupBy("user_id").agg(
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            first_visit("time")["source"].alias("first_source"),
+            F.count_if(F.col("log") == FEED_LOG).alias("feed_rows"),
+            F.count_if(F.col("log") == MESSAGE_LOG).alias("message_rows"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricmill.functions.actions import FEED_LOG
 from metricmill.plans.experiments.registered import UNIT_KEY, ctr_tests, experiment_units
-from metricmill.sources.schemas import FEED
 from metricmill.storage.tables import UpsertTable
 from metricmill.streaming.job import StreamingJob
 
@@ -24,7 +24,8 @@ class ExperimentStream(StreamingJob):
     that arrive from the next start on.
     """
 
-    logs = (FEED.only("user_id", "time", "action", "exp_group"),)
+    logs = (FEED_LOG,)
+    columns = ("user_id", "time", "action", "exp_group")
 
     def __init__(self, spark: SparkSession, output: str, experiments: DataFrame) -> None:
         super().__init__(spark, output)
@@ -32,8 +33,8 @@ class ExperimentStream(StreamingJob):
         self.units = UpsertTable(spark, f"{output}/units", UNIT_SCHEMA, UNIT_KEY)
         self.tests = UpsertTable(spark, f"{output}/tests", TEST_SCHEMA, ["experiment_id"])
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        return experiment_units(*streams, self.experiments)
+    def transform(self, events: DataFrame) -> DataFrame:
+        return experiment_units(events, self.experiments)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.units.upsert(batch, batch_id)

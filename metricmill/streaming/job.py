@@ -6,8 +6,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from metricmill.sources.schemas import Table
-from metricmill.sources.tables import stream_table
+from metricmill.sources.schemas import LOG_TABLES
+from metricmill.sources.tables import stream_logs
 
 
 class StreamingJob(ABC):
@@ -17,8 +17,8 @@ class StreamingJob(ABC):
     leaves the same tables when that happens, so no row is lost or counted twice.
     """
 
-    # The logs that the job reads, with the columns it needs.
-    logs: ClassVar[tuple[Table, ...]]
+    logs: ClassVar[tuple[str, ...]] = tuple(LOG_TABLES)
+    columns: ClassVar[tuple[str, ...]]
 
     # Whether the result depends on the files landing in order of ``loaded_at``.
     needs_arrival_order: ClassVar[bool] = False
@@ -30,8 +30,8 @@ class StreamingJob(ABC):
         self.output = output
 
     @abstractmethod
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming plan, given one stream per entry of ``logs``."""
+    def transform(self, events: DataFrame) -> DataFrame:
+        """The streaming plan, over the job's ``columns`` of its ``logs``."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,10 +52,10 @@ class StreamingJob(ABC):
         With an interval such as ``'1 minute'`` in ``every`` the query keeps running. Without one
         it works off the files that are there and ends.
         """
-        streams = (stream_table(self.spark, data_dir, log, files_per_batch) for log in self.logs)
+        events = stream_logs(self.spark, data_dir, self.logs, self.columns, files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(*streams)
+            self.transform(events)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.output}/checkpoint")

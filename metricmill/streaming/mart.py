@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, count_likes, count_views
 from metricmill.functions.times import utc_date
-from metricmill.plans.events import both_logs
 from metricmill.plans.mart.build import DIMENSIONS, PAIR_KEY, mart_from_totals, merge_pairs
 from metricmill.plans.mart.jobs import open_mart
-from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.storage.tables import PartialsTable
 from metricmill.streaming.job import StreamingJob
 
@@ -26,18 +24,17 @@ class MartStream(StreamingJob):
     instead: the feed's per combination of attributes, the messenger's per sender and receiver.
     """
 
-    logs = (
-        FEED.only("time", "action", *DIMENSIONS),
-        MESSAGES.only("time", "user_id", "receiver_id", *DIMENSIONS),
-    )
+    columns = ("user_id", "receiver_id", "time", "action", *DIMENSIONS)
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.partials = PartialsTable(spark, f"{output}/partials", PARTIALS_SCHEMA)
         self.mart = open_mart(spark, f"{output}/mart")
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        return both_logs(*streams).withColumn("event_date", utc_date()).drop("time")
+    def transform(self, events: DataFrame) -> DataFrame:
+        # The feed's sums need no user, and without one they shrink to a few rows per date.
+        sender = F.when(F.col("log") == MESSAGE_LOG, F.col("user_id"))
+        return events.withColumns({"user_id": sender, "event_date": utc_date()}).drop("time")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_message = F.col("log") == MESSAGE_LOG

@@ -5,7 +5,9 @@ A watermark moves with the batch boundaries and can be dragged ahead by one fast
 way neither changes the result. ``SettledMetricsStream`` gives that up to store no partial counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import sums
@@ -15,20 +17,15 @@ from metricmill.plans.monitoring.alerts import ALERT_COLUMNS, judge, with_messag
 from metricmill.plans.monitoring.metrics import (
     COUNTERS,
     QUARTER_KEY,
-    both_logs,
     metric_series,
     quarter_totals,
     user_quarters,
 )
-from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.storage.outbox import MESSAGE_SCHEMA, Outbox
 from metricmill.storage.tables import PartialsTable, UpsertTable
 from metricmill.streaming.job import StreamingJob
 
-MONITORED_LOGS = (
-    FEED.only("user_id", "time", "loaded_at", "action"),
-    MESSAGES.only("user_id", "time", "loaded_at", "receiver_id"),
-)
+MONITORED_COLUMNS = ("user_id", "receiver_id", "time", "action", "loaded_at")
 
 # The number under which the last open quarters are closed; it follows that of any real batch.
 FINAL_BATCH = 2**62
@@ -42,16 +39,16 @@ ALERT_SCHEMA = f"{MESSAGE_SCHEMA}, {SERIES_SCHEMA}, low double, up double, devia
 class MetricsStream(StreamingJob):
     """The six metrics, exact, with each quarter hour revised until the next day ends."""
 
-    logs = MONITORED_LOGS
+    columns = MONITORED_COLUMNS
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.partials = PartialsTable(spark, f"{output}/partials", USER_QUARTER_SCHEMA)
         self.metrics = UpsertTable(spark, f"{output}/metrics", SERIES_SCHEMA, ["metric", "ts"])
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
+    def transform(self, events: DataFrame) -> DataFrame:
         in_time = F.datediff(utc_date("loaded_at"), utc_date()) <= 1
-        return both_logs(*streams).where(in_time)
+        return events.where(in_time)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         users = user_quarters(batch).withColumn("event_date", utc_date("ts"))
@@ -71,7 +68,7 @@ class SettledMetricsStream(StreamingJob):
     state stays bounded. Rows that come later still are not counted.
     """
 
-    logs = MONITORED_LOGS
+    columns = MONITORED_COLUMNS
     needs_arrival_order = True
     output_mode = "append"
 
@@ -80,9 +77,9 @@ class SettledMetricsStream(StreamingJob):
         self.delay = delay
         self.metrics = UpsertTable(spark, f"{output}/metrics", SERIES_SCHEMA, ["metric", "ts"])
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        events = both_logs(*streams).withWatermark("time", self.delay)
-        totals = quarter_totals(user_quarters(events, quarter=F.window("time", "15 minutes")))
+    def transform(self, events: DataFrame) -> DataFrame:
+        timed = events.withWatermark("time", self.delay)
+        totals = quarter_totals(user_quarters(timed, quarter=F.window("time", "15 minutes")))
         return metric_series(totals.withColumn("ts", F.col("ts.start")))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -99,7 +96,7 @@ class AlertStream(StreamingJob):
     become the history for later bands and are never opened again.
     """
 
-    logs = MONITORED_LOGS
+    columns = MONITORED_COLUMNS
     needs_arrival_order = True
 
     def __init__(
@@ -120,9 +117,9 @@ class AlertStream(StreamingJob):
         )
         self.outbox = Outbox(spark, f"{output}/outbox", ALERT_SCHEMA)
 
-    def transform(self, *streams: DataFrame) -> DataFrame:
+    def transform(self, events: DataFrame) -> DataFrame:
         in_time = F.col("loaded_at") < quarter_end()
-        return both_logs(*streams).where(in_time)
+        return events.where(in_time)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         users = user_quarters(batch, F.max("loaded_at").alias("loaded_at"))
@@ -137,13 +134,7 @@ class AlertStream(StreamingJob):
 
     def _close_quarters(self, batch_id: int) -> None:
         earlier = self.history.read(before_batch=batch_id)
-        last_closed = earlier.groupBy("log").agg(F.max("ts").alias("ts")).toArrow().to_pylist()
-        is_new = F.lit(True)
-        for last in last_closed:
-            is_new &= (F.col("log") != last["log"]) | (F.col("ts") > last["ts"])
-        all_begun = len(last_closed) == len(self.logs)
-        since = min(last["ts"] for last in last_closed).date() if all_begun else None
-
+        is_new, since = self._still_open(earlier)
         closing = _totals_of_partials(self.partials.read(since).where(is_new), latest="loaded_at")
         if batch_id != FINAL_BATCH:
             clock = F.max("loaded_at").over(Window.partitionBy("log"))
@@ -154,6 +145,16 @@ class AlertStream(StreamingJob):
         alerts = judge(series, self.rule).where(is_new & F.col("is_alert"))
         self.outbox.post(with_message(alerts, self.dashboard_link))
 
+    def _still_open(self, history: DataFrame) -> tuple[Column, date | None]:
+        """The condition for a log's quarter to follow its history, and the first such date."""
+        last_closed = history.groupBy("log").agg(F.max("ts").alias("ts")).toArrow().to_pylist()
+        is_new = F.lit(True)
+        for last in last_closed:
+            is_new &= (F.col("log") != last["log"]) | (F.col("ts") > last["ts"])
+        if len(last_closed) < len(self.logs):
+            return is_new, None
+        return is_new, min(last["ts"] for last in last_closed).date()
+
 
 def _totals_of_partials(partials: DataFrame, latest: str) -> DataFrame:
     """``quarter_totals`` over several batches, with the greatest value of the column ``latest``."""

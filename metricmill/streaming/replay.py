@@ -1,7 +1,6 @@
 """Backtest a streaming job by running it, in several batches, over stored logs."""
 
 import itertools
-import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
 from metricmill.operators.reshape import stack
-from metricmill.sources.schemas import FEED, MESSAGES, Table
+from metricmill.sources.schemas import LOG_TABLES, Table
 from metricmill.sources.tables import read_table
 from metricmill.storage import files
 from metricmill.storage.workspace import scratch_folder
@@ -17,8 +16,6 @@ from metricmill.streaming.job import StreamingJob
 
 BATCHES = 3
 
-_WHOLE_LOGS = {table.name: table for table in (FEED, MESSAGES)}
-
 
 def replay(job: StreamingJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Run a new job over the whole logs and return its final result.
@@ -29,13 +26,12 @@ def replay(job: StreamingJob, data_dir: str, batches: int = BATCHES) -> DataFram
     spark = job.spark
     if "checkpoint" in files.list_names(spark, job.output):
         raise ValueError(f"{job.output} belongs to a stream that has already run")
-    logs = {table: read_table(spark, data_dir, _WHOLE_LOGS[table.name]) for table in job.logs}
-    file_counts = [len(log.inputFiles()) for log in logs.values()]
-    if job.needs_arrival_order or min(file_counts) < max(batches, 2):
+    logs = {LOG_TABLES[log]: read_table(spark, data_dir, LOG_TABLES[log]) for log in job.logs}
+    file_count = sum(len(log.inputFiles()) for log in logs.values())
+    if job.needs_arrival_order or file_count < batches:
         _deliver_in_order(job, logs, batches)
     else:
-        per_batch = math.ceil(max(file_counts) / batches)
-        job.start(data_dir, files_per_batch=per_batch).awaitTermination()
+        job.start(data_dir, files_per_batch=file_count // batches).awaitTermination()
     job.finish()
     return job.result()
 
@@ -44,8 +40,9 @@ def _deliver_in_order(job: StreamingJob, logs: dict[Table, DataFrame], deliverie
     spark = job.spark
     folder = scratch_folder(spark, "replay")
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
+    unread = {name for log in logs.values() for name in log.columns} - set(job.columns)
     parts = {
-        table.path(f"{waiting}/{number}"): log.where(span).select(*table.types)
+        table.path(f"{waiting}/{number}"): log.where(span).drop(*unread)
         for number, span in enumerate(_arrival_spans(list(logs.values()), deliveries))
         for table, log in logs.items()
     }

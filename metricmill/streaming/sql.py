@@ -10,13 +10,18 @@ _BOTH_LOGS = """(
     SELECT 'message', user_id, time, source FROM message_actions
 )"""
 
-_LOADED_IN_QUARTER = "loaded_at < time_bucket(INTERVAL 15 MINUTE, time) + INTERVAL 15 MINUTE"
+_QUARTER_END = "time_bucket(INTERVAL 15 MINUTE, time) + INTERVAL 15 MINUTE"
 
 STREAM_METRICS_15M = series_of("loaded_at::DATE - time::DATE <= 1")
 
+# What ``stream_settled_metrics`` returns, provided that no row is over five days late.
+METRICS_BEHIND_WATERMARK = series_of(
+    f"{_QUARTER_END} <= (SELECT max(time) FROM {_BOTH_LOGS}) - INTERVAL 5 DAY"
+)
+
 STREAM_ANOMALY_ALERTS = f"""
 SELECT metric, ts, value, low, up, deviation_pct
-FROM ({bands_of(series_of(_LOADED_IN_QUARTER))}) WHERE is_alert
+FROM ({bands_of(series_of(f"loaded_at < {_QUARTER_END}"))}) WHERE is_alert
 """
 
 STREAM_DAILY_MART = DAILY_MART_BACKFILL

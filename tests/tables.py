@@ -58,10 +58,12 @@ def logs(spark: SparkSession, feed=(), messages=()) -> tuple[DataFrame, DataFram
 
 
 def write_part(data_dir: Path | str, table: Table, rows: Iterable[dict]) -> None:
-    """Add one file to the table's folder."""
+    """Add one file to the table's folder; a running stream never sees it half written."""
     folder = Path(table.path(data_dir))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    hidden = folder / "_incoming"
+    pq.write_table(arrow_table(table, rows), hidden)
+    hidden.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def write_awkward_tables(data_dir: Path, seed: int = 0, events: int = 4000) -> None:

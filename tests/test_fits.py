@@ -45,6 +45,11 @@ def test_the_logistic_gradient_vanishes_at_the_coefficients(spark):
     assert gradient / np.abs(x).sum(axis=0) == pytest.approx([0, 0, 0], abs=1e-9)
 
 
+def test_a_huge_value_that_fits_the_trend_leaves_the_coefficients_alone(spark):
+    rows = [(int(n % 7 < n / 12), n, n % 5) for n in range(60)]
+    assert logistic_fit(spark, [*rows, (1, 1e9, 0)]) == pytest.approx(logistic_fit(spark, rows))
+
+
 @pytest.mark.parametrize(
     "rows",
     [

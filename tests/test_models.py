@@ -19,7 +19,7 @@ from metricmill.plans.models.sentiment import comment_sentiment
 from metricmill.sources import schemas
 from metricmill.sources.tables import read_feed, read_mobile_tables, read_table
 from tests.brute_force import roc_area
-from tests.compare import assert_same_rows, duckdb_rows, rows_of, stored_rows
+from tests.compare import assert_matches_sql, assert_same_rows, duckdb_rows, rows_of, stored_rows
 from tests.tables import at, frame
 
 
@@ -113,6 +113,22 @@ def test_recommended_plans_beat_the_commonest_plan(spark, sample_dir):
     assert_same_estimates(scored, again, "subscriber_id", "recommended_plan")
 
 
+def test_plan_choice_reports_each_subscribers_label_and_usage(spark, awkward_dir):
+    amounts = ", ".join(
+        f"coalesce(sum(quantity) FILTER (kind = '{kind}' AND quantity >= 0), 0)::BIGINT AS {name}"
+        for kind, name in (("call", "minutes"), ("sms", "sms"), ("data", "megabytes"))
+    )
+    expected = f"""
+        SELECT subscriber_id,
+               if(p.plan_id IS NULL, 'unlabelled', if(subscriber_id % 5 = 0, 'test', 'train'))
+                   AS split,
+               p.plan_id AS label, {amounts}
+        FROM mobile_subscribers LEFT JOIN mobile_plans p USING (plan_id)
+        LEFT JOIN (SELECT DISTINCT * FROM mobile_usage) USING (subscriber_id) GROUP BY 1, 2, 3"""
+    result = queries.plan_choice_model(spark, awkward_dir).drop("recommended_plan")
+    assert_matches_sql(result, expected, awkward_dir)
+
+
 def test_price_estimates_beat_the_median(spark, sample_dir):
     listings = read_table(spark, sample_dir, schemas.PROPERTY_LISTINGS)
     scored = listing_prices(listings)

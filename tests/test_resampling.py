@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from metricmill.operators.resampling import exact_sample, poisson_bootstrap, repeated_samples
@@ -36,6 +37,18 @@ def test_draws_follow_the_seed_and_not_the_row_order(units, kind):
     assert first != other
 
 
+@pytest.mark.parametrize("kind", DRAWS)
+def test_draws_survive_tasks_that_die_halfway(units, kind):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("the task was lost")
+
+    unreliable = units.repartition(3, "unit").mapInArrow(die_on_first_attempt, units.schema)
+    assert sorted(DRAWS[kind](unreliable, 1).collect()) == sorted(DRAWS[kind](units, 1).collect())
+
+
 def test_every_subset_is_equally_likely_and_arms_are_independent(units):
     replicates, four_each = 7200, units.where("unit < 4")
     draws = repeated_samples(four_each, "arm", "unit", {"a": 4, "b": 4}, 2, replicates, 5)
@@ -57,8 +70,10 @@ def test_a_stratum_smaller_than_the_sample_is_refused(units):
 
 def test_bootstrap_sums_have_the_moments_of_one_poisson_weight_per_unit(units):
     sums = poisson_bootstrap(units, ["arm"], ["likes", "views"], 8000, 0)
-    a, b = np.array([row[2:] for row in sorted(sums.collect())]).reshape(2, 8000, 2)
+    arms = np.array([row[2:] for row in sorted(sums.collect())]).reshape(2, 8001, 2)
     counters = np.array([unit[2:] for unit in UNITS[:120]])
+    assert (arms[:, 0] == counters.sum(axis=0)).all()
+    a, b = arms[:, 1:]
     for arm in (a, b):
         assert arm.mean(axis=0) == pytest.approx(counters.sum(axis=0), rel=0.006)
         assert np.cov(arm.T) == pytest.approx(counters.T @ counters, rel=0.08)

@@ -1,5 +1,6 @@
 """Stored tables and the shared folder."""
 
+from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
@@ -14,16 +15,14 @@ from tests.compare import stored_rows
 def test_upserts_survive_replayed_batches_and_snapshots(spark, output):
     table = UpsertTable(spark, output, "key int, value int", ["key"], max_changes=2)
     expected, states = {}, {}
-    for batch in (0, 1, 1, 2, 2, 3):
+    for batch in (0, 1, 1, 2, 2, 3, 4, 5, 6):
         changes = {None: batch, batch: batch}
         table.upsert(literal_rows(spark, changes.items(), table.schema), batch)
         states[batch] = expected = expected | changes
-        assert sorted(table.read().collect(), key=str) == sorted(
-            literal_rows(spark, expected.items(), table.schema).collect(), key=str
-        )
+        assert Counter(table.read().collect()) == Counter(expected.items())
     assert dict(table.read(before_batch=2).collect()) == states[1]
     opened = {tuple(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
-    assert opened == {("snapshots", "batch=2"), ("changes", "batch=3")}
+    assert opened == {("snapshots", "batch=5"), ("changes", "batch=6")}
 
 
 def test_recent_partials_are_read_without_opening_old_batches(spark, output):

@@ -13,6 +13,7 @@ from metricmill.streaming.audience import ActiveUsersStream, UserLifespanStream
 from metricmill.streaming.experiments import ExperimentStream
 from metricmill.streaming.mart import MartStream
 from metricmill.streaming.monitoring import AlertStream, MetricsStream, SettledMetricsStream
+from metricmill.streaming.queries import stream_settled_metrics
 from metricmill.streaming.replay import replay
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import at, event, message, write_part
@@ -25,8 +26,9 @@ def deliver(tmp_path):
     """Land some rows, and let the job resume and work them off."""
 
     def run(job, feed=(), messages=()):
-        write_part(tmp_path, FEED, feed)
-        write_part(tmp_path, MESSAGES, messages)
+        for table, rows in ((FEED, feed), (MESSAGES, messages)):
+            if rows:
+                write_part(tmp_path, table, rows)
         job.start(str(tmp_path)).awaitTermination()
 
     return run
@@ -64,6 +66,7 @@ def test_a_batch_that_is_stored_twice_counts_once(
     late = [[row for row in log if row["loaded_at"] >= cut] for log in rows]
     first, second = (early, late) if kind.needs_arrival_order else (late, early)
     deliver(job, *first)
+    later_feed, later_messages = second
 
     def store_and_stop(batch, batch_id):
         kind.store(job, batch, batch_id)
@@ -71,15 +74,46 @@ def test_a_batch_that_is_stored_twice_counts_once(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(job, "store", store_and_stop)
-        deliver(job, *second)
+        deliver(job, feed=later_feed)
 
     resumed = kind(spark, output, *extras)
-    deliver(resumed)
+    deliver(resumed, messages=later_messages)
     resumed.finish()
     resumed.finish()
     assert_matches_sql(resumed.result(), expected, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("kind", "expected"),
+    [
+        pytest.param(SettledMetricsStream, sql.METRICS_BEHIND_WATERMARK, id="settled metrics"),
+        pytest.param(UserLifespanStream, sql.STREAM_USER_LIFESPAN, id="lifespan"),
+        pytest.param(ActiveUsersStream, sql.EXACT_USERS_BY_SERVICE, id="active users"),
+    ],
+)
+def test_a_running_query_keeps_the_state_of_a_log_that_pauses(
+    spark, configure, tmp_path, output, kind, expected
+):
+    # As on a busy stream, quarters are then settled in a batch that has rows, here of one log.
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": False})
+    write_part(tmp_path, FEED, views(0, 1))
+    write_part(tmp_path, MESSAGES, [message(1, 2, NOON)])
+    job = kind(spark, output)
+    query = job.start(str(tmp_path), every="0 seconds")
+    try:
+        query.processAllAvailable()
+        for table, rows in (
+            (MESSAGES, [message(1, 3, NOON), message(2, 1, NOON)]),
+            (FEED, [*views(0, 2), *views(1000, 1)]),
+            (FEED, views(1000, 1)),
+        ):
+            write_part(tmp_path, table, rows)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(job.result(), expected, str(tmp_path))
+
+
 def test_an_alert_goes_out_when_its_quarter_closes_and_is_never_revised(spark, output, deliver):
     job = AlertStream(spark, output)
     deliver(job, [*(row for quarter in range(5) for row in views(quarter, 2)), *views(5, 20)])
@@ -120,6 +154,11 @@ def test_the_watermark_settles_a_quarter_for_good(spark, output, deliver):
     }
 
 
+def test_settled_quarters_equal_the_batch_metrics(spark, sample_dir):
+    result = stream_settled_metrics(spark, sample_dir)
+    assert_matches_sql(result, sql.METRICS_BEHIND_WATERMARK, sample_dir)
+
+
 def test_a_superseded_mart_row_disappears(spark, tmp_path, output, deliver):
     def sent_by_os():
         rows = job.result().where("dimension = 'os'")

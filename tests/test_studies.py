@@ -25,9 +25,9 @@ def test_regions_are_ranked_by_their_best_predicted_sites(spark, request, tables
     regions = choose_region(read_table(spark, data_dir, WELL_SITES), output).orderBy("place")
 
     sites = pd.read_parquet(WELL_SITES.path(data_dir))
-    surveyed = sites[np.isfinite(sites[list(MEASUREMENTS)]).all(axis=1)]
+    measured = sites[np.isfinite(sites[list(MEASUREMENTS)]).all(axis=1)]
     expected, chosen = [], set()
-    for name, region in surveyed.groupby("oil_region"):
+    for name, region in measured.groupby("oil_region"):
         design = np.column_stack([np.ones(len(region)), region[list(MEASUREMENTS)]])
         drilled = np.isfinite(region["reserves"].to_numpy())
         rmse = total = None
