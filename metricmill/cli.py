@@ -69,6 +69,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "seed": {"type": int, "help": "the same seed gives the same draws"},
     "rule": {"type": rule, "metavar": "WIDTH,HISTORY", "help": "the alert band; default: 5,4"},
     "dashboard_link": {"metavar": "URL", "help": "added to every alert"},
+    "estimate_users": {"action": "store_true", "help": "count the slices' users with sketches"},
     "count_silence": {"action": "store_true", "help": "count empty quarter hours as zero"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every e.g. '1 minute'"},
     "backtest": {"action": "store_true", "help": "replay stored logs from start to end"},

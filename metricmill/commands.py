@@ -90,10 +90,15 @@ def feed_report(
 
 
 def app_report(
-    spark: SparkSession, data_dir: str, output: str, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    run_date: date | None = None,
+    estimate_users: bool = False,
 ) -> DataFrame:
     """Send the morning report on the whole app."""
-    return send_app_report(*read_logs(spark, data_dir), run_date or _today(), output)
+    logs = read_logs(spark, data_dir)
+    return send_app_report(*logs, run_date or _today(), output, estimate_users)
 
 
 def digest_archive(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

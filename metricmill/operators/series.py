@@ -20,23 +20,31 @@ def days_earlier(value: ColumnOrName, days: int, by: Sequence[str], date: str =
 
 
 def fill_gaps(
-    counts: DataFrame, by: Sequence[str], slot: str, values: Sequence[str], slots: range
+    counts: DataFrame,
+    by: Sequence[str],
+    slot: str,
+    values: Sequence[str],
+    slots: range,
+    memory: int | None = None,
 ) -> DataFrame:
     """Give every series a row for each of the numbered ``slots``, with zeros where it had none.
 
     ``counts`` holds only slots of that range. Each row generates the slots up to the next row, so
     there is no grid to join and later windows over ``by`` need no further shuffle.
+
+    A rule that looks back only ``memory`` rows cannot tell a longer run of zeros from one of that
+    length. Given that number, runs are shortened to it, so a sparse series stays sparse.
     """
     in_order = Window.partitionBy(*by).orderBy(slot)
-    own = F.col(slot)
+    own, run = F.col(slot), len(slots) if memory is None else memory
+    is_first = F.lag(own).over(in_order).isNull()
     # A few rows can stand for long series, so adaptive execution must not merge their tasks.
-    spread = counts.repartition(full_parallelism(counts.sparkSession), *by)
-    spans = spread.select(
+    spans = counts.repartition(full_parallelism(counts.sparkSession), *by).select(
         *by,
         *values,
         own.alias("_observed"),
-        F.when(F.lag(own).over(in_order).isNull(), slots.start).otherwise(own).alias("_from"),
-        (F.lead(own, 1, slots.stop).over(in_order) - 1).alias("_through"),
+        F.when(is_first, F.greatest(own - run, F.lit(slots.start))).otherwise(own).alias("_from"),
+        F.least(own + run, F.lead(own, 1, slots.stop).over(in_order) - 1).alias("_through"),
     )
     filled = spans.withColumn(slot, F.explode(F.sequence("_from", "_through")))
     observed = own == F.col("_observed")

@@ -18,7 +18,7 @@ MESSAGE_METRICS = ("messages_received", "messages_sent", "users_received", "user
 METRICS = ("views", "likes", *MESSAGE_METRICS)
 MART_KEY = ("event_date", *SLICE)
 
-PAIR_KEY = ("event_date", "user_id", "receiver_id")
+PAIR_KEY = ("user_id", "receiver_id", "event_date")
 
 
 def feed_totals(feed: DataFrame, *finer_keys: str) -> DataFrame:

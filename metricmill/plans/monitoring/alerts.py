@@ -123,7 +123,9 @@ def segment_alerts(
     Empty quarter hours count as zero here, so a segment that falls silent raises a drop.
     """
     counts = within(feed, period).groupBy(*segment, slot_number().alias("slot")).agg(count_views())
-    filled = fill_gaps(counts, segment, "slot", ["views"], period.slots(QUARTER_HOUR))
+    # A zero that follows nothing but zeros lies inside its band, so those need no rows.
+    quarters = period.slots(QUARTER_HOUR)
+    filled = fill_gaps(counts, segment, "slot", ["views"], quarters, memory=rule.lookback)
     series = filled.select(*segment, slot_start("slot").alias("ts"), F.col("views").alias("value"))
     is_spike = F.col("value") > F.col("up")
     return (

@@ -9,7 +9,12 @@ from metricmill.functions.actions import LIKE, MESSAGE, VIEW
 from metricmill.functions.numeric import round_half_even, total
 from metricmill.operators.reshape import literal_rows, stack
 from metricmill.periods import Period, within
-from metricmill.plans.audience.activity import ACTIVITY_DIMENSIONS, activity_slices, app_activity
+from metricmill.plans.audience.activity import (
+    ACTIVITY_DIMENSIONS,
+    activity_slices,
+    app_activity,
+    estimated_activity_slices,
+)
 from metricmill.plans.audience.lifecycle import weekly_statuses
 from metricmill.plans.reports import REPORT_DAYS
 from metricmill.storage.outbox import MESSAGE_SCHEMA, Outbox
@@ -37,12 +42,18 @@ def daily_ctr(slices: DataFrame) -> DataFrame:
     )
 
 
-def send_app_report(feed: DataFrame, messages: DataFrame, run_date: date, output: str) -> DataFrame:
-    """Store the five charts' data, then announce the report once; return it as one table."""
+def send_app_report(
+    feed: DataFrame, messages: DataFrame, run_date: date, output: str, estimate_users: bool = False
+) -> DataFrame:
+    """Store the five charts' data, then announce the report once; return it as one table.
+
+    ``estimate_users`` counts the slices' users with sketches, which spares shuffling them.
+    """
+    count_slices = estimated_activity_slices if estimate_users else activity_slices
     week = Period.days_before(run_date, REPORT_DAYS)
     mondays = Period(run_date - timedelta(LIFECYCLE_OLDEST), run_date - timedelta(LIFECYCLE_NEWEST))
     slices, lifecycle = materialize_all(
-        activity_slices(app_activity(within(feed, week), within(messages, week))),
+        count_slices(app_activity(within(feed, week), within(messages, week))),
         weekly_statuses(feed, mondays),
     )
     ctr = daily_ctr(slices)

@@ -42,7 +42,7 @@ def run(spark, tmp_path, monkeypatch):
         ("backfill-mart --mart OUT --period 2023-03-02..2023-03-09", 3),
         ("correct-mart --mart OUT", 0),
         ("feed-report --output OUT --run-date 2023-03-03", 16),
-        ("app-report --output OUT --run-date 2023-03-02", 5),
+        ("app-report --output OUT --run-date 2023-03-02 --estimate-users", 5),
         ("digest-archive --output OUT", 18),
         ("check-alerts --output OUT --now 2023-03-01T09:15 --rule 3,8", 4),
         ("aa-test --output OUT --period 2023-03-01..2023-03-02 --pair 0,1 --replicates 9", 1),
