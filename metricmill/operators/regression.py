@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.distributions import sigmoid, softplus
 from metricmill.functions.numeric import add_up, all_finite, finite
-from metricmill.operators.reshape import literal_rows
+from metricmill.operators.ranking import numbered
+from metricmill.operators.reshape import literal_rows, metric_rows, stack
 from metricmill.storage.workspace import cached
 
 # A feature of which less than this share of variance is its own counts as collinear.
@@ -29,22 +30,24 @@ def correlations(rows: DataFrame, target: str, features: Sequence[str]) -> DataF
     """Per ``feature``: Pearson's ``correlation`` with the target over the ``num_pairs`` rows where
     both are finite, and its ``place`` by strength. It is null if either side is constant.
     """
-
-    def summary(feature: str) -> Column:
-        x, y = (F.when(all_finite([feature, target]), finite(side)) for side in (feature, target))
-        pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        correlation = F.when(varies(x) & varies(y), pearson)
-        return F.struct(
-            F.coalesce(-F.round(F.abs(correlation), 12), F.lit(1.0)).alias("weakness"),
-            F.lit(feature).alias("feature"),
+    x, y = F.col("x"), F.col("y")
+    pairs = metric_rows(rows, [target], features).select(
+        F.col("metric").alias("feature"), finite("value").alias("x"), finite(target).alias("y")
+    )
+    every_feature = literal_rows(rows.sparkSession, zip(features), "feature string")
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    found = (
+        stack(pairs.dropna(), every_feature)
+        .groupBy("feature")
+        .agg(
             F.count(x).alias("num_pairs"),
-            correlation.alias("correlation"),
+            F.when(varies(x) & varies(y), pearson).alias("correlation"),
         )
-
-    ranking = rows.agg(F.sort_array(F.array(*map(summary, features))).alias("ranking"))
-    return ranking.select(F.posexplode("ranking")).selectExpr(
-        "col.feature", "col.num_pairs", "col.correlation", "pos + 1 AS place"
     )
+    # Rounding lets equally strong features tie, whatever the order in which they were summed.
+    strength = F.round(F.abs("correlation"), 12)
+    ranked = numbered(found, [], [strength.desc_nulls_last(), "feature"])
+    return ranked.withColumn("place", F.col("place").cast("int"))
 
 
 def least_squares(

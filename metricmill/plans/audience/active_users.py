@@ -1,6 +1,7 @@
 """Active users over calendar periods and trailing windows, exact or from stored sketches."""
 
-from datetime import datetime, timedelta
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from metricmill.functions.times import (
     slot_start,
     utc_date,
 )
-from metricmill.operators.reshape import WHOLE, metric_rows, one_row_each, stack
+from metricmill.operators.reshape import WHOLE, literal_rows, metric_rows, one_row_each, stack
 from metricmill.periods import Period, as_utc, on_dates
 from metricmill.plans.events import feed_usage
 from metricmill.storage.tables import DailyTable
@@ -24,6 +25,7 @@ TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
 
 # The days that the live dashboard sets side by side, by their distance from today.
 COMPARED_DAYS = {"today": 0, "yesterday": 1, "week_ago": 7}
+INTRADAY_COUNTS = ("users", "views", "likes", "new_users", *AUDIENCES)
 
 SUMMARY_SCHEMA = "event_date date, country string, num_actions bigint, users binary"
 
@@ -77,36 +79,31 @@ def trailing_users(activity: DataFrame) -> DataFrame:
 
 def intraday_metrics(feed: DataFrame, now: datetime) -> DataFrame:
     """Today's closed quarter hours beside the same ones yesterday and a week ago, per metric."""
-    today = as_utc(now).date()
-    days = {name: today - timedelta(back) for name, back in COMPARED_DAYS.items()}
-    usage = feed_usage(on_dates(feed, days.values()), ts=quarter_start())
-    first_visits = feed.groupBy("user_id").agg(F.min("time").alias("time"))
-    newcomers = on_dates(first_visits, days.values()).select(
-        quarter_start().alias("ts"), F.lit(1).alias("new_users")
-    )
-    slots = (Period(day, day).slots(QUARTER_HOUR) for day in days.values())
-    every_quarter = stack(
-        *(feed.sparkSession.range(day.start, day.stop, numPartitions=1) for day in slots)
-    ).select(slot_start("id").alias("ts"))
-
-    counts = ["users", "views", "likes", "new_users", *AUDIENCES]
-    quarters = (
-        stack(usage, newcomers, every_quarter)
-        .groupBy("ts")
-        .agg(*(total(name).alias(name) for name in counts))
-        .withColumns({"hm": clock_label("ts"), "ctr": F.try_divide("likes", "views")})
+    now = as_utc(now)
+    days = {name: now.date() - timedelta(back) for name, back in COMPARED_DAYS.items()}
+    quarters = _quarters_of(feed, days.values()).withColumns(
+        {"hm": clock_label("ts"), "ctr": F.try_divide("likes", "views")}
     )
+    closed = quarters.where(F.col("hm") < clock_label(quarter_start(F.lit(now))))
     side_by_side = (
         F.max(F.when(utc_date("ts") == day, F.col("value"))).alias(name)
         for name, day in days.items()
     )
-    return (
-        metric_rows(quarters, ["ts", "hm"], [*counts, "ctr"])
-        .groupBy("hm", "metric")
-        .agg(*side_by_side, F.max("ts").alias("today_ts"))
-        .where(F.col("today_ts") < quarter_start(F.lit(as_utc(now))))
-        .drop("today_ts")
+    values = metric_rows(closed, ["ts", "hm"], [*INTRADAY_COUNTS, "ctr"])
+    return values.groupBy("hm", "metric").agg(*side_by_side)
+
+
+def _quarters_of(feed: DataFrame, days: Collection[date]) -> DataFrame:
+    """The counts of every quarter hour of the days, empty ones included."""
+    usage = feed_usage(on_dates(feed, days), ts=quarter_start())
+    first_visits = feed.groupBy("user_id").agg(F.min("time").alias("time"))
+    newcomers = on_dates(first_visits, days).select(
+        quarter_start().alias("ts"), F.lit(1).alias("new_users")
     )
+    slots = ([slot] for day in days for slot in Period(day, day).slots(QUARTER_HOUR))
+    empty = literal_rows(feed.sparkSession, slots, "slot bigint")
+    counts = stack(usage, newcomers, empty.select(slot_start("slot").alias("ts")))
+    return counts.groupBy("ts").agg(*(total(name).alias(name) for name in INTRADAY_COUNTS))
 
 
 def store_daily_summaries(feed: DataFrame, path: str) -> DailyTable:

@@ -50,7 +50,7 @@ def _load(raw: DataFrame, store: DailyTable, is_sound: Column) -> DataFrame:
 
     store.create()
     # Logs come in order of arrival, so each task holds few dates and no shuffle is needed.
-    store.replace(dated, rebalance=False)
+    store.replace(dated, file_per_date=False)
     summary = materialize(_describe(store.read(expected), is_sound))
     if dict(summary.select("event_date", "num_rows").collect()) != expected:
         raise ValidationError(f"{store.path}: the stored row counts differ from the input's")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.errors import ValidationError
-from metricmill.functions.numeric import total
+from metricmill.functions.numeric import sums
 from metricmill.functions.times import next_day_at, utc_date
 from metricmill.operators.reshape import stack, stack_labelled
 from metricmill.periods import Period, distinct_dates, on_dates, within
@@ -102,12 +102,9 @@ def mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def check_totals(rows: DataFrame) -> None:
     """Raise unless all dimensions of each date add up to the same totals."""
-    totals = (
-        F.array(*(total(metric, F.col("dimension") == dimension) for metric in METRICS))
-        for dimension in DIMENSIONS
-    )
-    dates = rows.groupBy("event_date").agg(F.array_distinct(F.array(*totals)).alias("totals"))
-    if broken := distinct_dates(dates.where(F.size("totals") > 1), "event_date"):
+    totals = rows.groupBy("event_date", "dimension").agg(*sums(*METRICS))
+    agreeing = totals.groupBy("event_date", *METRICS).count()
+    if broken := distinct_dates(agreeing.where(F.col("count") != len(DIMENSIONS)), "event_date"):
         raise ValidationError(f"the dimensions disagree on {', '.join(map(str, sorted(broken)))}")
 
 

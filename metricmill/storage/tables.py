@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
 from metricmill.periods import distinct_dates
+from metricmill.settings import full_parallelism
 from metricmill.storage import files
 from metricmill.storage.workspace import cached
 
@@ -74,11 +75,12 @@ class DailyTable:
         folders = [f"event_date={day}" for day in sorted(stored)]
         return read_folders(self.spark, self.schema, self.path, folders).select(self._columns)
 
-    def replace(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Store whole dates. Rebalancing gives a small date one file and splits a large one."""
+    def replace(self, rows: DataFrame, file_per_date: bool = True) -> None:
+        """Store whole dates. Gathering each into one file suits aggregates, but not raw logs."""
         rows = rows.select(self._columns)
-        arranged = rows.hint("rebalance", "event_date") if rebalance else rows
-        replace_partitions(arranged, self.path, "event_date")
+        if file_per_date:
+            rows = rows.repartition(full_parallelism(self.spark), "event_date")
+        replace_partitions(rows, self.path, "event_date")
 
     def register(self, name: str) -> None:
         """Make the stored dates visible to SQL, as a catalog table that is created if absent."""
