@@ -91,37 +91,43 @@ class Features:
     categorical: Sequence[ColumnOrName] = ()
 
     def fit(self, train: DataFrame) -> Encoder:
-        numbers = {f"_number{i}": finite(value) for i, value in enumerate(self.numeric)}
+        numbers = self._fit_numbers(train)
         buckets = {
             f"_bucket{i}": F.pmod(F.xxhash64(value), CATEGORY_BUCKETS)
             for i, value in enumerate(self.categorical)
         }
-        inputs = train.withColumns(numbers | buckets)
-        means = inputs.agg(*map(F.avg, numbers)).first()
         rates = [f"{name}_rate" for name in buckets]
-        encoder = None
+        categories = None
         if buckets:
-            encoder = TargetEncoder(
+            categories = TargetEncoder(
                 inputCols=list(buckets),
                 outputCols=rates,
                 labelCol="target",
                 targetType="continuous",
                 smoothing=CATEGORY_SMOOTHING,
                 handleInvalid="keep",
-            ).fit(inputs)
-        vector = F.array(
-            *(F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(numbers, means)),
-            *(F.isnull(name).cast("double") for name in numbers),
-            *rates,
-        )
+            ).fit(train.withColumns(buckets))
+        vector = array_to_vector(F.array([*numbers, *rates] or [F.lit(0.0)]))
 
         def encode(rows: DataFrame) -> DataFrame:
-            prepared = rows.withColumns(numbers | buckets)
-            encoded = encoder.transform(prepared) if encoder else prepared
-            return encoded.select(*rows.columns, array_to_vector(vector).alias("features"))
+            rated = categories.transform(rows.withColumns(buckets)) if categories else rows
+            return rated.select(*rows.columns, vector.alias("features"))
 
         return encode
 
+    def _fit_numbers(self, train: DataFrame) -> list[Column]:
+        """The numbers and their flags, less the constant ones, which would make a fit singular."""
+        values = [finite(value) for value in self.numeric]
+        candidates = [*values, *(value.isNull().cast("double") for value in values)]
+        means, vary = train.agg(
+            F.array(*map(F.avg, candidates)), F.array(*map(varies, candidates))
+        ).first()
+        return [
+            F.coalesce(candidate, F.lit(mean))
+            for candidate, mean, useful in zip(candidates, means, vary)
+            if useful
+        ]
+
 
 def learn(
     rows: DataFrame,
