@@ -63,7 +63,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "arrived": {**_PERIOD, "help": "look only at rows that were loaded on these dates"},
     "pair": {**_PAIR, "help": "two values of exp_group"},
     "pairs": {**_PAIR, "nargs": "+", "help": "pairs of values of exp_group"},
-    "days_per_commit": {"type": int, "help": "the most dates that a stop can cost"},
+    "rows_per_commit": {"type": int, "help": "how many log rows' work a stop may cost"},
     "sample_size": {"type": int, "help": "users drawn from each arm"},
     "replicates": {"type": int, "help": "how often to resample"},
     "seed": {"type": int, "help": "the same seed gives the same draws"},

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.operators.bands import STANDARD_RULE, BandRule
-from metricmill.periods import Period
+from metricmill.periods import Period, within
 from metricmill.plans.experiments.aa_test import REPLICATES, SAMPLE_SIZE, run_aa_test
 from metricmill.plans.experiments.ab_test import run_ab_test, run_linearized_test
 from metricmill.plans.experiments.registered import BOOTSTRAP_REPLICATES
@@ -41,9 +41,12 @@ STREAMS = {
 }
 
 
-def load_logs(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+def load_logs(
+    spark: SparkSession, data_dir: str, store: str, period: Period | None = None
+) -> DataFrame:
     """Check both raw logs and copy them into a store arranged by date."""
-    return store_logs(*read_checked_logs(spark, data_dir), store)
+    feed, messages = read_checked_logs(spark, data_dir)
+    return store_logs(within(feed, period), within(messages, period), store)
 
 
 def daily_mart(
@@ -66,11 +69,11 @@ def backfill_mart(
     data_dir: str,
     mart: str,
     period: Period | None = None,
-    days_per_commit: int = mart_jobs.DAYS_PER_COMMIT,
+    rows_per_commit: int = mart_jobs.ROWS_PER_COMMIT,
 ) -> DataFrame:
     """Fill in the dates that the mart lacks."""
     table = mart_jobs.open_mart(spark, mart)
-    filled = mart_jobs.backfill(*read_logs(spark, data_dir), table, period, days_per_commit)
+    filled = mart_jobs.backfill(*read_logs(spark, data_dir), table, period, rows_per_commit)
     return table.read(filled)
 
 

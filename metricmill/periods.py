@@ -76,6 +76,6 @@ def on_dates(log: DataFrame, dates: Collection[date]) -> DataFrame:
     return rows.where(utc_date().isin(list(dates))) if has_gaps else rows
 
 
-def distinct_dates(rows: DataFrame, day: ColumnOrName) -> set[date]:
-    """The dates that occur. The calendar bounds their number, whatever the number of rows."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+def rows_per_date(rows: DataFrame, day: ColumnOrName = "event_date") -> dict[date, int]:
+    """The dates that occur, with their row counts. The calendar bounds the size of the result."""
+    return dict(rows.groupBy(day).count().collect())

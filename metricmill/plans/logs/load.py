@@ -4,7 +4,6 @@ The store has the layout of a data folder, so every job can read from it instead
 and then opens only the dates it needs.
 """
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from metricmill.errors import ValidationError
 from metricmill.functions.actions import LIKE, MESSAGE, VIEW, message_action
 from metricmill.functions.times import utc_date
 from metricmill.operators.reshape import stack_labelled
+from metricmill.periods import rows_per_date
 from metricmill.sources.schemas import LOG_TABLES
 from metricmill.storage.tables import DailyTable
 from metricmill.storage.workspace import materialize
@@ -40,11 +40,11 @@ def store_logs(feed: DataFrame, messages: DataFrame, store_dir: str) -> DataFram
 
 def _load(raw: DataFrame, store: DailyTable, is_sound: Column) -> DataFrame:
     dated = raw.withColumn("event_date", utc_date())
-    expected = _rows_per_date(dated)
+    expected = rows_per_date(dated)
     if None in expected:
         raise ValidationError(f"{store.path}: {expected[None]} input rows have no time")
     if already_stored := store.dates() & expected.keys():
-        before = _rows_per_date(store.read(already_stored))
+        before = rows_per_date(store.read(already_stored))
         if shrunk := [day for day, rows in before.items() if expected[day] < rows]:
             raise ValidationError(f"{store.path}: the input lacks stored rows of {min(shrunk)}")
 
@@ -57,10 +57,6 @@ def _load(raw: DataFrame, store: DailyTable, is_sound: Column) -> DataFrame:
     return summary
 
 
-def _rows_per_date(log: DataFrame) -> dict[date | None, int]:
-    return dict(log.groupBy("event_date").count().collect())
-
-
 def _describe(log: DataFrame, is_sound: Column) -> DataFrame:
     return log.groupBy("event_date").agg(
         F.count("*").alias("num_rows"),

@@ -1,7 +1,6 @@
 """The jobs that fill and correct the stored mart. Each can be run again after a stop."""
 
-import itertools
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from metricmill.errors import ValidationError
 from metricmill.functions.numeric import sums
 from metricmill.functions.times import next_day_at, utc_date
 from metricmill.operators.reshape import stack, stack_labelled
-from metricmill.periods import Period, distinct_dates, on_dates, within
+from metricmill.periods import Period, on_dates, rows_per_date, within
 from metricmill.plans.mart.build import DIMENSIONS, MART_KEY, METRICS, mart_rows
 from metricmill.storage.tables import DailyTable
 from metricmill.storage.workspace import materialize
@@ -23,7 +22,7 @@ MART_SCHEMA = "event_date date, dimension string, dimension_value string, " + ",
 # The nightly run starts at this UTC hour and loads the day before.
 NIGHTLY_HOUR = 23
 
-DAYS_PER_COMMIT = 92
+ROWS_PER_COMMIT = 1_000_000_000
 
 
 def open_mart(spark: SparkSession, path: str) -> DailyTable:
@@ -50,16 +49,16 @@ def backfill(
     messages: DataFrame,
     mart: DailyTable,
     period: Period | None = None,
-    days_per_commit: int = DAYS_PER_COMMIT,
+    rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> list[date]:
     """Store the dates of the period, or of the whole logs, that the mart lacks; return them.
 
-    A date's folder appears only once it is complete, so the folders are the record of progress. A
-    stop costs at most the ``days_per_commit`` dates that were being built.
+    A date's folder appears only once it is complete, so the folders are the record of progress.
+    Dates are stored in groups of up to ``rows_per_commit`` log rows, and a stop costs one group.
     """
     logged = _logged_dates(within(feed, period), within(messages, period))
-    missing = sorted(logged - mart.dates())
-    for dates in itertools.batched(missing, days_per_commit):
+    missing = sorted(logged.keys() - mart.dates())
+    for dates in _in_groups(missing, logged, rows_per_commit):
         mart.replace(_checked_rows(feed, messages, dates))
     return missing
 
@@ -80,7 +79,7 @@ def correct_late_rows(
     stored = mart.read(dates)
     rebuilt = _checked_rows(feed, messages, dates) if dates else stored
     changes = materialize(mart_changes(stored, rebuilt))
-    if changed_dates := distinct_dates(changes, "event_date"):
+    if changed_dates := list(rows_per_date(changes)):
         mart.replace(rebuilt.where(F.col("event_date").isin(changed_dates)))
     return changes
 
@@ -104,15 +103,28 @@ def check_totals(rows: DataFrame) -> None:
     """Raise unless all dimensions of each date add up to the same totals."""
     totals = rows.groupBy("event_date", "dimension").agg(*sums(*METRICS))
     agreeing = totals.groupBy("event_date", *METRICS).count()
-    if broken := distinct_dates(agreeing.where(F.col("count") != len(DIMENSIONS)), "event_date"):
+    if broken := rows_per_date(agreeing.where(F.col("count") != len(DIMENSIONS))):
         raise ValidationError(f"the dimensions disagree on {', '.join(map(str, sorted(broken)))}")
 
 
+def _in_groups(dates: list[date], sizes: dict[date, int], limit: int) -> Iterator[list[date]]:
+    """Runs of dates whose sizes stay within the limit; a larger date is a run of its own."""
+    group, size = [], 0
+    for day in dates:
+        if group and size + sizes[day] > limit:
+            yield group
+            group, size = [], 0
+        group.append(day)
+        size += sizes[day]
+    if group:
+        yield group
+
+
 def _checked_rows(feed: DataFrame, messages: DataFrame, dates: Collection[date]) -> DataFrame:
     rows = materialize(mart_rows(on_dates(feed, dates), on_dates(messages, dates)))
     check_totals(rows)
     return rows
 
 
-def _logged_dates(feed: DataFrame, messages: DataFrame) -> set[date]:
-    return distinct_dates(stack(feed.select("time"), messages.select("time")), utc_date())
+def _logged_dates(feed: DataFrame, messages: DataFrame) -> dict[date, int]:
+    return rows_per_date(stack(feed.select("time"), messages.select("time")), utc_date())

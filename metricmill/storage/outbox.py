@@ -16,7 +16,7 @@ class Outbox:
     """An append-only table that holds each ``message_id`` once, in a folder per day of posting.
 
     A message may already have been delivered, so it is never revised. Jobs derive the id from
-    what the message is about, which makes posting safe to retry.
+    what the message is about, which makes posting safe to retry once the first attempt has ended.
     """
 
     spark: SparkSession

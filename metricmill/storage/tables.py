@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
-from metricmill.periods import distinct_dates
+from metricmill.periods import rows_per_date
 from metricmill.settings import full_parallelism
 from metricmill.storage import files
 from metricmill.storage.workspace import cached
@@ -166,7 +166,7 @@ class PartialsTable:
     def add(self, partials: DataFrame, batch_id: int) -> set[date]:
         """Store a batch's partial aggregates and return the dates they touch."""
         with cached(partials) as rows:
-            dates = distinct_dates(rows, "event_date")
+            dates = set(rows_per_date(rows))
             if dates:
                 labels = {"through": F.lit(max(dates)), "batch": F.lit(batch_id)}
                 replace_partitions(rows.withColumns(labels), self.path, *labels)

@@ -6,7 +6,7 @@ import pytest
 
 from metricmill import build_session
 from metricmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
-from tests.tables import write_awkward_tables
+from tests.tables import ALL_TABLES, write_awkward_tables, write_part
 
 # The tables are too small to repay the JVM's optimizing compiler.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -79,6 +79,15 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Every table, without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in ALL_TABLES:
+        write_part(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture
 def output(tmp_path):
     """A place that no job has written to."""

@@ -37,7 +37,7 @@ def run(spark, tmp_path, monkeypatch):
 @pytest.mark.parametrize(
     ("line", "rows"),
     [
-        ("load-logs --store OUT", 3),
+        ("load-logs --store OUT --period 2023-03-02..2023-03-02", 2),
         ("daily-mart --mart OUT --run-date 2023-03-03 --register-as nightly_mart", 3),
         ("backfill-mart --mart OUT --period 2023-03-02..2023-03-09", 3),
         ("correct-mart --mart OUT", 0),

@@ -51,7 +51,7 @@ def test_a_stopped_backfill_resumes_without_redoing_dates(events, mart, monkeypa
     checks = iter([jobs.check_totals])
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
         patch.setattr(jobs, "check_totals", lambda rows: next(checks)(rows))
-        jobs.backfill(*events, mart, days_per_commit=2)
+        jobs.backfill(*events, mart, rows_per_commit=5)
     assert mart.dates() == set(march(1, 2))
     finished = files_by_folder(mart.path)
 

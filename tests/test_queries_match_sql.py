@@ -1,4 +1,4 @@
-"""Every ready-made query that SQL can state returns what DuckDB does, on two sets of tables."""
+"""Every ready-made query that SQL can state returns what DuckDB does, on three sets of tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -25,9 +25,9 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     """All selected comparisons, run a few at a time because one alone leaves most cores idle."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def compare(name: str, tables: str) -> None:
         assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
@@ -38,7 +38,7 @@ def comparisons(request, spark, sample_dir, awkward_dir):
         return {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
