@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import add_up, total
@@ -18,11 +18,19 @@ FIELD_BYTES = 8
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = True,
 ) -> DataFrame:
-    """Inner or left join on equal keys, null matching null. The keys appear once."""
+    """Inner or left join on equal keys, which appear once in the result.
+
+    Where a side is known to have no null keys, not matching them makes the join faster.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    matches = [a.eqNullSafe(b) if match_nulls else a == b for a, b in pairs]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
@@ -36,12 +44,14 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.table = materialize(table)
         self.keys = keys
-        self.is_small = _size_in_bytes(self.table) <= BROADCAST_BYTES.get(table.sparkSession)
+        null_keys = add_up(F.count_if(F.isnull(key)) for key in keys)
+        size, self.has_null_keys = self.table.agg(_size_in_bytes(table), null_keys > 0).first()
+        self.is_small = size <= BROADCAST_BYTES.get(table.sparkSession)
 
     def attach_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join of the rows with the table."""
         if self.is_small:
-            return join_on(rows, F.broadcast(self.table), self.keys, how)
+            return join_on(rows, F.broadcast(self.table), self.keys, how, self.has_null_keys)
         if rows.isStreaming:
             # A stream's hot keys cannot be counted in advance.
             return join_on(rows, self.table, self.keys, how)
@@ -71,7 +81,7 @@ def salted_join(
     return join_on(salted, replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _size_in_bytes(table: DataFrame) -> Column:
     fixed = F.count("*") * (ROW_BYTES + FIELD_BYTES * len(table.columns))
     text = [total(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    return table.agg(add_up([fixed, *text])).first()[0]
+    return add_up([fixed, *text])

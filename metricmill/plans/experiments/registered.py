@@ -1,6 +1,7 @@
 """Analyses of all registered experiments at once, each in a single pass over the feed log."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +30,13 @@ BOOTSTRAP_REPLICATES = 2000
 RETURN_DAYS = 7
 
 UNIT_KEY = ("experiment_id", "arm", "user_id")
+PERIOD_COLUMNS = ("start_date", "end_date")
 
 
 def experiment_arms(experiments: DataFrame) -> DataFrame:
     """Two rows per experiment, one for each ``arm`` with its ``exp_group``."""
     arms = one_row_each(*({"arm": F.lit(arm), "exp_group": f"{arm}_group"} for arm in ARMS))
-    return experiments.select("experiment_id", "start_date", "end_date", arms)
+    return experiments.select("experiment_id", *PERIOD_COLUMNS, arms)
 
 
 def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
@@ -43,10 +45,9 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     A row counts in every experiment whose arm and dates it fits.
     """
     arms = Lookup(experiment_arms(experiments), ["exp_group"])
-    first, last = arms.table.agg(F.min("start_date"), F.max("end_date")).first()
-    relevant = within(feed, first and Period(first, max(first, last)))
-    exposures = arms.attach_to(relevant.select("user_id", "time", "action", "exp_group"))
-    during = exposures.where(utc_date().between(F.col("start_date"), F.col("end_date")))
+    relevant = within(feed, _span(arms.table))
+    events = relevant.select("user_id", "time", "action", "exp_group", utc_date().alias("date"))
+    during = arms.attach_to(events).where("date BETWEEN start_date AND end_date")
     return with_ctr(during.groupBy(*UNIT_KEY, "exp_group").agg(count_likes(), count_views()))
 
 
@@ -106,17 +107,18 @@ def scorecard(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> D
 
     Units meet their user's days rather than their rows, so a busy account adds little to the join.
     """
+    periods = Lookup(experiments.select("experiment_id", *PERIOD_COLUMNS), ["experiment_id"])
+    observed = _span(periods.table, days_after=RETURN_DAYS)
     user_days = (
         stack(
-            feed.select("user_id", "time", F.lit(True).alias("in_feed")),
-            messages.select("user_id", "time", "receiver_id"),
+            within(feed, observed).select("user_id", "time", F.lit(True).alias("in_feed")),
+            within(messages, observed).select("user_id", "time", "receiver_id"),
         )
         .groupBy("user_id", utc_date().alias("date"))
         .agg(F.bool_or("in_feed").alias("in_feed"), F.count("receiver_id").alias("sent"))
     )
     day, start, end = F.col("date"), F.col("start_date"), F.col("end_date")
     came_back = F.col("in_feed") & F.datediff(day, end).between(1, RETURN_DAYS)
-    periods = Lookup(experiments.select("experiment_id", start, end), ["experiment_id"])
     outcomes = (
         periods.attach_to(experiment_units(feed, experiments))
         .join(user_days.hint("merge"), "user_id")
@@ -162,5 +164,13 @@ def difference_intervals(
     )
 
 
+def _span(periods: DataFrame, days_after: int = 0) -> Period | None:
+    """The dates outside which no experiment needs the logs, if there are experiments."""
+    first, last = periods.agg(F.min("start_date"), F.max("end_date")).first()
+    if first is None:
+        return None
+    return Period(first, max(first, last + min(timedelta(days_after), date.max - last)))
+
+
 def _for_every(experiments: DataFrame, units: DataFrame) -> DataFrame:
     return stack(units, experiments.select("experiment_id"))

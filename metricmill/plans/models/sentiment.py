@@ -1,7 +1,5 @@
 """Sort shop comments into positive and negative by their words."""
 
-from dataclasses import dataclass
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
@@ -12,6 +10,8 @@ from pyspark.sql import functions as F
 from metricmill.functions.text import words
 from metricmill.plans.models.evaluation import Scored, scored_classes
 from metricmill.plans.models.training import Encoder, binary_label, learn, with_split
+from metricmill.settings import full_parallelism
+from metricmill.storage.workspace import materialize
 
 # The model keeps a weight for this many of the commonest words, which bounds its size.
 VOCABULARY_SIZE = 2**18
@@ -20,30 +20,31 @@ VOCABULARY_SIZE = 2**18
 _ALWAYS_PRESENT = " "
 
 
-@dataclass(frozen=True)
 class WordWeights:
-    """The TF-IDF weights of a whole text, scaled to unit length."""
-
-    text: str
+    """The TF-IDF weights of a row's ``terms``, scaled to unit length."""
 
     def fit(self, train: DataFrame) -> Encoder:
-        terms = F.array_append(words(self.text), _ALWAYS_PRESENT)
         stages = [
             CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE),
             IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
-        weighting = Pipeline(stages=stages).fit(train.withColumn("terms", terms))
-        return lambda rows: weighting.transform(rows.withColumn("terms", terms))
+        return Pipeline(stages=stages).fit(train).transform
 
 
 def comment_sentiment(comments: DataFrame) -> Scored:
-    """Every comment's chance of being negative, judged by its body alone."""
+    """Every comment's chance of being negative, judged by its whole body."""
+    key = "comment_id"
+    # Splitting the texts is the costly step, so it is done once and on all cores.
+    spread = comments.repartition(full_parallelism(comments.sparkSession), key)
+    terms = F.array_append(words("body"), _ALWAYS_PRESENT).alias("terms")
+    texts = materialize(spread.select(key, "is_negative", terms))
+
     # Standardizing would blow up the weights of rare words.
     classifier = LogisticRegression(
         labelCol="target", regParam=1e-4, standardization=False, maxIter=30, tol=1e-3
     )
-    rows = with_split(comments, "comment_id", binary_label("is_negative"))
+    rows = with_split(texts, key, binary_label("is_negative"))
     chance = vector_to_array(F.col("probability"))[1]
-    estimates = learn(rows, ["comment_id"], WordWeights("body"), classifier, chance, prior=0.5)
-    return scored_classes("comment_sentiment", estimates, "comment_id")
+    estimates = learn(rows, [key], WordWeights(), classifier, chance, prior=0.5)
+    return scored_classes("comment_sentiment", estimates, key)

@@ -5,22 +5,23 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.text import words
 from metricmill.operators.joins import Lookup
+from metricmill.settings import full_parallelism
 
 
 def tfidf(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Per document and ``term``: ``tf``, ``df`` and a ``weight`` whose squares sum to 1.
 
-    The inverse document frequency is smoothed: ``ln((1 + N) / (1 + df)) + 1``. The texts are
-    shuffled once, by document, before they are split; counting and normalizing then stay in place.
+    The inverse document frequency is smoothed: ``ln((1 + N) / (1 + df)) + 1``. Only the texts are
+    shuffled, by document, before they are split; counting and normalizing then stay in place.
     """
+    texts = documents.repartition(full_parallelism(documents.sparkSession), key)
     frequencies = (
-        documents.select(F.explode(F.array_distinct(words(text))).alias("term"))
+        texts.select(F.explode(F.array_distinct(words(text))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("df"))
     )
     counts = (
-        documents.repartition(key)
-        .select(key, F.explode(words(text)).alias("term"))
+        texts.select(key, F.explode(words(text)).alias("term"))
         .groupBy(key, "term")
         .agg(F.count("*").alias("tf"))
     )

@@ -16,6 +16,7 @@ from metricmill.plans.experiments.queries import experiment_scorecard
 from metricmill.plans.experiments.sql import EXPERIMENT_SCORECARD
 from metricmill.plans.studies.queries import comment_tfidf
 from metricmill.plans.studies.sql import COMMENT_TFIDF
+from metricmill.settings import BROADCAST_BYTES
 from metricmill.streaming.queries import stream_experiment_monitor
 from metricmill.streaming.sql import STREAM_EXPERIMENT_MONITOR
 from tests.compare import assert_matches_sql
@@ -37,6 +38,16 @@ def test_a_hot_key_is_spread_over_tasks_and_keeps_every_match(spark):
     assert max(Counter(row["task"] for row in found).values()) < len(found) / 3
 
 
+@pytest.mark.parametrize("known", [[1], [1, None]])
+def test_a_broadcast_lookup_matches_null_exactly_if_it_holds_one(spark, configure, known):
+    configure({BROADCAST_BYTES.key: BROADCAST_BYTES.default})
+    table = literal_rows(spark, ((key, True) for key in known), "key int, found boolean")
+    lookup = Lookup(table, ["key"])
+    joined = lookup.attach_to(literal_rows(spark, zip([1, 2, None]), "key int"), "left")
+    assert lookup.is_small
+    assert dict(joined.collect()) == {key: key in known or None for key in (1, 2, None)}
+
+
 def test_cubes_count_units_with_short_and_long_profiles_exactly(spark):
     rng = random.Random(3)
     values = [None, *range(LONGEST_PROFILE)]
