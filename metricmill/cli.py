@@ -18,21 +18,25 @@ PREVIEW_ROWS = 60
 
 
 def period(text: str) -> Period:
+    """Read ``2023-03-02..2023-03-08``."""
     first, last = text.split("..")
     return Period(date.fromisoformat(first), date.fromisoformat(last))
 
 
 def pair(text: str) -> tuple[int, int]:
+    """Read ``1,2`` as the control and the treatment arm."""
     control, treatment = text.split(",")
     return int(control), int(treatment)
 
 
 def rule(text: str) -> BandRule:
+    """Read ``5,4`` as a band's width and history."""
     width, history = text.split(",")
     return BandRule(float(width), int(history))
 
 
 def parameter(text: str) -> tuple[str, Any]:
+    """Read ``name=value``; a value that is not JSON is text."""
     name, value = text.split("=", 1)
     try:
         return name, json.loads(value)

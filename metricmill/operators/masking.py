@@ -18,7 +18,7 @@ MAX_CONDITION = 1e8
 
 def random_mask(size: int, seed: int) -> np.ndarray:
     """A well-conditioned matrix in which every output takes a good part of every input."""
-    random = np.random.default_rng(seed)
+    random = np.random.default_rng(seed % 2**64)
     while True:
         matrix = random.uniform(0.5, 1.5, (size, size)) * random.choice([-1, 1], (size, size))
         if np.linalg.cond(matrix) < 10 * size:
