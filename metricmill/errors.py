@@ -7,3 +7,7 @@ class SchemaError(ValueError):
 
 class ValidationError(RuntimeError):
     """A result failed a consistency check and must not be relied on."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit used up its steps before it settled."""

@@ -1,16 +1,12 @@
 """Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
 import itertools
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.operators.joins import Lookup
 from metricmill.operators.reshape import one_row_each
-from metricmill.settings import ROWS_PER_TASK
 from metricmill.storage.workspace import materialize
 
 
@@ -25,20 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``(a, b)`` with its ``component``.
 
     A component is named after an arbitrary one of its nodes. Every step merges each node into the
-    neighbour with the smallest hash, which removes a constant share of the nodes, so even a long
-    chain takes a logarithmic number of steps. Once the contracted graph is counted to be smaller
-    than one task's share, that remainder is resolved in memory.
+    neighbour of the lowest rank, until no edge is left. With random ranks a step removes a constant
+    share of the nodes, so even a long chain takes a logarithmic number of steps.
     """
-    remainder_limit = ROWS_PER_TASK.get(edges.sparkSession)
     merges = []
     for step in itertools.count():
         merge = Lookup(_merge_targets(edges, step), ["node"])
         merges.append(merge.table)
         edges = materialize(_contract(edges, merge))
-        if edges.count() <= remainder_limit:
+        if edges.count() == 0:
             break
 
-    components = _resolve_remainder(edges)
+    components = merges.pop().withColumnRenamed("target", "component")
     for merged in reversed(merges):
         later = Lookup(components.withColumnRenamed("node", "target"), ["target"])
         components = later.attach_to(merged, "left").select(
@@ -47,8 +41,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _rank(node: str, step: int) -> Column:
+    """The first step goes by the ids, which settles every star around its lowest id at once."""
+    return F.xxhash64(F.lit(step), node) if step else F.col(node)
+
+
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    own_rank, neighbour_rank = (F.xxhash64(F.lit(step), end) for end in ("node", "neighbour"))
+    own_rank, neighbour_rank = _rank("node", step), _rank("neighbour", step)
     target = F.when(F.min(neighbour_rank) < own_rank, F.min_by("neighbour", neighbour_rank))
     return both_directions(edges).groupBy("node").agg(F.coalesce(target, "node").alias("target"))
 
@@ -60,20 +59,3 @@ def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
     ends = ("new_a", "new_b")
     crossing = edges.where("new_a != new_b")
     return crossing.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-
-
-def _resolve_remainder(edges: DataFrame) -> DataFrame:
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.array([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(resolve, "node bigint, component bigint")

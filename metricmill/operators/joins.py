@@ -9,10 +9,7 @@ from metricmill.functions.numeric import add_up, total
 from metricmill.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from metricmill.storage.workspace import materialize
 
-# A key that is not among this many most frequent ones holds under a thousandth of the rows.
-HOT_KEY_CANDIDATES = 1000
-
-# What a broadcast hash table spends on a row and on each of its fields, text aside.
+# What a broadcast hash table spends on a row and on each field or array element, text aside.
 ROW_BYTES = 32
 FIELD_BYTES = 8
 
@@ -35,8 +32,9 @@ def join_on(
 
 
 class Lookup:
-    """A flat table of unknown size whose columns are to be attached to many, skewed rows.
+    """A table of unknown size whose columns are to be attached to many, skewed rows.
 
+    Its columns are plain values or arrays of numbers.
     The table is computed and measured once. A small one is broadcast, which leaves the rows where
     they are; a large one is joined by a salted shuffle.
     """
@@ -67,9 +65,11 @@ def salted_join(
     that is run again sends every row to the same place.
     """
     rows_per_task = ROWS_PER_TASK.get(rows.sparkSession)
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEY_CANDIDATES)
-    spread = frequent.select(*keys, F.ceil(F.col("count") / rows_per_task).alias("_salts"))
-    hot_keys = F.broadcast(materialize(spread.where("_salts > 1")))
+    spread = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
+    hot_keys = materialize(spread.where("_salts > 1"))
+    # There are fewer hot keys than tasks, so only a far too low task size makes this table large.
+    if hot_keys.agg(_size_in_bytes(hot_keys)).first()[0] <= BROADCAST_BYTES.default:
+        hot_keys = F.broadcast(hot_keys)
 
     salts = F.coalesce("_salts", F.lit(1))
     salted = join_on(rows, hot_keys, keys, "left").select(
@@ -83,5 +83,8 @@ def salted_join(
 
 def _size_in_bytes(table: DataFrame) -> Column:
     fixed = F.count("*") * (ROW_BYTES + FIELD_BYTES * len(table.columns))
-    text = [total(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    return add_up([fixed, *text])
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    arrays = [name for name, kind in table.dtypes if kind.startswith("array")]
+    text_bytes = (total(F.octet_length(name)) for name in texts)
+    array_bytes = (total(F.array_size(name)) * FIELD_BYTES for name in arrays)
+    return add_up([fixed, *text_bytes, *array_bytes])
