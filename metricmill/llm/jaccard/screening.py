@@ -1,12 +1,13 @@
 """Setting aside the documents whose allocation costs nothing.
 
 Most documents have enough segments that no other document shares, and so have no partner. This
-step sees every segment of the corpus, so it moves only short keys, packed into arrays. Keys that
-collide merely send a document on to the full allocation.
+step sees every segment of the corpus, so it does not spend a row on each: short keys go out, and
+counts come back, packed into one row of arrays per bucket. Keys that collide merely send a document
+on to the full allocation.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import total
-from metricmill.llm.common.arrays import runs
-from metricmill.llm.common.batches import columns, flattened, lists, text_slices
+from metricmill.llm.common.arrays import mix, runs
+from metricmill.llm.common.batches import columns, lists, text_slices
 from metricmill.llm.common.frames import document_key
 from metricmill.llm.jaccard.segments import Segments, layouts
 from metricmill.llm.jaccard.shingles import shingle_sets
@@ -26,13 +27,17 @@ from metricmill.settings import full_parallelism
 # With this many tokens behind a bucket, about one 32-bit key in two thousand collides.
 TOKENS_PER_BUCKET = 1 << 22
 
-# The keys that a task gathers before it merges equal ones.
+# The entries that a task gathers before it merges them.
 MERGE_KEYS = 1 << 19
 
-# An entry's level is 0 for its document's own band, 1 for the band below, or else this.
+# An entry is a value (a key or a count), a document and a level. The level is 0 for the document's
+# own band, 1 for the band below, and SHARED for a key that several documents hold.
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 SHARED = -1
 
-Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+PACKED_SCHEMA = "bucket int, values array<int>, docs array<long>, levels array<tinyint>"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def unsettled_documents(
@@ -45,15 +50,17 @@ def unsettled_documents(
     n_tokens = sizes.agg(total("n_shingles")).first()[0]
     n_tasks = full_parallelism(docs.sparkSession)
     n_buckets = n_tasks * max(1, math.ceil(n_tokens / TOKENS_PER_BUCKET / n_tasks))
+
+    def by_bucket(packed: DataFrame) -> DataFrame:
+        return packed.repartitionById(n_tasks, F.col("bucket")).sortWithinPartitions("bucket")
+
     unshared = (
         docs.select(document_key()[0], F.col("text").cast("string"))
-        .mapInArrow(
-            lambda batches: _packed(_entries(batches, length, threshold, n_buckets)),
-            "bucket int, keys array<int>, docs array<long>, levels array<tinyint>",
-        )
-        .repartitionById(n_tasks, F.col("bucket"))
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_count_unshared, "doc long, level tinyint, unshared long")
+        .mapInArrow(lambda rows: _send_keys(rows, length, threshold, n_buckets), PACKED_SCHEMA)
+        .transform(by_bucket)
+        .mapInArrow(lambda rows: _report_unshared(rows, n_buckets), PACKED_SCHEMA)
+        .transform(by_bucket)
+        .mapInArrow(_add_up_reports, "unshared int, doc long, level tinyint")
     )
     demands = sizes.select("doc", "n_shingles").mapInArrow(
         lambda batches: _demands(batches, threshold),
@@ -68,7 +75,7 @@ def unsettled_documents(
     )
 
 
-def _demands(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _demands(batches: Batches, threshold: Fraction) -> Batches:
     for batch in batches:
         doc, sizes = columns(batch, "doc", "n_shingles")
         for level, layout in enumerate(layouts(sizes, threshold)):
@@ -82,10 +89,12 @@ def _demands(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator
             )
 
 
-def _entries(
-    batches: Iterator[pa.RecordBatch], length: int, threshold: Fraction, n_buckets: int
-) -> Iterator[Entries]:
-    """Keys with their document and level; a key's upper half is its bucket."""
+def _send_keys(batches: Batches, length: int, threshold: Fraction, n_buckets: int) -> Batches:
+    def message(parts: list[Entries]) -> pa.RecordBatch:
+        """A key's upper half is its bucket, so only the lower half is sent."""
+        keys, docs, levels = _merge_keys(parts)
+        return _packed(keys >> 32, keys, docs, levels)
+
     held = []
     for batch in batches:
         for part in text_slices(batch["text"]):
@@ -93,17 +102,30 @@ def _entries(
             tokens, sizes = shingle_sets(batch["text"][part], length)
             for level, layout in enumerate(layouts(sizes, threshold)):
                 segments = Segments(tokens, sizes, layout)
-                keys = (segments.subset_keys() % np.uint64(n_buckets << 32)).view(np.int64)
+                keys = segments.subset_keys() % np.uint64(n_buckets << 32)
                 levels = np.full(len(keys), level, np.int8)
                 held.append((keys, doc[layout.sets[segments.member]], levels))
-            if sum(len(keys) for keys, _, _ in held) >= MERGE_KEYS:
-                yield _merged(held)
+            if _size(held) >= MERGE_KEYS:
+                yield message(held)
                 held = []
     if held:
-        yield _merged(held)
+        yield message(held)
+
+
+def _report_unshared(batches: Batches, n_buckets: int) -> Batches:
+    for _, docs, levels in _whole_buckets(batches, _merge_keys):
+        alone = levels != SHARED
+        ones = np.ones(alone.sum(), np.int32)
+        counts, docs, levels = _merge_counts([(ones, docs[alone], levels[alone])])
+        yield _packed(mix(docs) % np.uint64(n_buckets), counts, docs, levels)
 
 
-def _merged(parts: list[Entries]) -> Entries:
+def _add_up_reports(batches: Batches) -> Batches:
+    for entries in _whole_buckets(batches, _merge_counts):
+        yield pa.record_batch(list(entries), ["unshared", "doc", "level"])
+
+
+def _merge_keys(parts: list[Entries]) -> Entries:
     """One entry per key. A key with several entries becomes ``SHARED``, however many they are."""
     keys, docs, levels = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)
@@ -112,39 +134,48 @@ def _merged(parts: list[Entries]) -> Entries:
     return keys[first], docs[first] * alone, np.where(alone, levels[first], np.int8(SHARED))
 
 
-def _packed(parts: Iterator[Entries]) -> Iterator[pa.RecordBatch]:
+def _merge_counts(parts: list[Entries]) -> Entries:
+    """One entry per document and level."""
+    counts, docs, levels = map(np.concatenate, zip(*parts))
+    table = pa.table({"count": counts, "doc": docs, "level": levels})
+    summed = table.group_by(["doc", "level"], use_threads=False).aggregate([("count", "sum")])
+    counts, docs, levels = columns(summed, "count_sum", "doc", "level")
+    return counts.astype(np.int32), docs, levels
+
+
+def _packed(
+    buckets: np.ndarray, values: np.ndarray, docs: np.ndarray, levels: np.ndarray
+) -> pa.RecordBatch:
     """One row per bucket. Ordering it by document makes two of its three arrays compress well."""
-    for keys, docs, levels in parts:
-        buckets = (keys >> 32).astype(np.int32)
-        order = np.lexsort((levels, docs, buckets))
-        starts, sizes = runs(buckets[order])
-        arrays = {"keys": keys.astype(np.int32), "docs": docs, "levels": levels}
-        yield pa.record_batch(
-            {"bucket": buckets[order[starts]]}
-            | {name: lists(values[order], sizes) for name, values in arrays.items()}
-        )
-
-
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+    buckets = buckets.astype(np.int32)
+    order = np.lexsort((levels, docs, buckets))
+    starts, sizes = runs(buckets[order])
+    arrays = {"values": values.astype(np.int32), "docs": docs, "levels": levels}
+    return pa.record_batch(
+        {"bucket": buckets[order[starts]]}
+        | {name: lists(array[order], sizes) for name, array in arrays.items()}
+    )
+
+
+def _whole_buckets(
+    batches: Batches, merge: Callable[[list[Entries]], Entries]
+) -> Iterator[Entries]:
     """Each bucket's merged entries. Merging on the way keeps a frequent key from piling up."""
-    current, held, limit = None, [], MERGE_KEYS
+    current, held, limit = None, [], 4 * MERGE_KEYS
     for batch in batches:
         (buckets,) = columns(batch, "bucket")
         for start, size in zip(*runs(buckets)):
             if held and buckets[start] != current:
-                yield _merged(held)
+                yield merge(held)
                 held = []
             current, rows = buckets[start], batch[start : start + size]
-            held.append(tuple(flattened(column)[0].to_numpy() for column in rows.columns[1:]))
-            if sum(len(keys) for keys, _, _ in held) > 4 * limit:
-                held = [_merged(held)]
-                limit = max(limit, len(held[0][0]) // 2)
+            held.append(tuple(column.flatten().to_numpy() for column in rows.columns[1:]))
+            if _size(held) > limit:
+                held = [merge(held)]
+                limit = max(limit, 2 * _size(held))
     if held:
-        yield _merged(held)
+        yield merge(held)
 
 
-def _count_unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, docs, levels in _whole_buckets(batches):
-        alone = pa.table({"doc": docs, "level": levels}).filter(levels != SHARED)
-        counts = alone.group_by(["doc", "level"], use_threads=False).aggregate([([], "count_all")])
-        yield from counts.rename_columns({"count_all": "unshared"}).to_batches()
+def _size(parts: Iterable[Entries]) -> int:
+    return sum(len(values) for values, _, _ in parts)
