@@ -11,9 +11,6 @@ from metricmill.plans.models.training import Features, learn, with_split
 from metricmill.plans.studies.telecom import USAGE_COLUMNS, monthly_usage
 from metricmill.storage.workspace import materialize
 
-# The most classes that an MLlib forest accepts.
-MAX_PLANS = 100
-
 
 def plan_choice(usage: DataFrame, subscribers: DataFrame, plans: DataFrame, seed: int) -> Scored:
     """For every subscriber, the plan that people with similar monthly usage have chosen."""
@@ -27,9 +24,13 @@ def plan_choice(usage: DataFrame, subscribers: DataFrame, plans: DataFrame, seed
     with_usage = people.join(totals, "subscriber_id", "left").fillna(0, USAGE_COLUMNS)
     rows = materialize(with_split(with_usage, "subscriber_id", F.col("listed_plan")))
 
-    classes = F.lit(_plans_by_popularity(rows)).cast("array<bigint>")
+    chosen = _plans_by_popularity(rows)
+    classes = F.lit(chosen).cast("array<bigint>")
+    numbered = rows.withColumn("target", F.array_position(classes, F.col("target")) - 1)
+    # MLlib limits the number of classes only if it has to count them itself.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(chosen)}}
     estimates = learn(
-        rows.withColumn("target", F.array_position(classes, F.col("target")) - 1),
+        numbered.withMetadata("target", nominal),
         ["subscriber_id"],
         Features([F.try_divide(name, "months") for name in USAGE_COLUMNS]),
         RandomForestClassifier(
@@ -52,8 +53,6 @@ def plan_choice(usage: DataFrame, subscribers: DataFrame, plans: DataFrame, seed
 
 
 def _plans_by_popularity(rows: DataFrame) -> list[int]:
-    counts = rows.where("target IS NOT NULL").groupBy("target").count()
-    plans = counts.orderBy(F.desc("count"), "target").take(MAX_PLANS + 1)
-    if len(plans) > MAX_PLANS:
-        raise ValueError(f"cannot choose among more than {MAX_PLANS} plans")
-    return [plan["target"] for plan in plans]
+    """The listed plans that training rows have chosen."""
+    counts = rows.where("target IS NOT NULL").groupBy("target").count().collect()
+    return [plan for plan, _ in sorted(counts, key=lambda row: (-row["count"], row["target"]))]

@@ -1,50 +1,75 @@
-"""Sort shop comments into positive and negative by their words."""
+"""Sort shop comments into positive and negative by their words.
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+Every word of the training comments gets a naive Bayes weight. The weights stay in a table and are
+joined to the comments, so the vocabulary can be of any size. A logistic curve then turns a
+comment's summed weights into a chance.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricmill.functions.numeric import total
 from metricmill.functions.text import words
+from metricmill.operators.joins import Lookup
+from metricmill.operators.reshape import stack
 from metricmill.plans.models.evaluation import Scored, scored_classes
-from metricmill.plans.models.training import Encoder, binary_label, learn, with_split
-from metricmill.settings import full_parallelism
+from metricmill.plans.models.training import (
+    Features,
+    binary_label,
+    learn,
+    logistic_regression,
+    with_split,
+)
 from metricmill.storage.workspace import materialize
 
-# The model keeps a weight for this many of the commonest words, which bounds its size.
-VOCABULARY_SIZE = 2**18
-
-# Every text gets this term, so that the vocabulary is never empty. Its inverse frequency is zero.
-_ALWAYS_PRESENT = " "
+# A word is judged as if so many ordinary comments also held it, which mutes the rare ones.
+PRIOR_COMMENTS = 30
 
+# Weights are summed as whole multiples of this, so that equal bodies get exactly equal sums.
+WEIGHT_UNIT = 1e-9
 
-class WordWeights:
-    """The TF-IDF weights of a row's ``terms``, scaled to unit length."""
 
-    def fit(self, train: DataFrame) -> Encoder:
-        stages = [
-            CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-            IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
-        return Pipeline(stages=stages).fit(train).transform
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Per ``term`` of the rows with a ``target``: the ``comments`` and ``negatives`` with it."""
+    held = texts.where("target IS NOT NULL").select("target", F.explode("terms").alias("term"))
+    counts = F.count("*").alias("comments"), F.sum("target").alias("negatives")
+    return held.groupBy("term").agg(*counts)
 
 
 def comment_sentiment(comments: DataFrame) -> Scored:
     """Every comment's chance of being negative, judged by its whole body."""
     key = "comment_id"
-    # Splitting the texts is the costly step, so it is done once and on all cores.
-    spread = comments.repartition(full_parallelism(comments.sparkSession), key)
-    terms = F.array_append(words("body"), _ALWAYS_PRESENT).alias("terms")
-    texts = materialize(spread.select(key, "is_negative", terms))
-
-    # Standardizing would blow up the weights of rare words.
-    classifier = LogisticRegression(
-        labelCol="target", regParam=1e-4, standardization=False, maxIter=30, tol=1e-3
+    carried = [key, "split", "label", "target"]
+    rows = with_split(comments, key, binary_label("is_negative"))
+    texts = materialize(rows.select(*carried, F.array_distinct(words("body")).alias("terms")))
+    vocabulary = Lookup(word_counts(texts), ["term"])
+    usual = vocabulary.table.agg((total("negatives") + 1) / (total("comments") + 2)).first()[0]
+
+    # The curve is fitted on what the other comments say about each training comment's words.
+    negatives, holders = F.col("negatives"), F.col("comments")
+    judged = materialize(
+        vocabulary.attach_to(texts.select(*carried, F.explode_outer("terms").alias("term")), "left")
+        .groupBy(*carried)
+        .agg(
+            _evidence(negatives, holders, usual).alias("by_all"),
+            _evidence(negatives - F.col("target"), holders - 1, usual).alias("by_others"),
+        )
+    )
+    examples = stack(
+        judged.where("target IS NOT NULL").selectExpr(key, "target", "by_others AS evidence"),
+        judged.selectExpr(key, "split", "label", "by_all AS evidence"),
     )
-    rows = with_split(texts, key, binary_label("is_negative"))
-    chance = vector_to_array(F.col("probability"))[1]
-    estimates = learn(rows, [key], WordWeights(), classifier, chance, prior=0.5)
-    return scored_classes("comment_sentiment", estimates, key)
+    features = Features([F.asinh("evidence")])
+    estimates = learn(examples, [key], features, logistic_regression(), prior=0.5)
+    return scored_classes("comment_sentiment", estimates.where("target IS NULL"), key)
+
+
+def _evidence(negatives: Column, comments: Column, usual: float) -> Column:
+    """Aggregate: the known words' log-odds beyond the usual, over the root of their number."""
+
+    def log_odds(share: Column) -> Column:
+        return F.log(share / (1 - share))
+
+    share = (negatives + PRIOR_COMMENTS * usual) / (comments + PRIOR_COMMENTS)
+    units = F.rint((log_odds(share) - log_odds(F.lit(usual))) / WEIGHT_UNIT).cast("long")
+    return total(units) * WEIGHT_UNIT / F.sqrt(F.greatest(F.count_if(comments > 0), F.lit(1)))

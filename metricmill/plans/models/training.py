@@ -7,17 +7,18 @@ nothing that is fitted, not even a mean for imputation, can depend on them.
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import TargetEncoder
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.functions import ColumnOrName
+from metricmill.errors import ConvergenceError
+from metricmill.functions import ColumnOrName, as_column
 from metricmill.functions.numeric import finite
+from metricmill.operators.joins import Lookup
 from metricmill.operators.regression import varies
 from metricmill.settings import ROWS_PER_TASK, full_parallelism
 from metricmill.storage.workspace import cached, shared_folder
@@ -27,8 +28,7 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 # One id in this many is held out for testing.
 HOLDOUT_EVERY = 5
 
-# Categories are hashed first, which bounds the size of a model however many of them there are.
-CATEGORY_BUCKETS = 4096
+# A category's mean target is taken as if it had this many average rows besides its own.
 CATEGORY_SMOOTHING = 10.0
 
 # Below this many training rows per task, starting a task costs more than running it.
@@ -54,14 +54,9 @@ def binary_label(column: str) -> Column:
     return F.when(F.col(column).isin(0, 1), F.col(column))
 
 
-def logistic_regression() -> GeneralizedLinearRegression:
-    """A classifier that predicts a probability and needs only a handful of passes over the rows.
-
-    Its ridge penalty keeps it finite on separable data.
-    """
-    return GeneralizedLinearRegression(
-        labelCol="target", family="binomial", regParam=1e-3, tol=1e-2
-    )
+def logistic_regression() -> LogisticRegression:
+    """A classifier that estimates a probability. Its penalty keeps it finite on separable data."""
+    return LogisticRegression(labelCol="target", regParam=1e-3, tol=1e-8, maxIter=1000)
 
 
 def linear_regression() -> LinearRegression:
@@ -72,13 +67,6 @@ def linear_regression() -> LinearRegression:
 Encoder = Callable[[DataFrame], DataFrame]
 
 
-class FeatureSet(Protocol):
-    """What a model learns from."""
-
-    def fit(self, train: DataFrame) -> Encoder:
-        """A function, fitted to the training rows, that adds a ``features`` vector to any rows."""
-
-
 @dataclass(frozen=True)
 class Features:
     """Numeric and categorical expressions. No missing or unseen value ever drops a row.
@@ -91,70 +79,78 @@ class Features:
     categorical: Sequence[ColumnOrName] = ()
 
     def fit(self, train: DataFrame) -> Encoder:
-        numbers = self._fit_numbers(train)
-        buckets = {
-            f"_bucket{i}": F.pmod(F.xxhash64(value), CATEGORY_BUCKETS)
-            for i, value in enumerate(self.categorical)
-        }
-        rates = [f"{name}_rate" for name in buckets]
-        categories = None
-        if buckets:
-            categories = TargetEncoder(
-                inputCols=list(buckets),
-                outputCols=rates,
-                labelCol="target",
-                targetType="continuous",
-                smoothing=CATEGORY_SMOOTHING,
-                handleInvalid="keep",
-            ).fit(train.withColumns(buckets))
+        """A function, fitted to the training rows, that adds a ``features`` vector to any rows."""
+        numbers, mean_target = self._fit_numbers(train)
+        levels = [as_column(value).cast("string") for value in self.categorical]
+        known = _category_rates(train, levels, mean_target) if levels else None
+        rates = [F.coalesce(f"_rate{i}", F.lit(mean_target)) for i in range(len(levels))]
         vector = array_to_vector(F.array([*numbers, *rates] or [F.lit(0.0)]))
 
         def encode(rows: DataFrame) -> DataFrame:
-            rated = categories.transform(rows.withColumns(buckets)) if categories else rows
+            rated = rows
+            for i, level in enumerate(levels):
+                keyed = rated.withColumns({"_feature": F.lit(i), "_level": level})
+                rated = known.attach_to(keyed, "left").withColumnRenamed("_rate", f"_rate{i}")
             return rated.select(*rows.columns, vector.alias("features"))
 
         return encode
 
-    def _fit_numbers(self, train: DataFrame) -> list[Column]:
-        """The numbers and their flags, less the constant ones, which would make a fit singular."""
+    def _fit_numbers(self, train: DataFrame) -> tuple[list[Column], float]:
+        """The numbers and flags that vary, as others make a fit singular, and the mean target."""
         values = [finite(value) for value in self.numeric]
         candidates = [*values, *(value.isNull().cast("double") for value in values)]
-        means, vary = train.agg(
-            F.array(*map(F.avg, candidates)), F.array(*map(varies, candidates))
+        means, vary, mean_target = train.agg(
+            F.array(*map(F.avg, candidates)), F.array(*map(varies, candidates)), F.avg("target")
         ).first()
-        return [
+        numbers = [
             F.coalesce(candidate, F.lit(mean))
             for candidate, mean, useful in zip(candidates, means, vary)
             if useful
         ]
+        return numbers, mean_target
+
+
+def _category_rates(train: DataFrame, levels: Sequence[Column], mean_target: float) -> Lookup:
+    """The smoothed mean target of every value of every categorical feature, null included."""
+    key = ["_feature", "_level"]
+    seen = train.select("target", F.posexplode(F.array(*levels)).alias(*key))
+    smoothed_sum = F.sum("target") + CATEGORY_SMOOTHING * mean_target
+    rate = smoothed_sum / (F.count("*") + CATEGORY_SMOOTHING)
+    return Lookup(seen.groupBy(key).agg(F.round(rate, SCORE_PLACES).alias("_rate")), key)
 
 
 def learn(
     rows: DataFrame,
     key: Sequence[str],
-    features: FeatureSet,
+    features: Features,
     estimator: Estimator,
-    output: Column | None = None,
     prior: float = 0.0,
 ) -> DataFrame:
     """Fit the estimator to the rows with a ``target``, and add its ``estimate`` to all rows.
 
-    ``output`` picks the estimate from the fitted model's columns, by default ``prediction``. If
-    all targets are equal the estimate is that value, and if there are none it is the ``prior``.
+    If all targets are equal the estimate is that value, and if there are none it is the ``prior``.
+    A logistic fit that uses up its steps raises ``ConvergenceError``.
     """
     target = F.col("target")
     train = rows.where(target.isNotNull()).withColumn("target", target.cast("double"))
+    train = train.withMetadata("target", rows.schema["target"].metadata)
     size, learnable, only = train.agg(F.count("*"), varies(target), F.min(target)).first()
     if not learnable:
         return rows.withColumn("estimate", F.lit(only if size else prior).cast("double"))
 
     # Tree ensembles cut their own lineage, provided that the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    with cached(_in_fixed_order(train, key, size)) as arranged:
-        encode = features.fit(arranged)
-        model = estimator.fit(encode(arranged))
-    estimate = F.round(F.col("prediction") if output is None else output, SCORE_PLACES)
-    return model.transform(encode(rows)).select(*rows.columns, estimate.alias("estimate"))
+    encode = features.fit(train)
+    examples = encode(train).select(*key, "target", "features")
+    with cached(_in_fixed_order(examples, key, size)) as arranged:
+        model = estimator.fit(arranged)
+    estimate = F.col("prediction")
+    if isinstance(estimator, LogisticRegression):
+        if model.summary.totalIterations >= estimator.getMaxIter():
+            raise ConvergenceError(f"the fit still moved after {estimator.getMaxIter()} steps")
+        estimate = vector_to_array(F.col("probability"))[1]
+    rounded = F.round(estimate, SCORE_PLACES).alias("estimate")
+    return model.transform(encode(rows)).select(*rows.columns, rounded)
 
 
 def _in_fixed_order(train: DataFrame, key: Sequence[str], size: int) -> DataFrame:

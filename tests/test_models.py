@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from metricmill import ConvergenceError
 from metricmill.operators.reshape import literal_rows, stack
 from metricmill.plans.defaults import HISTORY
 from metricmill.plans.models import production, queries
@@ -16,6 +17,7 @@ from metricmill.plans.models.demand import taxi_demand
 from metricmill.plans.models.plan_choice import plan_choice
 from metricmill.plans.models.prices import listing_prices, select_price_model
 from metricmill.plans.models.sentiment import comment_sentiment
+from metricmill.plans.models.training import Features, learn, linear_regression, logistic_regression
 from metricmill.sources import schemas
 from metricmill.sources.tables import read_feed, read_mobile_tables, read_table
 from tests.brute_force import roc_area
@@ -75,6 +77,40 @@ def test_sentiment_ignores_case_and_reads_whole_bodies(spark):
     assert upper == lower == long > missing == empty
 
 
+def test_a_word_seen_once_counts_among_hundreds_of_thousands(spark):
+    # Comments made up for the test, each with a thousand words that no other has.
+    def body(key):
+        return " ".join([f"mood{key % 2}", *(f"w{key}_{n}" for n in range(1000))])
+
+    rows = [{"comment_id": key, "body": body(key), "is_negative": key % 2} for key in range(400)]
+    rows += [{"comment_id": 1000 + key, "body": f"w{key}_999"} for key in range(400) if key % 5]
+    scored = comment_sentiment(frame(spark, schemas.SHOP_COMMENTS, rows)).predictions
+    asked = scored.where("split = 'unlabelled'").collect()
+    assert len(asked) == 320 and all(row["prediction"] == row["comment_id"] % 2 for row in asked)
+
+
+def test_thousands_of_categories_stay_apart(spark):
+    level = F.col("id") % 6000
+    rows = spark.range(12_000).withColumn("target", level.cast("double"))
+    features = Features(["id"], [F.nullif(level, F.lit(17))])
+    estimates = learn(rows, ["id"], features, linear_regression())
+    assert estimates.where("abs(estimate - target) > 0.01").isEmpty()
+
+
+def test_a_classifier_that_runs_out_of_steps_says_so(spark):
+    rows = spark.range(50).withColumn("target", (F.col("id") % 7 < F.col("id") / 8).cast("int"))
+    with pytest.raises(ConvergenceError):
+        learn(rows, ["id"], Features(["id"]), logistic_regression().setMaxIter(1))
+
+
+def test_more_than_a_hundred_plans_can_be_chosen_from(spark):
+    plans = frame(spark, schemas.MOBILE_PLANS, [{"plan_id": n} for n in range(101)])
+    people = [{"subscriber_id": 5 * n + 1, "plan_id": min(n, 100)} for n in range(140)]
+    subscribers = frame(spark, schemas.MOBILE_SUBSCRIBERS, people)
+    scored = plan_choice(frame(spark, schemas.MOBILE_USAGE), subscribers, plans, seed=0)
+    assert [row["recommended_plan"] for row in scored.predictions.collect()] == [100] * 140
+
+
 @pytest.mark.parametrize(("labels", "score"), [([None, None], 0.5), ([1, 1], 1.0)])
 def test_with_nothing_to_learn_every_row_gets_a_constant(spark, labels, score):
     rows = [{"customer_id": key, "churned": label} for key, label in enumerate(labels, 1)]
