@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from metricmill.errors import ConvergenceError
 from metricmill.functions.distributions import sigmoid, softplus
-from metricmill.operators.joins import join_on
+from metricmill.operators.joins import Lookup
 from metricmill.settings import full_parallelism
 from metricmill.storage.workspace import materialize
 
@@ -45,6 +46,8 @@ SEARCH_STAGES = ((None, 25), (4, 2000))
 def fit_two_binomials(units: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``num_units``, ``low <= high``, ``share``, the ``log_likelihood`` at these, and
     the ``single_log_likelihood`` of one population. Binomial coefficients are left out of both.
+
+    Raises ``ConvergenceError`` if a group's parameters have not settled when the steps run out.
     """
     cells = materialize(units.groupBy(*by, *COUNTS).agg(F.count("*").alias("units")))
     fits = _search_on_grid(cells, by)
@@ -52,9 +55,9 @@ def fit_two_binomials(units: DataFrame, by: Sequence[str]) -> DataFrame:
         stepped = materialize(_distributed_step(cells, fits, by))
         movement = F.greatest(*(F.abs(F.col(f"next_{name}") - F.col(name)) for name in PARAMETERS))
         if stepped.where(movement > SETTLED).isEmpty():
-            break
+            return _against_single_population(stepped, by)
         fits = stepped.select(*by, *(F.col(f"next_{name}").alias(name) for name in PARAMETERS))
-    return _against_single_population(stepped, by)
+    raise ConvergenceError(f"the two populations still moved after {MAX_DISTRIBUTED_STEPS} steps")
 
 
 def _search_on_grid(cells: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -97,7 +100,8 @@ def _distributed_step(cells: DataFrame, fits: DataFrame, by: Sequence[str]) -> D
     odds = F.col("odds_of_low")
     in_low, in_high = units * sigmoid(odds), units * sigmoid(-odds)
     return (
-        join_on(cells, fits, by)
+        Lookup(fits, by)
+        .attach_to(cells)
         .withColumn("odds_of_low", odds_of_low)
         .groupBy(*by, *PARAMETERS)
         .agg(

@@ -4,12 +4,12 @@ import itertools
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricmill.errors import ConvergenceError
 from metricmill.functions.distributions import sigmoid, softplus
 from metricmill.functions.numeric import add_up, all_finite, finite
-from metricmill.operators.ranking import numbered
 from metricmill.operators.reshape import literal_rows, metric_rows, stack
 from metricmill.storage.workspace import cached
 
@@ -18,7 +18,10 @@ COLLINEAR = 1e-12
 
 # Newton's method converges quadratically, so the error left after such a step is far smaller.
 LAST_STEP = 1e-5
-MAX_NEWTON_STEPS = 60
+MAX_NEWTON_STEPS = 100
+
+# A step that helps some row, and harms none by more than this share of that, separates the classes.
+SEPARATING = 1e-12
 
 
 def varies(value: Column) -> Column:
@@ -46,8 +49,8 @@ def correlations(rows: DataFrame, target: str, features: Sequence[str]) -> DataF
     )
     # Rounding lets equally strong features tie, whatever the order in which they were summed.
     strength = F.round(F.abs("correlation"), 12)
-    ranked = numbered(found, [], [strength.desc_nulls_last(), "feature"])
-    return ranked.withColumn("place", F.col("place").cast("int"))
+    among_features = Window.orderBy(strength.desc_nulls_last(), "feature")
+    return found.withColumn("place", F.row_number().over(among_features))
 
 
 def least_squares(
@@ -110,6 +113,7 @@ def logistic_coefficients(rows: DataFrame, label: str, features: Sequence[str])
 
     MLlib would return some large numbers when the classes are separable. Newton's method, with one
     aggregation per step, can tell: the coefficients are null unless a unique finite maximum exists.
+    If the steps run out before either is known, it raises ``ConvergenceError``.
     """
     numbers = rows.select(label, *(finite(name).alias(name) for name in features))
     usable = numbers.where(F.col(label).isin(0, 1)).dropna()
@@ -155,28 +159,32 @@ def _newton(design: DataFrame, start: np.ndarray) -> np.ndarray | None:
     totals = (
         F.sum(softplus(-margin)),
         F.min(margin),
+        (F.max("gain") > 0) & (F.min("gain") >= -SEPARATING * F.max("gain")),
         F.array(*(F.sum(F.col("sign") * miss * x) for x in terms)),
         F.array(*(F.sum(miss * (1 - miss) * a * b) for a, b in products)),
     )
+
+    def towards_label(weights: np.ndarray) -> Column:
+        return F.col("sign") * add_up(x * weight for x, weight in zip(terms, weights.tolist()))
+
     accepted, step, best_loss = start, np.zeros_like(start), np.inf
     for _ in range(MAX_NEWTON_STEPS):
         trial = accepted + step
-        log_odds = add_up(x * weight for x, weight in zip(terms, trial.tolist()))
-        scored = design.withColumn("margin", F.col("sign") * log_odds)
+        scored = design.withColumns({"margin": towards_label(trial), "gain": towards_label(step)})
         scored = scored.withColumn("miss", sigmoid(-margin))
-        loss, least_margin, gradient, upper = scored.agg(*totals).first()
+        loss, least_margin, separates, gradient, upper = scored.agg(*totals).first()
         if not loss <= best_loss * (1 + 1e-12):
             step = step / 2
             continue
         hessian = np.zeros((len(start), len(start)))
         hessian[np.triu_indices(len(start))] = upper
         hessian += np.triu(hessian, 1).T
-        if least_margin > 0 or _is_singular(hessian):
+        if least_margin > 0 or separates or _is_singular(hessian):
             return None
         accepted, step, best_loss = trial, np.linalg.solve(hessian, gradient), loss
         if np.abs(step).max() < LAST_STEP:
             return accepted + step
-    return None
+    raise ConvergenceError(f"the logistic fit still moved after {MAX_NEWTON_STEPS} steps")
 
 
 def _is_singular(hessian: np.ndarray) -> bool:

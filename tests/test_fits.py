@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pytest
 
+from metricmill import ConvergenceError
+from metricmill.operators import mixture, regression
 from metricmill.operators.mixture import fit_two_binomials
 from metricmill.operators.regression import least_squares, logistic_coefficients
 from metricmill.operators.reshape import literal_rows
@@ -64,6 +66,23 @@ def test_logistic_coefficients_are_null_without_a_unique_maximum(spark, rows):
     assert logistic_fit(spark, rows) == [None] * 3
 
 
+def test_a_logistic_fit_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_NEWTON_STEPS", 2)
+    with pytest.raises(ConvergenceError):
+        logistic_fit(spark, [(int(n % 7 < n / 12), n, n % 5) for n in range(60)])
+
+
+def test_a_two_population_fit_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    poor_start = [("a", 0.4, 0.6, 0.5)]
+    start = literal_rows(spark, poor_start, "g string, low double, high double, share double")
+    monkeypatch.setattr(mixture, "_search_on_grid", lambda cells, by: start)
+    monkeypatch.setattr(mixture, "MAX_DISTRIBUTED_STEPS", 1)
+    counts = [("a", 1, 9), ("a", 2, 8), ("a", 9, 1)]
+    with pytest.raises(ConvergenceError):
+        units = literal_rows(spark, counts, "g string, successes long, failures long")
+        fit_two_binomials(units, ["g"])
+
+
 def log_likelihood(counts, low, high, share):
     low, high, share = (np.clip(p, 1e-300, 1 - 1e-16)[..., None] for p in (low, high, share))
     successes, failures = np.array(counts).T
