@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import finite, total
-from metricmill.operators.joins import join_on
+from metricmill.operators.joins import Lookup
 from metricmill.operators.ranking import interpolated_quantile, running_totals
 from metricmill.operators.reshape import stack
 from metricmill.settings import full_parallelism
 from metricmill.storage.workspace import materialize
 
+# Empty bins are made in blocks of this many, spread over the cluster.
+BINS_PER_BLOCK = 1 << 16
+
 
 def histogram(
     rows: DataFrame,
@@ -23,12 +26,14 @@ def histogram(
     chart: Sequence[str],
     series: Sequence[str] = (),
     bins: int | None = None,
+    empty_bins: bool = True,
 ) -> DataFrame:
     """The ``count`` of finite values in each ``bin`` from ``bin_low`` to ``bin_high``.
 
     There is one histogram per value of the ``chart`` columns (at least one), whose equal-width
-    bins are shared by all its ``series``. Empty bins are included and the last bin is closed.
-    Unless ``bins`` is given, their number is the larger of Sturges' and Freedman-Diaconis' rules.
+    bins are shared by all its ``series``. The last bin is closed. Unless ``bins`` is given, their
+    number is the larger of Sturges' and Freedman-Diaconis' rules. One outlier can then make
+    billions of them, so turn ``empty_bins`` off for values without a bound.
     """
     keys = [*chart, *series]
     ranked = running_totals(_value_counts(rows, keys, value), chart, ["x", *series], F.col("ties"))
@@ -41,24 +46,34 @@ def histogram(
     )
     lowest, span, k = F.col("lowest"), F.col("span"), F.col("bins")
     chosen = F.lit(bins) if bins else _automatic_bins(F.col("size"), span, F.col("iqr"))
-    layouts = materialize(extent.withColumn("bins", F.when(span > 0, chosen).otherwise(1)))
+    layouts = Lookup(extent.withColumn("bins", F.when(span > 0, chosen).otherwise(1)), chart)
 
     position = F.floor(F.try_divide(F.col("x") - lowest, span) * k)
     bin_keys = [*keys, "lowest", "span", "bins"]
-    placed = join_on(ranked.select(*keys, "x", "ties"), layouts, chart)
+    placed = layouts.attach_to(ranked.select(*keys, "x", "ties"))
     filled = placed.select(*bin_keys, F.least(position, k - 1).alias("bin"), "ties")
-    every_bin = F.explode(F.sequence(F.lit(0), k - 1))
-    empty = placed.select(bin_keys).distinct().withColumn("bin", every_bin)
-    counted = stack(filled, empty).groupBy(*bin_keys, "bin").agg(total("ties").alias("count"))
+    if empty_bins:
+        filled = stack(filled, _every_bin(placed.select(bin_keys).distinct()))
+    counted = filled.groupBy(*bin_keys, "bin").agg(total("ties").alias("count"))
     return counted.select(
         *keys,
-        F.col("bin").cast("int"),
+        "bin",
         (lowest + span * F.col("bin") / k).alias("bin_low"),
         (lowest + span * (F.col("bin") + 1) / k).alias("bin_high"),
         "count",
     )
 
 
+def _every_bin(series: DataFrame) -> DataFrame:
+    first, last = F.col("first_bin"), F.col("bins") - 1
+    blocks = F.sequence(F.lit(0), last, F.lit(BINS_PER_BLOCK))
+    spread = series.withColumn("first_bin", F.explode(blocks)).repartition(
+        full_parallelism(series.sparkSession), first
+    )
+    in_block = F.sequence(first, F.least(first + BINS_PER_BLOCK - 1, last))
+    return spread.withColumn("bin", F.explode(in_block)).drop("first_bin")
+
+
 def _automatic_bins(size: Column, span: Column, iqr: Column) -> Column:
     # ceil(log2(size)) as a count of binary digits, which stays exact at powers of two.
     sturges = F.length(F.bin(size - 1)) + 1
@@ -84,7 +99,8 @@ def density_curve(rows: DataFrame, value: str, by: Sequence[str], points: int =
     size = F.col("size")
     deviation = F.sqrt(F.sum(ties * (centre - F.col("mean")) ** 2) / (size - 1))
     layouts = (
-        join_on(counts, extent.where("span > 0"), by)
+        Lookup(extent.where("span > 0"), by)
+        .attach_to(counts)
         .groupBy(*by, "size", "lowest", "span")
         .agg((deviation * F.pow(size, -0.2)).alias("bandwidth"))
     )
@@ -92,7 +108,8 @@ def density_curve(rows: DataFrame, value: str, by: Sequence[str], points: int =
     distance = (F.col("x") - centre) / F.col("bandwidth")
     mean_kernel = F.sum(ties * F.exp(-0.5 * distance * distance)) / F.sum(ties)
     return (
-        join_on(counts, layouts, by)
+        Lookup(layouts, by)
+        .attach_to(counts)
         # Each value is about to meet every point, so the values are spread over all cores first.
         .repartition(full_parallelism(rows.sparkSession), centre)
         .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))

@@ -64,11 +64,14 @@ def run_ab_test(
         bucket=buckets.select("exp_group", "bucket_ctr"),
         bootstrap=bootstrap.select("exp_group", "ctr"),
     )
+    differences = ctr_difference(assign_arms(bootstrap, [pair]), ["replicate"])
+    spread = differences.selectExpr("'bootstrap_difference' AS metric", "difference AS value")
+    charted = stack(values, spread)
     ranks, histograms = run_together(
         spark,
         [
             lambda: materialize(mann_whitney_test(values, "value", ["metric"])),
-            lambda: histogram(values, "value", ["metric"], ["arm"]),
+            lambda: histogram(charted, "value", ["metric"], ["arm"], empty_bins=False),
         ],
     )
     is_bootstrap = F.col("metric") == "bootstrap"
@@ -76,7 +79,7 @@ def run_ab_test(
         "ab_arms": arm_summary(units, ["exp_group"]),
         "ab_buckets": buckets,
         "ab_bootstrap": bootstrap,
-        "ab_bootstrap_differences": ctr_difference(assign_arms(bootstrap, [pair]), ["replicate"]),
+        "ab_bootstrap_differences": differences,
         "ab_bootstrap_rank_test": ranks.where(is_bootstrap).withColumn("descriptive", F.lit(True)),
         "ab_histograms": histograms,
     }
@@ -103,12 +106,12 @@ def run_linearized_test(
 ) -> DataFrame:
     """Per pair, Welch's test on linearized likes beside Student's on raw CTR.
 
-    ``more_sensitive`` says whether linearizing gave the smaller p-value. Histograms of both
-    metrics are stored.
+    ``more_sensitive`` says whether linearizing gave the smaller p-value. The occupied bins of both
+    metrics' histograms are stored.
     """
     units = materialize(linearize(user_ctr(within(feed, period)), pairs))
     values = metric_rows(units, [*PAIR_KEY, "arm"], ["linearized_likes", "ctr"])
-    histograms = histogram(values, "value", [*PAIR_KEY, "metric"], ["arm"])
+    histograms = histogram(values, "value", [*PAIR_KEY, "metric"], ["arm"], empty_bins=False)
     publish(output, run_label(period, pairs), {"linearized_histograms": histograms})
 
     complete = stack(units, pair_rows(feed.sparkSession, pairs))

@@ -116,7 +116,9 @@ def user_ctr_histogram(
     """User CTR in control and treatment, over shared and automatically sized bins."""
     units = in_groups(_units(spark, data_dir, period), pair).selectExpr("*", "'ctr' AS metric")
     bins = histogram(units, "ctr", ["metric"], ["exp_group"])
-    return bins.drop("metric").withColumnRenamed("count", "num_users")
+    return bins.selectExpr(
+        "exp_group", "int(bin) AS bin", "bin_low", "bin_high", "count AS num_users"
+    )
 
 
 def user_ctr_density(

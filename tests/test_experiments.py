@@ -78,8 +78,10 @@ def test_the_ab_analysis_runs_six_tests_and_stores_the_rest(spark, request, tabl
     assert len(differences) == len(stored_rows(output, "ab_bootstrap")) / 2 == 2000
     assert np.median(differences) == pytest.approx(summary[2] - summary[1], abs=np.std(differences))
     assert [row["descriptive"] for row in stored_rows(output, "ab_bootstrap_rank_test")] == [True]
-    charted = {row["metric"] for row in stored_rows(output, "ab_histograms")}
-    assert charted == {"ctr", "smoothed", "bucket", "bootstrap"}
+    bins = stored_rows(output, "ab_histograms")
+    charted = {row["metric"] for row in bins}
+    assert charted == {"ctr", "smoothed", "bucket", "bootstrap", "bootstrap_difference"}
+    assert sum(row["count"] for row in bins if row["metric"] == "bootstrap_difference") == 2000
 
 
 def test_an_ab_analysis_without_data_still_has_six_rows(spark, output):

@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, assume, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from metricmill.operators import ranking
+from metricmill.operators import ranking, shapes
 from metricmill.operators.reshape import literal_rows
 from metricmill.operators.shapes import density_curve, histogram
 from metricmill.operators.significance import mann_whitney_test, student_test, welch_test
@@ -122,3 +122,18 @@ def test_density_is_the_mean_of_gaussian_kernels(spark):
     kernels = np.exp(-0.5 * ((np.linspace(0, 9.5, 5)[:, None] - values) / width) ** 2)
     expected = kernels.mean(axis=1) / (width * np.sqrt(2 * np.pi))
     assert [row["density"] for row in curve] == pytest.approx(expected)
+
+
+def test_one_far_outlier_is_counted_without_a_row_for_every_empty_bin(spark):
+    values = [-2e9, *(n / 1000 for n in range(1000))]
+    rows = literal_rows(spark, ((1, value) for value in values), "chart int, x double")
+    bins = histogram(rows, "x", ["chart"], empty_bins=False).orderBy("bin").collect()
+    assert (bins[0]["bin"], bins[0]["count"]) == (0, 1) and bins[-1]["bin"] > 2**31
+    assert sum(row["count"] for row in bins) == len(values) and len(bins) < 20
+
+
+def test_empty_bins_from_several_blocks_are_all_there(spark, monkeypatch):
+    monkeypatch.setattr(shapes, "BINS_PER_BLOCK", 4)
+    rows = literal_rows(spark, [(1, 0.0), (1, 1.0)], "chart int, x double")
+    bins = histogram(rows, "x", ["chart"], bins=9).orderBy("bin").select("bin", "count").collect()
+    assert bins == [(n, int(n in (0, 8))) for n in range(9)]
