@@ -36,9 +36,20 @@ class Ratio:
             F.col(self.numerator) + prior * strength, F.col(self.denominator) + strength
         )
 
-    def linearized(self, baseline: Column) -> Column:
-        """The numerator beyond what the baseline ratio predicts; unlike a ratio, it adds up."""
-        return F.col(self.numerator) - baseline * F.col(self.denominator)
+    def linearized(self, base_numerator: Column, base_denominator: Column) -> Column:
+        """The numerator beyond what a baseline ratio predicts; unlike a ratio, it adds up."""
+        own = map(F.col, self.counters)
+        return F.try_divide(_cross(*own, base_numerator, base_denominator), base_denominator)
+
+    def change(self, before: Column, after: Column) -> Column:
+        """Aggregate: the pooled ratio of the rows ``after`` minus that of the rows ``before``."""
+        new, old = ([total(name, rows) for name in self.counters] for rows in (after, before))
+        return F.try_divide(_cross(*new, *old), new[1].cast("double") * old[1])
+
+
+def _cross(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """The numerator of ``a/b - c/d``. Dividing it only once keeps equal differences equal."""
+    return a.cast("double") * d - c.cast("double") * b
 
 
 def bucket_ratios(

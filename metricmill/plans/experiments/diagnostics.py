@@ -105,7 +105,7 @@ def before_after_tests(
     """Welch's test on each user's change in CTR, which cancels how users differ to begin with."""
     span = Period(min(before.first, after.first), max(before.last, after.last))
     in_before, in_after = before.holds().alias("in_before"), after.holds().alias("in_after")
-    change = CTR.pooled(F.col("in_after")) - CTR.pooled(F.col("in_before"))
+    change = CTR.change(F.col("in_before"), F.col("in_after"))
     units = (
         user_ctr(within(feed, span), in_before, in_after)
         .groupBy("exp_group", "user_id")

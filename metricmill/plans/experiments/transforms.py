@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricmill.functions.numeric import total
 from metricmill.operators.ratios import bucket_ratios
 from metricmill.operators.significance import ARMS, CONTROL, SIZES, welch_test
 from metricmill.plans.experiments.units import CTR, PAIR_KEY, Pair, assign_arms, in_groups
@@ -31,11 +32,14 @@ def linearize(units: DataFrame, pairs: Sequence[Pair], per_date: str | None = No
     """
     keys = [*PAIR_KEY, per_date] if per_date else list(PAIR_KEY)
     paired = assign_arms(units, pairs)
-    control_ctr = CTR.pooled(F.col("arm") == CONTROL).alias("control_ctr")
+    totals = {f"control_{name}": total(name, F.col("arm") == CONTROL) for name in CTR.counters}
+    controls = paired.groupBy(keys).agg(*(value.alias(name) for name, value in totals.items()))
+    added = {
+        "control_ctr": F.try_divide(*totals),
+        "linearized_likes": CTR.linearized(*map(F.col, totals)),
+    }
     # At most one row per listed pair and calendar date.
-    controls = F.broadcast(paired.groupBy(keys).agg(control_ctr))
-    linearized = CTR.linearized(F.col("control_ctr"))
-    return paired.join(controls, keys).withColumn("linearized_likes", linearized)
+    return paired.join(F.broadcast(controls), keys).withColumns(added).drop(*totals)
 
 
 def linearized_tests(linearized: DataFrame, by: Sequence[str]) -> DataFrame:
