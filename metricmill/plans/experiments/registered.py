@@ -1,4 +1,4 @@
-"""Analyses of all registered experiments at once, each in a single pass over the feed log."""
+"""Analyses of all registered experiments at once, from the feed reduced to user-days."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.actions import count_likes, count_views
 from metricmill.functions.distributions import chi_square_1df_p
-from metricmill.functions.numeric import total
+from metricmill.functions.numeric import sums, total
 from metricmill.functions.times import utc_date
 from metricmill.operators.joins import Lookup
 from metricmill.operators.resampling import poisson_bootstrap
@@ -25,6 +25,7 @@ from metricmill.operators.significance import (
 )
 from metricmill.periods import Period, within
 from metricmill.plans.experiments.units import CTR, with_ctr
+from metricmill.storage.workspace import materialize
 
 BOOTSTRAP_REPLICATES = 2000
 RETURN_DAYS = 7
@@ -40,15 +41,31 @@ def experiment_arms(experiments: DataFrame) -> DataFrame:
 
 
 def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Likes, views and CTR per experiment, arm and user, from a batch or streaming feed.
+    """Likes, views and CTR per experiment, arm and user.
 
     A row counts in every experiment whose arm and dates it fits.
     """
-    arms = Lookup(experiment_arms(experiments), ["exp_group"])
-    relevant = within(feed, _span(arms.table))
-    events = relevant.select("user_id", "time", "action", "exp_group", utc_date().alias("date"))
-    during = arms.attach_to(events).where("date BETWEEN start_date AND end_date")
-    return with_ctr(during.groupBy(*UNIT_KEY, "exp_group").agg(count_likes(), count_views()))
+    units = _units_of(_feed_days(feed, _span(experiments)), experiments)
+    return with_ctr(units.drop(*PERIOD_COLUMNS))
+
+
+def _feed_days(feed: DataFrame, period: Period | None) -> DataFrame:
+    days = within(feed, period).groupBy("user_id", "exp_group", utc_date().alias("date"))
+    return days.agg(count_likes(), count_views())
+
+
+def _units_of(feed_days: DataFrame, experiments: DataFrame) -> DataFrame:
+    """A user's day meets only the experiments that ran on its arm that day.
+
+    Periods are cut to the dates of the log first, as an open-ended one may reach far beyond them.
+    """
+    first, last = feed_days.agg(*(F.unix_date(end("date")) for end in (F.min, F.max))).first()
+    start = F.greatest(F.unix_date("start_date"), F.lit(first or 0))
+    end = F.least(F.unix_date("end_date"), F.lit(last or 0))
+    dates = F.explode(F.transform(F.sequence(start, end), lambda day: F.date_from_unix_date(day)))
+    arm_days = experiment_arms(experiments).where(start <= end).withColumn("date", dates)
+    during = Lookup(arm_days, ["exp_group", "date"]).attach_to(feed_days)
+    return during.groupBy(*UNIT_KEY, "exp_group", *PERIOD_COLUMNS).agg(*sums(*CTR.counters))
 
 
 def arm_summary(units: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -107,20 +124,20 @@ def scorecard(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> D
 
     Units meet their user's days rather than their rows, so a busy account adds little to the join.
     """
-    periods = Lookup(experiments.select("experiment_id", *PERIOD_COLUMNS), ["experiment_id"])
-    observed = _span(periods.table, days_after=RETURN_DAYS)
+    observed = _span(experiments, days_after=RETURN_DAYS)
+    feed_days = materialize(_feed_days(feed, observed))
     user_days = (
         stack(
-            within(feed, observed).select("user_id", "time", F.lit(True).alias("in_feed")),
-            within(messages, observed).select("user_id", "time", "receiver_id"),
+            feed_days.select("user_id", "date", F.lit(True).alias("in_feed")),
+            within(messages, observed).select("user_id", utc_date().alias("date"), "receiver_id"),
         )
-        .groupBy("user_id", utc_date().alias("date"))
+        .groupBy("user_id", "date")
         .agg(F.bool_or("in_feed").alias("in_feed"), F.count("receiver_id").alias("sent"))
     )
     day, start, end = F.col("date"), F.col("start_date"), F.col("end_date")
     came_back = F.col("in_feed") & F.datediff(day, end).between(1, RETURN_DAYS)
     outcomes = (
-        periods.attach_to(experiment_units(feed, experiments))
+        _units_of(feed_days, experiments)
         .join(user_days.hint("merge"), "user_id")
         .groupBy(*UNIT_KEY, *CTR.counters)
         .agg(

@@ -69,6 +69,18 @@ def test_dates_arms_and_columns_reach_the_scan(final_plan, name):
     assert "struct<user_id:bigint,time:timestamp,action:string,exp_group:int>" in scan
 
 
+def test_experiments_meet_user_days_on_arm_and_date(final_plan):
+    plan = final_plan("experiment_user_ctr")
+    (join,) = [step for step in plan if "Join" in step.partition("\n")[0]]
+    assert re.search(r"Left keys \[2\]: \[exp_group#\d+, date#\d+\]", join)
+    assert sum(step.startswith("HashAggregate") for step in plan[: plan.index(join)]) == 2
+
+
+def test_the_scorecard_takes_the_feed_from_its_stored_user_days(final_plan):
+    plan = final_plan("experiment_scorecard")
+    assert not scans(plan, "feed_actions") and len(scans(plan, "message_actions")) == 1
+
+
 def test_a_period_prunes_the_folders_of_the_store(spark, output, capsys):
     store_logs(*logs(spark, [event(1, "2023-03-01"), event(1, "2023-03-02")]), output)
     day = within(read_feed(spark, output), Period(date(2023, 3, 2), date(2023, 3, 2)))
