@@ -77,11 +77,23 @@ def trailing_users(activity: DataFrame) -> DataFrame:
     )
 
 
-def intraday_metrics(feed: DataFrame, now: datetime) -> DataFrame:
-    """Today's closed quarter hours beside the same ones yesterday and a week ago, per metric."""
+def first_visits(rows: DataFrame) -> DataFrame:
+    """Each user's earliest ``time``. Stored results and newer rows can be stacked as its input."""
+    return rows.groupBy("user_id").agg(F.min("time").alias("time"))
+
+
+def intraday_metrics(
+    feed: DataFrame, now: datetime, known_visits: DataFrame | None = None
+) -> DataFrame:
+    """Today's closed quarter hours beside the same ones yesterday and a week ago, per metric.
+
+    Telling new users takes the whole log, unless ``known_visits`` holds its ``first_visits`` up to
+    the start of yesterday or later. A refresh then reads only the three days that it shows.
+    """
     now = as_utc(now)
     days = {name: now.date() - timedelta(back) for name, back in COMPARED_DAYS.items()}
-    quarters = _quarters_of(feed, days.values()).withColumns(
+    visits = feed if known_visits is None else stack(known_visits, on_dates(feed, days.values()))
+    quarters = _quarters_of(feed, first_visits(visits), days.values()).withColumns(
         {"hm": clock_label("ts"), "ctr": F.try_divide("likes", "views")}
     )
     closed = quarters.where(F.col("hm") < clock_label(quarter_start(F.lit(now))))
@@ -93,11 +105,10 @@ def intraday_metrics(feed: DataFrame, now: datetime) -> DataFrame:
     return values.groupBy("hm", "metric").agg(*side_by_side)
 
 
-def _quarters_of(feed: DataFrame, days: Collection[date]) -> DataFrame:
+def _quarters_of(feed: DataFrame, arrivals: DataFrame, days: Collection[date]) -> DataFrame:
     """The counts of every quarter hour of the days, empty ones included."""
     usage = feed_usage(on_dates(feed, days), ts=quarter_start())
-    first_visits = feed.groupBy("user_id").agg(F.min("time").alias("time"))
-    newcomers = on_dates(first_visits, days).select(
+    newcomers = on_dates(arrivals, days).select(
         quarter_start().alias("ts"), F.lit(1).alias("new_users")
     )
     slots = ([slot] for day in days for slot in Period(day, day).slots(QUARTER_HOUR))

@@ -6,25 +6,30 @@ from pyspark.sql import functions as F
 from metricmill.functions.text import words
 from metricmill.operators.joins import Lookup
 from metricmill.settings import full_parallelism
+from metricmill.storage.workspace import materialize
+
+# No real term is empty. Giving this one to every document counts them along with the terms.
+_EVERY_DOCUMENT = ""
 
 
 def tfidf(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Per document and ``term``: ``tf``, ``df`` and a ``weight`` whose squares sum to 1.
 
-    The inverse document frequency is smoothed: ``ln((1 + N) / (1 + df)) + 1``. Only the texts are
-    shuffled, by document, before they are split; counting and normalizing then stay in place.
+    The inverse document frequency is smoothed: ``ln((1 + N) / (1 + df)) + 1``. The texts are read
+    and split once. They are shuffled once, by document; counting and normalizing stay in place.
     """
-    texts = documents.repartition(full_parallelism(documents.sparkSession), key)
-    frequencies = (
-        texts.select(F.explode(F.array_distinct(words(text))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("df"))
-    )
+    split = materialize(documents.select(key, words(text).alias("terms")))
+    held = F.array_append(F.array_distinct("terms"), _EVERY_DOCUMENT)
+    holders = split.select(F.explode(held).alias("term"))
+    frequencies = Lookup(holders.groupBy("term").agg(F.count("*").alias("df")), ["term"])
+    size = frequencies.table.agg(F.max("df")).scalar()
     counts = (
-        texts.select(key, F.explode(words(text)).alias("term"))
+        split.repartition(full_parallelism(documents.sparkSession), key)
+        .select(key, F.explode("terms").alias("term"))
         .groupBy(key, "term")
         .agg(F.count("*").alias("tf"))
     )
-    raw = F.col("tf") * (F.log((1 + documents.count()) / (1 + F.col("df"))) + 1)
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-    return Lookup(frequencies, ["term"]).attach_to(counts).withColumn("weight", raw / length)
+    raw = F.col("tf") * (F.log((1 + size) / (1 + F.col("df"))) + 1)
+    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(key)))
+    weighted = frequencies.attach_to(counts).withColumn("weight", raw)
+    return weighted.withColumn("weight", F.col("weight") / length)
