@@ -54,6 +54,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "text": {"help": "the SQL statement"},
     "data_dir": {"metavar": "FOLDER", "help": "the folder that holds the input tables"},
     "database": {"help": "the catalog database that holds the input tables"},
+    "jdbc_url": {"metavar": "URL", "help": "the database that holds both logs"},
     "store": {"help": "the folder of the date-arranged logs"},
     "mart": {"help": "the mart's folder"},
     "output": {"help": "the folder for the job's tables and outbox"},
@@ -77,6 +78,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "count_silence": {"action": "store_true", "help": "count empty quarter hours as zero"},
     "every": {"metavar": "INTERVAL", "help": "keep running, with a batch every e.g. '1 minute'"},
     "backtest": {"action": "store_true", "help": "replay stored logs from start to end"},
+    "bytes_per_batch": {"type": int, "help": "how much of the log files one batch takes"},
     "parameters": {"type": parameter, "nargs": "+", "metavar": "NAME=VALUE"},
 }
 

@@ -20,12 +20,15 @@ from metricmill.plans.mart import jobs as mart_jobs
 from metricmill.plans.monitoring.alerts import check_latest_quarter
 from metricmill.plans.reports.app_report import send_app_report
 from metricmill.plans.reports.feed_report import archive_digests, send_feed_report
-from metricmill.sources.schemas import EXPERIMENTS
-from metricmill.sources.tables import read_checked_logs, read_feed, read_logs, read_table
+from metricmill.sources.checks import read_checked_logs
+from metricmill.sources.database import read_database_log
+from metricmill.sources.schemas import EXPERIMENTS, LOG_TABLES
+from metricmill.sources.tables import read_feed, read_logs, read_table
 from metricmill.sources.templated_sql import run_sql
 from metricmill.storage import files
 from metricmill.streaming.audience import ActiveUsersStream, UserLifespanStream
 from metricmill.streaming.experiments import ExperimentStream
+from metricmill.streaming.job import BYTES_PER_BATCH
 from metricmill.streaming.mart import MartStream
 from metricmill.streaming.monitoring import AlertStream, MetricsStream, SettledMetricsStream
 from metricmill.streaming.replay import replay
@@ -49,6 +52,13 @@ def load_logs(
     return store_logs(within(feed, period), within(messages, period), store)
 
 
+def import_logs(spark: SparkSession, jdbc_url: str, store: str, period: Period) -> DataFrame:
+    """Copy a period of both logs from a database into a store arranged by date."""
+    tables = LOG_TABLES.values()
+    logs = (read_database_log(spark, jdbc_url, table.name, table, period) for table in tables)
+    return store_logs(*logs, store)
+
+
 def daily_mart(
     spark: SparkSession,
     data_dir: str,
@@ -171,6 +181,7 @@ def stream(
     output: str,
     every: str | None = None,
     backtest: bool = False,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     rule: BandRule = STANDARD_RULE,
     dashboard_link: str | None = None,
 ) -> DataFrame:
@@ -184,8 +195,8 @@ def stream(
         extras = {"experiments": read_table(spark, data_dir, EXPERIMENTS)}
     chosen = STREAMS[job](spark, output, **extras)
     if backtest:
-        return replay(chosen, data_dir)
-    chosen.start(data_dir, every).awaitTermination()
+        return replay(chosen, data_dir, bytes_per_batch)
+    chosen.start(data_dir, every, bytes_per_batch).awaitTermination()
     return chosen.result()
 
 
@@ -202,6 +213,7 @@ def sql(
 
 COMMANDS = (
     load_logs,
+    import_logs,
     daily_mart,
     backfill_mart,
     correct_mart,

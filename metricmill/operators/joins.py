@@ -34,9 +34,8 @@ def join_on(
 class Lookup:
     """A table of unknown size whose columns are to be attached to many, skewed rows.
 
-    Its columns are plain values or arrays of numbers.
-    The table is computed and measured once. A small one is broadcast, which leaves the rows where
-    they are; a large one is joined by a salted shuffle.
+    The table, of plain values and arrays of numbers, is computed and measured once. A small one is
+    broadcast, which leaves the rows where they are; a large one is joined by a salted shuffle.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -50,9 +49,6 @@ class Lookup:
         """Inner or left join of the rows with the table."""
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how, self.has_null_keys)
-        if rows.isStreaming:
-            # A stream's hot keys cannot be counted in advance.
-            return join_on(rows, self.table, self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
 
 

@@ -6,8 +6,9 @@ from metricmill.operators.reshape import stack_labelled
 from metricmill.plans import defaults
 from metricmill.plans.logs import audits
 from metricmill.plans.logs.load import store_logs
+from metricmill.sources.checks import read_checked_logs
 from metricmill.sources.schemas import FEED, LOG_TABLES
-from metricmill.sources.tables import read_checked_logs, read_feed, read_logs, read_table
+from metricmill.sources.tables import read_feed, read_logs, read_table
 from metricmill.sources.templated_sql import run_sql
 from metricmill.storage.workspace import scratch_folder
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.periods import Period
+from metricmill.sources.checks import check_columns
 from metricmill.sources.schemas import Table
-from metricmill.sources.tables import check_columns
 
 
 def read_database_log(
@@ -31,7 +31,7 @@ def read_database_log(
     declared = rows.select(
         *(F.col(name).cast(kind) for name, kind in table.types.items() if name in rows.columns)
     )
-    check_columns(declared, table)
+    check_columns(dict(declared.dtypes), table, relation)
     return declared
 
 

@@ -1,0 +1,101 @@
+"""Stored logs as a stream, in order of arrival and without copying them.
+
+Spark's file stream takes whole files in order of their modification time. This source takes spans
+of ``loaded_at`` instead, and opens for each only the files and row groups that reach into it.
+Executors read them through PyArrow's file systems (local, HDFS, S3, GCS).
+"""
+
+import json
+import math
+import sys
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from metricmill.operators.reshape import stack_labelled
+from metricmill.sources.schemas import LOG_TABLES
+from metricmill.sources.tables import log_columns_ddl, read_table
+
+# The source runs in Python workers, where this package need not be installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# However small the logs are, a job has to carry its state from batch to batch.
+FEWEST_BATCHES = 3
+
+
+def stream_stored_logs(
+    spark: SparkSession,
+    data_dir: str,
+    logs: Sequence[str],
+    columns: Sequence[str],
+    bytes_per_batch: int,
+) -> DataFrame:
+    """The rows that ``stream_logs`` gives, in batches of about equally many.
+
+    There are as many batches as it takes for each to stand for ``bytes_per_batch`` of the files.
+    """
+    arrival = F.unix_micros("loaded_at").alias("arrival")
+    described = (arrival, "_metadata.file_path", "_metadata.file_size")
+    tables = {log: read_table(spark, data_dir, LOG_TABLES[log]).select(*described) for log in logs}
+    arrivals = stack_labelled("log", tables)
+    by_file = arrivals.groupBy("log", "file_path", "file_size")
+    files = by_file.agg(F.min("arrival").alias("first"), F.max("arrival").alias("last")).collect()
+    size = sum(file["file_size"] for file in files)
+    batches = max(FEWEST_BATCHES, math.ceil(size / bytes_per_batch))
+    cuts = set()
+    if files:
+        shares = [number / batches for number in range(1, batches)]
+        cuts.update(arrivals.agg(F.percentile_approx("arrival", shares, 10 * batches)).first()[0])
+        cuts |= {min(file["first"] for file in files), max(file["last"] for file in files) + 1}
+
+    spark.dataSource.register(StoredLogs)
+    plan = json.dumps({"files": [file.asDict() for file in files], "cuts": sorted(cuts)})
+    schema = f"{log_columns_ddl(columns)}, log string"
+    return spark.readStream.format(StoredLogs.name()).schema(schema).load(plan=plan)
+
+
+class StoredLogs(DataSource):
+    """Batch ``n`` holds the rows that arrived from the plan's cut ``n`` to before the next one."""
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _SpanReader(to_arrow_schema(schema), **json.loads(self.options["plan"]))
+
+
+class _SpanReader(DataSourceStreamReader):
+    def __init__(self, schema: pa.Schema, files: list[dict], cuts: list[int]) -> None:
+        self.schema, self.files, self.cuts = schema, files, cuts or [0]
+        self.planned = 0
+
+    def initialOffset(self) -> dict:
+        return {"cut": 0}
+
+    def latestOffset(self) -> dict:
+        return {"cut": min(self.planned + 1, len(self.cuts) - 1)}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        self.planned = end["cut"]
+        since, until = self.cuts[start["cut"]], self.cuts[end["cut"]]
+        return [
+            InputPartition((file["log"], file["file_path"], since, until))
+            for file in self.files
+            if file["first"] < until and file["last"] >= since
+        ]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        log, uri, since, until = partition.value
+        instant = pa.timestamp("us", "UTC")
+        stored = dict(zip(self.schema.names, self.schema.types)) | {"loaded_at": instant}
+        file_system, path = FileSystem.from_uri(uri)
+        arrival = ds.field("loaded_at")
+        yield from ds.dataset(path, pa.schema(stored), filesystem=file_system).to_batches(
+            columns={name: ds.field(name) for name in self.schema.names} | {"log": ds.scalar(log)},
+            filter=(arrival >= pa.scalar(since, instant)) & (arrival < pa.scalar(until, instant)),
+        )

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricmill.errors import SchemaError
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG
 from metricmill.sources.schemas import (
     FEED,
@@ -44,12 +43,18 @@ def read_mobile_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, .
     return tuple(read_table(spark, data_dir, table) for table in tables)
 
 
+def log_columns_ddl(columns: Sequence[str]) -> str:
+    """The declaration of some columns of either log."""
+    types = FEED.types | MESSAGES.types
+    return ", ".join(f"{name} {types[name]}" for name in columns)
+
+
 def stream_logs(
     spark: SparkSession,
     data_dir: str,
     logs: Sequence[str],
     columns: Sequence[str],
-    files_per_batch: int | None = None,
+    bytes_per_batch: int,
 ) -> DataFrame:
     """The files that land anywhere below the logs' folders as one stream, with their ``log``.
 
@@ -57,36 +62,9 @@ def stream_logs(
     in a batch with files of only one of them, Spark would take ``log`` for a constant and stamp it
     on the other log's rows as they leave the state.
     """
-    types = FEED.types | MESSAGES.types
-    reader = spark.readStream.schema(", ".join(f"{name} {types[name]}" for name in columns))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(log_columns_ddl(columns))
+    reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     folders = ",".join(LOG_TABLES[log].file_name for log in logs)
     rows = reader.parquet(f"{data_dir}/{{{folders}}}", recursiveFileLookup=True)
     is_message = F.col("_metadata.file_path").contains(f"/{MESSAGES.file_name}")
     return rows.withColumn("log", F.when(is_message, MESSAGE_LOG).otherwise(FEED_LOG))
-
-
-def check_columns(found: DataFrame, table: Table) -> None:
-    """Raise a ``SchemaError`` that names every missing or mistyped column."""
-    actual = dict(found.dtypes)
-    problems = [
-        f"column {name} is {actual[name]}, not {declared}"
-        if name in actual
-        else f"column {name} is missing"
-        for name, declared in table.types.items()
-        if actual.get(name) != declared
-    ]
-    if problems:
-        raise SchemaError(f"{table.name}: {'; '.join(problems)}")
-
-
-def read_checked_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Like ``read_logs``, for files of unknown origin.
-
-    A declared schema alone would read a missing column as nulls, so it is first compared with
-    the schema that the files themselves carry.
-    """
-    for table in (FEED, MESSAGES):
-        check_columns(spark.read.parquet(table.path(data_dir), mergeSchema=True), table)
-    return read_logs(spark, data_dir)

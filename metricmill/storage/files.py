@@ -27,10 +27,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder; the target's parent must exist."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")

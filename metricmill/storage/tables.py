@@ -1,6 +1,6 @@
 """Parquet tables that a retried job can write again without losing or doubling rows."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,7 +12,7 @@ from metricmill.concurrency import run_together
 from metricmill.periods import rows_per_date
 from metricmill.settings import full_parallelism
 from metricmill.storage import files
-from metricmill.storage.workspace import cached
+from metricmill.storage.workspace import cached, materialize
 
 
 def replace_partitions(rows: DataFrame, path: str, *partition_columns: str) -> None:
@@ -179,3 +179,32 @@ class PartialsTable:
         schema = f"{self.schema}, batch bigint"
         rows = read_folders(self.spark, schema, self.path, folders).drop("through")
         return rows.where(F.col("event_date") >= since) if since else rows
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """Totals per ``event_date`` into which each batch of a stream is merged.
+
+    A date has two slots. A batch reads the one last written before it and replaces the other, so a
+    replayed batch starts from the same totals, and the table does not grow with the batches.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def merge(self, partials: DataFrame, batch_id: int) -> DataFrame:
+        """Combine a batch with the totals of the dates that it touches, and return these anew."""
+        schema = f"{self.schema}, batch bigint, slot int"
+        with cached(partials) as rows:
+            stored = DailyTable(self.spark, self.path, schema).read(rows_per_date(rows))
+            earlier = stored.where(F.col("batch") < batch_id).groupBy("event_date")
+            slots = dict(earlier.agg(F.max_by("slot", "batch")).collect())
+            folders = [f"event_date={day}/slot={slot}" for day, slot in slots.items()]
+            so_far = read_folders(self.spark, schema, self.path, folders).select(rows.columns)
+            merged = materialize(self.combine(so_far.union(rows)))
+        first_is_taken = F.col("event_date").isin([day for day in slots if slots[day] == 0])
+        labels = {"batch": F.lit(batch_id).cast("long"), "slot": first_is_taken.cast("int")}
+        replace_partitions(merged.withColumns(labels), self.path, "event_date", "slot")
+        return merged

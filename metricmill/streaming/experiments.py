@@ -1,10 +1,15 @@
 """Follow all registered experiments while they run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG
+from metricmill.functions.numeric import sums
+from metricmill.operators.reshape import stack
 from metricmill.plans.experiments.registered import UNIT_KEY, ctr_tests, experiment_units
+from metricmill.plans.experiments.units import CTR, with_ctr
 from metricmill.storage.tables import UpsertTable
+from metricmill.storage.workspace import cached, materialize
 from metricmill.streaming.job import StreamingJob
 
 UNIT_SCHEMA = (
@@ -18,7 +23,7 @@ TEST_SCHEMA = (
 
 
 class ExperimentStream(StreamingJob):
-    """Per-user counters in Spark's state, and Welch's test of CTR refreshed after each batch.
+    """Stored per-user counters, and Welch's test of CTR for each experiment that a batch touches.
 
     The experiments are read when the query starts. One that is registered later counts the rows
     that arrive from the next start on.
@@ -33,15 +38,23 @@ class ExperimentStream(StreamingJob):
         self.units = UpsertTable(spark, f"{output}/units", UNIT_SCHEMA, UNIT_KEY)
         self.tests = UpsertTable(spark, f"{output}/tests", TEST_SCHEMA, ["experiment_id"])
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        return experiment_units(events, self.experiments)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.units.upsert(batch, batch_id)
-        self.tests.upsert(self._current_tests(), batch_id)
+        with cached(batch):
+            added = materialize(experiment_units(batch, self.experiments))
+        # No more ids than there are registered experiments; as a filter they reach the scan.
+        ids = [row[0] for row in added.select("experiment_id").distinct().collect()]
+        is_touched = F.col("experiment_id").isin(ids)
+        earlier = self.units.read(before_batch=batch_id).where(is_touched)
+        units = materialize(
+            stack(earlier, added.withColumn("changed", F.lit(True)))
+            .groupBy(*UNIT_KEY, "exp_group")
+            .agg(*sums(*CTR.counters), F.bool_or("changed").alias("changed"))
+            .transform(with_ctr)
+        )
+        self.units.upsert(units.where("changed").drop("changed"), batch_id)
+        self.tests.upsert(ctr_tests(units, self.experiments.where(is_touched)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.tests.read() if self.tests.last_batch() >= 0 else self._current_tests()
-
-    def _current_tests(self) -> DataFrame:
-        return ctr_tests(self.units.read(), self.experiments)
+        tested = self.tests.read()
+        untouched = self.experiments.join(tested, "experiment_id", "left_anti")
+        return stack(tested, ctr_tests(self.units.read(before_batch=0), untouched))

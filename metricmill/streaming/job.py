@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from metricmill.sources.schemas import LOG_TABLES
 from metricmill.sources.tables import stream_logs
 
+BYTES_PER_BATCH = 16 << 30
+
 
 class StreamingJob(ABC):
     """Reads logs as file streams and keeps its tables below ``output`` up to date.
@@ -23,15 +25,13 @@ class StreamingJob(ABC):
     # Whether the result depends on the files landing in order of ``loaded_at``.
     needs_arrival_order: ClassVar[bool] = False
 
-    output_mode: ClassVar[str] = "update"
-
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
 
-    @abstractmethod
     def transform(self, events: DataFrame) -> DataFrame:
         """The streaming plan, over the job's ``columns`` of its ``logs``."""
+        return events
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -45,18 +45,23 @@ class StreamingJob(ABC):
         """Settle whatever was waiting for more rows, once the logs have ended for good."""
 
     def start(
-        self, data_dir: str, every: str | None = None, files_per_batch: int | None = None
+        self, data_dir: str, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
     ) -> StreamingQuery:
         """Start on the files in ``data_dir``, or resume where the last run stopped.
 
         With an interval such as ``'1 minute'`` in ``every`` the query keeps running. Without one
-        it works off the files that are there and ends.
+        it works off the files that are there and ends. A backlog is taken in batches of whole files
+        up to ``bytes_per_batch``.
         """
-        events = stream_logs(self.spark, data_dir, self.logs, self.columns, files_per_batch)
+        events = stream_logs(self.spark, data_dir, self.logs, self.columns, bytes_per_batch)
+        return self.consume(events, every)
+
+    def consume(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Like ``start``, on any stream of the job's ``columns`` and each row's ``log``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(events)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)

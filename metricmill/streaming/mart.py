@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG, MESSAGE_LOG, count_likes, count_views
+from metricmill.functions.numeric import sums
 from metricmill.functions.times import utc_date
 from metricmill.plans.mart.build import DIMENSIONS, PAIR_KEY, mart_from_totals, merge_pairs
 from metricmill.plans.mart.jobs import open_mart
-from metricmill.storage.tables import PartialsTable
+from metricmill.storage.tables import MergedTable
 from metricmill.streaming.job import StreamingJob
 
+PARTIALS_KEY = ("log", *PAIR_KEY, *DIMENSIONS)
 PARTIALS_SCHEMA = (
     "log string, event_date date, user_id bigint, receiver_id bigint, gender int, age int, "
     "os string, views bigint, likes bigint, messages bigint"
@@ -28,7 +30,7 @@ class MartStream(StreamingJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.partials = PartialsTable(spark, f"{output}/partials", PARTIALS_SCHEMA)
+        self.partials = MergedTable(spark, f"{output}/partials", PARTIALS_SCHEMA, _added_up)
         self.mart = open_mart(spark, f"{output}/mart")
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -38,13 +40,16 @@ class MartStream(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_message = F.col("log") == MESSAGE_LOG
-        partials = batch.groupBy("log", *PAIR_KEY, *DIMENSIONS).agg(
+        partials = batch.groupBy(*PARTIALS_KEY).agg(
             count_views(), count_likes(), F.count_if(is_message).alias("messages")
         )
-        if dates := self.partials.add(partials, batch_id):
-            touched = self.partials.read(min(dates)).where(F.col("event_date").isin(dates))
-            feed_days = touched.where(F.col("log") == FEED_LOG)
-            self.mart.replace(mart_from_totals(feed_days, merge_pairs(touched.where(is_message))))
+        touched = self.partials.merge(partials, batch_id)
+        feed_days = touched.where(F.col("log") == FEED_LOG)
+        self.mart.replace(mart_from_totals(feed_days, merge_pairs(touched.where(is_message))))
 
     def result(self) -> DataFrame:
         return self.mart.read()
+
+
+def _added_up(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*PARTIALS_KEY).agg(*sums("views", "likes", "messages"))

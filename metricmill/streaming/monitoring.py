@@ -1,18 +1,22 @@
 """Live quarter-hour metrics and alerts.
 
-For ``MetricsStream`` and ``AlertStream`` a row's own ``loaded_at`` decides whether it is in time.
-A watermark moves with the batch boundaries and can be dragged ahead by one fast device clock; this
-way neither changes the result. ``SettledMetricsStream`` gives that up to store no partial counts.
+A row's own ``loaded_at`` decides whether it is in time, and arrivals close the quarters. An
+event-time watermark would move with the batch boundaries and could be dragged ahead by one fast
+device clock; this way neither changes the result.
 """
 
-from datetime import date
+import operator
+from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import sums
 from metricmill.functions.times import quarter_end, utc_date
 from metricmill.operators.bands import STANDARD_RULE, BandRule
+from metricmill.operators.ranking import top_k
+from metricmill.operators.reshape import stack
 from metricmill.plans.monitoring.alerts import ALERT_COLUMNS, judge, with_message
 from metricmill.plans.monitoring.metrics import (
     COUNTERS,
@@ -23,6 +27,7 @@ from metricmill.plans.monitoring.metrics import (
 )
 from metricmill.storage.outbox import MESSAGE_SCHEMA, Outbox
 from metricmill.storage.tables import PartialsTable, UpsertTable
+from metricmill.storage.workspace import cached, materialize
 from metricmill.streaming.job import StreamingJob
 
 MONITORED_COLUMNS = ("user_id", "receiver_id", "time", "action", "loaded_at")
@@ -53,51 +58,102 @@ class MetricsStream(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         users = user_quarters(batch).withColumn("event_date", utc_date("ts"))
         if dates := self.partials.add(users, batch_id):
-            totals = _totals_of_partials(self.partials.read(min(dates)), latest="batch")
-            revised = totals.where(F.col("batch") == batch_id)
-            self.metrics.upsert(metric_series(revised), batch_id)
+            recent = self.partials.read(min(dates))
+            touched = recent.where(F.col("batch") == batch_id).select(*QUARTER_KEY).distinct()
+            # At most 96 rows per log and date.
+            revised = recent.join(F.broadcast(touched), list(QUARTER_KEY), "left_semi")
+            self.metrics.upsert(metric_series(_totals_of_partials(revised)), batch_id)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
 
 
-class SettledMetricsStream(StreamingJob):
-    """The six metrics, each quarter hour written once, when the watermark has passed its end.
+class ClosingStream(StreamingJob):
+    """Totals each quarter hour once, on the rows loaded before its end plus a ``grace``.
 
-    Spark holds a quarter's users until events are ``delay`` past it and then evicts them, so the
-    state stays bounded. Rows that come later still are not counted.
+    A log's quarter closes when a row of that log arrives after this deadline, in time for a later
+    quarter. Closed quarters become the ``history`` and are never opened again.
     """
 
     columns = MONITORED_COLUMNS
     needs_arrival_order = True
-    output_mode = "append"
 
-    def __init__(self, spark: SparkSession, output: str, delay: str = "5 days") -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, grace: timedelta, lookback: int = 1
+    ) -> None:
         super().__init__(spark, output)
-        self.delay = delay
-        self.metrics = UpsertTable(spark, f"{output}/metrics", SERIES_SCHEMA, ["metric", "ts"])
+        self.grace = grace
+        self.lookback = lookback
+        self.partials = PartialsTable(
+            spark, f"{output}/partials", f"{USER_QUARTER_SCHEMA}, loaded_at timestamp"
+        )
+        self.history = UpsertTable(
+            spark, f"{output}/history", f"{QUARTER_SCHEMA}, users bigint", QUARTER_KEY
+        )
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        timed = events.withWatermark("time", self.delay)
-        totals = quarter_totals(user_quarters(timed, quarter=F.window("time", "15 minutes")))
-        return metric_series(totals.withColumn("ts", F.col("ts.start")))
+    def deadline(self, time: str) -> Column:
+        """The first instant at which a row is too late for the quarter that holds ``time``."""
+        grace = int(self.grace.total_seconds())
+        return F.timestamp_seconds(F.unix_seconds(quarter_end(time)) + grace)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.metrics.upsert(batch, batch_id)
+        in_time = batch.where(F.col("loaded_at") < self.deadline("time"))
+        users = user_quarters(in_time, F.max("loaded_at").alias("loaded_at"))
+        if dates := self.partials.add(users.withColumn("event_date", utc_date("ts")), batch_id):
+            added = self.partials.read(min(dates)).where(F.col("batch") == batch_id)
+            clocks = added.groupBy("log").agg(F.max("loaded_at").alias("now")).toArrow()
+            due = (
+                (F.col("log") == clock["log"]) & (self.deadline("ts") <= clock["now"])
+                for clock in clocks.to_pylist()
+            )
+            self._close(reduce(operator.or_, due), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.metrics.read()
+    def finish(self) -> None:
+        self._close(F.lit(True), FINAL_BATCH)
+
+    def after_closing(self, closed: DataFrame, before: DataFrame) -> None:
+        """Act on the totals of newly closed quarters and of each log's ``lookback`` before them."""
+
+    def _close(self, is_due: Column, batch_id: int) -> None:
+        earlier = self.history.read(before_batch=batch_id)
+        latest = top_k(earlier, ["log"], [F.desc("ts")], self.lookback).toArrow()
+        last_closed = {row["log"]: row["ts"] for row in latest.to_pylist() if row["place"] == 1}
+        for log, ts in last_closed.items():
+            is_due &= (F.col("log") != log) | (F.col("ts") > ts)
+        since = min(last_closed.values()).date() if len(last_closed) == len(self.logs) else None
+        closed = materialize(_totals_of_partials(self.partials.read(since).where(is_due)))
+        self.history.upsert(closed, batch_id)
+        self.after_closing(closed, self.spark.createDataFrame(latest).drop("place"))
 
 
-class AlertStream(StreamingJob):
-    """Judges each quarter hour once, on the rows that were loaded before it ended.
+class SettledMetricsStream(ClosingStream):
+    """The six metrics, each quarter hour written once, when its late rows have had time to come.
 
-    A log's quarter closes when a row of that log arrives in time for a later one. Closed quarters
-    become the history for later bands and are never opened again.
+    Rows that come later still cannot change a metric, and are counted in ``missed_rows``.
     """
 
-    columns = MONITORED_COLUMNS
-    needs_arrival_order = True
+    def __init__(self, spark: SparkSession, output: str, grace: timedelta = timedelta(5)) -> None:
+        super().__init__(spark, output, grace)
+        schema = "log string, event_date date, num_rows bigint"
+        self.missed = PartialsTable(spark, f"{output}/missed", schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            too_late = batch.where(F.col("loaded_at") >= self.deadline("time"))
+            days = too_late.groupBy("log", utc_date().alias("event_date"))
+            self.missed.add(days.agg(F.count("*").alias("num_rows")), batch_id)
+            super().store(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return metric_series(self.history.read())
+
+    def missed_rows(self) -> DataFrame:
+        """Per log and event date, the ``num_rows`` that came after their quarter's deadline."""
+        return self.missed.read().groupBy("log", "event_date").agg(*sums("num_rows"))
+
+
+class AlertStream(ClosingStream):
+    """Judges each quarter hour once, on the rows that were loaded before it ended."""
 
     def __init__(
         self,
@@ -106,58 +162,20 @@ class AlertStream(StreamingJob):
         rule: BandRule = STANDARD_RULE,
         dashboard_link: str | None = None,
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, timedelta(0), rule.lookback)
         self.rule = rule
         self.dashboard_link = dashboard_link
-        self.partials = PartialsTable(
-            spark, f"{output}/partials", f"{USER_QUARTER_SCHEMA}, loaded_at timestamp"
-        )
-        self.history = UpsertTable(
-            spark, f"{output}/history", f"{QUARTER_SCHEMA}, users bigint", QUARTER_KEY
-        )
         self.outbox = Outbox(spark, f"{output}/outbox", ALERT_SCHEMA)
 
-    def transform(self, events: DataFrame) -> DataFrame:
-        in_time = F.col("loaded_at") < quarter_end()
-        return events.where(in_time)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        users = user_quarters(batch, F.max("loaded_at").alias("loaded_at"))
-        if self.partials.add(users.withColumn("event_date", utc_date("ts")), batch_id):
-            self._close_quarters(batch_id)
-
-    def finish(self) -> None:
-        self._close_quarters(FINAL_BATCH)
+    def after_closing(self, closed: DataFrame, before: DataFrame) -> None:
+        series = metric_series(stack(before, closed.withColumn("is_new", F.lit(True))), "is_new")
+        alerts = judge(series, self.rule).where("is_new AND is_alert")
+        self.outbox.post(with_message(alerts, self.dashboard_link))
 
     def result(self) -> DataFrame:
         return self.outbox.read().select(*ALERT_COLUMNS)
 
-    def _close_quarters(self, batch_id: int) -> None:
-        earlier = self.history.read(before_batch=batch_id)
-        is_new, since = self._still_open(earlier)
-        closing = _totals_of_partials(self.partials.read(since).where(is_new), latest="loaded_at")
-        if batch_id != FINAL_BATCH:
-            clock = F.max("loaded_at").over(Window.partitionBy("log"))
-            closing = closing.withColumn("clock", clock).where(quarter_end("ts") <= F.col("clock"))
-        self.history.upsert(closing.select(earlier.columns), batch_id)
-
-        series = metric_series(self.history.read(before_batch=batch_id + 1), "log")
-        alerts = judge(series, self.rule).where(is_new & F.col("is_alert"))
-        self.outbox.post(with_message(alerts, self.dashboard_link))
 
-    def _still_open(self, history: DataFrame) -> tuple[Column, date | None]:
-        """The condition for a log's quarter to follow its history, and the first such date."""
-        last_closed = history.groupBy("log").agg(F.max("ts").alias("ts")).toArrow().to_pylist()
-        is_new = F.lit(True)
-        for last in last_closed:
-            is_new &= (F.col("log") != last["log"]) | (F.col("ts") > last["ts"])
-        if len(last_closed) < len(self.logs):
-            return is_new, None
-        return is_new, min(last["ts"] for last in last_closed).date()
-
-
-def _totals_of_partials(partials: DataFrame, latest: str) -> DataFrame:
-    """``quarter_totals`` over several batches, with the greatest value of the column ``latest``."""
-    greatest = F.max(latest).alias(latest)
-    users = partials.groupBy(*QUARTER_KEY, "user_id").agg(*sums(*COUNTERS), greatest)
-    return quarter_totals(users, greatest)
+def _totals_of_partials(partials: DataFrame) -> DataFrame:
+    """``quarter_totals`` over several batches."""
+    return quarter_totals(partials.groupBy(*QUARTER_KEY, "user_id").agg(*sums(*COUNTERS)))

@@ -18,7 +18,7 @@ def stream_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_settled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final metrics of the quarter hours that a five-day watermark has passed."""
+    """The final metrics of every quarter hour, written once after five days for late rows."""
     return replay(SettledMetricsStream(spark, scratch_folder(spark, "settled-metrics")), data_dir)
 
 

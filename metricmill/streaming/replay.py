@@ -1,69 +1,21 @@
 """Backtest a streaming job by running it, in several batches, over stored logs."""
 
-import itertools
-from functools import partial
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from metricmill.concurrency import run_together
-from metricmill.operators.reshape import stack
-from metricmill.sources.schemas import LOG_TABLES, Table
-from metricmill.sources.tables import read_table
+from metricmill.sources.stored_logs import stream_stored_logs
 from metricmill.storage import files
-from metricmill.storage.workspace import scratch_folder
-from metricmill.streaming.job import StreamingJob
-
-BATCHES = 3
-
+from metricmill.streaming.job import BYTES_PER_BATCH, StreamingJob
 
-def replay(job: StreamingJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Run a new job over the whole logs and return its final result.
 
-    Logs of many files are streamed where they lie, unless the job needs its rows in order of
-    arrival. Otherwise they are cut into deliveries by ``loaded_at``, which land one at a time.
-    """
-    spark = job.spark
-    if "checkpoint" in files.list_names(spark, job.output):
+def replay(job: StreamingJob, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Run a new job over the whole logs, in order of arrival, and return its final result."""
+    if "checkpoint" in files.list_names(job.spark, job.output):
         raise ValueError(f"{job.output} belongs to a stream that has already run")
-    logs = {LOG_TABLES[log]: read_table(spark, data_dir, LOG_TABLES[log]) for log in job.logs}
-    file_count = sum(len(log.inputFiles()) for log in logs.values())
-    if job.needs_arrival_order or file_count < batches:
-        _deliver_in_order(job, logs, batches)
-    else:
-        job.start(data_dir, files_per_batch=file_count // batches).awaitTermination()
-    job.finish()
-    return job.result()
-
-
-def _deliver_in_order(job: StreamingJob, logs: dict[Table, DataFrame], deliveries: int) -> None:
-    spark = job.spark
-    folder = scratch_folder(spark, "replay")
-    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    unread = {name for log in logs.values() for name in log.columns} - set(job.columns)
-    parts = {
-        table.path(f"{waiting}/{number}"): log.where(span).drop(*unread)
-        for number, span in enumerate(_arrival_spans(list(logs.values()), deliveries))
-        for table, log in logs.items()
-    }
-    run_together(spark, (partial(rows.write.parquet, path) for path, rows in parts.items()))
-
-    files.make_folder(spark, landing)
-    query = job.start(f"{landing}/*", every="0 seconds")
+    events = stream_stored_logs(job.spark, data_dir, job.logs, job.columns, bytes_per_batch)
+    query = job.consume(events, every="0 seconds")
     try:
-        for number in range(deliveries):
-            files.move(spark, f"{waiting}/{number}", f"{landing}/{number}")
-            query.processAllAvailable()
+        query.processAllAvailable()
     finally:
         query.stop()
-
-
-def _arrival_spans(logs: list[DataFrame], count: int) -> list[Column]:
-    """Conditions that split the rows into equally long spans of ``loaded_at``."""
-    arrival = F.col("loaded_at")
-    extremes = (F.unix_seconds(extreme(arrival)) for extreme in (F.min, F.max))
-    arrivals = stack(*(log.select(arrival) for log in logs))
-    first, last = (second or 0 for second in arrivals.agg(*extremes).first())
-    cuts = (first + (last + 1 - first) * number // count for number in range(count + 1))
-    moments = (F.timestamp_seconds(F.lit(cut)) for cut in cuts)
-    return [(arrival >= start) & (arrival < end) for start, end in itertools.pairwise(moments)]
+    job.finish()
+    return job.result()

@@ -14,10 +14,7 @@ _QUARTER_END = "time_bucket(INTERVAL 15 MINUTE, time) + INTERVAL 15 MINUTE"
 
 STREAM_METRICS_15M = series_of("loaded_at::DATE - time::DATE <= 1")
 
-# What ``stream_settled_metrics`` returns, provided that no row is over five days late.
-METRICS_BEHIND_WATERMARK = series_of(
-    f"{_QUARTER_END} <= (SELECT max(time) FROM {_BOTH_LOGS}) - INTERVAL 5 DAY"
-)
+STREAM_SETTLED_METRICS = series_of(f"loaded_at < {_QUARTER_END} + INTERVAL 5 DAY")
 
 STREAM_ANOMALY_ALERTS = f"""
 SELECT metric, ts, value, low, up, deviation_pct

@@ -32,6 +32,23 @@ def test_a_missing_or_mistyped_column_is_named_before_anything_is_written(spark,
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize(
+    ("column", "kind", "problem"),
+    [("action", None, "is missing"), ("age", pa.string(), "is string, not int")],
+)
+def test_one_bad_file_among_good_ones_is_named(spark, tmp_path, output, column, kind, problem):
+    rows = [event(1, "2023-03-01")]
+    for table in (FEED, FEED, MESSAGES):
+        write_part(tmp_path, table, rows)
+    broken = arrow_table(FEED, rows).drop_columns(column)
+    if kind:
+        broken = broken.append_column(column, pa.nulls(1, kind))
+    pq.write_table(broken, Path(FEED.path(tmp_path), "late delivery.parquet"))
+    with pytest.raises(SchemaError, match=f"delivery.parquet: column {column} {problem}"):
+        commands.load_logs(spark, str(tmp_path), output)
+    assert not Path(output).exists()
+
+
 def test_the_store_holds_every_row_once_and_can_stand_in_for_the_logs(spark, awkward_dir, output):
     first, second = (rows_of(commands.load_logs(spark, awkward_dir, output)) for _ in range(2))
     assert_same_rows(first, second)
@@ -102,3 +119,18 @@ def test_database_slices_cover_the_period_exactly_once(spark, configure, monkeyp
     log = read_database_log(spark, "jdbc:example://db", "feed", FEED, period, slices_per_day=7)
     assert dict(log.dtypes) == FEED.types
     assert sorted(row["user_id"] for row in log.collect()) == [1, 2, 3]
+
+
+def test_both_logs_are_imported_from_a_database(spark, configure, monkeypatch, output):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    rows = [event(1, "2023-03-01 10:00"), event(2, "2023-03-01 23:00"), event(3, "2023-03-02")]
+    remote = {table.name: frame(spark, table, rows) for table in (FEED, MESSAGES)}
+
+    def answer(reader, url, table, predicates, properties):
+        return remote[table].where(" OR ".join(predicates))
+
+    # No database is contacted: the address is made up, and a DataFrame answers.
+    monkeypatch.setattr(DataFrameReader, "jdbc", answer)
+    day = Period(date(2023, 3, 1), date(2023, 3, 1))
+    loaded = commands.import_logs(spark, "jdbc:example://db", output, day)
+    assert dict(loaded.select("log", "num_rows").collect()) == {"feed": 2, "message": 2}

@@ -1,22 +1,24 @@
 """Streams give the batch answer across stops, replayed batches and late rows."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from metricmill.plans.monitoring.sql import series_of
 from metricmill.sources.schemas import EXPERIMENTS, FEED, MESSAGES
 from metricmill.sources.tables import read_table
-from metricmill.streaming import sql
+from metricmill.streaming import experiments, monitoring, sql
 from metricmill.streaming.audience import ActiveUsersStream, UserLifespanStream
 from metricmill.streaming.experiments import ExperimentStream
 from metricmill.streaming.mart import MartStream
 from metricmill.streaming.monitoring import AlertStream, MetricsStream, SettledMetricsStream
 from metricmill.streaming.queries import stream_settled_metrics
 from metricmill.streaming.replay import replay
-from tests.compare import assert_matches_sql, rows_of
-from tests.tables import at, event, message, write_part
+from tests.compare import assert_matches_sql, rows_of, stored_rows
+from tests.tables import at, event, frame, message, write_part
 
 NOON = at("2023-03-01 12:00")
 
@@ -47,6 +49,7 @@ def views_by_minute(job):
     ("kind", "expected"),
     [
         pytest.param(MetricsStream, sql.STREAM_METRICS_15M, id="metrics"),
+        pytest.param(SettledMetricsStream, sql.STREAM_SETTLED_METRICS, id="settled metrics"),
         pytest.param(AlertStream, sql.STREAM_ANOMALY_ALERTS, id="alerts"),
         pytest.param(MartStream, sql.STREAM_DAILY_MART, id="mart"),
         pytest.param(ExperimentStream, sql.STREAM_EXPERIMENT_MONITOR, id="experiments"),
@@ -86,7 +89,7 @@ def test_a_batch_that_is_stored_twice_counts_once(
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [
-        pytest.param(SettledMetricsStream, sql.METRICS_BEHIND_WATERMARK, id="settled metrics"),
+        pytest.param(SettledMetricsStream, sql.STREAM_SETTLED_METRICS, id="settled metrics"),
         pytest.param(UserLifespanStream, sql.STREAM_USER_LIFESPAN, id="lifespan"),
         pytest.param(ActiveUsersStream, sql.EXACT_USERS_BY_SERVICE, id="active users"),
     ],
@@ -111,6 +114,7 @@ def test_a_running_query_keeps_the_state_of_a_log_that_pauses(
             query.processAllAvailable()
     finally:
         query.stop()
+    job.finish()
     assert_matches_sql(job.result(), expected, str(tmp_path))
 
 
@@ -137,13 +141,16 @@ def test_a_quarter_is_revised_until_the_next_day_ends(spark, output, deliver):
     assert views_by_minute(job) == {"12:00": 3}
 
 
-def test_the_watermark_settles_a_quarter_for_good(spark, output, deliver):
-    job = SettledMetricsStream(spark, output, delay="1 hour")
-    deliver(job, [*views(0, 2), *views(3, 1)], [message(1, 2, NOON), message(3, None, NOON)])
+def test_a_quarter_is_settled_for_good_and_later_rows_are_counted_apart(spark, output, deliver):
+    job = SettledMetricsStream(spark, output, grace=timedelta(hours=1))
+    a_year_ahead = event(9, NOON + timedelta(365, minutes=30), loaded_at=NOON)
+    feed = [*views(0, 2), *views(3, 1), a_year_ahead]
+    deliver(job, feed, [message(1, 2, NOON), message(3, None, NOON)])
     assert views_by_minute(job) == {}
 
-    deliver(job, [*views(0, 2), event(2, NOON, "like"), *views(6, 1)])
-    deliver(job, views(0, 50))
+    later = NOON + timedelta(minutes=90)
+    deliver(job, [*views(0, 2), event(2, NOON, "like"), *views(6, 1)], [message(1, 2, later)])
+    deliver(job, views(0, 50, loaded_at=later))
     assert dict(job.result().select("metric", "value").collect()) == {
         "users_feed": 2,
         "views": 4,
@@ -152,11 +159,73 @@ def test_the_watermark_settles_a_quarter_for_good(spark, output, deliver):
         "num_users": 2,
         "num_messages": 1,
     }
+    assert job.missed_rows().collect() == [("feed", NOON.date(), 50)]
+    job.finish()
+    assert views_by_minute(job) == {"12:00": 4, "12:30": 1, "12:45": 1, "13:30": 1}
+
+
+def test_settled_quarters_equal_the_batch_metrics_of_all_rows(spark, sample_dir):
+    assert_matches_sql(stream_settled_metrics(spark, sample_dir), series_of("true"), sample_dir)
+
+
+def test_smaller_batches_give_the_same_result(spark, awkward_dir, output):
+    size = sum(Path(log.path(awkward_dir)).stat().st_size for log in (FEED, MESSAGES))
+    result = replay(MartStream(spark, output), awkward_dir, bytes_per_batch=size // 5 + 1)
+    assert_matches_sql(result, sql.STREAM_DAILY_MART, awkward_dir)
+    assert len(list(Path(output, "checkpoint", "commits").glob("[0-9]*"))) == 5
+    assert {path.name for path in Path(output).glob("partials/*/*")} == {"slot=0", "slot=1"}
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, output):
+    for quarter in range(2):
+        write_part(tmp_path, FEED, views(quarter, 1))
+    job = UserLifespanStream(spark, output)
+    job.start(str(tmp_path), bytes_per_batch=1).awaitTermination()
+    assert job.users.last_batch() == 1
 
 
-def test_settled_quarters_equal_the_batch_metrics(spark, sample_dir):
-    result = stream_settled_metrics(spark, sample_dir)
-    assert_matches_sql(result, sql.METRICS_BEHIND_WATERMARK, sample_dir)
+def count_inputs(monkeypatch, module, name):
+    """The sizes of the tables that a function of the module is called with from now on."""
+    original, sizes = getattr(module, name), []
+
+    def counting(rows, *more):
+        sizes.append(rows.count())
+        return original(rows, *more)
+
+    monkeypatch.setattr(module, name, counting)
+    return sizes
+
+
+def test_a_small_batch_totals_only_its_own_quarters(spark, output, deliver, monkeypatch):
+    job = MetricsStream(spark, output)
+    deliver(job, [row for quarter in range(20) for row in views(quarter, 1)])
+    partials = count_inputs(monkeypatch, monitoring, "_totals_of_partials")
+    deliver(job, views(3, 1))
+    assert partials == [2]
+
+
+def test_a_closing_quarter_is_judged_on_its_lookback_alone(spark, output, deliver, monkeypatch):
+    job = AlertStream(spark, output)
+    deliver(job, [row for quarter in range(20) for row in views(quarter, 1)])
+    judged = count_inputs(monkeypatch, monitoring, "judge")
+    deliver(job, views(20, 1))
+    feed_metrics = 4
+    assert judged == [feed_metrics * (job.rule.lookback + 1)]
+
+
+def test_a_small_batch_retests_only_its_own_experiments(spark, output, deliver, monkeypatch):
+    period = {"start_date": NOON.date(), "end_date": NOON.date()}
+    registry = [
+        {"experiment_id": n, "control_group": 2 * n, "treatment_group": 2 * n + 1} | period
+        for n in range(3)
+    ]
+    job = ExperimentStream(spark, output, frame(spark, EXPERIMENTS, registry))
+    deliver(job, [event(user, NOON, exp_group=user % 4) for user in range(20)])
+    units = count_inputs(monkeypatch, experiments, "ctr_tests")
+    deliver(job, [event(2, NOON, exp_group=2)])
+    assert units == [10]
+    assert [row["experiment_id"] for row in stored_rows(output, "tests/changes/batch=1")] == [1]
+    assert dict(job.result().select("experiment_id", "n_control").collect()) == {0: 5, 1: 5, 2: 0}
 
 
 def test_a_superseded_mart_row_disappears(spark, tmp_path, output, deliver):
