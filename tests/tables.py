@@ -33,10 +33,15 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def moment(text: str) -> datetime:
+    """A UTC instant as it appears in compared rows, without its time zone."""
+    return datetime.fromisoformat(text)
+
+
 def event(user: int, time: str | datetime, action: str | None = "view", **more) -> dict:
     """A feed row that was loaded the moment it happened, unless ``loaded_at`` says otherwise."""
-    moment = at(time) if isinstance(time, str) else time
-    return {"user_id": user, "time": moment, "action": action, "loaded_at": moment} | more
+    instant = at(time) if isinstance(time, str) else time
+    return {"user_id": user, "time": instant, "action": action, "loaded_at": instant} | more
 
 
 def message(sender: int, receiver: int | None, time: str | datetime, **more) -> dict:
