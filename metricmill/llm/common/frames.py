@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions import ColumnOrName, as_column
-from metricmill.operators.joins import Lookup
 from metricmill.operators.ranking import top_k
+from metricmill.storage.workspace import materialize
 
 # What tells documents apart even if ids repeat or are missing. Neither column is ever null.
 DOCUMENT_KEY = ["doc", "variant"]
@@ -45,14 +45,21 @@ def unpacked(rows: DataFrame, results: Mapping[str, ColumnOrName] | None = None)
     return rows.select(*own, *pending.values())
 
 
-def training_sample(rows: DataFrame, identity: Column, size: int, by: Sequence[str]) -> DataFrame:
-    """At most ``size`` random rows of each group, the same ones however the table is split.
+def training_sample(
+    rows: DataFrame, identity: Column, size: int, by: str | None = None
+) -> DataFrame:
+    """At most ``size`` random rows, the same ones however the table is split.
 
-    A hash threshold first thins each group to about twice that size, where the rows lie.
+    The values of the column ``by``, which has no nulls, share the sample evenly. A hash threshold
+    first thins each of them to about twice its share, where the rows lie.
     """
-    sizes = Lookup(rows.groupBy(*by).agg(F.count("*").alias("_group_size")), by)
-    drawn = sizes.attach_to(rows).withColumn(
-        "_draw", F.pmod(F.xxhash64(identity), SAMPLE_RESOLUTION) / SAMPLE_RESOLUTION
-    )
-    thinned = drawn.where(F.col("_draw") * F.col("_group_size") < 2 * size + 20)
-    return top_k(thinned, by, ["_draw", *rows.columns], size).select(*rows.columns)
+    keys = [by] if by else []
+    groups = rows.groupBy(keys).count().take(size + 1)
+    if len(groups) > size:
+        raise ValueError(f"a sample of {size} rows cannot hold every value of {by}")
+    share = size // max(len(groups), 1)
+    sizes = (F.when(F.col(by) == own[by] if by else F.lit(True), own["count"]) for own in groups)
+    group_size = F.coalesce(*sizes, F.lit(0))
+    draw = F.pmod(F.xxhash64(identity), SAMPLE_RESOLUTION) / SAMPLE_RESOLUTION
+    thinned = rows.where(draw * group_size < 2 * share + 20)
+    return materialize(top_k(thinned, keys, [draw, *rows.columns], share).select(*rows.columns))

@@ -42,8 +42,7 @@ def training_pages(
 ) -> DataFrame:
     """A random sample of at most ``max_pages`` of the pages with at most ``max_page_bytes``."""
     eligible = pages.where(F.octet_length("html").between(1, max_page_bytes))
-    in_one_group = eligible.withColumn("group", F.lit(0))
-    return training_sample(in_one_group, F.col("html"), max_pages, ["group"]).drop("group")
+    return training_sample(eligible, F.col("html"), max_pages)
 
 
 def train_extractor(

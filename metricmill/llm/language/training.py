@@ -54,13 +54,10 @@ def train_language_model(
     labelled = docs.select(
         F.col("lang").cast("string"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    n_languages = labelled.select("lang").distinct().count()
-    if n_languages > max_docs:
-        raise ValueError(f"a sample of {max_docs} documents cannot hold {n_languages} languages")
     draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(draw, F.greatest(F.length("text") - max_chars, F.lit(0)) + 1).cast("int")
     excerpts = labelled.select("lang", F.substring("text", start + 1, max_chars).alias("text"))
-    sample = training_sample(excerpts, draw, max_docs // max(n_languages, 1), ["lang"]).toArrow()
+    sample = training_sample(excerpts, draw, max_docs, by="lang").toArrow()
     return _fit(sample.sort_by([("lang", "ascending"), ("text", "ascending")]), seed)
 
 

@@ -86,10 +86,10 @@ def test_the_optimizer_finds_the_minimum_or_says_that_it_did_not():
 
 
 def test_a_training_sample_is_bounded_per_group_and_ignores_the_partitioning(spark):
-    rows = spark.range(3000).withColumn("group", F.when(F.col("id") >= 4, "large"))
+    rows = spark.range(3000).withColumn("group", F.col("id") >= 4)
     first, second = (
-        sorted(training_sample(part, F.col("id"), 10, ["group"]).collect())
+        sorted(training_sample(part, F.col("id"), 20, "group").collect())
         for part in (rows, rows.repartition(5))
     )
     assert first == second
-    assert Counter(row.group for row in first) == {"large": 10, None: 4}
+    assert Counter(row.group for row in first) == {True: 10, False: 4}
