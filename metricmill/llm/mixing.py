@@ -1,6 +1,6 @@
 """Mixing sources to temperature-scaled weights, realized as budgeted permutations of blocks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import sums
 from metricmill.llm.common.batches import map_texts
-from metricmill.llm.common.frames import packed, unpacked
+from metricmill.llm.common.frames import unpacked
 from metricmill.llm.common.words import Words, utf8
 from metricmill.operators.joins import Lookup
 from metricmill.operators.ranking import running_totals
@@ -85,7 +85,10 @@ def source_budgets(sources: DataFrame, target: MixTarget) -> DataFrame:
 
 
 def temperature_mix(
-    docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None
+    docs: DataFrame,
+    target: MixTarget = MixTarget(),
+    tokens: Column | None = None,
+    carried: Sequence[str] = ("*",),
 ) -> DataFrame:
     """One row per draw of a document, so that each ``source`` fills its share of the budget.
 
@@ -97,13 +100,13 @@ def temperature_mix(
 
     ``tokens`` counts a row's tokens; by default they are the words of ``text``. Rows without tokens
     are never drawn. A null source is a source of its own, and each copy of a repeated row is a
-    document. The seed alone decides the draws. Other columns are passed on through the one shuffle,
-    unless a result takes their name.
+    document. The seed alone decides the draws. The ``carried`` columns, by default all, are passed
+    on through the one shuffle, unless a result takes their name.
     """
     if tokens is None:
         tokens = map_texts("text", lambda texts: pa.array(Words(utf8(texts)).counts), "long")
-    counted = packed(
-        docs,
+    counted = docs.select(
+        F.struct(*carried).alias("row"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
         F.xxhash64(F.lit(target.seed), "doc_id", "text").alias("draw"),
         tokens.cast("long").alias("n_tokens"),

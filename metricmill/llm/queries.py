@@ -59,8 +59,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of documents that even out the sources, within the corpus's own number of words."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    return temperature_mix(docs).drop("text")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return temperature_mix(docs, carried=["doc_id", "source"])
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
