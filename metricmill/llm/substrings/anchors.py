@@ -69,11 +69,14 @@ def recurring_runs(docs: DataFrame, window: int) -> DataFrame:
     anchored = materialize(docs.select(*DOCUMENT_KEY, anchors.alias("anchors")))
     occurrences = anchored.select(*DOCUMENT_KEY, F.posexplode("anchors").alias("run", "anchor"))
 
-    frequent = F.col("frequency").isNotNull()
     stretch = F.xxhash64("variant", F.floor(F.col("run") / SHARD_ANCHORS))
-    together = Window.partitionBy("anchor", F.when(frequent, stretch))
-    counted = occurrences.join(F.broadcast(_frequent_anchors(anchored)), "anchor", "left").select(
-        "*", F.count("*").over(together).alias("count"), F.min(stretch).over(together).alias("home")
+    frequent, together = F.col("salt").isNotNull(), Window.partitionBy("anchor", "salt")
+    counted = (
+        occurrences.join(F.broadcast(_frequent_anchors(anchored)), "anchor", "left")
+        .select(*occurrences.columns, F.when(F.isnotnull("frequency"), stretch).alias("salt"))
+        # Left to the window, the shuffle would also carry every row's stretch.
+        .repartition("anchor", "salt")
+        .withColumns({"count": F.count("*").over(together), "home": F.min(stretch).over(together)})
     )
     shard = F.when(~frequent & (F.col("count") <= SHARD_OCCURRENCES), F.col("home"))
     return (
