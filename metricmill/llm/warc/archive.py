@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 import xxhash
@@ -69,7 +70,7 @@ def write_archive(
     Rows that are equal in all three columns each get a record, of the same id and type. A record is
     never divided, however long it is. Other columns are ignored.
     """
-    bundles = f"{qualified(pages.sparkSession, folder)}/bundles"
+    bundles = _bundles_uri(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
 
@@ -94,7 +95,7 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     Only the frames that hold them are read. A revisit's ``payload`` is null; it is that of the
     record ``refers_to_record``. A damaged frame or payload fails the job.
     """
-    bundles = f"{qualified(spark, folder)}/bundles"
+    bundles = _bundles_uri(spark, folder)
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
     index = read_index(spark, folder)
     if wanted is not None:
@@ -114,6 +115,10 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     )
 
 
+def _bundles_uri(spark: SparkSession, folder: str) -> str:
+    return quote(f"{qualified(spark, folder)}/bundles", safe=":/@")
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page's payload and ids; for a revisit also those of the response that it refers to."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")

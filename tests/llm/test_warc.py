@@ -28,7 +28,7 @@ PAYLOADS = [*ODD_TEXTS, "<p>é</p>" * 300_000, "\r\n\r\nWARC/1.1\r\nContent-Leng
 def archive(spark, tmp_path_factory):
     rng = random.Random(1)
     bodies = [*PAYLOADS, *(prose(rng, 150) for _ in range(150))]
-    folder = str(tmp_path_factory.mktemp("warc") / "archive")
+    folder = str(tmp_path_factory.mktemp("warc") / "première archive")
     rows = [(n, f"https://example.org/{n}", body) for n, body in enumerate(bodies)]
     write_archive(with_clashes(pages(spark, rows), "payload"), folder, layout=SMALL_FILES)
     return folder, bodies
