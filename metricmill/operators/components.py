@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricmill.operators.joins import Lookup
 from metricmill.operators.reshape import one_row_each
-from metricmill.storage.workspace import materialize
+from metricmill.storage.workspace import write_and_reread
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in itertools.count():
         merge = Lookup(_merge_targets(edges, step), ["node"])
         merges.append(merge.table)
-        edges = materialize(_contract(edges, merge))
-        if edges.count() == 0:
+        edges = write_and_reread(_contract(edges, merge), "edges")
+        if edges.isEmpty():
             break
 
     components = merges.pop().withColumnRenamed("target", "component")

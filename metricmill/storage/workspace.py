@@ -40,6 +40,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
 
 
+def write_and_reread(rows: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for a loop that joins its own results.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates, so after a
+    dozen rounds the planner would do nothing but multiply. A stored table has its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` independent frames at the same time."""
     spark = frames[0].sparkSession
