@@ -53,28 +53,53 @@ class Lookup:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    strategy: str = "merge",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """``join_on`` that spreads each frequent key of ``rows`` over as many tasks as it needs.
 
     Only the lookup rows of those keys are replicated. The salt is a hash of the row, so a task
-    that is run again sends every row to the same place.
+    that is run again sends every row to the same place. ``strategy`` is the join's hint.
+
+    The keys are counted first, unless the lookup is a stored summary of the rows whose column
+    ``counted_in`` already holds their numbers.
     """
     rows_per_task = ROWS_PER_TASK.get(rows.sparkSession)
-    spread = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_salts"))
-    hot_keys = materialize(spread.where("_salts > 1"))
+
+    def hot(counts: DataFrame, count: str) -> DataFrame:
+        spread = counts.select(*keys, F.ceil(F.col(count) / rows_per_task).alias("_salts"))
+        return spread.where("_salts > 1")
+
+    if counted_in:
+        hot_keys = hot(lookup, counted_in)
+    else:
+        hot_keys = materialize(hot(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), "_rows"))
+    hot_bytes = hot_keys.agg(_size_in_bytes(hot_keys)).first()[0]
+    if not hot_bytes:
+        return join_on(rows, lookup.hint(strategy), keys, how)
     # There are fewer hot keys than tasks, so only a far too low task size makes this table large.
-    if hot_keys.agg(_size_in_bytes(hot_keys)).first()[0] <= BROADCAST_BYTES.default:
+    if hot_bytes <= BROADCAST_BYTES.default:
         hot_keys = F.broadcast(hot_keys)
 
     salts = F.coalesce("_salts", F.lit(1))
     salted = join_on(rows, hot_keys, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+        *rows.columns, F.pmod(_row_hash(rows), salts).alias("_salt")
     )
     replicated = join_on(lookup, hot_keys, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return join_on(salted, replicated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join_on(salted, replicated.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark hashes no map, so a column that holds one is hashed as text."""
+    return F.xxhash64(
+        *(F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes)
+    )
 
 
 def _size_in_bytes(table: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from metricmill.operators.components import connected_components
 from metricmill.operators.cubes import LONGEST_PROFILE, distinct_by_sets
-from metricmill.operators.joins import Lookup
+from metricmill.operators.joins import Lookup, salted_join
 from metricmill.operators.reshape import literal_rows
 from metricmill.plans.audience.queries import messenger_contact_groups
 from metricmill.plans.audience.sql import MESSENGER_CONTACT_GROUPS
@@ -38,6 +38,14 @@ def test_a_hot_key_is_spread_over_tasks_and_keeps_every_match(spark):
     assert max(Counter(row["task"] for row in found).values()) < len(found) / 3
 
 
+def test_a_summary_that_counts_its_rows_spreads_them_even_if_they_hold_maps(spark):
+    rows = spark.range(3000).selectExpr("if(id % 10 = 0, id, -1) AS key", "map('n', id) AS tags")
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], counted_in="count")
+    found = joined.selectExpr("tags.n", "count", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == [(n, 2700 if n % 10 else 1) for n in range(3000)]
+    assert max(Counter(row["task"] for row in found).values()) < len(found) / 3
+
+
 @pytest.mark.parametrize("known", [[1], [1, None]])
 def test_a_broadcast_lookup_matches_null_exactly_if_it_holds_one(spark, configure, known):
     configure({BROADCAST_BYTES.key: BROADCAST_BYTES.default})
