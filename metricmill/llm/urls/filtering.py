@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from metricmill.llm.common.frames import packed, unpacked
 from metricmill.llm.urls.bloom import BlockedBloomFilter
 from metricmill.llm.urls.canonical import canonical_url, host_of, path_of
+from metricmill.operators.joins import salted_join
 from metricmill.operators.reshape import stack
 from metricmill.storage.workspace import materialize
 
@@ -37,7 +38,7 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (
     The longest rule that fits decides, and of equally long ones the first. Without one, a page is
     blocked exactly if its canonical URL is that of a ``url`` in the blocklist, which may be of any
     size. Pages that a Bloom filter of the list turns away stay where they are; only its possible
-    hits go through the exact hash join, which removes the false ones.
+    hits go through the exact hash join, which removes the false ones. A frequent URL is salted.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed; in the list, it
     is ignored. Each copy of a repeated page is judged, and repeats in the list change nothing.
@@ -47,10 +48,10 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (
     listed = materialize(blocklist.select(canonical).distinct()).dropna()
     parsed = packed(pages, host_of("url").alias("host"), path_of("url").alias("path"), canonical)
     probed = BlockedBloomFilter(listed, "canonical_url").probe(parsed, "possible_hit")
-    exact = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
+    hits, exact = probed.where("possible_hit"), listed.withColumn("listed", F.lit(True))
     checked = stack(
         probed.where("NOT possible_hit"),
-        probed.where("possible_hit").join(exact, "canonical_url", "left"),
+        salted_join(hits, exact, ["canonical_url"], "left", "shuffle_hash"),
     ).withColumns({"listed": F.col("listed").isNotNull(), "rule": _deciding_rule(rules)})
     by_list = F.when(F.col("listed"), BLOCK).otherwise(ALLOW)
     return unpacked(
