@@ -7,7 +7,7 @@ windows that occur. Each normalized word is spelt as two characters, however lon
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import chain
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import total
 from metricmill.llm.common.arrays import bounds_of, merged_intervals, owners, ramps
-from metricmill.llm.common.batches import lists, map_texts, structs
+from metricmill.llm.common.batches import lists, map_texts, slices_by_weight, structs
 from metricmill.llm.common.frames import packed, unpacked
 from metricmill.llm.common.words import ALPHANUMERIC, Words, utf8
 from metricmill.storage.workspace import materialize
@@ -31,6 +31,13 @@ CONTAMINATED_PERCENT = 5
 # An automaton takes about 25 times the bytes of its items in each Python worker.
 AUTOMATON_TEXT_BYTES = 12 << 20
 
+# A match is extended once for each item that holds its seed, and a prompt may stand in all items.
+# So many extensions are made at a time.
+EXTENSIONS_AT_ONCE = 1 << 18
+
+# First word, end and item of stretches of text.
+Stretches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 SPAN_TYPE = "struct<first_word: long, end_word: long, start: long, end: long>"
 SCAN_TYPE = f"n_words long, spans array<{SPAN_TYPE}>, item_ids array<string>"
 
@@ -107,10 +114,12 @@ class BenchmarkAutomaton:
     def scan(self, texts: pa.Array) -> pa.Array:
         """A value of ``SCAN_TYPE`` for each text."""
         words = Words(utf8(texts), ALPHANUMERIC, lower=True)
-        firsts, ends, item = self._shared_stretches(words)
-        text = words.text_of(firsts)
-        item_text, item = np.divmod(np.unique(text << 32 | item), 1 << 32)
-        firsts, ends, text = merged_intervals(firsts, ends, text)
+        firsts = ends = text = holders = np.zeros(0, np.int64)
+        for more_firsts, more_ends, item in self._shared_stretches(words):
+            holders = np.union1d(holders, words.text_of(more_firsts) << 32 | item)
+            firsts, ends = np.append(firsts, more_firsts), np.append(ends, more_ends)
+            firsts, ends, text = merged_intervals(firsts, ends, words.text_of(firsts))
+        item_text, item = np.divmod(holders, 1 << 32)
         origins = words.bounds[text]
         in_words = {"first_word": firsts - origins, "end_word": ends - origins}
         spans = structs(in_words | words.char_spans(firsts, ends))
@@ -130,8 +139,8 @@ class BenchmarkAutomaton:
         characters = np.stack([high + base, low], axis=1).astype("<u4")
         return characters.tobytes().decode("utf-32-le", "surrogatepass")
 
-    def _shared_stretches(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word, end and item of the stretches that equal a window or more of an item."""
+    def _shared_stretches(self, words: Words) -> Iterator[Stretches]:
+        """The stretches that equal a window or more of an item, a bounded number at a time."""
         encoded, unknown = words.to_arrow().dictionary_encode(), len(self.code_of)
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         codes = np.array([self.code_of.get(word, unknown) for word in distinct], np.int32)
@@ -140,9 +149,15 @@ class BenchmarkAutomaton:
         last, pattern = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
 
         uses = self.pattern_bounds[pattern + 1] - self.pattern_bounds[pattern]
-        seed = self.seeds_by_pattern[ramps(uses, self.pattern_bounds[pattern])]
+        for part in slices_by_weight(uses, EXTENSIONS_AT_ONCE):
+            seed = self.seeds_by_pattern[ramps(uses[part], self.pattern_bounds[pattern[part]])]
+            yield self._extend(words, codes, seed, np.repeat(last[part] // 2 + 1, uses[part]))
+
+    def _extend(
+        self, words: Words, codes: np.ndarray, seed: np.ndarray, end: np.ndarray
+    ) -> Stretches:
+        """Grow each seed's match, which stops before ``end``, and keep those that fill a window."""
         item = self.words.text_of(seed)
-        end = np.repeat(last // 2 + 1, uses)
         first = end - self.seed_words[item]
         text, shift = words.text_of(first), seed - first
         lowest = np.maximum(words.bounds[text], self.words.bounds[item] - shift)

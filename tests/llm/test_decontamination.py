@@ -1,11 +1,13 @@
 """The benchmark scan against a dictionary of every window."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from metricmill.llm.decontamination import drop_contaminated, find_contamination
+from metricmill.llm.decontamination import BenchmarkAutomaton, drop_contaminated, find_contamination
 from metricmill.llm.queries import benchmark_overlap
 from metricmill.llm.sql import BENCHMARK_OVERLAP
 from metricmill.operators.reshape import literal_rows
@@ -80,6 +82,22 @@ def test_questions_and_answers_are_separate_texts_and_clean_rows_stay_unchanged(
     assert Counter(kept.collect()) == Counter(docs.where("doc_id IS DISTINCT FROM 1").collect())
 
 
+def test_a_prompt_that_all_items_share_is_matched_in_bounded_memory():
+    prompt = " ".join(f"w{n}" for n in range(14))
+    ids = [str(n) for n in range(1500)]
+    automaton = BenchmarkAutomaton(
+        pa.table({"item_id": ids, "text": [f"{prompt} q{n}" for n in ids]}), 13
+    )
+    tracemalloc.start()
+    repeating, clean = automaton.scan(pa.array([f"{prompt} other " * 1500, "w0 w1"])).to_pylist()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    spans = [(span["first_word"], span["end_word"]) for span in repeating["spans"]]
+    assert spans == [(15 * n, 15 * n + 14) for n in range(1500)]
+    assert (repeating["item_ids"], clean["item_ids"]) == (ids, [])
+    assert peak < 100 << 20
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     assert_like_brute_force(spark, ODD_TEXTS, [], 13)
 
