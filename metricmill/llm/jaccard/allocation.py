@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from metricmill.llm.common.batches import flattened, lists, slices_by_weight
 from metricmill.llm.jaccard.segments import Segments, layouts
+from metricmill.operators.joins import Lookup, salted_join
 from metricmill.storage.workspace import materialize
 
 SHORT_LIST = 64
@@ -65,7 +66,7 @@ def _allocate(sets: DataFrame, threshold: Fraction, deletions: bool) -> DataFram
         .where("cost > 1 AND has_subset")
         .drop("has_subset")
     )
-    hits = keys.join(shared.hint("shuffle_hash"), "key")
+    hits = salted_join(keys, shared, ["key"], strategy="shuffle_hash", counted_in="cost")
 
     dearest_first = [F.desc("cost"), F.desc("leader")]
     units = F.col("whole").cast("int")
@@ -91,8 +92,7 @@ def _merge_lists(postings: DataFrame) -> DataFrame:
     """
     nearest = F.min("leader").over(Window.partitionBy("set_id"))
     homes = postings.withColumn("home", nearest).groupBy("leader").agg(F.min("home").alias("group"))
-    merged = postings.join(materialize(homes).hint("shuffle_hash"), "leader")
-    return merged.select("set_id", "group").distinct()
+    return Lookup(homes, ["leader"]).attach_to(postings).select("set_id", "group").distinct()
 
 
 def _keys(

@@ -12,7 +12,7 @@ from metricmill.llm.jaccard.screening import unsettled_documents
 from metricmill.llm.jaccard.shingles import set_summary, token_set
 from metricmill.llm.jaccard.verification import verified_links
 from metricmill.operators.components import connected_components
-from metricmill.operators.joins import Lookup
+from metricmill.operators.joins import Lookup, salted_join
 from metricmill.operators.reshape import stack
 from metricmill.storage.workspace import materialize
 
@@ -77,7 +77,12 @@ def _grouped(docs: DataFrame, length: int, threshold: float) -> DataFrame:
     classes = _classes(rows.join(unsettled.hint("shuffle_hash"), "doc", "left_semi"))
     sets = _sets(docs, classes, length)
     links = materialize(verified_links(sets, candidate_groups(sets, exact), exact))
-    return rows.join(_class_facts(classes, links).hint("shuffle_hash"), "digest", "left")
+    facts = _class_facts(classes, links)
+    worded = rows.where("n_shingles > 0")
+    return stack(
+        salted_join(worded, facts, ["digest"], "left", "shuffle_hash", counted_in="copies"),
+        rows.where("n_shingles = 0"),
+    )
 
 
 def _classes(rows: DataFrame) -> DataFrame:
@@ -106,7 +111,7 @@ def _sets(docs: DataFrame, classes: DataFrame, length: int) -> DataFrame:
 
 
 def _class_facts(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per ``digest``: ``n_links``, and ``component_id`` and ``first`` document of its group."""
+    """Per ``digest``: ``copies``, ``n_links``, and its group's ``component_id`` and ``first``."""
     edges = links.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
     linked = (
         stack(links, connected_components(edges).withColumnRenamed("node", "set_id"))
@@ -118,6 +123,7 @@ def _class_facts(classes: DataFrame, links: DataFrame) -> DataFrame:
             "digest",
             "first",
             "doc_id",
+            "copies",
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
             F.coalesce("component", "set_id").alias("component"),
         )
@@ -125,5 +131,5 @@ def _class_facts(classes: DataFrame, links: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.min("first").alias("first")
     )
-    named = materialize(groups).hint("shuffle_hash")
-    return members.drop("doc_id", "first").join(named, "component").drop("component")
+    named = Lookup(groups, ["component"]).attach_to(members.drop("doc_id", "first"))
+    return named.drop("component")

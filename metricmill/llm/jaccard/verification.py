@@ -5,54 +5,98 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricmill.functions.numeric import sums
 from metricmill.llm.common.arrays import bounds_of, owners, runs
 from metricmill.llm.common.batches import columns, flattened, whole_groups
+from metricmill.llm.jaccard.cliques import find_cliques
+from metricmill.operators.joins import Lookup
 from metricmill.storage.workspace import materialize
 
 # A larger group is dealt into blocks of about this size. A tile compares two blocks.
 BLOCK_SETS = 768
 BLOCK_TOKENS = 1 << 19
 
+# A set travels to one tile per block. Beyond this many, seeking a clique first costs less.
+CROWD_BLOCKS = 8
+
 MATRIX_CELLS = 1 << 21
 
 
 def verified_links(sets: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows of ``set_id``, ``root`` and ``links`` for the sets that have a partner in a tile.
+    """Rows of ``set_id``, ``root`` and ``links`` for the sets with a partner in a tile or clique.
 
-    ``links`` adds up the ``copies`` of the set's partners there. A pair counts only in the smallest
-    group that holds both, so the sums over all rows are exact. ``root`` is the smallest set that
-    the tile's links connect it to, so these edges connect exactly what all links connect.
+    ``links`` adds up the ``copies`` of the set's partners there. A pair counts only in its clique,
+    or else in the smallest group that holds both, so the sums over all rows are exact. ``root`` is
+    the smallest set that those links lead to, so these edges connect what all links connect.
     """
     members = materialize(groups.join(sets.select("set_id", "n_shingles"), "set_id"))
-    blocks = F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_TOKENS)
-    sizes = members.groupBy("group").agg(F.ceil(blocks).alias("blocks"), F.count("*").alias("size"))
+    sizes = materialize(_sizes(members, "group").where("size > 1"))
+    crowds = sizes.where(_blocks(F.col("size"), F.col("n_shingles")) > CROWD_BLOCKS)
+    clique_links = find_cliques(sets, members, crowds.select("group", "size"), threshold)
+    cliques = clique_links.select("set_id", F.col("root").alias("clique")).hint("shuffle_hash")
     memberships = (
-        members.join(materialize(sizes.where("size > 1")).hint("shuffle_hash"), "group")
+        Lookup(_block_plans(sizes, members.join(cliques, "set_id")), ["group"])
+        .attach_to(members)
         .groupBy("set_id")
-        .agg(F.collect_list(F.struct("group", "blocks")).alias("memberships"))
+        .agg(F.collect_list(F.struct("group", "core", "core_blocks", "blocks")).alias("plans"))
+    )
+    tiles = _tiles(
+        sets.join(memberships.hint("shuffle_hash"), "set_id").join(cliques, "set_id", "left")
+    )
+    return (
+        tiles.repartition("group", "tile")
+        .sortWithinPartitions("group", "tile", "set_id")
+        .mapInArrow(lambda rows: _verify(rows, threshold), "set_id long, root long, links long")
+        .unionByName(clique_links)
     )
+
+
+def _sizes(members: DataFrame, *keys: str) -> DataFrame:
+    return members.groupBy(*keys).agg(F.count("*").alias("size"), *sums("n_shingles"))
+
+
+def _blocks(n_sets: Column, n_tokens: Column) -> Column:
+    return F.ceil(F.greatest(n_sets / BLOCK_SETS, n_tokens / BLOCK_TOKENS))
+
+
+def _block_plans(sizes: DataFrame, clique_members: DataFrame) -> DataFrame:
+    """Per group: its largest clique as ``core``, the ``core_blocks`` and the others' ``blocks``."""
+    measures = ("size", "n_shingles")
+    largest = F.max(F.struct(*measures, "clique")).alias("core")
+    cores = _sizes(clique_members, "group", "clique").groupBy("group").agg(largest)
+    in_core = [F.coalesce(F.col("core")[name], F.lit(0)) for name in measures]
+    return sizes.join(cores.hint("shuffle_hash"), "group", "left").select(
+        "group",
+        F.col("core.clique").alias("core"),
+        _blocks(*in_core).alias("core_blocks"),
+        _blocks(*(F.col(name) - own for name, own in zip(measures, in_core))).alias("blocks"),
+    )
+
+
+def _tiles(sets: DataFrame) -> DataFrame:
+    """A row per set and tile. The core's blocks come last and never meet each other."""
+    in_core, draw = F.col("clique") == F.col("core"), F.xxhash64("set_id")
+    blocks, all_blocks = F.col("blocks"), F.col("blocks") + F.col("core_blocks")
+    dealt = F.when(in_core, blocks + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, blocks))
     block, other = F.col("block"), F.col("other")
-    tile = F.least(block, other) * F.col("blocks") + F.greatest(block, other)
     return (
-        sets.join(memberships.hint("shuffle_hash"), "set_id")
-        .select("*", F.inline("memberships"))
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        sets.select("*", F.inline("plans"))
+        .withColumns({"block": dealt, "meets": F.when(in_core, blocks).otherwise(all_blocks)})
+        .where("meets > 0")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
         .select(
             "group",
-            tile.alias("tile"),
+            (F.least(block, other) * all_blocks + F.greatest(block, other)).alias("tile"),
             F.signum(block - other).cast("int").alias("side"),
             "set_id",
             "copies",
-            F.col("memberships.group").alias("groups"),
+            F.coalesce("clique", "set_id").alias("clique"),
+            F.col("plans.group").alias("groups"),
             "tokens",
         )
-        .repartition("group", "tile")
-        .sortWithinPartitions("group", "tile", "set_id")
-        .mapInArrow(lambda tiles: _verify(tiles, threshold), "set_id long, root long, links long")
     )
 
 
@@ -96,12 +140,13 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[
 
 
 def _similar_pairs(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    group, side = columns(tile, "group", "side")
+    group, side, clique = columns(tile, "group", "side", "clique")
     left, right = side <= 0, side >= 0
     tokens, sizes = flattened(tile["tokens"])
     shared = overlaps(tokens.to_numpy(), owners(sizes), left, right)
     union = sizes[left, None] + sizes[right] - shared
     similar = threshold.denominator * shared >= threshold.numerator * union
+    similar &= clique[left, None] != clique[right]
     if not side.any():
         similar = np.triu(similar, 1)
 

@@ -9,10 +9,12 @@ import numpy as np
 import pytest
 
 from metricmill.llm.jaccard import allocation, screening, verification
+from metricmill.llm.jaccard.cliques import find_cliques
 from metricmill.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
 from metricmill.llm.jaccard.segments import layouts
 from metricmill.llm.queries import similar_documents
 from metricmill.llm.sql import SIMILAR_DOCUMENTS
+from metricmill.operators.reshape import literal_rows
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -77,6 +79,27 @@ def test_a_small_universe_with_crowded_lists_and_many_tiles(spark, monkeypatch,
     assert_like_brute_force(spark, texts, 1, threshold)
 
 
+def test_crowds_of_close_copies_with_fringes_keep_every_link(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(verification, "BLOCK_SETS", 8)
+    rng = random.Random(11)
+    first, second = words(rng, 120), words(rng, 131)
+    texts = [edited(rng, first, rng.choice([0, 1, 1, 1, 2, 3, 5])) for _ in range(220)]
+    texts += [second + words(rng, 1) for _ in range(90)]
+    texts += [first[:-cut] for cut in range(1, 30)]
+    assert_like_brute_force(spark, [" ".join(text) for text in texts], 5, 0.8)
+
+
+def test_a_clique_takes_the_sets_within_half_the_allowance_of_the_centre(spark):
+    centre = list(range(100))
+    tokens = [centre, centre[10:], centre[:-11], [*centre, *range(200, 212)], list(range(113))]
+    rows = [(n, n + 1, own, len(own)) for n, own in enumerate(tokens)]
+    sets = literal_rows(spark, rows, "set_id long, copies long, tokens array<long>, n_shingles int")
+    members = sets.selectExpr("set_id", "0L AS group")
+    crowds = literal_rows(spark, [(0, len(rows))], "group long, size long")
+    found = find_cliques(sets, members, crowds, Fraction(4, 5)).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 6), (1, 0, 5), (3, 0, 3)]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(tenths, 10) for tenths in (5, 8, 9, 10)])
 def test_any_two_similar_sizes_share_a_band_and_try_more_units_than_can_fail(threshold):
     needs = {size: {} for size in range(1, 300)}
