@@ -28,8 +28,12 @@ def feed_totals(feed: DataFrame, *finer_keys: str) -> DataFrame:
 
 
 def message_pairs(messages: DataFrame) -> DataFrame:
-    """The number of ``messages`` per date, sender and receiver, with the sender's attributes."""
-    return merge_pairs(messages.withColumns({"event_date": utc_date(), "messages": F.lit(1)}))
+    """The number of ``messages`` per date, sender and receiver, with the sender's attributes.
+
+    Spark sorts to find a greatest text, so the messages are first counted in a hash table.
+    """
+    alike = messages.withColumn("event_date", utc_date()).groupBy(*PAIR_KEY, *DIMENSIONS)
+    return merge_pairs(alike.agg(F.count("*").alias("messages")))
 
 
 def merge_pairs(pairs: DataFrame) -> DataFrame:
