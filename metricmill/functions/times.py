@@ -50,6 +50,11 @@ def next_day_at(hour: int, time: ColumnOrName = "time") -> Column:
     return F.timestamp_seconds(slot_number(time, DAY) * DAY + (DAY + hour * HOUR))
 
 
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The time from one timestamp to another, fractions of a second included."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
+
+
 def clock_label(time: ColumnOrName) -> Column:
     """The UTC time of day as ``HH:mm``."""
     return F.format_string(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.periods import Period
 from metricmill.plans import defaults
-from metricmill.plans.audience import active_users, activity, lifecycle, segments
+from metricmill.plans.audience import active_users, activity, funnel, lifecycle, segments
 from metricmill.plans.audience.contacts import contact_groups
+from metricmill.plans.audience.sessions import user_sessions
 from metricmill.sources.tables import read_feed, read_logs, read_messages
 from metricmill.storage.workspace import scratch_folder
 
@@ -122,3 +123,13 @@ def user_week_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def messenger_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messenger users grouped by chains of two-way contact."""
     return contact_groups(read_messages(spark, data_dir))
+
+
+def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits to the app, ended by a pause of over half an hour."""
+    return user_sessions(*read_logs(spark, data_dir))
+
+
+def service_adoption_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readers go on from a first view to a like, a message and an answer, and how fast."""
+    return funnel.weekly_funnel(funnel.steps_reached(*read_logs(spark, data_dir)))

@@ -224,3 +224,46 @@ SELECT user_id, (SELECT count(*) FROM contacts WHERE a = user_id) AS contacts, g
        count(*) OVER (PARTITION BY group_id) AS group_size
 FROM (SELECT user_id, min(origin) AS group_id FROM reached GROUP BY user_id)
 """
+
+APP_SESSIONS = """
+WITH activity AS (
+    SELECT user_id, time, action, true AS in_feed FROM feed_actions
+    UNION ALL
+    SELECT user_id, time, NULL, false FROM message_actions
+), paused AS (
+    SELECT *, epoch_us(time) - lag(epoch_us(time)) OVER (PARTITION BY user_id ORDER BY time) AS gap
+    FROM activity
+), numbered AS (
+    SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY user_id ORDER BY time) AS ended
+    FROM paused
+)
+SELECT user_id, (ended + 1)::INT AS session_no, min(time)::TIMESTAMP AS session_start,
+       max(time)::TIMESTAMP AS session_end, count(*) FILTER (in_feed) AS feed_rows,
+       count(*) FILTER (NOT in_feed) AS message_rows, count(*) FILTER (action = 'view') AS views,
+       count(*) FILTER (action = 'like') AS likes
+FROM numbered GROUP BY 1, 2
+"""
+
+SERVICE_ADOPTION_FUNNEL = """
+WITH sent AS (FROM message_actions WHERE receiver_id > 0 AND receiver_id <> user_id),
+viewed AS (SELECT user_id, min(time) AS t1 FROM feed_actions WHERE action = 'view' GROUP BY 1),
+liked AS (
+    SELECT user_id, min(time) AS t2 FROM feed_actions JOIN viewed USING (user_id)
+    WHERE action = 'like' AND time >= t1 GROUP BY 1
+), wrote AS (
+    SELECT user_id, min(time) AS t3 FROM sent JOIN liked USING (user_id) WHERE time >= t2 GROUP BY 1
+), answered AS (
+    SELECT w.user_id, min(back.time) AS t4
+    FROM wrote w JOIN sent own ON own.user_id = w.user_id
+    JOIN sent back ON back.user_id = own.receiver_id AND back.receiver_id = w.user_id
+    WHERE own.time BETWEEN t3 AND back.time GROUP BY 1
+), waits AS (
+    SELECT date_trunc('week', t1::DATE)::DATE AS cohort_week, unnest([1, 2, 3, 4]) AS step,
+           (epoch_us(unnest([t1, t2, t3, t4])) - epoch_us(t1)) / 1e6 AS waited
+    FROM viewed LEFT JOIN liked USING (user_id) LEFT JOIN wrote USING (user_id)
+    LEFT JOIN answered USING (user_id)
+)
+SELECT cohort_week, step, count(waited) AS num_users, count(waited) / count(*) AS conversion,
+       median(waited) AS median_seconds
+FROM waits GROUP BY 1, 2
+"""
