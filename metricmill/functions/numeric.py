@@ -62,6 +62,11 @@ def total(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(summed), F.lit(0))
 
 
+def weighted_count(value: ColumnOrName, weight: str | None) -> Column:
+    """Aggregate: the number of non-null values, each counted ``weight`` times if that is given."""
+    return F.count(value) if weight is None else total(weight, F.isnotnull(value))
+
+
 def sums(*columns: str) -> list[Column]:
     """Aggregates: each column's sum under its own name."""
     return [F.sum(column).alias(column) for column in columns]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions import ColumnOrName
-from metricmill.functions.numeric import sums
+from metricmill.functions.numeric import sums, weighted_count
 from metricmill.operators.reshape import stack
 from metricmill.storage.workspace import materialize
 
@@ -74,13 +74,16 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName])
     return counted.select(*rows.columns, (F.col("total_before") + 1).alias("place"))
 
 
-def value_ranks(rows: DataFrame, by: Sequence[str], value: str, *carried: Column) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, by: Sequence[str], value: str, *carried: Column, weight: str | None = None
+) -> DataFrame:
     """One row per group and distinct value: its number of ``ties``, and their running totals.
 
     Equal values are merged before anything is sorted. Null gets a row that counts for nothing, so
-    that the ``carried`` aggregates still cover every input row.
+    that the ``carried`` aggregates still cover every input row. A ``weight`` column says for how
+    many observations each row stands.
     """
-    distinct = rows.groupBy(*by, value).agg(F.count(value).alias("ties"), *carried)
+    distinct = rows.groupBy(*by, value).agg(weighted_count(value, weight).alias("ties"), *carried)
     return running_totals(distinct, by, [value], F.col("ties"))
 
 

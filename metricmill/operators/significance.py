@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.distributions import normal_two_sided_p, t_two_sided_p
-from metricmill.functions.numeric import snap_to_zero
+from metricmill.functions.numeric import snap_to_zero, weighted_count
 from metricmill.operators.ranking import value_ranks
 
 CONTROL = "control"
@@ -53,6 +53,27 @@ def welch_test(rows: DataFrame, value: str, by: Sequence[str] = (), **more: Colu
     return welch_from_moments(sample_moments(rows, value, by, **more))
 
 
+def weighted_welch_test(
+    rows: DataFrame, value: str, weight: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """``welch_test`` for rows that each stand for ``weight`` equal observations.
+
+    Variances come from sums of squares, so centre values that lie far from 0 for their spread.
+    """
+    moments = []
+    for arm in ARMS:
+        values = F.when(F.col("arm") == arm, F.col(value).cast("double"))
+        size, summed = weighted_count(values, weight), F.sum(values * F.col(weight))
+        squares = F.sum(values * values * F.col(weight)) - F.try_divide(summed * summed, size)
+        spread = F.when((F.min(values) < F.max(values)) & (squares > 0), squares).otherwise(0.0)
+        moments += [
+            size.alias(f"n_{arm}"),
+            F.try_divide(summed, size).alias(f"mean_{arm}"),
+            F.when(size > 1, spread / (size - 1)).alias(f"var_{arm}"),
+        ]
+    return welch_from_moments(rows.groupBy(*by).agg(*moments))
+
+
 def welch_from_moments(moments: DataFrame) -> DataFrame:
     """``welch_test`` for rows that already hold the moments of both arms."""
     sizes = [F.col(name) for name in SIZES]
@@ -84,19 +105,22 @@ def _t_test(moments: DataFrame, squared_error: Column, df: Column) -> DataFrame:
     return moments.withColumns(statistics).withColumn("p_value", p_value)
 
 
-def mann_whitney_test(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def mann_whitney_test(
+    rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """The Mann-Whitney rank test: both sizes, ``u_stat``, ``z`` and ``p_value``.
 
     ``u_stat`` counts the pairs in which control is greater, ties as one half; it is derived from
     mid-ranks, so no pair is ever formed. The normal approximation is corrected for ties and for
     continuity. An empty arm gives no statistic, and values that all tie give no p-value.
+    A ``weight`` column says for how many equal observations each row stands.
     """
-    in_control = F.count(F.when(F.col("arm") == CONTROL, F.col(value))).alias("in_control")
+    in_control = weighted_count(F.when(F.col("arm") == CONTROL, F.col(value)), weight)
     ties = F.col("ties").cast("double")
     # Ranks are measured from the middle one, which spares subtracting two huge rank sums.
     centred_rank = F.col("total_before") + (ties - F.col("group_total")) / 2
     totals = (
-        value_ranks(rows, by, value, in_control)
+        value_ranks(rows, by, value, in_control.alias("in_control"), weight=weight)
         .groupBy(*by)
         .agg(
             F.sum("in_control").alias("n_control"),
