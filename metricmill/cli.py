@@ -70,6 +70,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "pairs": {**_PAIR, "nargs": "+", "help": "pairs of values of exp_group"},
     "rows_per_commit": {"type": int, "help": "how many log rows' work a stop may cost"},
     "sample_size": {"type": int, "help": "users drawn from each arm"},
+    "losses": {"type": int, "nargs": "+", "metavar": "PERCENT", "help": "shares of likes to drop"},
     "replicates": {"type": int, "help": "how often to resample"},
     "seed": {"type": int, "help": "the same seed gives the same draws"},
     "rule": {"type": rule, "metavar": "WIDTH,HISTORY", "help": "the alert band; default: 5,4"},

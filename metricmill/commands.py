@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.operators.bands import STANDARD_RULE, BandRule
 from metricmill.periods import Period, within
+from metricmill.plans.experiments import power
 from metricmill.plans.experiments.aa_test import REPLICATES, SAMPLE_SIZE, run_aa_test
 from metricmill.plans.experiments.ab_test import run_ab_test, run_linearized_test
 from metricmill.plans.experiments.registered import BOOTSTRAP_REPLICATES
+from metricmill.plans.experiments.rollout import run_rollout_review
 from metricmill.plans.experiments.units import Pair
 from metricmill.plans.logs.load import store_logs
 from metricmill.plans.mart import jobs as mart_jobs
@@ -174,6 +176,29 @@ def linearized_test(
     return run_linearized_test(read_feed(spark, data_dir), period, pairs, output)
 
 
+def power_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    period: Period,
+    pair: Pair,
+    losses: Sequence[int] = power.LOSSES_PCT,
+    replicates: int = power.REPLICATES,
+    seed: int = 0,
+) -> DataFrame:
+    """Measure on two untreated arms how often each CTR test finds a given loss of likes."""
+    feed = read_feed(spark, data_dir)
+    return power.run_power_analysis(feed, period, pair, output, losses, replicates, seed)
+
+
+def rollout_review(
+    spark: SparkSession, data_dir: str, output: str, run_date: date | None = None
+) -> DataFrame:
+    """Recommend for every registered experiment whether to roll its treatment out."""
+    feed, experiments = read_feed(spark, data_dir), read_table(spark, data_dir, EXPERIMENTS)
+    return run_rollout_review(feed, experiments, run_date or _today(), output)
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -224,6 +249,8 @@ COMMANDS = (
     aa_test,
     ab_test,
     linearized_test,
+    power_analysis,
+    rollout_review,
     stream,
     sql,
 )

@@ -68,6 +68,13 @@ def within(log: DataFrame, period: Period | None) -> DataFrame:
     return log.where(period.holds())
 
 
+def before(log: DataFrame, day: date) -> DataFrame:
+    """The rows that happened before the date began, pruned like those of ``within``."""
+    if "event_date" in log.columns:
+        log = log.where(F.col("event_date") < str(day))
+    return log.where(F.col("time") < Period(day, day).start.isoformat())
+
+
 def on_dates(log: DataFrame, dates: Collection[date]) -> DataFrame:
     """The rows that happened on one of the given dates, of which there is at least one."""
     span = Period(min(dates), max(dates))

@@ -40,6 +40,24 @@ def bootstrap_ctr(
     return with_ctr(sums.where("replicate > 0"))
 
 
+def difference_histogram(bootstrap: DataFrame, pair: Pair) -> DataFrame:
+    """The replicates' differences in pooled CTR, treatment minus control, in equal bins.
+
+    Empty bins are included, and each carries the ``iqr`` of the differences, which sized them. A
+    replicate in which an arm has no views is left out.
+    """
+    differences = materialize(ctr_difference(assign_arms(bootstrap, [pair]), ["replicate"]))
+    iqr = differences.agg(F.percentile("difference", 0.75) - F.percentile("difference", 0.25))
+    bins = histogram(differences.withColumn("metric", F.lit("ctr")), "difference", ["metric"])
+    return bins.select(
+        F.col("bin").cast("int"),
+        "bin_low",
+        "bin_high",
+        F.col("count").alias("num_replicates"),
+        iqr.scalar().alias("iqr"),
+    )
+
+
 def run_ab_test(
     feed: DataFrame,
     period: Period,

@@ -1,6 +1,7 @@
 """Ready-made experiment queries. Side tables go to a new place in the shared folder."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,12 @@ from metricmill.plans.defaults import (
     AB_PAIR,
     EXPERIMENT_PAIRS,
     EXPERIMENT_WEEK,
+    RUN_DATE,
     SEED,
 )
 from metricmill.plans.experiments import aa_test, ab_test, diagnostics, registered, transforms
+from metricmill.plans.experiments.power import run_power_analysis
+from metricmill.plans.experiments.rollout import run_rollout_review
 from metricmill.plans.experiments.units import Pair, in_groups, user_ctr
 from metricmill.sources.schemas import EXPERIMENTS
 from metricmill.sources.tables import read_feed, read_logs, read_table
@@ -60,6 +64,12 @@ def arm_user_sample(
     return sampler.sample(seed)
 
 
+def experiment_power_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each CTR test finds a known loss of likes, or raises a false alarm."""
+    feed, output = read_feed(spark, data_dir), scratch_folder(spark, "power-analysis")
+    return run_power_analysis(feed, AA_WEEK, AA_PAIR, output, seed=SEED)
+
+
 def ab_test_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The A/B analysis: t-tests and rank tests on raw, smoothed and bucketed CTR."""
     feed, output = read_feed(spark, data_dir), scratch_folder(spark, "ab-test")
@@ -110,6 +120,18 @@ def poisson_bootstrap_ctr(
     return replicates.withColumnsRenamed({"likes": "weighted_likes", "views": "weighted_views"})
 
 
+def bootstrap_difference_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = EXPERIMENT_WEEK,
+    pair: Pair = AB_PAIR,
+    seed: int = SEED,
+) -> DataFrame:
+    """The 2,000 bootstrap differences in pooled CTR, binned, to show their side of zero."""
+    replicates = ab_test.bootstrap_ctr(in_groups(_units(spark, data_dir, period), pair), seed)
+    return ab_test.difference_histogram(replicates, pair)
+
+
 def user_ctr_histogram(
     spark: SparkSession, data_dir: str, period: Period = EXPERIMENT_WEEK, pair: Pair = AB_PAIR
 ) -> DataFrame:
@@ -212,3 +234,11 @@ def bootstrap_difference_interval(
 ) -> DataFrame:
     """A 95% bootstrap interval for the change in pooled CTR of every registered experiment."""
     return registered.difference_intervals(experiment_user_ctr(spark, data_dir), seed)
+
+
+def experiment_rollout_decision(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Whether to roll out each registered experiment's treatment, given its split and effect."""
+    feed, experiments = read_feed(spark, data_dir), read_table(spark, data_dir, EXPERIMENTS)
+    return run_rollout_review(feed, experiments, run_date, scratch_folder(spark, "rollout"))

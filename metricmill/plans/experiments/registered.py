@@ -49,6 +49,17 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     return with_ctr(units.drop(*PERIOD_COLUMNS))
 
 
+def units_before_and_during(
+    feed: DataFrame, experiments: DataFrame, days: int
+) -> tuple[DataFrame, ...]:
+    """``experiment_units`` of the ``days`` before each start and of the periods, from one scan."""
+    first_day = F.greatest(F.date_sub("start_date", days), F.lit(str(date.min)).cast("date"))
+    eve = F.date_sub("start_date", 1)
+    phases = (experiments.withColumns({"start_date": first_day, "end_date": eve}), experiments)
+    feed_days = materialize(_feed_days(feed, _span(stack(*phases))))
+    return tuple(with_ctr(_units_of(feed_days, phase).drop(*PERIOD_COLUMNS)) for phase in phases)
+
+
 def _feed_days(feed: DataFrame, period: Period | None) -> DataFrame:
     days = within(feed, period).groupBy("user_id", "exp_group", utc_date().alias("date"))
     return days.agg(count_likes(), count_views())

@@ -268,3 +268,26 @@ SELECT exp_group, point, x, bandwidth,
        avg(exp(-pow((x - ctr) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))) AS density
 FROM grid JOIN units USING (exp_group) GROUP BY ALL
 """
+
+
+def _known_units(dates: str) -> str:
+    return f"""(
+    SELECT experiment_id, arm, user_id, {_COUNTS}, {_CTR}
+    FROM feed_actions JOIN {_EXPERIMENT_ARMS} USING (exp_group)
+    WHERE time::DATE < DATE '2023-04-10' AND time::DATE BETWEEN {dates} GROUP BY 1, 2, 3)"""
+
+
+EXPERIMENT_ROLLOUT_DECISION = f"""
+WITH during AS {_linearized(_known_units("start_date AND end_date"), "experiment_id")},
+effect AS {_t_test("during", "linearized_likes", "experiment_id, control_ctr, treatment_ctr")},
+split AS {_t_test(_known_units("start_date - 7 AND start_date - 1"), "ctr", "experiment_id")}
+SELECT experiment_id, control_ctr, treatment_ctr, split.p_value AS split_p,
+       if(treatment_ctr IS NULL, NULL, effect.p_value) AS effect_p,
+       CASE WHEN end_date >= DATE '2023-04-10' THEN 'unfinished'
+            WHEN split_p IS NULL OR effect_p IS NULL THEN 'no_data'
+            WHEN split_p <= 0.05 THEN 'arms_differed'
+            WHEN effect_p > 0.05 THEN 'inconclusive'
+            WHEN treatment_ctr > control_ctr THEN 'roll_out'
+            ELSE 'keep_control' END AS decision
+FROM experiments LEFT JOIN split USING (experiment_id) LEFT JOIN effect USING (experiment_id)
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 # Probabilities can be as small as 1e-300, so they get no absolute tolerance.
-PROBABILITIES = {"p_value", "linearized_p", "ctr_p"}
+PROBABILITIES = {"p_value", "linearized_p", "ctr_p", "split_p", "effect_p"}
 
 
 def run_duckdb(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[dict]]:

@@ -48,6 +48,12 @@ def message(sender: int, receiver: int | None, time: str | datetime, **more) ->
     return event(sender, time, receiver_id=receiver, **more)
 
 
+def experiment(number: int, first: str, last: str, control: int, treatment: int) -> dict:
+    """An untitled entry of the registry."""
+    values = (number, None, date.fromisoformat(first), date.fromisoformat(last), control, treatment)
+    return dict(zip(schemas.EXPERIMENTS.types, values, strict=True))
+
+
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
     """The rows under the table's schema; columns that a row leaves out are null."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.types.items()])

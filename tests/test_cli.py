@@ -8,9 +8,9 @@ import pytest
 from metricmill import Period, commands
 from metricmill.catalog import ready_made_queries
 from metricmill.cli import build_parser, main
-from metricmill.sources.schemas import FEED, MESSAGES
+from metricmill.sources.schemas import EXPERIMENTS, FEED, MESSAGES
 from tests.compare import stored_rows
-from tests.tables import event, message, write_part
+from tests.tables import event, experiment, message, write_part
 
 
 @pytest.fixture
@@ -25,6 +25,7 @@ def run(spark, tmp_path, monkeypatch):
     ]
     write_part(tmp_path, FEED, feed)
     write_part(tmp_path, MESSAGES, [message(1, 1, "2023-03-02 09:00")])
+    write_part(tmp_path, EXPERIMENTS, [experiment(1, "2023-03-02", "2023-03-02", 0, 1)])
 
     def execute(line):
         words = shlex.split(line.replace("OUT", str(tmp_path / "out")))
@@ -48,6 +49,8 @@ def run(spark, tmp_path, monkeypatch):
         ("aa-test --output OUT --period 2023-03-01..2023-03-02 --pair 0,1 --replicates 9", 1),
         ("ab-test --output OUT --period 2023-03-01..2023-03-02 --pair 0,1 --seed 4", 6),
         ("linearized-test --output OUT --period 2023-03-01..2023-03-02 --pairs 0,1 1,0", 2),
+        ("power-analysis --output OUT --period 2023-03-01..2023-03-02 --pair 0,1 --losses 0 9", 8),
+        ("rollout-review --output OUT --run-date 2023-03-03", 1),
         ("stream user-lifespan --output OUT", 12),
         ("sql 'FROM {db}.feed_actions SELECT * WHERE user_id = :id' --parameters id=0", 6),
         ("query feed_daily_kpis", 2),
