@@ -1,10 +1,11 @@
 """Each corpus operator applied to the whole tables of a data folder, as a compact report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.llm.common.frames import read_corpus_table
 from metricmill.llm.decontamination import find_contamination
+from metricmill.llm.divergence.audit import audit_sources
 from metricmill.llm.extraction.main_text import (
     extract_main_text,
     label_by_markup,
@@ -17,9 +18,12 @@ from metricmill.llm.language.training import train_language_model
 from metricmill.llm.licenses.scan import scan_licenses
 from metricmill.llm.mixing import temperature_mix
 from metricmill.llm.quality.rules import judge_quality
+from metricmill.llm.search.inner_products import build_index, top_inner_products
 from metricmill.llm.substrings.dedup import remove_repeats
 from metricmill.llm.warc.archive import read_archive, write_archive
-from metricmill.storage.workspace import scratch_folder
+from metricmill.llm.whitening.transform import Whitening, fit_whitening, identity_error, whiten
+from metricmill.operators.reshape import stack_labelled
+from metricmill.storage.workspace import materialize, scratch_folder
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,5 +97,64 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding, as offset fixed-point numbers, along its eight leading whitened components.
+
+    ``deviation`` is its squared distance from the mean times n², or null if that exceeds 64 bits.
+    An entry that doubles cannot hold as such a whole number counts as not finite.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        return F.when(F.abs(entry) < 2.0**42, F.floor(entry.cast("double") * 1024) + 100_000)
+
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", fixed_point).alias("embedding")
+    )
+    model = fit_whitening(vectors, components=8)
+    whitened = materialize(
+        whiten(vectors, model)
+        .where("whitened IS NOT NULL")
+        .select("vec_id", _deviation(model).alias("deviation"), "whitened")
+    )
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.size).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened, model)).alias("identity_error"),
+    )
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, its five largest inner products with others."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return top_inner_products(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source: how far it is from each other source, and its telling terms."""
+    audit = audit_sources(read_corpus_table(spark, data_dir, "documents"))
+    parts = {
+        "pair": audit.pairs.withColumnRenamed("other_source", "item"),
+        "term": audit.terms.withColumnRenamed("term", "item"),
+    }
+    return stack_labelled("part", parts).select(
+        "lang", "source", "part", "item", F.col("divergence").alias("value"), "rank"
+    )
+
+
+def _deviation(model: Whitening) -> Column:
+    def square(entry: Column, total: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(entry, F.lit(model.size)), total)
+        return F.try_multiply(gap, gap)
+
+    # Beyond this a sum of doubles may have been rounded.
+    totals = [int(total) if abs(total) < 2**53 else None for total in model.total]
+    squares = F.zip_with("embedding", F.lit(totals).cast("array<long>"), square)
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: F.try_add(a, b))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -2,6 +2,7 @@
 
 _SPACED_WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _PLAIN_WORDS = r"regexp_extract_all({}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_LETTER_WORDS = r"regexp_extract_all({}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')"
 _TEXT = "coalesce(text, '')"
 _LOWERED = f"translate({_TEXT}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -125,3 +126,63 @@ SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 """
+
+_USABLE_EMBEDDINGS = """(
+    SELECT * FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+)"""
+
+EMBEDDING_DEVIATIONS = f"""
+WITH entries AS (
+    SELECT vec_id, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT + 100000 AS x,
+           generate_subscripts(embedding, 1) AS dimension
+    FROM {_USABLE_EMBEDDINGS}
+), gaps AS (
+    SELECT vec_id, count(*) OVER same AS n, n * x - sum(x) OVER same AS gap
+    FROM entries WINDOW same AS (PARTITION BY dimension)
+)
+SELECT vec_id, n, sum(gap * gap)::BIGINT AS deviation FROM gaps GROUP BY ALL
+"""
+
+BEST_MATCHES = f"""
+WITH points AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS point FROM {_USABLE_EMBEDDINGS}
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.point, c.point)::BIGINT AS score
+    FROM points q JOIN points c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
+
+SOURCE_DIVERGENCE = f"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           {_LETTER_WORDS.format(_LOWERED)} AS words
+    FROM documents
+), uses AS (SELECT doc_id, lang, source, unnest(words) AS term FROM texts),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+kept AS (
+    SELECT lang, term,
+           1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc_id) >= 3
+), shares AS (
+    SELECT lang, source, term, q, count(doc_id) AS n,
+           1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term, q
+), priced AS (
+    SELECT s.lang, s.source, 'pair' AS part, o.source AS item,
+           coalesce(sum((a.p - b.p) * (a.p - b.p) // b.p), 0) AS value
+    FROM sources s JOIN sources o ON s.lang = o.lang AND s.source <> o.source
+    LEFT JOIN (shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term)
+      ON a.lang = s.lang AND a.source = s.source AND b.source = o.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM priced QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All of their words and sentences are made up."""
 
+import math
 import random
 import re
 
@@ -18,6 +19,8 @@ SYLLABLES = {
 
 ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "one", "é\u00a0ß \u2003 😀", "a\x00b c", "\n\nx\n\nx\n"]
 
+ODD_VECTORS = [None, [None, 1.0, 2.0], [math.nan, 1.0, 2.0], [1.0, -math.inf, 2.0]]
+
 
 def words(rng: random.Random, count: int, lang: str = "aa") -> list[str]:
     return ["".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(count)]
@@ -61,6 +64,10 @@ def pages(spark: SparkSession, rows) -> DataFrame:
     return literal_rows(spark, rows, "page_id long, url string, html string").repartition(3)
 
 
+def embeddings(spark: SparkSession, rows, parts: int = 3) -> DataFrame:
+    return literal_rows(spark, rows, "vec_id long, embedding array<double>").repartition(parts)
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns that hold ``'mine'`` under names that an operator uses for itself."""
     taken = ("row", "doc", "variant", "count", "_salt", "with.dot", *names)

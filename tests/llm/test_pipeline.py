@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from metricmill.llm import queries
 from metricmill.operators.reshape import literal_rows
-from tests.llm.corpus import ODD_TEXTS, documents, pages, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, embeddings, pages, prose, with_clashes
 
 
 def write_tables(spark, folder, rows, items):
@@ -17,6 +17,7 @@ def write_tables(spark, folder, rows, items):
     benchmark = literal_rows(spark, items, "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     pages(spark, []).write.parquet(f"{folder}/pages.parquet")
+    embeddings(spark, []).write.parquet(f"{folder}/embeddings.parquet")
     return str(folder)
 
 
@@ -71,6 +72,9 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, output):
         queries.similar_documents,
         queries.document_languages,
         queries.benchmark_overlap,
+        queries.whitened_embeddings,
+        queries.best_matches,
+        queries.source_divergence,
         corpus_pipeline.run,
     ],
 )
