@@ -4,12 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import sums
 from metricmill.llm.common.arrays import changes, owners, runs
-from metricmill.llm.common.batches import columns, text_slices
+from metricmill.llm.common.batches import CHUNK_BYTES, columns, slices_by_weight
 from metricmill.llm.common.words import ALPHABETIC, Words, utf8
 
 GROUP = ["lang", "source"]
@@ -17,9 +18,6 @@ GROUP = ["lang", "source"]
 # No real term is empty. Every group gets this one, uncounted, so that it occurs even without words.
 BLANK = ""
 
-# A task adds up its counts and hands them on whenever they take this much memory.
-HELD_BYTES = 32 << 20
-
 COUNT_SCHEMA = "lang string, source string, term string, count long, documents long"
 
 
@@ -32,18 +30,13 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+    """Only one chunk is held at a time. Spark, which can spill, adds up the chunks of a task."""
     for batch in batches:
         # A chunk that holds few groups repeats their terms more, and so shrinks more.
-        grouped = batch.sort_by([(name, "ascending") for name in GROUP])
-        for part in text_slices(grouped["text"]):
-            held.append(_count_chunk(grouped[part]))
-            size += held[-1].nbytes
-            if size >= HELD_BYTES:
-                yield from _added_up(held)
-                held, size = [], 0
-    if held:
-        yield from _added_up(held)
+        order = pc.sort_indices(batch, [(name, "ascending") for name in GROUP]).to_numpy()
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        for part in slices_by_weight(sizes[order], CHUNK_BYTES):
+            yield _count_chunk(batch.take(order[part]))
 
 
 def _count_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -66,10 +59,3 @@ def _count_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
             "documents": np.append(holders, blanks),
         }
     )
-
-
-def _added_up(chunks: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-    groups = pa.Table.from_batches(chunks).group_by([*GROUP, "term"], use_threads=False)
-    totals = groups.aggregate([("count", "sum"), ("documents", "sum")])
-    names = {"count_sum": "count", "documents_sum": "documents"}
-    return totals.rename_columns(names).select(chunks[0].schema.names).to_batches(1 << 16)

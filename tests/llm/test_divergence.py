@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from metricmill.llm import sql
-from metricmill.llm.divergence import audit, counts
+from metricmill.llm.divergence import audit
 from metricmill.llm.divergence.audit import audit_sources
 from metricmill.llm.divergence.quadtree import QuadTree, facing_leaves, price_row_pairs
 from metricmill.llm.queries import source_divergence
@@ -108,8 +108,7 @@ def test_the_audit_equals_brute_force_on_odd_rows(spark, corpus):
     assert tables_of(audit_sources(docs, top_terms=15)) == brute_force(corpus, 15)
 
 
-def test_small_tiles_and_salted_joins_change_nothing(spark, corpus, as_if_large, monkeypatch):
-    monkeypatch.setattr(counts, "HELD_BYTES", 1)
+def test_small_tiles_and_salted_joins_change_nothing(spark, corpus, as_if_large):
     found = audit_sources(documents(spark, corpus), top_terms=15, band_sources=3, strip_terms=50)
     assert tables_of(found) == brute_force(corpus, 15)
 
