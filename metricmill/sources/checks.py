@@ -1,17 +1,28 @@
-"""Comparing the columns that an input really has with the declared ones."""
+"""Comparing the columns that an input really has with the declared ones.
 
-from collections.abc import Iterator, Mapping
+Files are opened by Spark's own reader alone, so every path that Spark can read can be checked.
+"""
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+import re
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from metricmill.errors import SchemaError
 from metricmill.sources.schemas import LOG_TABLES, Table
-from metricmill.sources.tables import read_logs
+from metricmill.sources.tables import read_logs, read_table
+
+# For each type in the logs, a value that lies outside the range of nearly any real file.
+MARKERS = {
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "string": "'\U0010ffff'",
+    "timestamp": "TIMESTAMP '9999-01-01 00:00:00Z'",
+}
 
 
 def check_columns(actual: Mapping[str, str], table: Table, origin: str) -> None:
@@ -27,38 +38,56 @@ def check_columns(actual: Mapping[str, str], table: Table, origin: str) -> None:
         raise SchemaError(f"{table.name} in {origin}: {'; '.join(problems)}")
 
 
-def file_schemas(spark: SparkSession, path: str) -> DataFrame:
-    """Each distinct list of ``columns`` among a table's files, with the first ``file`` that has it.
+def read_checked_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Like ``read_logs``, for files of unknown origin: a bad one is named with its column.
 
-    The executors read every file's footer, through PyArrow's file systems.
+    Merging all footers shows a mistyped column, but not one that only some files lack, which would
+    read as nulls. Those files are sought separately.
     """
+    for table in LOG_TABLES.values():
+        if not _merge_into(spark, [table.path(data_dir)], table):
+            _find_bad_file(spark, sorted(read_table(spark, data_dir, table).inputFiles()), table)
+        for (file,) in _files_with_gaps(spark, data_dir, table).toLocalIterator():
+            _find_bad_file(spark, [file], table)
+    return read_logs(spark, data_dir)
 
-    def describe(uri: str) -> dict:
-        file_system, location = FileSystem.from_uri(uri)
-        columns = []
-        for field in pq.read_schema(location, filesystem=file_system):
-            # Spark's legacy INT96 instants come back as nanoseconds without a time zone.
-            kind = from_arrow_type(field.type, field.type != pa.timestamp("ns"))
-            columns.append({"name": field.name, "type": kind.simpleString()})
-        return {"file": uri, "columns": columns}
 
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([describe(uri) for uri in batch[0].to_pylist()])
+def _merge_into(spark: SparkSession, paths: Sequence[str], table: Table) -> bool:
+    """Whether the files' schemas, read on the executors, together have the declared columns."""
+    try:
+        merged = spark.read.parquet(*paths, mergeSchema=True)
+    except (PySparkException, Py4JJavaError):
+        return False
+    return table.types.items() <= set(merged.dtypes)
 
-    files = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
-    schema = "file string, columns array<struct<name: string, type: string>>"
-    described = files.mapInArrow(read_footers, schema)
-    return described.groupBy("columns").agg(F.min("file").alias("file"))
 
+def _find_bad_file(spark: SparkSession, files: Sequence[str], table: Table) -> None:
+    """Halve the files until one is left. If that cannot be read at all, Spark's error says why."""
+    if len(files) == 1:
+        check_columns(dict(spark.read.parquet(_as_path(*files)).dtypes), table, unquote(*files))
+    elif files:
+        for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+            if not _merge_into(spark, list(map(_as_path, half)), table):
+                _find_bad_file(spark, half, table)
 
-def read_checked_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Like ``read_logs``, for files of unknown origin.
 
-    A declared schema would read a column that one file lacks as nulls, and so would a merged one.
-    Each file's own schema is therefore checked first.
+def _files_with_gaps(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The files that may lack a column, found by reading a marker in place of any missing one.
+
+    The search for the markers is pushed down, so the statistics of a sound file rule it out unread.
     """
-    for table in LOG_TABLES.values():
-        for columns, file in file_schemas(spark, table.path(data_dir)).collect():
-            check_columns(dict(columns), table, file)
-    return read_logs(spark, data_dir)
+    markers = {name: MARKERS[kind] for name, kind in table.types.items()}
+    schema = StructType(
+        [
+            StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": markers[field.name]})
+            for field in StructType.fromDDL(table.ddl)
+        ]
+    )
+    rows = spark.read.schema(schema).parquet(table.path(data_dir))
+    marked = rows.where(" OR ".join(f"{name} = {marker}" for name, marker in markers.items()))
+    return marked.select("_metadata.file_path").distinct()
+
+
+def _as_path(uri: str) -> str:
+    """The path pattern that matches only this file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -27,3 +27,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
+def data_files(spark: SparkSession, path: str) -> set[str]:
+    """``list_names`` without the markers and unfinished output that Spark's readers skip."""
+    return {name for name in list_names(spark, path) if not name.startswith(("_", "."))}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, which must be free, on the same file system."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")

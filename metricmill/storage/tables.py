@@ -151,36 +151,6 @@ class UpsertTable:
         return ranked.where("_age = 1").drop("_age", "batch")
 
 
-@dataclass(frozen=True)
-class PartialsTable:
-    """What each batch of a stream contributed to each ``event_date``; totals are rebuilt from it.
-
-    A batch is one folder, so a replayed batch replaces itself. The folders are filed under the
-    latest date they hold, so reading recent dates never lists the batches of earlier days.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def add(self, partials: DataFrame, batch_id: int) -> set[date]:
-        """Store a batch's partial aggregates and return the dates they touch."""
-        with cached(partials) as rows:
-            dates = set(rows_per_date(rows))
-            if dates:
-                labels = {"through": F.lit(max(dates)), "batch": F.lit(batch_id)}
-                replace_partitions(rows.withColumns(labels), self.path, *labels)
-        return dates
-
-    def read(self, since: date | None = None) -> DataFrame:
-        """All batches' partials of the dates from ``since`` on, with their ``batch``."""
-        stored = map(date.fromisoformat, partition_values(self.spark, self.path, "through"))
-        folders = [f"through={day}" for day in stored if since is None or day >= since]
-        schema = f"{self.schema}, batch bigint"
-        rows = read_folders(self.spark, schema, self.path, folders).drop("through")
-        return rows.where(F.col("event_date") >= since) if since else rows
-
-
 @dataclass(frozen=True)
 class MergedTable:
     """Totals per ``event_date`` into which each batch of a stream is merged.

@@ -1,7 +1,10 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
+from dataclasses import dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +14,46 @@ from metricmill.sources.tables import stream_logs
 
 BYTES_PER_BATCH = 16 << 30
 
+# The number under which ``finish`` stores what was still open; it follows that of any real batch.
+FINAL_BATCH = 2**62
+
+
+@dataclass(frozen=True)
+class RunningJob:
+    """The streaming queries of a started job, handled like a single one."""
+
+    queries: list[StreamingQuery]
+
+    @classmethod
+    def of(cls, starting: Iterable[StreamingQuery]) -> Self:
+        """Start all the queries, or leave none running."""
+        queries = []
+        with ExitStack() as on_failure:
+            for query in starting:
+                on_failure.callback(query.stop)
+                queries.append(query)
+            on_failure.pop_all()
+        return cls(queries)
+
+    def awaitTermination(self) -> None:
+        """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+        try:
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            self.stop()
+
+    def processAllAvailable(self) -> None:
+        """Wait until all that has landed so far is stored."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop all queries; the next start resumes them."""
+        for query in self.queries:
+            query.stop()
+
 
 class StreamingJob(ABC):
     """Reads logs as file streams and keeps its tables below ``output`` up to date.
@@ -25,9 +68,13 @@ class StreamingJob(ABC):
     # Whether the result depends on the files landing in order of ``loaded_at``.
     needs_arrival_order: ClassVar[bool] = False
 
+    # Whether an aggregation passes on a group at every ``update``, or once it expires (``append``).
+    output_mode: ClassVar[str] = "update"
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
+        self.checkpoint = f"{output}/checkpoint"
 
     def transform(self, events: DataFrame) -> DataFrame:
         """The streaming plan, over the job's ``columns`` of its ``logs``."""
@@ -46,7 +93,7 @@ class StreamingJob(ABC):
 
     def start(
         self, data_dir: str, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
-    ) -> StreamingQuery:
+    ) -> RunningJob:
         """Start on the files in ``data_dir``, or resume where the last run stopped.
 
         With an interval such as ``'1 minute'`` in ``every`` the query keeps running. Without one
@@ -56,14 +103,23 @@ class StreamingJob(ABC):
         events = stream_logs(self.spark, data_dir, self.logs, self.columns, bytes_per_batch)
         return self.consume(events, every)
 
-    def consume(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
+    def consume(self, events: DataFrame, every: str | None = None) -> RunningJob:
         """Like ``start``, on any stream of the job's ``columns`` and each row's ``log``."""
+        return RunningJob([self._query(events, self.store, every)])
+
+    def _query(
+        self,
+        events: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        every: str | None,
+        name: str = "",
+    ) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(events)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.store)
-            .option("checkpointLocation", f"{self.output}/checkpoint")
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(store)
+            .option("checkpointLocation", f"{self.checkpoint}/{name}")
             .trigger(**trigger)
             .start()
         )

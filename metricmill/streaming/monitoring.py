@@ -1,155 +1,92 @@
 """Live quarter-hour metrics and alerts.
 
-A row's own ``loaded_at`` decides whether it is in time, and arrivals close the quarters. An
-event-time watermark would move with the batch boundaries and could be dragged ahead by one fast
-device clock; this way neither changes the result.
+A row's own ``loaded_at`` decides whether it is in time, and arrivals close the quarters, so neither
+the batch boundaries nor a fast device clock change the result.
 """
 
-import operator
 from datetime import timedelta
-from functools import reduce
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricmill.functions.numeric import sums
-from metricmill.functions.times import quarter_end, utc_date
+from metricmill.concurrency import run_together
+from metricmill.functions.times import next_day_at, quarter_end
 from metricmill.operators.bands import STANDARD_RULE, BandRule
-from metricmill.operators.ranking import top_k
 from metricmill.operators.reshape import stack
 from metricmill.plans.monitoring.alerts import ALERT_COLUMNS, judge, with_message
-from metricmill.plans.monitoring.metrics import (
-    COUNTERS,
-    QUARTER_KEY,
-    metric_series,
-    quarter_totals,
-    user_quarters,
-)
+from metricmill.plans.monitoring.metrics import metric_series
 from metricmill.storage.outbox import MESSAGE_SCHEMA, Outbox
-from metricmill.storage.tables import PartialsTable, UpsertTable
-from metricmill.storage.workspace import cached, materialize
-from metricmill.streaming.job import StreamingJob
+from metricmill.storage.tables import UpsertTable
+from metricmill.storage.workspace import materialize
+from metricmill.streaming.job import FINAL_BATCH
+from metricmill.streaming.quarters import TOTALS_SCHEMA, QuarterStream
 
-MONITORED_COLUMNS = ("user_id", "receiver_id", "time", "action", "loaded_at")
-
-# The number under which the last open quarters are closed; it follows that of any real batch.
-FINAL_BATCH = 2**62
-
-QUARTER_SCHEMA = "log string, ts timestamp, views bigint, likes bigint, messages bigint"
-USER_QUARTER_SCHEMA = f"{QUARTER_SCHEMA}, user_id bigint, event_date date"
 SERIES_SCHEMA = "metric string, ts timestamp, value double"
 ALERT_SCHEMA = f"{MESSAGE_SCHEMA}, {SERIES_SCHEMA}, low double, up double, deviation_pct double"
 
 
-class MetricsStream(StreamingJob):
+class MetricsStream(QuarterStream):
     """The six metrics, exact, with each quarter hour revised until the next day ends."""
 
-    columns = MONITORED_COLUMNS
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
-        self.partials = PartialsTable(spark, f"{output}/partials", USER_QUARTER_SCHEMA)
-        self.metrics = UpsertTable(spark, f"{output}/metrics", SERIES_SCHEMA, ["metric", "ts"])
-
-    def transform(self, events: DataFrame) -> DataFrame:
-        in_time = F.datediff(utc_date("loaded_at"), utc_date()) <= 1
-        return events.where(in_time)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        users = user_quarters(batch).withColumn("event_date", utc_date("ts"))
-        if dates := self.partials.add(users, batch_id):
-            recent = self.partials.read(min(dates))
-            touched = recent.where(F.col("batch") == batch_id).select(*QUARTER_KEY).distinct()
-            # At most 96 rows per log and date.
-            revised = recent.join(F.broadcast(touched), list(QUARTER_KEY), "left_semi")
-            self.metrics.upsert(metric_series(_totals_of_partials(revised)), batch_id)
+    def deadline(self, time: str) -> Column:
+        return next_day_at(24, time)
 
     def result(self) -> DataFrame:
-        return self.metrics.read()
+        return metric_series(stack(*map(self.totals, self.logs)))
 
 
-class ClosingStream(StreamingJob):
-    """Totals each quarter hour once, on the rows loaded before its end plus a ``grace``.
+class ClosingStream(QuarterStream):
+    """Settles each quarter hour once, on the rows loaded before its end plus a ``grace``.
 
-    A log's quarter closes when a row of that log arrives after this deadline, in time for a later
-    quarter. Closed quarters become the ``history`` and are never opened again.
+    A log's quarter closes when a row of that log arrives after this deadline. Closed quarters
+    become the log's ``history`` and are never opened again.
     """
 
-    columns = MONITORED_COLUMNS
-    needs_arrival_order = True
-
     def __init__(
         self, spark: SparkSession, output: str, grace: timedelta, lookback: int = 1
     ) -> None:
         super().__init__(spark, output)
         self.grace = grace
         self.lookback = lookback
-        self.partials = PartialsTable(
-            spark, f"{output}/partials", f"{USER_QUARTER_SCHEMA}, loaded_at timestamp"
-        )
-        self.history = UpsertTable(
-            spark, f"{output}/history", f"{QUARTER_SCHEMA}, users bigint", QUARTER_KEY
-        )
+        self.history = {
+            log: UpsertTable(spark, f"{output}/history/{log}", TOTALS_SCHEMA, ["ts"])
+            for log in self.logs
+        }
 
     def deadline(self, time: str) -> Column:
-        """The first instant at which a row is too late for the quarter that holds ``time``."""
         grace = int(self.grace.total_seconds())
         return F.timestamp_seconds(F.unix_seconds(quarter_end(time)) + grace)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        in_time = batch.where(F.col("loaded_at") < self.deadline("time"))
-        users = user_quarters(in_time, F.max("loaded_at").alias("loaded_at"))
-        if dates := self.partials.add(users.withColumn("event_date", utc_date("ts")), batch_id):
-            added = self.partials.read(min(dates)).where(F.col("batch") == batch_id)
-            clocks = added.groupBy("log").agg(F.max("loaded_at").alias("now")).toArrow()
-            due = (
-                (F.col("log") == clock["log"]) & (self.deadline("ts") <= clock["now"])
-                for clock in clocks.to_pylist()
-            )
-            self._close(reduce(operator.or_, due), batch_id)
+    def after_batch(self, log: str, now: Column, batch_id: int) -> None:
+        self._close(log, self.deadline("ts") <= now, batch_id)
 
     def finish(self) -> None:
-        self._close(F.lit(True), FINAL_BATCH)
+        closings = (partial(self._close, log, F.lit(True), FINAL_BATCH) for log in self.logs)
+        run_together(self.spark, closings)
 
     def after_closing(self, closed: DataFrame, before: DataFrame) -> None:
-        """Act on the totals of newly closed quarters and of each log's ``lookback`` before them."""
+        """Act on the totals of a log's newly closed quarters and of the ``lookback`` before them."""
 
-    def _close(self, is_due: Column, batch_id: int) -> None:
-        earlier = self.history.read(before_batch=batch_id)
-        latest = top_k(earlier, ["log"], [F.desc("ts")], self.lookback).toArrow()
-        last_closed = {row["log"]: row["ts"] for row in latest.to_pylist() if row["place"] == 1}
-        for log, ts in last_closed.items():
-            is_due &= (F.col("log") != log) | (F.col("ts") > ts)
-        since = min(last_closed.values()).date() if len(last_closed) == len(self.logs) else None
-        closed = materialize(_totals_of_partials(self.partials.read(since).where(is_due)))
-        self.history.upsert(closed, batch_id)
-        self.after_closing(closed, self.spark.createDataFrame(latest).drop("place"))
+    def _close(self, log: str, is_due: Column, batch_id: int) -> None:
+        earlier = self.history[log].read(before_batch=batch_id)
+        latest = earlier.orderBy(F.desc("ts")).limit(self.lookback).toArrow()
+        if len(latest):
+            is_due &= F.col("ts") > latest["ts"][0].as_py()
+        closed = materialize(self.totals(log).where(is_due))
+        self.history[log].upsert(closed, batch_id)
+        self.after_closing(closed, self.spark.createDataFrame(latest))
 
 
 class SettledMetricsStream(ClosingStream):
-    """The six metrics, each quarter hour written once, when its late rows have had time to come.
-
-    Rows that come later still cannot change a metric, and are counted in ``missed_rows``.
-    """
+    """The six metrics, each quarter hour written once, when its late rows have had time to come."""
 
     def __init__(self, spark: SparkSession, output: str, grace: timedelta = timedelta(5)) -> None:
         super().__init__(spark, output, grace)
-        schema = "log string, event_date date, num_rows bigint"
-        self.missed = PartialsTable(spark, f"{output}/missed", schema)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            too_late = batch.where(F.col("loaded_at") >= self.deadline("time"))
-            days = too_late.groupBy("log", utc_date().alias("event_date"))
-            self.missed.add(days.agg(F.count("*").alias("num_rows")), batch_id)
-            super().store(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return metric_series(self.history.read())
-
-    def missed_rows(self) -> DataFrame:
-        """Per log and event date, the ``num_rows`` that came after their quarter's deadline."""
-        return self.missed.read().groupBy("log", "event_date").agg(*sums("num_rows"))
+        return metric_series(stack(*(table.read() for table in self.history.values())))
 
 
 class AlertStream(ClosingStream):
@@ -166,16 +103,14 @@ class AlertStream(ClosingStream):
         self.rule = rule
         self.dashboard_link = dashboard_link
         self.outbox = Outbox(spark, f"{output}/outbox", ALERT_SCHEMA)
+        # Two appends to one folder at the same time would share its staging area.
+        self._posting = Lock()
 
     def after_closing(self, closed: DataFrame, before: DataFrame) -> None:
         series = metric_series(stack(before, closed.withColumn("is_new", F.lit(True))), "is_new")
         alerts = judge(series, self.rule).where("is_new AND is_alert")
-        self.outbox.post(with_message(alerts, self.dashboard_link))
+        with self._posting:
+            self.outbox.post(with_message(alerts, self.dashboard_link))
 
     def result(self) -> DataFrame:
         return self.outbox.read().select(*ALERT_COLUMNS)
-
-
-def _totals_of_partials(partials: DataFrame) -> DataFrame:
-    """``quarter_totals`` over several batches."""
-    return quarter_totals(partials.groupBy(*QUARTER_KEY, "user_id").agg(*sums(*COUNTERS)))

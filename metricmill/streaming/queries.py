@@ -10,6 +10,7 @@ from metricmill.streaming.experiments import ExperimentStream
 from metricmill.streaming.mart import MartStream
 from metricmill.streaming.monitoring import AlertStream, MetricsStream, SettledMetricsStream
 from metricmill.streaming.replay import replay
+from metricmill.streaming.replies import ReplyStream
 
 
 def stream_metrics_15m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +48,15 @@ def stream_user_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live estimate of daily active users for each service and the whole app."""
     return replay(ActiveUsersStream(spark, scratch_folder(spark, "live-audience")), data_dir)
+
+
+def stream_reply_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each quarter hour's messages are answered within an hour, and how fast."""
+    return replay(ReplyStream(spark, scratch_folder(spark, "live-replies")), data_dir)
+
+
+def stream_missed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log and date, the rows that came after the live metrics had forgotten their quarter."""
+    job = MetricsStream(spark, scratch_folder(spark, "live-metrics"))
+    replay(job, data_dir)
+    return job.missed_rows()

@@ -1,21 +1,82 @@
-"""Backtest a streaming job by running it, in several batches, over stored logs."""
+"""Backtest a streaming job by running it, in several batches, over stored logs.
 
+Spark's file stream takes whole files in the order in which they appear. So the job's columns of the
+logs are copied once into spans of ``loaded_at``, and these are let into a landing folder one after
+another. However the stored files are cut or ordered, the job sees bounded batches in order of
+arrival. What has landed and the job's checkpoint together say where a stopped replay goes on.
+"""
+
+import math
+import uuid
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from metricmill.sources.stored_logs import stream_stored_logs
+from metricmill.functions.numeric import total
+from metricmill.operators.reshape import stack_labelled
+from metricmill.sources.schemas import LOG_TABLES
+from metricmill.sources.tables import log_columns_ddl, read_table
 from metricmill.storage import files
+from metricmill.storage.tables import partition_values
 from metricmill.streaming.job import BYTES_PER_BATCH, StreamingJob
 
+# However small the logs are, a job has to carry its state from batch to batch.
+FEWEST_BATCHES = 3
+
+# Marks a copy that was written to its end.
+COMPLETE = "_complete"
+
 
 def replay(job: StreamingJob, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """Run a new job over the whole logs, in order of arrival, and return its final result."""
-    if "checkpoint" in files.list_names(job.spark, job.output):
-        raise ValueError(f"{job.output} belongs to a stream that has already run")
-    events = stream_stored_logs(job.spark, data_dir, job.logs, job.columns, bytes_per_batch)
-    query = job.consume(events, every="0 seconds")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    """Run the job over the whole logs, or resume such a run, and return its final result.
+
+    A resumed run keeps the rows and batches that it began with.
+    """
+    spark, landing = job.spark, f"{job.output}/landing"
+    copy = _earlier_copy(job) or _copy_in_spans(job, data_dir, bytes_per_batch)
+    files.make_folder(spark, landing)
+    reader = spark.readStream.schema(f"{log_columns_ddl(job.columns)}, log string")
+    events = reader.parquet(landing, recursiveFileLookup=True)
+
+    begun = max(map(int, files.list_names(spark, landing)), default=0)
+    for span in sorted(map(int, partition_values(spark, copy, "span"))):
+        if span >= begun:
+            waiting, landed = f"{copy}/span={span}", f"{landing}/{span}"
+            files.make_folder(spark, landed)
+            for name in files.data_files(spark, waiting) - files.data_files(spark, landed):
+                files.move(spark, f"{waiting}/{name}", f"{landed}/{name}")
+            job.consume(events).awaitTermination()
     job.finish()
     return job.result()
+
+
+def _earlier_copy(job: StreamingJob) -> str | None:
+    for name in files.list_names(job.spark, f"{job.output}/copies"):
+        if COMPLETE in files.list_names(job.spark, f"{job.output}/copies/{name}"):
+            return f"{job.output}/copies/{name}"
+    if "checkpoint" in files.list_names(job.spark, job.output):
+        raise ValueError(f"{job.output} belongs to a live stream that has already run")
+    return None
+
+
+def _copy_in_spans(job: StreamingJob, data_dir: str, bytes_per_batch: int) -> str:
+    """Spans of about equally many rows, one for each ``bytes_per_batch`` of the logs' files."""
+    spark, tables = job.spark, {log: LOG_TABLES[log] for log in job.logs}
+    paths = [table.path(data_dir) for table in tables.values()]
+    listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    spans = max(FEWEST_BATCHES, math.ceil(listing.agg(total("length")).first()[0] / bytes_per_batch))
+
+    logs = {log: read_table(spark, data_dir, table) for log, table in tables.items()}
+    arrival = F.coalesce(F.unix_micros("loaded_at"), F.lit(0)).cast("double").alias("arrival")
+    rows = stack_labelled("log", logs).select(*job.columns, "log", arrival)
+    shares = [number / spans for number in range(1, spans)]
+    cuts = rows.agg(F.percentile_approx("arrival", shares, 10 * spans)).first()[0] or [0.0]
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    placed = Bucketizer(splits=splits, inputCol="arrival", outputCol="span").transform(rows)
+
+    copy = f"{job.output}/copies/{uuid.uuid4().hex}"
+    numbered = placed.withColumn("span", F.col("span").cast("int")).drop("arrival")
+    numbered.hint("rebalance", "span").write.parquet(copy, partitionBy="span")
+    files.make_folder(spark, f"{copy}/{COMPLETE}")
+    return copy

@@ -5,9 +5,9 @@ from metricmill.plans.mart.sql import DAILY_MART_BACKFILL
 from metricmill.plans.monitoring.sql import bands_of, series_of
 
 _BOTH_LOGS = """(
-    SELECT 'feed' AS log, user_id, time, source FROM feed_actions
+    SELECT 'feed' AS log, user_id, time, source, loaded_at FROM feed_actions
     UNION ALL
-    SELECT 'message', user_id, time, source FROM message_actions
+    SELECT 'message', user_id, time, source, loaded_at FROM message_actions
 )"""
 
 _QUARTER_END = "time_bucket(INTERVAL 15 MINUTE, time) + INTERVAL 15 MINUTE"
@@ -39,3 +39,25 @@ SELECT time::DATE AS date, coalesce(log, 'app') AS service, count(*) AS num_acti
        count(DISTINCT user_id) AS active_users
 FROM {_BOTH_LOGS} GROUP BY date, ROLLUP (log)
 """
+
+STREAM_MISSED_ROWS = f"""
+SELECT log, time::DATE AS event_date, count(*) AS num_rows
+FROM {_BOTH_LOGS} WHERE loaded_at::DATE - time::DATE > 1 GROUP BY ALL
+"""
+
+STREAM_REPLY_MONITOR = """
+WITH sent AS (
+    SELECT DISTINCT user_id, receiver_id, time::TIMESTAMP AS time FROM message_actions
+    WHERE receiver_id > 0 AND receiver_id <> user_id
+      AND abs(epoch_us(loaded_at) - epoch_us(time)) <= 3600000000
+), waits AS (
+    SELECT m.time, (epoch_us(min(a.time)) - epoch_us(m.time)) / 1e6 AS wait
+    FROM sent m LEFT JOIN sent a
+      ON a.user_id = m.receiver_id AND a.receiver_id = m.user_id
+     AND a.time > m.time AND a.time <= m.time + INTERVAL 1 HOUR
+    GROUP BY m.user_id, m.receiver_id, m.time
+)
+SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(*) AS messages, count(wait) AS answered,
+       avg(wait) AS mean_wait_seconds
+FROM waits GROUP BY ts
+"""

@@ -88,6 +88,14 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def mounted(spark, tmp_path_factory):
+    """Turns a test's local path into one that only Hadoop's file systems can open."""
+    root = tmp_path_factory.getbasetemp()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./data", root.as_uri())
+    return lambda path: f"viewfs://tests/data/{os.path.relpath(path, root)}"
+
+
 @pytest.fixture
 def output(tmp_path):
     """A place that no job has written to."""

@@ -13,6 +13,7 @@ from metricmill.operators.reshape import stack
 from metricmill.plans.logs.load import store_logs
 from metricmill.plans.mart.queries import daily_mart_load
 from metricmill.plans.mart.sql import DAILY_MART_LOAD
+from metricmill.sources.checks import MARKERS, read_checked_logs
 from metricmill.sources.database import read_database_log
 from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.sources.tables import read_feed, read_logs
@@ -49,6 +50,27 @@ def test_one_bad_file_among_good_ones_is_named(spark, tmp_path, output, column,
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize("column", ["user_id", "time", "age"])
+def test_a_column_of_any_type_is_missed_in_a_file_of_any_name(spark, tmp_path, column):
+    rows = [event(1, "2023-03-01")]
+    for table in (FEED, MESSAGES):
+        write_part(tmp_path, table, rows)
+    broken = arrow_table(FEED, rows).drop_columns(column)
+    pq.write_table(broken, Path(FEED.path(tmp_path), "50% [retry].parquet"))
+    with pytest.raises(SchemaError, match=rf"50% \[retry\].parquet: column {column} is missing"):
+        read_checked_logs(spark, str(tmp_path))
+
+
+def test_empty_columns_marker_values_and_extra_columns_are_no_fault(spark, tmp_path):
+    write_part(tmp_path, MESSAGES, [])
+    write_part(tmp_path, FEED, [])
+    rows = arrow_table(FEED, [event(1, "2023-03-01", None, age=int(MARKERS["int"]))])
+    for name, note in (("a", 1), ("b", "text")):
+        extended = rows.append_column("note", pa.array([note]))
+        pq.write_table(extended, Path(FEED.path(tmp_path), f"{name}.parquet"))
+    assert read_checked_logs(spark, str(tmp_path))[0].count() == 2
+
+
 def test_the_store_holds_every_row_once_and_can_stand_in_for_the_logs(spark, awkward_dir, output):
     first, second = (rows_of(commands.load_logs(spark, awkward_dir, output)) for _ in range(2))
     assert_same_rows(first, second)

@@ -1,13 +1,12 @@
 """Stored tables and the shared folder."""
 
 from collections import Counter
-from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
 from metricmill.operators.reshape import literal_rows
-from metricmill.storage.tables import PartialsTable, UpsertTable, publish
+from metricmill.storage.tables import UpsertTable, publish
 from metricmill.storage.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.compare import stored_rows
 
@@ -25,16 +24,6 @@ def test_upserts_survive_replayed_batches_and_snapshots(spark, output):
     assert opened == {("snapshots", "batch=5"), ("changes", "batch=6")}
 
 
-def test_recent_partials_are_read_without_opening_old_batches(spark, output):
-    table = PartialsTable(spark, output, "event_date date")
-    for batch, days in ((0, [1]), (1, [1, 3]), (1, [1, 3]), (2, []), (3, [2])):
-        dates = {date(2023, 3, day) for day in days}
-        assert table.add(literal_rows(spark, zip(dates), table.schema), batch) == dates
-    recent = table.read(since=date(2023, 3, 2))
-    assert sorted((day.day, batch) for day, batch in recent.collect()) == [(2, 3), (3, 1)]
-    assert not any("batch=0" in path for path in recent.inputFiles())
-
-
 def test_publishing_a_run_again_replaces_only_that_run(spark, output):
     for run, value in (("a", 1), ("b", 2), ("a", 3)):
         publish(output, run, {"chart": literal_rows(spark, [[value]], "value int")})

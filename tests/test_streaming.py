@@ -17,6 +17,7 @@ from metricmill.streaming.mart import MartStream
 from metricmill.streaming.monitoring import AlertStream, MetricsStream, SettledMetricsStream
 from metricmill.streaming.queries import stream_settled_metrics
 from metricmill.streaming.replay import replay
+from metricmill.streaming.replies import ReplyStream
 from tests.compare import assert_matches_sql, rows_of, stored_rows
 from tests.tables import at, event, frame, message, write_part
 
@@ -51,6 +52,7 @@ def views_by_minute(job):
         pytest.param(MetricsStream, sql.STREAM_METRICS_15M, id="metrics"),
         pytest.param(SettledMetricsStream, sql.STREAM_SETTLED_METRICS, id="settled metrics"),
         pytest.param(AlertStream, sql.STREAM_ANOMALY_ALERTS, id="alerts"),
+        pytest.param(ReplyStream, sql.STREAM_REPLY_MONITOR, id="replies"),
         pytest.param(MartStream, sql.STREAM_DAILY_MART, id="mart"),
         pytest.param(ExperimentStream, sql.STREAM_EXPERIMENT_MONITOR, id="experiments"),
         pytest.param(UserLifespanStream, sql.STREAM_USER_LIFESPAN, id="lifespan"),
@@ -71,8 +73,8 @@ def test_a_batch_that_is_stored_twice_counts_once(
     deliver(job, *first)
     later_feed, later_messages = second
 
-    def store_and_stop(batch, batch_id):
-        kind.store(job, batch, batch_id)
+    def store_and_stop(batch, batch_id, **source):
+        kind.store(job, batch, batch_id, **source)
         raise RuntimeError("stopped before the commit")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -196,12 +198,12 @@ def count_inputs(monkeypatch, module, name):
     return sizes
 
 
-def test_a_small_batch_totals_only_its_own_quarters(spark, output, deliver, monkeypatch):
+def test_a_small_batch_totals_only_its_own_quarters(spark, output, deliver):
     job = MetricsStream(spark, output)
     deliver(job, [row for quarter in range(20) for row in views(quarter, 1)])
-    partials = count_inputs(monkeypatch, monitoring, "_totals_of_partials")
     deliver(job, views(3, 1))
-    assert partials == [2]
+    changed = stored_rows(output, f"quarters/feed/changes/batch={job.tallies['feed'].last_batch()}")
+    assert [(row["users"], row["views"]) for row in changed] == [(1, 2)]
 
 
 def test_a_closing_quarter_is_judged_on_its_lookback_alone(spark, output, deliver, monkeypatch):
