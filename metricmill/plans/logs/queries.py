@@ -1,11 +1,14 @@
 """Ready-made queries on the logs themselves."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.operators.reshape import stack_labelled
 from metricmill.plans import defaults
 from metricmill.plans.logs import audits
 from metricmill.plans.logs.load import store_logs
+from metricmill.plans.logs.warehouse import publish_logs, user_rhythms
 from metricmill.sources.checks import read_checked_logs
 from metricmill.sources.schemas import FEED, LOG_TABLES
 from metricmill.sources.tables import read_feed, read_logs, read_table
@@ -32,6 +35,13 @@ def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_logs(*read_checked_logs(spark, data_dir), scratch_folder(spark, "event-store"))
 
 
+def user_log_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's rhythm of activity, after publishing both logs as new catalog tables by user."""
+    names = (f"{table.name}_{uuid.uuid4().hex[:8]}" for table in LOG_TABLES.values())
+    location = scratch_folder(spark, "user-tables")
+    return user_rhythms(publish_logs(*read_logs(spark, data_dir), *names, location))
+
+
 def log_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, fill and number of values of every column of both logs."""
     profiles = {

@@ -51,3 +51,16 @@ FROM feed_actions
 WHERE exp_group IN (2, 3) AND time::DATE BETWEEN DATE '2023-02-23' AND DATE '2023-03-01'
 GROUP BY 1, 2
 """
+
+USER_LOG_CATALOG = """
+SELECT log, user_id, count(*) AS num_rows, count(DISTINCT time::DATE)::INT AS active_days,
+       nullif(max(pause), 0) // 1000000 AS longest_pause_seconds
+FROM (
+    SELECT *, epoch_us(time) - epoch_us(lag(time) OVER earlier) AS pause
+    FROM (
+        SELECT 'feed' AS log, user_id, time FROM feed_actions
+        UNION ALL
+        SELECT 'message', user_id, time FROM message_actions
+    ) WINDOW earlier AS (PARTITION BY log, user_id ORDER BY time)
+) GROUP BY log, user_id
+"""
