@@ -13,6 +13,9 @@ from metricmill.functions import ColumnOrName, as_column
 # Differences below this are floating-point noise.
 NOISE = 1e-9
 
+# The same for estimates that may truly be tiny, such as a standard error over billions of users.
+FINE_NOISE = 1e-12
+
 
 def round_half_even(value: Column, places: int) -> Column:
     """Scale, round to the nearest even integer and scale back, as NumPy does.
@@ -29,9 +32,9 @@ def change_pct(value: ColumnOrName, previous: ColumnOrName) -> Column:
     return round_half_even(F.try_divide(value, previous) * 100 - 100, 2)
 
 
-def snap_to_zero(value: Column) -> Column:
+def snap_to_zero(value: Column, noise: float = NOISE) -> Column:
     """Zero for a value that differs from it by noise only."""
-    return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
+    return F.when(F.abs(value) <= noise, 0.0).otherwise(value)
 
 
 def finite(value: ColumnOrName) -> Column:

@@ -19,6 +19,7 @@ from metricmill.plans.defaults import (
 from metricmill.plans.experiments import aa_test, ab_test, diagnostics, registered, transforms
 from metricmill.plans.experiments.power import run_power_analysis
 from metricmill.plans.experiments.rollout import run_rollout_review
+from metricmill.plans.experiments.sensitive import adjusted_ctr_tests, daily_looks, run_early_review
 from metricmill.plans.experiments.units import Pair, in_groups, user_ctr
 from metricmill.sources.schemas import EXPERIMENTS
 from metricmill.sources.tables import read_feed, read_logs, read_table
@@ -242,3 +243,21 @@ def experiment_rollout_decision(
     """Whether to roll out each registered experiment's treatment, given its split and effect."""
     feed, experiments = read_feed(spark, data_dir), read_table(spark, data_dir, EXPERIMENTS)
     return run_rollout_review(feed, experiments, run_date, scratch_folder(spark, "rollout"))
+
+
+def experiment_cuped_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered experiment's test of pooled CTR, less what users' previous week predicts."""
+    return adjusted_ctr_tests(read_feed(spark, data_dir), read_table(spark, data_dir, EXPERIMENTS))
+
+
+def experiment_sequential_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A test of user CTR for every day of each registered experiment, valid under daily looks."""
+    return daily_looks(read_feed(spark, data_dir), read_table(spark, data_dir, EXPERIMENTS))
+
+
+def experiment_early_review(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The days that daily looks, and the users that their history, would save each experiment."""
+    feed, experiments = read_feed(spark, data_dir), read_table(spark, data_dir, EXPERIMENTS)
+    return run_early_review(feed, experiments, run_date, scratch_folder(spark, "early-review"))

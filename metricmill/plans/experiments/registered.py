@@ -11,6 +11,7 @@ from metricmill.functions.distributions import chi_square_1df_p
 from metricmill.functions.numeric import sums, total
 from metricmill.functions.times import utc_date
 from metricmill.operators.joins import Lookup
+from metricmill.operators.ratios import Ratio
 from metricmill.operators.resampling import poisson_bootstrap
 from metricmill.operators.reshape import metric_rows, one_row_each, stack
 from metricmill.operators.significance import (
@@ -32,6 +33,10 @@ RETURN_DAYS = 7
 
 UNIT_KEY = ("experiment_id", "arm", "user_id")
 PERIOD_COLUMNS = ("start_date", "end_date")
+EARLIER_CTR = Ratio("earlier_likes", "earlier_views")
+
+# Experiments that span more days than this are taken to be open-ended.
+LONGEST_PLANNED_DAYS = 1000
 
 
 def experiment_arms(experiments: DataFrame) -> DataFrame:
@@ -45,8 +50,31 @@ def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
 
     A row counts in every experiment whose arm and dates it fits.
     """
-    units = _units_of(_feed_days(feed, _span(experiments)), experiments)
-    return with_ctr(units.drop(*PERIOD_COLUMNS))
+    span = _span(experiments)
+    return with_ctr(_units_of(_feed_days(feed, span), experiments, span).drop(*PERIOD_COLUMNS))
+
+
+def unit_days(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """The likes and views of each of the ``experiment_units`` on each ``date`` with rows."""
+    span = _span(experiments)
+    days = _enrolled(_feed_days(feed, span), experiments, span)
+    return days.select(*UNIT_KEY, "date", *CTR.counters)
+
+
+def units_with_history(feed: DataFrame, experiments: DataFrame, days: int) -> DataFrame:
+    """Each unit's likes and views, and its user's in any arm in the ``days`` before the start."""
+    span = _span(experiments, days_before=days)
+    feed_days = materialize(_feed_days(feed, span))
+    earlier = feed_days.groupBy("user_id", "date").agg(
+        *(F.sum(name).alias(alias) for name, alias in zip(CTR.counters, EARLIER_CTR.counters))
+    )
+    is_before = F.datediff("start_date", "date").between(1, days)
+    return (
+        _units_of(feed_days, experiments, span)
+        .join(earlier.hint("merge"), "user_id")
+        .groupBy(*UNIT_KEY, *CTR.counters)
+        .agg(*(total(name, is_before).alias(name) for name in EARLIER_CTR.counters))
+    )
 
 
 def units_before_and_during(
@@ -56,8 +84,10 @@ def units_before_and_during(
     first_day = F.greatest(F.date_sub("start_date", days), F.lit(str(date.min)).cast("date"))
     eve = F.date_sub("start_date", 1)
     phases = (experiments.withColumns({"start_date": first_day, "end_date": eve}), experiments)
-    feed_days = materialize(_feed_days(feed, _span(stack(*phases))))
-    return tuple(with_ctr(_units_of(feed_days, phase).drop(*PERIOD_COLUMNS)) for phase in phases)
+    span = _span(stack(*phases))
+    feed_days = materialize(_feed_days(feed, span))
+    units = (_units_of(feed_days, phase, span) for phase in phases)
+    return tuple(with_ctr(own.drop(*PERIOD_COLUMNS)) for own in units)
 
 
 def _feed_days(feed: DataFrame, period: Period | None) -> DataFrame:
@@ -65,17 +95,22 @@ def _feed_days(feed: DataFrame, period: Period | None) -> DataFrame:
     return days.agg(count_likes(), count_views())
 
 
-def _units_of(feed_days: DataFrame, experiments: DataFrame) -> DataFrame:
-    """A user's day meets only the experiments that ran on its arm that day.
+def _enrolled(feed_days: DataFrame, experiments: DataFrame, span: Period | None) -> DataFrame:
+    """Each user's day once for every experiment that ran on its arm that day.
 
-    Periods are cut to the dates of the log first, as an open-ended one may reach far beyond them.
+    The experiments are listed by date for the join, so open-ended ones are first cut to the log.
     """
-    first, last = feed_days.agg(*(F.unix_date(end("date")) for end in (F.min, F.max))).first()
-    start = F.greatest(F.unix_date("start_date"), F.lit(first or 0))
-    end = F.least(F.unix_date("end_date"), F.lit(last or 0))
+    start, end = map(F.unix_date, PERIOD_COLUMNS)
+    if span and (span.last - span.first).days > LONGEST_PLANNED_DAYS:
+        first, last = feed_days.agg(*(F.unix_date(of("date")) for of in (F.min, F.max))).first()
+        start, end = F.greatest(start, F.lit(first or 0)), F.least(end, F.lit(last or 0))
     dates = F.explode(F.transform(F.sequence(start, end), lambda day: F.date_from_unix_date(day)))
     arm_days = experiment_arms(experiments).where(start <= end).withColumn("date", dates)
-    during = Lookup(arm_days, ["exp_group", "date"]).attach_to(feed_days)
+    return Lookup(arm_days, ["exp_group", "date"]).attach_to(feed_days)
+
+
+def _units_of(feed_days: DataFrame, experiments: DataFrame, span: Period | None) -> DataFrame:
+    during = _enrolled(feed_days, experiments, span)
     return during.groupBy(*UNIT_KEY, "exp_group", *PERIOD_COLUMNS).agg(*sums(*CTR.counters))
 
 
@@ -148,7 +183,7 @@ def scorecard(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> D
     day, start, end = F.col("date"), F.col("start_date"), F.col("end_date")
     came_back = F.col("in_feed") & F.datediff(day, end).between(1, RETURN_DAYS)
     outcomes = (
-        _units_of(feed_days, experiments)
+        _units_of(feed_days, experiments, observed)
         .join(user_days.hint("merge"), "user_id")
         .groupBy(*UNIT_KEY, *CTR.counters)
         .agg(
@@ -192,12 +227,13 @@ def difference_intervals(
     )
 
 
-def _span(periods: DataFrame, days_after: int = 0) -> Period | None:
+def _span(periods: DataFrame, days_after: int = 0, days_before: int = 0) -> Period | None:
     """The dates outside which no experiment needs the logs, if there are experiments."""
     first, last = periods.agg(F.min("start_date"), F.max("end_date")).first()
     if first is None:
         return None
-    return Period(first, max(first, last + min(timedelta(days_after), date.max - last)))
+    last = max(first, last + min(timedelta(days_after), date.max - last))
+    return Period(first - min(timedelta(days_before), first - date.min), last)
 
 
 def _for_every(experiments: DataFrame, units: DataFrame) -> DataFrame:

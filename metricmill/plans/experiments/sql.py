@@ -36,7 +36,7 @@ def _tail(start: str, log_density: str) -> str:
     return f"list_sum([exp(step / 16 + {integrand}) FOR step IN range(-640, 640)]) / 16"
 
 
-def _normal_p(z: str) -> str:
+def normal_p_of(z: str) -> str:
     return f"if({z} <= 0, 1, sqrt(2 / pi()) * {_tail(z, '-pow({x}, 2) / 2')})"
 
 
@@ -92,7 +92,7 @@ GROUP BY 1, 2
 """
 
 ARM_BALANCE_CHECK = f"""
-SELECT *, {_normal_p("sqrt(chi2)")} AS p_value, p_value > 0.05 AS is_balanced FROM (
+SELECT *, {normal_p_of("sqrt(chi2)")} AS p_value, p_value > 0.05 AS is_balanced FROM (
     SELECT experiment_id, count(*) FILTER (arm = 'control') AS control_users,
            count(*) FILTER (arm = 'treatment') AS treatment_users,
            count(user_id) - count(DISTINCT user_id) AS users_in_both,
@@ -123,7 +123,7 @@ WITH ranked AS (
     FROM ranked GROUP BY 1, 2
 )
 SELECT experiment_id, metric, n1 AS n_control, n2 AS n_treatment, u_stat, z,
-       {_normal_p("z")} AS p_value
+       {normal_p_of("z")} AS p_value
 FROM statistics
 """
 
@@ -291,3 +291,75 @@ SELECT experiment_id, control_ctr, treatment_ctr, split.p_value AS split_p,
             ELSE 'keep_control' END AS decision
 FROM experiments LEFT JOIN split USING (experiment_id) LEFT JOIN effect USING (experiment_id)
 """
+
+_ADJUSTED_UNITS = f"""(
+    WITH units AS (
+        SELECT experiment_id, arm, u.likes, u.views,
+               count(*) FILTER (action = 'like') AS old_likes,
+               count(*) FILTER (action = 'view') AS old_views
+        FROM {_ALL_UNITS} u LEFT JOIN feed_actions f
+          ON f.user_id = u.user_id AND start_date - time::DATE BETWEEN 1 AND 7
+        GROUP BY experiment_id, arm, u.user_id, u.likes, u.views
+    ), parts AS (
+        SELECT *, sum(likes) OVER own / nullif(sum(views) OVER own, 0) AS r,
+               (likes - r * views) / avg(views) OVER own AS e,
+               coalesce((old_likes * sum(old_views) OVER test - old_views * sum(old_likes) OVER test)
+                        / nullif(sum(old_views) OVER test, 0), old_likes) AS x
+        FROM units
+        WINDOW own AS (PARTITION BY experiment_id, arm), test AS (PARTITION BY experiment_id)
+    )
+    SELECT *, if(count(DISTINCT x) OVER test > 1, regr_slope(e, x) OVER test, 0) AS theta,
+           r + e - theta * x AS value
+    FROM parts WINDOW test AS (PARTITION BY experiment_id)
+)"""
+
+EXPERIMENT_CUPED_TEST = f"""
+SELECT experiment_id, arms.n_control, arms.n_treatment,
+       if(is_testable, theta, NULL) AS theta,
+       if(is_testable, mean_control - mean_treatment, NULL) AS difference,
+       if(is_testable, sqrt(squared_error), NULL) AS std_error,
+       if(is_testable, sqrt(raw_variance), NULL) AS raw_std_error,
+       if(squared_error > 1e-24, p_value, NULL) AS p_value
+FROM (
+    SELECT experiment_id, any_value(theta) AS theta,
+           count(*) FILTER (arm = 'control') AS n_control,
+           count(*) FILTER (arm = 'treatment') AS n_treatment,
+           var_samp(e) FILTER (arm = 'control') / n_control
+               + var_samp(e) FILTER (arm = 'treatment') / n_treatment AS raw_variance,
+           raw_variance IS NOT NULL AS is_testable
+    FROM {_ADJUSTED_UNITS} GROUP BY experiment_id
+) arms JOIN {_t_test(_ADJUSTED_UNITS, "value", "experiment_id")} USING (experiment_id)
+"""
+
+EXPERIMENT_SEQUENTIAL_TEST = f"""
+WITH seen AS (
+    SELECT experiment_id, arm, user_id, action, time::DATE AS date
+    FROM feed_actions JOIN {_EXPERIMENT_ARMS} USING (exp_group)
+    WHERE date BETWEEN start_date AND end_date
+), units AS (
+    SELECT experiment_id, look_date, arm, user_id, {_COUNTS}, {_CTR}
+    FROM seen JOIN (SELECT DISTINCT experiment_id, date AS look_date FROM seen) USING (experiment_id)
+    WHERE date <= look_date GROUP BY 1, 2, 3, 4
+), looks AS (
+    SELECT *, if(defined, squared_error, NULL) AS v
+    FROM {_t_test("units", "ctr", "experiment_id, look_date")}
+)
+SELECT *, least(1, min(exp(-log_ratio)) OVER (PARTITION BY experiment_id ORDER BY look_date))
+              AS p_value,
+       p_value <= 0.05 AS can_stop
+FROM (
+    SELECT experiment_id, look_date, n_control, n_treatment,
+           mean_control - mean_treatment AS difference,
+           ln(v / (v + 9e-4)) / 2 + pow(difference, 2) * 9e-4 / (2 * v * (v + 9e-4)) AS log_ratio
+    FROM looks
+)
+"""
+
+EXPERIMENT_EARLY_REVIEW = f"""
+SELECT experiment_id, 1 - pow(std_error / nullif(raw_std_error, 0), 2) AS variance_removed,
+       stop_date, (last_look - stop_date)::INT AS days_saved
+FROM ({EXPERIMENT_CUPED_TEST}) LEFT JOIN (
+    SELECT experiment_id, min(look_date) FILTER (can_stop) AS stop_date, max(look_date) AS last_look
+    FROM ({EXPERIMENT_SEQUENTIAL_TEST}) GROUP BY experiment_id
+) USING (experiment_id)
+"""
