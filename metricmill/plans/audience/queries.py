@@ -9,6 +9,7 @@ from metricmill.plans import defaults
 from metricmill.plans.audience import active_users, activity, funnel, lifecycle, segments
 from metricmill.plans.audience.contacts import contact_groups
 from metricmill.plans.audience.sessions import user_sessions
+from metricmill.plans.audience.survival import cohort_lifetimes, run_survival_review
 from metricmill.sources.tables import read_feed, read_logs, read_messages
 from metricmill.storage.workspace import scratch_folder
 
@@ -133,3 +134,17 @@ def app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_adoption_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readers go on from a first view to a like, a message and an answer, and how fast."""
     return funnel.weekly_funnel(funnel.steps_reached(*read_logs(spark, data_dir)))
+
+
+def user_survival_analysis(
+    spark: SparkSession, data_dir: str, cutoff: date = defaults.SURVIVAL_CUTOFF
+) -> DataFrame:
+    """Survival curves of paid and organic users, and a log-rank test between them."""
+    return run_survival_review(read_feed(spark, data_dir), cutoff, scratch_folder(spark, "survival"))
+
+
+def campaign_lifetimes(
+    spark: SparkSession, data_dir: str, cutoff: date = defaults.SURVIVAL_CUTOFF
+) -> DataFrame:
+    """How long each week's paid and organic newcomers stay, and whether they differ."""
+    return cohort_lifetimes(read_feed(spark, data_dir), cutoff)

@@ -1,5 +1,7 @@
 """The audience queries in plain DuckDB SQL, for the tests to compare with."""
 
+from metricmill.plans.experiments.sql import normal_p_of
+
 _VIEWS = "count(*) FILTER (action = 'view')"
 _LIKES = "count(*) FILTER (action = 'like')"
 
@@ -267,3 +269,53 @@ SELECT cohort_week, step, count(waited) AS num_users, count(waited) / count(*) A
        median(waited) AS median_seconds
 FROM waits GROUP BY 1, 2
 """
+
+
+def _survival(cohort: str) -> str:
+    """The ``curves`` of both sources and the ``tests`` between them, within each ``cohort``."""
+    return f"""{_FIRST_VISITS}, stays AS (
+    SELECT {cohort} AS cohort, source, last_date <= '2023-04-03' AS is_lost,
+           (least(last_date, DATE '2023-04-03') - first_date)::INT AS days
+    FROM first_visits
+    JOIN (SELECT user_id, max(time)::DATE AS last_date FROM feed_actions GROUP BY 1) USING (user_id)
+    WHERE source IN ('ads', 'organic') AND first_date <= '2023-04-03'
+), steps AS (
+    SELECT cohort, source, day_n, count(*) AS at_risk,
+           count(*) FILTER (days = day_n AND is_lost) AS lost,
+           count(*) FILTER (days = day_n AND NOT is_lost) AS censored
+    FROM stays JOIN (SELECT DISTINCT cohort, days AS day_n FROM stays) USING (cohort)
+    WHERE days >= day_n GROUP BY ALL
+), curves AS (
+    SELECT *, product(1 - lost / at_risk) OVER (PARTITION BY cohort, source ORDER BY day_n) survival
+    FROM steps WHERE lost + censored > 0
+), tests AS (
+    SELECT *, {normal_p_of("sqrt(chi2)")} AS p_value FROM (
+        SELECT cohort, pow(sum(d1 - d * n1 / n), 2)
+               / nullif(sum(d * n1 * (n - n1) * (n - d) / nullif(n * n * (n - 1), 0)), 0) AS chi2
+        FROM (
+            SELECT cohort, sum(at_risk) AS n, sum(if(source = 'ads', at_risk, 0)) AS n1,
+                   sum(lost) AS d, sum(if(source = 'ads', lost, 0)) AS d1
+            FROM steps GROUP BY cohort, day_n
+        ) GROUP BY cohort
+    )
+)"""
+
+
+USER_SURVIVAL_ANALYSIS = f"""
+WITH {_survival("'all'")}
+SELECT * EXCLUDE cohort FROM curves JOIN tests USING (cohort)
+"""
+
+CAMPAIGN_LIFETIMES = f"""
+WITH {_survival("date_trunc('week', first_date)::DATE")}, totals AS (
+    SELECT cohort, source, max(at_risk) AS subjects, sum(lost)::BIGINT AS lost,
+           min(day_n) FILTER (survival < 0.5 + 1e-12) AS median
+    FROM curves GROUP BY ALL
+), areas AS (
+    SELECT cohort, source, sum(coalesce(survival, 1)) AS restricted_mean
+    FROM (SELECT cohort, source, unnest(range(28)) AS day_n FROM totals)
+    ASOF LEFT JOIN curves USING (cohort, source, day_n) GROUP BY ALL
+)
+SELECT cohort AS cohort_week, source, subjects, lost, median, restricted_mean, chi2, p_value
+FROM totals JOIN areas USING (cohort, source) JOIN tests USING (cohort)
+"""

@@ -10,6 +10,9 @@ NOW = datetime(2023, 4, 10, 19, 20, tzinfo=UTC)
 AUDIENCE_DROP_DATE = date(2023, 3, 21)
 CHURN_MONDAY = date(2023, 3, 27)
 FULL_WEEKS = Period(date(2023, 1, 30), date(2023, 4, 9))
+SURVIVAL_CUTOFF = date(2023, 4, 3)
+TRAINING_CUTOFF = date(2023, 3, 27)
+BACKTEST_NIGHTS = Period(date(2023, 3, 14), date(2023, 4, 10))
 
 AA_WEEK = Period(date(2023, 2, 23), date(2023, 3, 1))
 EXPERIMENT_WEEK = Period(date(2023, 3, 2), date(2023, 3, 8))
