@@ -56,6 +56,12 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "database": {"help": "the catalog database that holds the input tables"},
     "jdbc_url": {"metavar": "URL", "help": "the database that holds both logs"},
     "store": {"help": "the folder of the date-arranged logs"},
+    "feed_table": {"metavar": "TABLE", "help": "the feed log's name in the catalog"},
+    "message_table": {"metavar": "TABLE", "help": "the message log's name in the catalog"},
+    "location": {"help": "the folder for the tables' files"},
+    "buckets": {"type": int, "help": "default: by the size of the logs and the cluster"},
+    "models": {"help": "the folder of the stored models"},
+    "version": {"type": int, "help": "the models' version; default: the latest"},
     "mart": {"help": "the mart's folder"},
     "output": {"help": "the folder for the job's tables and outbox"},
     "register_as": {"metavar": "TABLE", "help": "also expose the mart in the catalog"},
@@ -63,6 +69,9 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "now": {"type": datetime.fromisoformat, "help": "UTC unless it has an offset"},
     "day": {"type": date.fromisoformat, "help": "the date to examine"},
     "monday": {"type": date.fromisoformat, "help": "the start of the week to examine"},
+    "cutoff": {"type": date.fromisoformat, "help": "the date that parts old rows from recent ones"},
+    "nights": {**_PERIOD, "help": "the dates at whose start a forecast is made"},
+    "horizon": {"type": int, "metavar": "HOURS", "help": "how far ahead to forecast"},
     "period": {**_PERIOD, "help": "UTC dates, both included"},
     "before": {**_PERIOD, "help": "the dates to compare the period with"},
     "arrived": {**_PERIOD, "help": "look only at rows that were loaded on these dates"},

@@ -10,21 +10,28 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.operators.bands import STANDARD_RULE, BandRule
+from metricmill.operators.seasonal import DAY_HOURS
 from metricmill.periods import Period, within
+from metricmill.plans.audience.survival import run_survival_review
 from metricmill.plans.experiments import power
 from metricmill.plans.experiments.aa_test import REPLICATES, SAMPLE_SIZE, run_aa_test
 from metricmill.plans.experiments.ab_test import run_ab_test, run_linearized_test
 from metricmill.plans.experiments.registered import BOOTSTRAP_REPLICATES
 from metricmill.plans.experiments.rollout import run_rollout_review
+from metricmill.plans.experiments.sensitive import run_early_review
 from metricmill.plans.experiments.units import Pair
+from metricmill.plans.logs import warehouse
 from metricmill.plans.logs.load import store_logs
 from metricmill.plans.mart import jobs as mart_jobs
+from metricmill.plans.models.backtest import midnights, run_backtest
+from metricmill.plans.models.scoring import read_model_inputs, run_scoring, run_training
+from metricmill.plans.models.term_weights import learn_comment_terms
 from metricmill.plans.monitoring.alerts import check_latest_quarter
 from metricmill.plans.reports.app_report import send_app_report
 from metricmill.plans.reports.feed_report import archive_digests, send_feed_report
 from metricmill.sources.checks import read_checked_logs
 from metricmill.sources.database import read_database_log
-from metricmill.sources.schemas import EXPERIMENTS, LOG_TABLES
+from metricmill.sources.schemas import EXPERIMENTS, LOG_TABLES, SHOP_COMMENTS, TAXI_ORDERS
 from metricmill.sources.tables import read_feed, read_logs, read_table
 from metricmill.sources.templated_sql import run_sql
 from metricmill.storage import files
@@ -34,11 +41,13 @@ from metricmill.streaming.job import BYTES_PER_BATCH
 from metricmill.streaming.mart import MartStream
 from metricmill.streaming.monitoring import AlertStream, MetricsStream, SettledMetricsStream
 from metricmill.streaming.replay import replay
+from metricmill.streaming.replies import ReplyStream
 
 STREAMS = {
     "metrics": MetricsStream,
     "settled-metrics": SettledMetricsStream,
     "alerts": AlertStream,
+    "replies": ReplyStream,
     "mart": MartStream,
     "experiments": ExperimentStream,
     "user-lifespan": UserLifespanStream,
@@ -61,6 +70,20 @@ def import_logs(spark: SparkSession, jdbc_url: str, store: str, period: Period)
     return store_logs(*logs, store)
 
 
+def publish_logs(
+    spark: SparkSession,
+    data_dir: str,
+    feed_table: str,
+    message_table: str,
+    location: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Publish both logs as catalog tables by user, and report each user's rhythm from them."""
+    logs = read_checked_logs(spark, data_dir)
+    tables = warehouse.publish_logs(*logs, feed_table, message_table, location, buckets)
+    return warehouse.user_rhythms(tables)
+
+
 def daily_mart(
     spark: SparkSession,
     data_dir: str,
@@ -199,6 +222,58 @@ def rollout_review(
     return run_rollout_review(feed, experiments, run_date or _today(), output)
 
 
+def early_review(
+    spark: SparkSession, data_dir: str, output: str, run_date: date | None = None
+) -> DataFrame:
+    """Test every registered experiment day by day, and with its users' history taken out."""
+    feed, experiments = read_feed(spark, data_dir), read_table(spark, data_dir, EXPERIMENTS)
+    return run_early_review(feed, experiments, run_date or _today(), output)
+
+
+def survival_review(spark: SparkSession, data_dir: str, output: str, cutoff: date) -> DataFrame:
+    """Compare how long paid and organic users stay."""
+    return run_survival_review(read_feed(spark, data_dir), cutoff, output)
+
+
+def train_models(
+    spark: SparkSession, data_dir: str, models: str, cutoff: date, seed: int = 0
+) -> DataFrame:
+    """Store a new version of the churn model and of the price model."""
+    return run_training(read_model_inputs(spark, data_dir, cutoff), seed, models)
+
+
+def score_models(
+    spark: SparkSession,
+    data_dir: str,
+    models: str,
+    output: str,
+    cutoff: date,
+    run_date: date | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Score the customers and adverts that were not for training with the stored models."""
+    inputs = read_model_inputs(spark, data_dir, cutoff)
+    return run_scoring(inputs, models, output, run_date or _today(), version)
+
+
+def comment_terms(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Learn and store how much each word makes a comment negative."""
+    return learn_comment_terms(read_table(spark, data_dir, SHOP_COMMENTS), output)
+
+
+def forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    period: Period,
+    nights: Period,
+    horizon: int = DAY_HOURS,
+) -> DataFrame:
+    """Forecast taxi orders from each of some midnights, and store the errors."""
+    orders = read_table(spark, data_dir, TAXI_ORDERS)
+    return run_backtest(orders, period, midnights(nights), horizon, output)
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -239,6 +314,7 @@ def sql(
 COMMANDS = (
     load_logs,
     import_logs,
+    publish_logs,
     daily_mart,
     backfill_mart,
     correct_mart,
@@ -251,6 +327,12 @@ COMMANDS = (
     linearized_test,
     power_analysis,
     rollout_review,
+    early_review,
+    survival_review,
+    train_models,
+    score_models,
+    comment_terms,
+    forecast_backtest,
     stream,
     sql,
 )

@@ -16,6 +16,11 @@ def clean_label(value: ColumnOrName) -> Column:
     return F.lower(F.nullif(F.trim(as_column(value).cast("string")), F.lit("")))
 
 
+def clean_label_sql(column: str) -> str:
+    """``clean_label`` of a text column as SQL, which can be stored."""
+    return f"lower(nullif(trim({column}), ''))"
+
+
 def words(text: ColumnOrName) -> Column:
     """The lower-cased words of a whole text, in order; a null text has none."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD_PATTERN), 0)

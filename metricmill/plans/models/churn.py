@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.actions import AUDIENCES, count_likes
-from metricmill.functions.numeric import positive, sums
-from metricmill.functions.text import clean_label
+from metricmill.functions.numeric import sums
+from metricmill.functions.text import clean_label_sql
 from metricmill.functions.times import utc_date
 from metricmill.periods import Period, within
 from metricmill.plans.models.evaluation import Scored, classifier_quality, scored_classes
@@ -20,23 +20,24 @@ from metricmill.plans.models.training import (
 )
 from metricmill.storage.workspace import materialize
 
+BANK_FEATURES = Features(
+    numeric=[
+        "ln(age)",
+        "asinh(income)",
+        "asinh(balance)",
+        "credit_score",
+        "tenure_years",
+        "is_active",
+    ],
+    # Churn does not rise or fall steadily with the number of products, so it is a category.
+    categorical=["products", "city", *map(clean_label_sql, ("family_status", "education"))],
+)
+
 
 def bank_churn(customers: DataFrame) -> Scored:
     """Every customer's chance of leaving, so that retention campaigns can reach the likely ones."""
-    features = Features(
-        numeric=[
-            F.log(positive("age")),
-            F.asinh("income"),
-            F.asinh("balance"),
-            "credit_score",
-            "tenure_years",
-            "is_active",
-        ],
-        # Churn does not rise or fall steadily with the number of products, so it is a category.
-        categorical=["products", "city", clean_label("family_status"), clean_label("education")],
-    )
     rows = with_split(customers, "customer_id", binary_label("churned"))
-    estimates = learn(rows, ["customer_id"], features, logistic_regression(), prior=0.5)
+    estimates = learn(rows, ["customer_id"], BANK_FEATURES, logistic_regression(), prior=0.5)
     return scored_classes("bank_churn", estimates, "customer_id")
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
-from metricmill.functions.numeric import positive
-from metricmill.functions.text import clean_label
+from metricmill.functions.text import clean_label_sql
 from metricmill.operators.reshape import literal_rows
 from metricmill.plans.models.evaluation import (
     Scored,
@@ -26,11 +25,23 @@ from metricmill.plans.models.training import Features, learn, linear_regression,
 from metricmill.plans.studies.property import distinct_listings
 from metricmill.storage.workspace import materialize
 
-# A ceiling outside these heights, in metres, is a typing error.
-PLAUSIBLE_CEILING = (2, 6)
+FLAT_FEATURES = Features(
+    numeric=[
+        "ln(total_area)",
+        # The number of rooms says most when the area is unknown.
+        "if(total_area > 0 AND total_area < double('inf'), NULL, asinh(rooms))",
+        "ln(kitchen_area)",
+        # A ceiling outside these heights, in metres, is a typing error.
+        "if(ceiling_height BETWEEN 2 AND 6, ceiling_height, NULL)",
+        "asinh(centre_km)",
+        "floor_no = 1",
+        "built_year",
+    ],
+    categorical=[clean_label_sql("locality")],
+)
 
-# Keeps the estimate finite whatever absurd features an advert has.
-MAX_LOG_PRICE = 100.0
+# The limit keeps the price finite whatever absurd features an advert has.
+PRICE_OF_ESTIMATE = "exp(if(estimate > 100, 100, estimate))"
 
 MODELS = ("boosted_trees", "constant", "linear")
 FOLDS = 3
@@ -92,20 +103,6 @@ def _fold_error(flats: DataFrame, model: str, fold: int, seed: int) -> float:
 
 
 def _predict(rows: DataFrame, estimator: Estimator) -> DataFrame:
-    area, ceiling = positive("total_area"), F.col("ceiling_height")
-    features = Features(
-        numeric=[
-            F.log(area),
-            # The number of rooms says most when the area is unknown.
-            F.when(area.isNull(), F.asinh("rooms")),
-            F.log(positive("kitchen_area")),
-            F.when(ceiling.between(*PLAUSIBLE_CEILING), ceiling),
-            F.asinh("centre_km"),
-            F.col("floor_no") == 1,
-            "built_year",
-        ],
-        categorical=[clean_label("locality")],
-    )
     log_prices = rows.withColumn("target", F.log("target"))
-    estimates = learn(log_prices, ["listing_id"], features, estimator)
-    return estimates.withColumn("predicted_price", F.exp(F.least("estimate", F.lit(MAX_LOG_PRICE))))
+    estimates = learn(log_prices, ["listing_id"], FLAT_FEATURES, estimator)
+    return estimates.withColumn("predicted_price", F.expr(PRICE_OF_ESTIMATE))

@@ -4,13 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricmill.operators.seasonal import DAY_HOURS
 from metricmill.periods import Period
 from metricmill.plans import defaults
+from metricmill.plans.models.backtest import midnights, run_backtest
 from metricmill.plans.models.churn import bank_churn, feed_churn
 from metricmill.plans.models.demand import taxi_demand
 from metricmill.plans.models.plan_choice import plan_choice
 from metricmill.plans.models.prices import listing_prices, select_price_model
+from metricmill.plans.models.scoring import read_model_inputs, run_scoring, run_training
 from metricmill.plans.models.sentiment import comment_sentiment
+from metricmill.plans.models.term_weights import learn_comment_terms
 from metricmill.sources import schemas
 from metricmill.sources.tables import read_feed, read_mobile_tables, read_table
 from metricmill.storage.workspace import scratch_folder
@@ -60,3 +64,33 @@ def comment_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop comment's chance of being negative."""
     comments = read_table(spark, data_dir, schemas.SHOP_COMMENTS)
     return comment_sentiment(comments).report(scratch_folder(spark, "models"))
+
+
+def comment_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each word makes a comment negative, by a logistic regression on TF-IDF."""
+    comments = read_table(spark, data_dir, schemas.SHOP_COMMENTS)
+    return learn_comment_terms(comments, scratch_folder(spark, "models")).drop("idf")
+
+
+def stored_model_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.TRAINING_CUTOFF,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Churn and price scores of new customers and adverts, from models stored beforehand."""
+    inputs, folder = read_model_inputs(spark, data_dir, cutoff), scratch_folder(spark, "scoring")
+    run_training(inputs, seed, f"{folder}/models")
+    return run_scoring(inputs, f"{folder}/models", folder, cutoff)
+
+
+def taxi_forecast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = defaults.HISTORY,
+    nights: Period = defaults.BACKTEST_NIGHTS,
+    horizon: int = DAY_HOURS,
+) -> DataFrame:
+    """Each night's forecast of the next day's hourly taxi orders per zone, beside naive ones."""
+    orders = read_table(spark, data_dir, schemas.TAXI_ORDERS)
+    return run_backtest(orders, period, midnights(nights), horizon, scratch_folder(spark, "models"))

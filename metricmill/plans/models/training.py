@@ -4,23 +4,22 @@ A model learns from the rows whose ``target`` is not null. Held-out labels are n
 nothing that is fitted, not even a mean for imputation, can depend on them.
 """
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.errors import ConvergenceError
-from metricmill.functions import ColumnOrName, as_column
 from metricmill.functions.numeric import finite
 from metricmill.operators.joins import Lookup
 from metricmill.operators.regression import varies
-from metricmill.settings import ROWS_PER_TASK, full_parallelism
+from metricmill.settings import tasks_for
 from metricmill.storage.workspace import cached, shared_folder
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -31,8 +30,7 @@ HOLDOUT_EVERY = 5
 # A category's mean target is taken as if it had this many average rows besides its own.
 CATEGORY_SMOOTHING = 10.0
 
-# Below this many training rows per task, starting a task costs more than running it.
-MIN_ROWS_PER_TASK = 20_000
+CATEGORY_KEY = ("_feature", "_level")
 
 # Scores are rounded here, because the order in which tasks finish disturbs their last digits.
 SCORE_PLACES = 9
@@ -64,98 +62,155 @@ def linear_regression() -> LinearRegression:
     return LinearRegression(labelCol="target", solver="normal", regParam=1e-4)
 
 
-Encoder = Callable[[DataFrame], DataFrame]
-
-
 @dataclass(frozen=True)
 class Features:
-    """Numeric and categorical expressions. No missing or unseen value ever drops a row.
+    """Numeric and categorical expressions, as columns or SQL. No value ever drops a row.
 
     A number that is not finite becomes the training mean, with a flag that says so. A category
-    becomes its smoothed mean target, so the vector stays short enough for any estimator.
+    becomes its smoothed mean target, so the vector stays short enough for any estimator; an unseen
+    one gets the overall mean.
     """
 
-    numeric: Sequence[ColumnOrName]
-    categorical: Sequence[ColumnOrName] = ()
-
-    def fit(self, train: DataFrame) -> Encoder:
-        """A function, fitted to the training rows, that adds a ``features`` vector to any rows."""
-        numbers, mean_target = self._fit_numbers(train)
-        levels = [as_column(value).cast("string") for value in self.categorical]
-        known = _category_rates(train, levels, mean_target) if levels else None
-        rates = [F.coalesce(f"_rate{i}", F.lit(mean_target)) for i in range(len(levels))]
-        vector = array_to_vector(F.array([*numbers, *rates] or [F.lit(0.0)]))
-
-        def encode(rows: DataFrame) -> DataFrame:
-            rated = rows
-            for i, level in enumerate(levels):
-                keyed = rated.withColumns({"_feature": F.lit(i), "_level": level})
-                rated = known.attach_to(keyed, "left").withColumnRenamed("_rate", f"_rate{i}")
-            return rated.select(*rows.columns, vector.alias("features"))
-
-        return encode
-
-    def _fit_numbers(self, train: DataFrame) -> tuple[list[Column], float]:
-        """The numbers and flags that vary, as others make a fit singular, and the mean target."""
-        values = [finite(value) for value in self.numeric]
-        candidates = [*values, *(value.isNull().cast("double") for value in values)]
-        means, vary, mean_target = train.agg(
-            F.array(*map(F.avg, candidates)), F.array(*map(varies, candidates)), F.avg("target")
-        ).first()
-        numbers = [
-            F.coalesce(candidate, F.lit(mean))
-            for candidate, mean, useful in zip(candidates, means, vary)
-            if useful
-        ]
-        return numbers, mean_target
-
-
-def _category_rates(train: DataFrame, levels: Sequence[Column], mean_target: float) -> Lookup:
-    """The smoothed mean target of every value of every categorical feature, null included."""
-    key = ["_feature", "_level"]
-    seen = train.select("target", F.posexplode(F.array(*levels)).alias(*key))
-    smoothed_sum = F.sum("target") + CATEGORY_SMOOTHING * mean_target
-    rate = smoothed_sum / (F.count("*") + CATEGORY_SMOOTHING)
-    return Lookup(seen.groupBy(key).agg(F.round(rate, SCORE_PLACES).alias("_rate")), key)
+    numeric: Sequence[Column | str]
+    categorical: Sequence[Column | str] = ()
 
+    @property
+    def numbers(self) -> list[Column]:
+        """The numeric features, null unless finite, and then a flag for each that is null."""
+        values = [finite(_expression(value)) for value in self.numeric]
+        return [*values, *(value.isNull().cast("double") for value in values)]
 
-def learn(
+    @property
+    def levels(self) -> list[Column]:
+        """The categorical features as text."""
+        return [_expression(value).cast("string") for value in self.categorical]
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Turns features into numbers, by the summed target and size of each of the ``categories``."""
+
+    features: Features
+    categories: Lookup | None
+    mean_target: float | None
+
+    def encode(self, rows: DataFrame, leave_out: bool = False) -> DataFrame:
+        """Add the columns ``_number<i>`` and ``_rate<i>``.
+
+        With ``leave_out``, a row's own ``target`` is taken out of its categories' means.
+        """
+        own = F.col("target") if leave_out else F.lit(None).cast("double")
+        summed = F.zeroifnull("_sum") - F.zeroifnull(own)
+        size = F.zeroifnull("_count") - own.isNotNull().cast("int") + CATEGORY_SMOOTHING
+        rate = F.round((summed + F.lit(self.mean_target) * CATEGORY_SMOOTHING) / size, SCORE_PLACES)
+        for i, level in enumerate(self.features.levels):
+            keyed = rows.withColumns(dict(zip(CATEGORY_KEY, (F.lit(i), level))))
+            rated = self.categories.attach_to(keyed, "left")
+            rows = rated.select(*rows.columns, rate.alias(f"_rate{i}"))
+        return rows.withColumns({f"_number{i}": own for i, own in enumerate(self.features.numbers)})
+
+
+@dataclass(frozen=True)
+class Model:
+    """An encoder, and the MLlib pipeline that fills in missing numbers and predicts from them."""
+
+    encoder: Encoder
+    pipeline: PipelineModel
+
+    def estimate(self, rows: DataFrame, leave_out: bool = False) -> DataFrame:
+        """Add the ``estimate`` of the target; a logistic model gives the chance that it is 1."""
+        estimate = F.col("prediction")
+        if isinstance(self.pipeline.stages[-1], LogisticRegressionModel):
+            estimate = vector_to_array(F.col("probability"))[1]
+        predicted = self.pipeline.transform(self.encoder.encode(rows, leave_out))
+        return predicted.select(*rows.columns, F.round(estimate, SCORE_PLACES).alias("estimate"))
+
+
+def fit(
     rows: DataFrame,
     key: Sequence[str],
     features: Features,
     estimator: Estimator,
-    prior: float = 0.0,
-) -> DataFrame:
-    """Fit the estimator to the rows with a ``target``, and add its ``estimate`` to all rows.
+    prior: float | None = None,
+) -> Model:
+    """Fit the estimator to the rows with a ``target``.
 
-    If all targets are equal the estimate is that value, and if there are none it is the ``prior``.
+    If all targets are equal the model estimates that value, and if there are none the ``prior``.
     A logistic fit that uses up its steps raises ``ConvergenceError``.
     """
     target = F.col("target")
     train = rows.where(target.isNotNull()).withColumn("target", target.cast("double"))
     train = train.withMetadata("target", rows.schema["target"].metadata)
-    size, learnable, only = train.agg(F.count("*"), varies(target), F.min(target)).first()
-    if not learnable:
-        return rows.withColumn("estimate", F.lit(only if size else prior).cast("double"))
+    seen = train.agg(
+        F.count("*").alias("size"),
+        varies(target).alias("is_learnable"),
+        F.min(target).alias("least_target"),
+        F.avg(target).alias("mean_target"),
+        F.array(*(F.when(varies(own), F.avg(own)) for own in features.numbers)).alias("means"),
+        F.array(*(varies(F.xxhash64(own)) for own in features.levels)).alias("levels_vary"),
+    ).first()
+    if not seen.is_learnable:
+        constant = _selecting({"prediction": _literal(seen.least_target if seen.size else prior)})
+        return Model(Encoder(Features([]), None, None), PipelineModel([constant]))
+
+    # What does not vary is left out, as it would make the fit singular.
+    varying = [own for own, vary in zip(features.categorical, seen.levels_vary) if vary]
+    features = replace(features, categorical=varying)
+    encoder = Encoder(features, _categories(train, features) if varying else None, seen.mean_target)
+    means = {i: mean for i, mean in enumerate(seen.means) if mean is not None}
+    filled = [f"coalesce(_number{i}, {_literal(mean)})" for i, mean in means.items()]
+    rates = [f"_rate{i}" for i in range(len(varying))]
+    inputs = {f"_input{i}": value for i, value in enumerate([*filled, *rates] or ["0D"])}
+    stages = [_selecting(inputs), VectorAssembler(inputCols=list(inputs), outputCol="features")]
 
     # Tree ensembles cut their own lineage, provided that the session has a checkpoint folder.
     shared_folder(rows.sparkSession)
-    encode = features.fit(train)
-    examples = encode(train).select(*key, "target", "features")
-    with cached(_in_fixed_order(examples, key, size)) as arranged:
-        model = estimator.fit(arranged)
-    estimate = F.col("prediction")
-    if isinstance(estimator, LogisticRegression):
-        if model.summary.totalIterations >= estimator.getMaxIter():
-            raise ConvergenceError(f"the fit still moved after {estimator.getMaxIter()} steps")
-        estimate = vector_to_array(F.col("probability"))[1]
-    rounded = F.round(estimate, SCORE_PLACES).alias("estimate")
-    return model.transform(encode(rows)).select(*rows.columns, rounded)
-
-
-def _in_fixed_order(train: DataFrame, key: Sequence[str], size: int) -> DataFrame:
-    """Place rows by their key alone, because MLlib seeds its sampling by a row's position."""
-    spark = train.sparkSession
-    worthwhile = min(math.ceil(size / MIN_ROWS_PER_TASK), full_parallelism(spark))
-    tasks = max(worthwhile, math.ceil(size / ROWS_PER_TASK.get(spark)))
-    return train.repartition(tasks, *key).sortWithinPartitions(*key)
+    examples = PipelineModel(stages).transform(encoder.encode(train, _leaves_out(estimator)))
+    # MLlib seeds its sampling by a row's position, so rows are placed by their key alone.
+    placed = examples.select(*key, "target", "features")
+    placed = placed.repartition(tasks_for(rows.sparkSession, seen.size), *key)
+    with cached(placed.sortWithinPartitions(*key)) as arranged:
+        fitted = estimator.fit(arranged)
+    is_logistic = isinstance(estimator, LogisticRegression)
+    if is_logistic and fitted.summary.totalIterations >= estimator.getMaxIter():
+        raise ConvergenceError(f"the fit still moved after {estimator.getMaxIter()} steps")
+    return Model(encoder, PipelineModel([*stages, fitted]))
+
+
+def learn(
+    rows: DataFrame,
+    key: Sequence[str],
+    features: Features,
+    estimator: Estimator,
+    prior: float = 0.0,
+) -> DataFrame:
+    """``fit`` a model, and add its ``estimate`` to all rows."""
+    return fit(rows, key, features, estimator, prior).estimate(rows, _leaves_out(estimator))
+
+
+def _leaves_out(estimator: Estimator) -> bool:
+    """Whether a training row is encoded without itself, so that rare categories are not overrated.
+
+    Only a linear model allows it. A tree would read the target from the tiny shift in the mean.
+    """
+    return isinstance(estimator, LinearRegression | LogisticRegression)
+
+
+def _categories(train: DataFrame, features: Features) -> Lookup:
+    """The summed target and the size of every value of every categorical feature, null included."""
+    seen = train.select("target", F.posexplode(F.array(*features.levels)).alias(*CATEGORY_KEY))
+    totals = F.sum("target").alias("_sum"), F.count("*").alias("_count")
+    return Lookup(seen.groupBy(*CATEGORY_KEY).agg(*totals), CATEGORY_KEY)
+
+
+def _selecting(columns: dict[str, str]) -> SQLTransformer:
+    added = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
+def _literal(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"double('{value!r}')"
+
+
+def _expression(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value

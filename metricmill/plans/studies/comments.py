@@ -1,6 +1,6 @@
 """The weight of each word in each shop comment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.text import words
@@ -12,6 +12,11 @@ from metricmill.storage.workspace import materialize
 _EVERY_DOCUMENT = ""
 
 
+def inverse_frequency(documents: Column) -> Column:
+    """The smoothed inverse document frequency of a term that ``df`` of so many documents hold."""
+    return F.log((1 + documents) / (1 + F.col("df"))) + 1
+
+
 def tfidf(documents: DataFrame, key: str, text: str) -> DataFrame:
     """Per document and ``term``: ``tf``, ``df`` and a ``weight`` whose squares sum to 1.
 
@@ -29,7 +34,7 @@ def tfidf(documents: DataFrame, key: str, text: str) -> DataFrame:
         .groupBy(key, "term")
         .agg(F.count("*").alias("tf"))
     )
-    raw = F.col("tf") * (F.log((1 + size) / (1 + F.col("df"))) + 1)
+    raw = F.col("tf") * inverse_frequency(size)
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(key)))
     weighted = frequencies.attach_to(counts).withColumn("weight", raw)
     return weighted.withColumn("weight", F.col("weight") / length)

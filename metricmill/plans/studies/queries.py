@@ -80,6 +80,14 @@ def taxi_hourly_features(
     return taxi.hourly_features(taxi.hourly_orders(orders, period))
 
 
+def taxi_demand_decomposition(
+    spark: SparkSession, data_dir: str, period: Period = defaults.HISTORY
+) -> DataFrame:
+    """Hourly taxi orders per zone, split into a trend, a weekly pattern and a remainder."""
+    orders = read_table(spark, data_dir, schemas.TAXI_ORDERS)
+    return taxi.demand_parts(taxi.hourly_orders(orders, period))
+
+
 def comment_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of the words in every shop comment."""
     return tfidf(read_table(spark, data_dir, schemas.SHOP_COMMENTS), "comment_id", "body")

@@ -88,8 +88,7 @@ SELECT plan_id, p.plan_name, count(DISTINCT subscriber_id) AS subscribers, count
 FROM mobile_plans p LEFT JOIN bills b USING (plan_id) GROUP BY 1, 2
 """
 
-TAXI_HOURLY_FEATURES = """
-WITH grid AS (
+_TAXI_SERIES = """grid AS (
     SELECT zone_id,
            unnest(range(TIMESTAMP '2023-01-30', TIMESTAMP '2023-04-11', INTERVAL 1 HOUR)) hour_start
     FROM (SELECT DISTINCT zone_id FROM taxi_orders WHERE zone_id IS NOT NULL)
@@ -98,7 +97,27 @@ WITH grid AS (
     FROM grid LEFT JOIN (
         SELECT *, date_trunc('hour', ordered_at::TIMESTAMP) AS hour_start FROM taxi_orders
     ) USING (zone_id, hour_start) GROUP BY ALL
+)"""
+
+TAXI_DEMAND_DECOMPOSITION = f"""
+WITH {_TAXI_SERIES}, trends AS (
+    SELECT *, 24 * isodow(hour_start) + hour(hour_start) AS phase,
+           (sum(orders) OVER week - (lag(orders, 84) OVER week + lead(orders, 84) OVER week) / 2)
+               / 168 AS trend
+    FROM series WINDOW week AS (
+        PARTITION BY zone_id ORDER BY hour_start ROWS BETWEEN 84 PRECEDING AND 84 FOLLOWING
+    )
+), pattern AS (
+    SELECT zone_id, phase,
+           avg(orders - trend) - avg(avg(orders - trend)) OVER (PARTITION BY zone_id) AS seasonal
+    FROM trends GROUP BY zone_id, phase
 )
+SELECT zone_id, hour_start, orders, trend, seasonal, orders - trend - seasonal AS residual
+FROM trends JOIN pattern USING (zone_id, phase)
+"""
+
+TAXI_HOURLY_FEATURES = f"""
+WITH {_TAXI_SERIES}
 SELECT *, hour(hour_start)::INT AS hour_of_day, isodow(hour_start)::INT AS day_of_week,
        lag(orders, 1) OVER past AS lag_1, lag(orders, 24) OVER past AS lag_24,
        lag(orders, 168) OVER past AS lag_168,

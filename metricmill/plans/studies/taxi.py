@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.times import HOUR, slot_number, slot_start, utc_date
+from metricmill.operators.seasonal import decompose
 from metricmill.operators.series import fill_gaps
 from metricmill.periods import Period
 
@@ -45,3 +46,10 @@ def hourly_features(series: DataFrame) -> DataFrame:
         *(F.lag("orders", lag).over(in_order).alias(f"lag_{lag}") for lag in LAG_HOURS),
         (recent / MEAN_HOURS).alias(f"mean_{MEAN_HOURS}"),
     )
+
+
+def demand_parts(series: DataFrame) -> DataFrame:
+    """Each zone's hourly orders as its growth, its weekly pattern and what neither explains."""
+    hour_start = slot_start("hour", HOUR).alias("hour_start")
+    parts = decompose(series, ["zone_id"], "orders")
+    return parts.select("zone_id", hour_start, "orders", "trend", "seasonal", "residual")

@@ -3,6 +3,7 @@
 They choose between execution strategies; no row is ever dropped because of them.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -25,9 +26,18 @@ BROADCAST_BYTES = Limit("spark.metricmill.broadcastBytes", 64 * 1024 * 1024)
 # The number of rows beyond which one key's work is split over several tasks.
 ROWS_PER_TASK = Limit("spark.metricmill.rowsPerTask", 1_000_000)
 
+# Below this many rows per task, starting a task of an iterative fit costs more than running it.
+MIN_ROWS_PER_TASK = 20_000
+
 
 def full_parallelism(spark: SparkSession) -> int:
     """Enough tasks for the whole cluster, also while dynamic allocation has it scaled down."""
     shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
     configured = int(shuffle_partitions) if shuffle_partitions.isdigit() else 0
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share rows that are gone over many times."""
+    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), full_parallelism(spark))
+    return max(1, worthwhile, math.ceil(rows / ROWS_PER_TASK.get(spark)))

@@ -51,6 +51,10 @@ def run(spark, tmp_path, monkeypatch):
         ("linearized-test --output OUT --period 2023-03-01..2023-03-02 --pairs 0,1 1,0", 2),
         ("power-analysis --output OUT --period 2023-03-01..2023-03-02 --pair 0,1 --losses 0 9", 8),
         ("rollout-review --output OUT --run-date 2023-03-03", 1),
+        ("early-review --output OUT --run-date 2023-03-03", 1),
+        ("survival-review --output OUT --cutoff 2023-03-01", 0),
+        ("publish-logs --feed-table by_reader --message-table by_sender --location OUT", 13),
+        ("stream replies --output OUT --backtest", 0),
         ("stream user-lifespan --output OUT", 12),
         ("sql 'FROM {db}.feed_actions SELECT * WHERE user_id = :id' --parameters id=0", 6),
         ("query feed_daily_kpis", 2),
