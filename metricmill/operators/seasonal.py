@@ -27,6 +27,7 @@ def decompose(
     """
     in_order = Window.partitionBy(*by).orderBy("hour")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_phase = Window.partitionBy(*by, F.pmod("hour", period))
     own, detrended = F.col(value), F.col(value) - F.col("trend")
 
     def within(reach: int) -> Column:
@@ -41,7 +42,7 @@ def decompose(
         series.withColumn("_so_far", F.sum(own).over(in_order))
         .withColumn("_place", F.row_number().over(in_order))
         .withColumn("trend", (within(period // 2) + within((period - 1) // 2)) / (2 * period))
-        .withColumn("_usual", F.avg(detrended).over(Window.partitionBy(*by, F.pmod("hour", period))))
+        .withColumn("_usual", F.avg(detrended).over(same_phase))
         .select(*series.columns, "trend", (F.col("_usual") - level).alias("seasonal"))
         .withColumn("residual", detrended - F.col("seasonal"))
     )
@@ -73,10 +74,11 @@ def rolling_forecasts(
         raise ValueError("the first origin has less than a week of history")
     origin, offset, own = F.col("origin"), F.col("hour") - F.col("origin"), F.col(value)
     weeks, week = F.col("_weeks"), F.floor(offset / WEEK_HOURS)
+    weeks_known = F.floor((origin - first_hour) / WEEK_HOURS)
     weeks_ahead = math.ceil(horizon / WEEK_HOURS)
     cells = (
         series.withColumn("origin", F.explode(F.lit(sorted(set(origins)))))
-        .withColumn("_weeks", F.least(F.floor((origin - first_hour) / WEEK_HOURS), F.lit(history_weeks)))
+        .withColumn("_weeks", F.least(weeks_known, F.lit(history_weeks)))
         .where(week.between(-weeks, weeks_ahead - 1))
         .groupBy(*by, "origin", "_weeks", F.pmod(offset, WEEK_HOURS).alias("_phase"))
         .agg(
@@ -101,6 +103,7 @@ def rolling_forecasts(
     # Without a trend, the tilt of Poisson counts is 0 on average and has this variance.
     tilt, chance = F.sum("_tilt").over(fit), overall * (weeks**2 - 1) / 12
     growth = F.zeroifnull(F.try_divide(tilt, chance) * F.try_divide(tilt**2, tilt**2 + chance))
+    by_weekday = bend(F.col("_day_count"), overall / 7)
     from_centre = (weeks + 1) / 2 + F.col("_week")
     trend = F.greatest(1 + F.col("_growth") * from_centre, F.lit(0.0))
     step = F.col("_phase") + WEEK_HOURS * F.col("_week")
@@ -113,7 +116,7 @@ def rolling_forecasts(
                 "_overall": F.sum(count).over(fit),
             }
         )
-        .withColumns({"_pattern": pattern * bend(F.col("_day_count"), overall / 7), "_growth": growth})
+        .withColumns({"_pattern": pattern * by_weekday, "_growth": growth})
         .withColumn("_pattern", pattern * bend(count, pattern))
         .select("*", F.posexplode("_ahead").alias("_week", value))
         .where(step < horizon)

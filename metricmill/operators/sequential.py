@@ -51,7 +51,7 @@ def sequential_test(
     The likelihood ratio sets effects drawn from a normal prior against no effect; the test is most
     sensitive to effects of about the prior's standard deviation. The ratio is null if an arm has
     under two values or both are constant. The p-value never rises, and without an effect the chance
-    that it ever reaches ``alpha`` is at most ``alpha``, once the arms' variances are well estimated.
+    that it ever reaches ``alpha`` is at most ``alpha``, provided that the arms are not tiny.
     """
     if prior_variance <= 0:
         raise ValueError("the prior variance of the effect must be positive")
@@ -61,7 +61,8 @@ def sequential_test(
     log_ratio = F.log(noise / spread) / 2 + difference**2 * prior_variance / (2 * noise * spread)
     strongest = F.max("log_ratio").over(Window.partitionBy(*by).orderBy(look))
     return (
-        moments.select(*by, look, *SIZES, difference.alias("difference"), log_ratio.alias("log_ratio"))
+        moments.withColumns({"difference": difference, "log_ratio": log_ratio})
+        .select(*by, look, *SIZES, "difference", "log_ratio")
         .withColumn("p_value", F.exp(-F.greatest(strongest, F.lit(0.0))))
         .withColumn("can_stop", F.col("p_value") <= alpha)
     )

@@ -55,14 +55,15 @@ def fit_sparse_logistic(
 
     ``examples`` has a 0/1 ``label`` for each distinct ``example``, and ``cells`` the ``value`` of
     each feature that one of them has. The weights minimize the summed logistic loss plus half the
-    ``penalty`` times their squares; the intercept is not penalized. They are null unless both labels
-    occur. A gradient still longer than ``tolerance`` after ``max_passes`` over the cells raises
-    ``ConvergenceError``.
+    ``penalty`` times their squares; the intercept is not penalized. They are null unless both
+    labels occur. A gradient still longer than ``tolerance`` after ``max_passes`` over the cells
+    raises ``ConvergenceError``.
     """
     if penalty <= 0:
         raise ValueError("without a positive penalty the weights need not be finite")
     ones = examples.select("example", "label", F.lit(INTERCEPT).alias("feature"))
-    design = materialize(stack(cells.select("example", "feature", "value"), ones).fillna(1, "value"))
+    cells = cells.select("example", "feature", "value")
+    design = materialize(stack(cells, ones.withColumn("value", F.lit(1.0))))
     size, base_rate = design.agg(F.count("*"), F.avg("label")).first()
     design = design.repartition(tasks_for(design.sparkSession, size), "example")
     counted = F.count("value").alias("examples")
@@ -78,7 +79,7 @@ def fit_sparse_logistic(
         ridge.alias("ridge"),
         (1 / F.sqrt(curvature)).alias("unit"),
         F.when(is_intercept, math.log(base_rate / (1 - base_rate))).otherwise(0.0).alias("weight"),
-        F.array(F.lit(0.0)).alias("basis"),
+        F.array().cast("array<double>").alias("basis"),
     )
     labelled = design.withColumn("label", F.max("label").over(Window.partitionBy("example")))
     with cached(labelled) as rows:
@@ -91,27 +92,45 @@ class _Loss:
 
     def __init__(self, cells: DataFrame, start: Lookup) -> None:
         self.cells, self.is_small = cells, start.is_small
-        self.start = self.after(start.table, np.zeros(1), "array(gradient)")
+        unmoved = start.table.withColumn("step", F.lit(0.0))
+        self.start = self._evaluate(unmoved, np.zeros((0, 0)), ["gradient"])
 
-    def after(self, table: DataFrame, mixture: np.ndarray, basis: str) -> _Point:
-        """The point one step on, where the step is a ``mixture`` of the table's basis vectors."""
+    def after(self, point: _Point, mixture: np.ndarray) -> _Point:
+        """The point one step on, where the step is a ``mixture`` of the basis vectors."""
         shares = ", ".join(f"{share!r}D" for share in mixture.tolist())
         step = f"aggregate(zip_with(basis, array({shares}), (a, b) -> a * b), 0D, (a, b) -> a + b)"
-        moved = table.selectExpr("feature", "examples", "ridge", "unit", "basis", "weight")
-        moved = moved.withColumn("step", F.expr(step))
-        moved = moved.withColumn("weight", F.expr("weight + unit * step"))
-        reached = materialize(
-            stack(moved, self._pulls(moved.select("feature", "examples", "weight")))
+        kept = min(len(mixture) - 1, 2 * (MEMORY - 1))
+        moved = point.table.withColumn("step", F.expr(step)).selectExpr(
+            "feature",
+            "examples",
+            "ridge",
+            "unit",
+            "step",
+            "weight + unit * step AS weight",
+            "gradient AS before",
+            f"slice(basis, {-1 - kept}, {kept}) AS basis",
+        )
+        known = point.gram[-1 - kept : -1, -1 - kept : -1]
+        return self._evaluate(moved, known, ["step", "gradient - before", "gradient"])
+
+    def _evaluate(self, weights: DataFrame, known: np.ndarray, added: list[str]) -> _Point:
+        """Find the gradient, and extend the basis, whose inner products are ``known``."""
+        carried = [*weights.drop("feature").columns, "pull", "loss"]
+        table = materialize(
+            stack(weights, self._pulls(weights.select("feature", "examples", "weight")))
             .groupBy("feature")
-            .agg(*(F.max(name).alias(name) for name in (*moved.columns[1:], "pull", "loss")))
+            .agg(*(F.max(name).alias(name) for name in carried))
             .withColumn("gradient", F.expr("(pull + ridge * weight) * unit"))
-            .withColumn("basis", F.expr(basis))
+            .withColumn("basis", F.expr(f"basis || array({', '.join(added)})"))
         )
-        products = "flatten(transform(basis, a -> transform(basis, b -> a * b)))"
-        measures = "array(loss + ridge * weight * weight / 2, pow(gradient / unit, 2))"
-        summed = reached.selectExpr(f"posexplode(concat({measures}, {products}))").groupBy("pos")
-        loss, squares, *gram = (value for _, value in sorted(summed.sum("col").collect()))
-        return _Point(reached, loss, math.sqrt(squares), np.reshape(gram, (math.isqrt(len(gram)), -1)))
+        terms = ["loss + ridge * weight * weight / 2", "pow(gradient / unit, 2)"]
+        terms += [f"col * ({vector})" for vector in added]
+        by_vector = table.select("*", F.posexplode("basis")).groupBy("pos")
+        summed = by_vector.agg(*(F.expr(f"sum({term})") for term in terms)).collect()
+        _, loss, squares, *products = np.transpose(sorted(summed))
+        gram = np.pad(known, (0, len(added)))
+        gram[len(known) :], gram[:, len(known) :] = products, np.transpose(products)
+        return _Point(table, loss[0], math.sqrt(squares[0]), gram)
 
     def _pulls(self, weights: DataFrame) -> DataFrame:
         """Each feature's gradient without the penalty; the intercept's row also has the loss."""
@@ -120,12 +139,13 @@ class _Loss:
         else:
             weighted = salted_join(self.cells, weights, ["feature"], counted_in="examples")
         margin, label = F.col("margin"), F.col("label")
+        loss = softplus(margin) - label * margin
         return (
             weighted.withColumn("margin", F.expr("sum(value * weight) OVER (PARTITION BY example)"))
             .groupBy("feature")
             .agg(
                 F.sum(F.col("value") * (sigmoid(margin) - label)).alias("pull"),
-                total(softplus(margin) - label * margin, F.col("feature") == INTERCEPT).alias("loss"),
+                total(loss, F.col("feature") == INTERCEPT).alias("loss"),
             )
         )
 
@@ -135,10 +155,8 @@ def _minimize(loss: _Loss, tolerance: float, max_passes: int) -> _Point:
     for _ in range(max_passes):
         if point.gradient_length <= tolerance:
             break
-        size, mixture = len(point.gram), length * _direction(point.gram)
-        kept = min(size - 1, 2 * (MEMORY - 1))
-        newest = f"array(step, gradient - basis[{size - 1}], gradient)"
-        trial = loss.after(point.table, mixture, f"slice(basis, {size - kept}, {kept}) || {newest}")
+        mixture = length * _direction(point.gram)
+        trial = loss.after(point, mixture)
         slope, new_slope = mixture @ point.gram[-1], trial.gram[-3, -1]
         # Near the optimum of a large sum, rounding hides the gain; the slopes still show it.
         is_hidden = abs(trial.loss - point.loss) <= 1e-10 * point.loss

@@ -140,7 +140,8 @@ def user_survival_analysis(
     spark: SparkSession, data_dir: str, cutoff: date = defaults.SURVIVAL_CUTOFF
 ) -> DataFrame:
     """Survival curves of paid and organic users, and a log-rank test between them."""
-    return run_survival_review(read_feed(spark, data_dir), cutoff, scratch_folder(spark, "survival"))
+    output = scratch_folder(spark, "survival")
+    return run_survival_review(read_feed(spark, data_dir), cutoff, output)
 
 
 def campaign_lifetimes(

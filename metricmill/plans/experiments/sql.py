@@ -303,8 +303,8 @@ _ADJUSTED_UNITS = f"""(
     ), parts AS (
         SELECT *, sum(likes) OVER own / nullif(sum(views) OVER own, 0) AS r,
                (likes - r * views) / avg(views) OVER own AS e,
-               coalesce((old_likes * sum(old_views) OVER test - old_views * sum(old_likes) OVER test)
-                        / nullif(sum(old_views) OVER test, 0), old_likes) AS x
+               old_likes * sum(old_views) OVER test - old_views * sum(old_likes) OVER test AS gap,
+               coalesce(gap / nullif(sum(old_views) OVER test, 0), old_likes) AS x
         FROM units
         WINDOW own AS (PARTITION BY experiment_id, arm), test AS (PARTITION BY experiment_id)
     )
@@ -338,7 +338,8 @@ WITH seen AS (
     WHERE date BETWEEN start_date AND end_date
 ), units AS (
     SELECT experiment_id, look_date, arm, user_id, {_COUNTS}, {_CTR}
-    FROM seen JOIN (SELECT DISTINCT experiment_id, date AS look_date FROM seen) USING (experiment_id)
+    FROM seen
+    JOIN (SELECT DISTINCT experiment_id, date AS look_date FROM seen) USING (experiment_id)
     WHERE date <= look_date GROUP BY 1, 2, 3, 4
 ), looks AS (
     SELECT *, if(defined, squared_error, NULL) AS v

@@ -52,7 +52,7 @@ def activity_rhythm(log: DataFrame) -> DataFrame:
     """Per user: their rows, their active days, and their longest pause in whole seconds.
 
     A pause lies between two distinct times, so a user with only one has none. Pauses are sought
-    within each quarter hour and then between quarters, so no account's rows have to meet in one task.
+    within each quarter hour and then between quarters, so no account's rows meet in one task.
     """
     in_quarter = Window.partitionBy("user_id", "slot").orderBy("instant")
     in_order = Window.partitionBy("user_id").orderBy("slot")

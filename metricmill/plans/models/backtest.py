@@ -1,4 +1,4 @@
-"""Replay the nightly forecasts of taxi orders, to see whether trend and seasons beat naive rules."""
+"""Replay nightly forecasts of taxi orders, to see whether trend and seasons beat naive rules."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta

@@ -92,12 +92,16 @@ def read_model_inputs(spark: SparkSession, data_dir: str, cutoff: date) -> dict[
     Customers are split by their id, and adverts by whether they were posted before the cut-off.
     """
     customers = read_table(spark, data_dir, BANK_CUSTOMERS)
-    flats = distinct_listings(read_table(spark, data_dir, PROPERTY_LISTINGS), "locality", "posted_on")
+    listings = read_table(spark, data_dir, PROPERTY_LISTINGS)
+    flats = distinct_listings(listings, "locality", "posted_on")
     labelled = {
         "churn": customers.withColumn("label", binary_label("churned")).drop("churned"),
         "price": materialize(flats.withColumnRenamed("price", "label")),
     }
-    is_old = {"churn": F.col("customer_id") % HOLDOUT_EVERY != 0, "price": F.col("posted_on") < cutoff}
+    is_old = {
+        "churn": F.col("customer_id") % HOLDOUT_EVERY != 0,
+        "price": F.col("posted_on") < cutoff,
+    }
     return {
         name: rows.withColumn("for_training", F.isnotnull("label") & is_old[name].eqNullSafe(True))
         for name, rows in labelled.items()
@@ -118,7 +122,11 @@ def run_training(inputs: Mapping[str, DataFrame], seed: int, models: str) -> Dat
 
 
 def run_scoring(
-    inputs: Mapping[str, DataFrame], models: str, output: str, run: object, version: int | None = None
+    inputs: Mapping[str, DataFrame],
+    models: str,
+    output: str,
+    run: object,
+    version: int | None = None,
 ) -> DataFrame:
     """Store the ``scores`` of all rows that are not for training, and return them.
 

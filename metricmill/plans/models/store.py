@@ -23,7 +23,7 @@ from metricmill.storage.tables import partition_values
 
 @dataclass(frozen=True)
 class Scorer:
-    """A model, the ``key`` that names a row, and the SQL that turns an ``estimate`` into a score."""
+    """A model, the ``key`` that names a row, and SQL that turns an ``estimate`` into a score."""
 
     model: Model
     key: str

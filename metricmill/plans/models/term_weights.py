@@ -3,6 +3,8 @@
 The model is one table of terms. It is stored as it is, and scores any texts by a join.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +60,8 @@ def learn_comment_terms(comments: DataFrame, output: str) -> DataFrame:
     spark, key = comments.sparkSession, "comment_id"
     rows = with_split(comments, key, binary_label("is_negative"))
     shared_folder(spark)
-    weights, baseline = run_together(
-        spark,
-        [lambda: fit_term_weights(rows, key, "body", "target"), lambda: comment_sentiment(comments)],
-    )
+    fit = partial(fit_term_weights, rows, key, "body", "target")
+    weights, baseline = run_together(spark, [fit, partial(comment_sentiment, comments)])
     publish(output, NAME, {"term_weights": weights})
     scores = materialize(score_texts(weights, held_out(rows).select(key, "label", "body"), "body"))
     quality = classifier_quality(scores.where("score IS NOT NULL"))

@@ -14,6 +14,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """``qualified`` for a path that exists, with mounts and links followed to their target."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

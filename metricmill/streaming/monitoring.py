@@ -67,7 +67,7 @@ class ClosingStream(QuarterStream):
         run_together(self.spark, closings)
 
     def after_closing(self, closed: DataFrame, before: DataFrame) -> None:
-        """Act on the totals of a log's newly closed quarters and of the ``lookback`` before them."""
+        """Act on a log's newly closed quarters, given the ``lookback`` before them."""
 
     def _close(self, log: str, is_due: Column, batch_id: int) -> None:
         earlier = self.history[log].read(before_batch=batch_id)

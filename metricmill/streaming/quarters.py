@@ -23,7 +23,9 @@ from metricmill.storage.workspace import materialize
 from metricmill.streaming.clock import expiring
 from metricmill.streaming.job import RunningJob, StreamingJob
 
-TOTALS_SCHEMA = "log string, ts timestamp, users bigint, views bigint, likes bigint, messages bigint"
+TOTALS_SCHEMA = (
+    "log string, ts timestamp, users bigint, views bigint, likes bigint, messages bigint"
+)
 
 # Rows that miss their deadline are tallied per day, under the date on which they came.
 TALLY_KEY = (*QUARTER_KEY, "late_on")
@@ -69,7 +71,8 @@ class QuarterStream(StreamingJob):
 
     def missed_rows(self) -> DataFrame:
         """Per log and event date, the ``num_rows`` that came after their quarter's deadline."""
-        late = stack(*(table.read() for table in self.tallies.values())).where("late_on IS NOT NULL")
+        tallies = stack(*(table.read() for table in self.tallies.values()))
+        late = tallies.where("late_on IS NOT NULL")
         return late.groupBy("log", utc_date("ts").alias("event_date")).agg(*sums("num_rows"))
 
     def consume(self, events: DataFrame, every: str | None = None) -> RunningJob:
@@ -112,7 +115,7 @@ class QuarterStream(StreamingJob):
         quarters = batch.withColumn("log", F.lit(log)).groupBy(*TALLY_KEY)
         touched = materialize(quarters.agg(new_users, *current, F.lit(True).alias("is_touched")))
         ends = touched.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("loaded_at"))).first()
-        if None in ends:
+        if ends[0] is None:
             return
         since, now = (F.timestamp_micros(F.lit(end)) for end in ends)
         earlier = self.tallies[log].read(before_batch=batch_id).where(F.col("ts") >= since)

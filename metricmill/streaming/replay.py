@@ -65,7 +65,8 @@ def _copy_in_spans(job: StreamingJob, data_dir: str, bytes_per_batch: int) -> st
     spark, tables = job.spark, {log: LOG_TABLES[log] for log in job.logs}
     paths = [table.path(data_dir) for table in tables.values()]
     listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    spans = max(FEWEST_BATCHES, math.ceil(listing.agg(total("length")).first()[0] / bytes_per_batch))
+    size = listing.agg(total("length")).first()[0]
+    spans = max(FEWEST_BATCHES, math.ceil(size / bytes_per_batch))
 
     logs = {log: read_table(spark, data_dir, table) for log, table in tables.items()}
     arrival = F.coalesce(F.unix_micros("loaded_at"), F.lit(0)).cast("double").alias("arrival")

@@ -1,4 +1,4 @@
-"""The adjusted test and the sequential test: their arithmetic, their error rates and their power."""
+"""The adjusted test and the sequential test: their arithmetic, error rates and power."""
 
 import math
 from datetime import date
@@ -48,7 +48,7 @@ def test_the_adjusted_test_equals_numpy_keeps_its_level_and_gains_power(spark):
     outcome = (own.likes - pooled * own.views) / means.views
     past = own.earlier_likes - own.earlier_likes.sum() / own.earlier_views.sum() * own.earlier_views
     theta = np.polyfit(past, outcome, 1)[0]
-    adjusted, raw = (values.groupby(own.arm) for values in (pooled + outcome - theta * past, outcome))
+    adjusted, raw = (pooled + outcome - theta * past).groupby(own.arm), outcome.groupby(own.arm)
     errors = [math.hypot(*arms.sem()) for arms in (adjusted, raw)]
     expected = [USERS / 2, USERS / 2, theta, -adjusted.mean().diff().iloc[1], *errors]
     assert list(tests.iloc[0, :-1]) == pytest.approx(expected)

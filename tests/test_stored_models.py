@@ -44,8 +44,9 @@ def test_another_process_gives_the_same_scores_and_reports_their_quality(
     trained, sample_dir, output
 ):
     folder, inputs, scorers = trained
-    options = {"data-dir": sample_dir, "models": folder, "output": output, "cutoff": TRAINING_CUTOFF}
-    arguments = [f"--{name}={value}" for name, value in options.items()]
+    places = {"data-dir": sample_dir, "models": folder, "output": output}
+    arguments = [f"--{name}={path}" for name, path in places.items()]
+    arguments.append(f"--cutoff={TRAINING_CUTOFF}")
     command = [sys.executable, "-m", "metricmill", "score-models", *arguments]
     subprocess.run(command, check=True, timeout=600, cwd=Path(__file__).parents[1])
 
@@ -56,14 +57,15 @@ def test_another_process_gives_the_same_scores_and_reports_their_quality(
         scores = sorted((row["row_id"], row["score"]) for row in stored)
         assert scores == sorted(scorers[name].score(new).collect())
         labels = dict(new.select(RECIPES[name].key, "label").dropna().collect())
-        judged[name] = [{"label": labels[key], "score": own} for key, own in scores if key in labels]
+        judged[name] = [{"label": labels[n], "score": own} for n, own in scores if n in labels]
 
     median = inputs["price"].where("for_training").agg(F.median("label")).first()[0]
     error = statistics.mean(abs(row["score"] - row["label"]) for row in judged["price"])
     assert error < 0.6 * statistics.mean(abs(median - row["label"]) for row in judged["price"])
     assert roc_area(judged["churn"]) > 0.7
     reported = {row["measure"]: row["value"] for row in stored_rows(output, "model_quality")}
-    assert (reported["roc_auc"], reported["mae"]) == pytest.approx((roc_area(judged["churn"]), error))
+    assert reported["roc_auc"] == pytest.approx(roc_area(judged["churn"]))
+    assert reported["mae"] == pytest.approx(error)
 
 
 def test_unseen_and_missing_values_score_alike_in_any_company(spark, trained):
@@ -101,11 +103,13 @@ def test_the_seed_reaches_an_estimator_that_draws(spark, output):
     recipe = replace(RECIPES["price"], features=Features(["rooms"]), estimator=lambda: forest)
     before = train_model(recipe, rows, 7, output).score(rows).collect()
     stored = ModelStore(spark, output).load()
-    assert stored.model.pipeline.stages[-1].getSeed() == 7 and stored.score(rows).collect() == before
+    assert stored.model.pipeline.stages[-1].getSeed() == 7
+    assert stored.score(rows).collect() == before
 
 
 def test_a_category_for_every_row_does_not_crowd_out_the_real_feature(spark):
-    rows = spark.range(300).selectExpr("id", "id % 10 AS x", "if(id < 200, x + id % 3, NULL) target")
+    target = "if(id < 200, x + id % 3, NULL) AS target"
+    rows = spark.range(300).selectExpr("id", "id % 10 AS x", target)
     estimates = learn(rows, ["id"], Features(["x"], ["id"]), linear_regression())
     assert estimates.where("id >= 200 AND abs(estimate - x - 1) > 0.1").isEmpty()
 

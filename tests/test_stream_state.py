@@ -21,7 +21,7 @@ def minute(number, seconds=0.0):
 
 @pytest.fixture
 def deliver(tmp_path, configure):
-    """Land some rows, let the job work them off, and return the rows in its state and those read."""
+    """Land some rows and run the job; returns the numbers of rows in its state and read."""
     configure({"spark.sql.shuffle.partitions": 2})
 
     def run(job, table, rows):

@@ -71,7 +71,9 @@ def test_a_batch_that_is_stored_twice_counts_once(
     late = [[row for row in log if row["loaded_at"] >= cut] for log in rows]
     first, second = (early, late) if kind.needs_arrival_order else (late, early)
     deliver(job, *first)
-    later_feed, later_messages = second
+    stopped, remaining = {"feed": second[0]}, {"messages": second[1]}
+    if kind is ReplyStream:
+        stopped, remaining = remaining, stopped
 
     def store_and_stop(batch, batch_id, **source):
         kind.store(job, batch, batch_id, **source)
@@ -79,10 +81,10 @@ def test_a_batch_that_is_stored_twice_counts_once(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(job, "store", store_and_stop)
-        deliver(job, feed=later_feed)
+        deliver(job, **stopped)
 
     resumed = kind(spark, output, *extras)
-    deliver(resumed, messages=later_messages)
+    deliver(resumed, **remaining)
     resumed.finish()
     resumed.finish()
     assert_matches_sql(resumed.result(), expected, awkward_dir)

@@ -46,7 +46,7 @@ def as_tables(spark, features, labels):
     )
 
 
-def test_the_stored_weights_and_their_quality_equal_a_dense_fit(spark, sample_dir, tmp_path, output):
+def test_stored_weights_and_quality_equal_a_dense_fit(spark, sample_dir, tmp_path, output):
     comments = pq.read_table(SHOP_COMMENTS.path(sample_dir)).to_pylist()[:400]
     write_part(tmp_path, SHOP_COMMENTS, comments)
     commands.comment_terms(spark, str(tmp_path), output)
@@ -64,13 +64,14 @@ def test_the_stored_weights_and_their_quality_equal_a_dense_fit(spark, sample_di
 
     test = [row for row in labelled if row["comment_id"] % 5 == 0]
     margins = (dense_tfidf(test, idf) @ weights[:-1]).round(9)
-    area = roc_area([{"label": r["is_negative"], "score": m} for r, m in zip(test, margins.tolist())])
+    scored = zip(test, margins.tolist())
+    area = roc_area([{"label": row["is_negative"], "score": margin} for row, margin in scored])
     quality = {row["measure"]: row["value"] for row in stored_rows(output, "model_quality")}
     assert quality["roc_auc"] == pytest.approx(area, abs=2e-3)
     assert min(quality["roc_auc"], quality["naive_bayes_roc_auc"]) > 0.75
 
 
-def test_weights_too_many_to_broadcast_are_joined_with_the_same_result(spark, as_if_large, configure):
+def test_weights_too_many_to_broadcast_give_the_same_fit(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": 2})
     rng = np.random.default_rng(0)
     features = rng.normal(size=(60, 2)) * [30, 1] * (rng.random((60, 2)) < [0.9, 0.3])
@@ -90,7 +91,10 @@ def test_a_fit_that_runs_out_of_passes_says_so(spark):
 def test_with_one_label_every_term_is_listed_without_a_weight(spark):
     # Comments made up for the test.
     bodies = [("Ёж ёж a", 1), (None, 1), ("ЁЖ x_1", 1), ("unlabelled", None)]
-    rows = [{"comment_id": n, "body": b, "is_negative": label} for n, (b, label) in enumerate(bodies)]
+    rows = [
+        {"comment_id": key, "body": body, "is_negative": label}
+        for key, (body, label) in enumerate(bodies)
+    ]
     comments = frame(spark, SHOP_COMMENTS, rows)
     weights = fit_term_weights(comments, "comment_id", "body", "is_negative")
     listed = [(INTERCEPT, 3, None), ("x_1", 1, None), ("ёж", 2, None)]
