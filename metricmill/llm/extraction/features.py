@@ -1,48 +1,51 @@
-"""What the model sees of a node: its tag, cues in its attributes, and the text below it."""
+"""What the model sees of a node: its tag, its place, the text below it and pieces of its names.
+
+No name means anything here. What a piece of a name says about an element is learned.
+"""
 
 import re
+from collections.abc import Mapping
 
 import numpy as np
 
-from metricmill.llm.extraction.dom import TEXT, Forest
-from metricmill.llm.extraction.tree_crf import Trees
+from metricmill.llm.extraction.dom import HEADINGS, TEXT, Forest
+from metricmill.llm.extraction.tree_crf import NodeFeatures, Trees
 
 TAG_GROUPS = {
     "text": [TEXT],
     "root": ["html"],
-    "paragraph": ["p", "pre", "blockquote"],
+    "paragraph": ["p", "pre", "blockquote", "figure", "figcaption", "caption"],
     "title": ["h1"],
     "heading": ["h2", "h3", "h4", "h5", "h6"],
-    "list": ["ul", "ol", "dl", "table", "tbody", "thead", "tr"],
+    "list": ["ul", "ol", "dl"],
+    "table": ["table", "tbody", "thead", "tfoot", "tr"],
     "item": ["li", "dd", "dt", "td", "th"],
-    "article": ["article", "main"],
+    "article": ["article"],
+    "main": ["main"],
+    "section": ["section"],
     "margin": ["nav", "aside", "footer", "menu", "dialog", "address"],
-    "header": ["header"],
+    "header": ["header", "hgroup"],
     "form": ["form", "fieldset"],
 }
 GROUP_OF_TAG = {tag: number for number, tags in enumerate(TAG_GROUPS.values()) for tag in tags}
 
-# Words in classes, ids and roles by which sites commonly mark the parts of a page.
-BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement banner bottom breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright discussion foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply search share side sidebar signup social sponsor sponsored "
-    "subscribe tags toolbar topbar widget".split()
-)
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# A name can mean one thing on running text, another on an article and a third on any other box.
+NAME_CONTEXTS = {
+    **dict.fromkeys([*TAG_GROUPS["paragraph"], *HEADINGS], "text"),
+    **dict.fromkeys(["article", "main"], "article"),
+}
+STEM_LETTERS = (4, 6)
 SENTENCE_ENDS = (".", "!", "?", "。")
 
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*+|'[^']*+|\S*+)""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*+|'[^']*+|\S*+)""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN = re.compile(r"""(?:^|["'\s])hidden(?:=|\s*$)|display:\s*none|aria-hidden=.true""")
 
 
 class Nodes:
-    """The nodes of some pages with their ``features``, and the parts of these that label pages.
+    """The nodes of some pages, their ``looks`` as numbers, and the ``pieces`` of those with names.
 
-    A node's ``chars`` are those of all text below it, and its ``prose`` those outside links. A
-    *margin* is an element that its author marked as something other than the article.
+    A node's ``chars`` are those of all text below it, and its ``prose`` those outside links.
     """
 
     def __init__(self, pages: list[str | None]) -> None:
@@ -51,82 +54,122 @@ class Nodes:
         self.trees = Trees(np.array(forest.parents), np.array(forest.depths))
         self._root = self.trees.roots[self.trees.tree_of]
         groups = np.array([GROUP_OF_TAG.get(tag, len(TAG_GROUPS)) for tag in forest.tags])
-        self._tag_is = {name: groups == number for number, name in enumerate(TAG_GROUPS)}
-        self.is_text = self._tag_is["text"]
+        self.tag_is = {name: groups == number for number, name in enumerate([*TAG_GROUPS, "box"])}
+        self.is_text = self.tag_is["text"]
+        self.in_article = self.trees.below(self.tag_is["article"])
 
         own_chars = np.array([len(text) for text in self.texts])
         self._own_prose = own_chars - np.array(forest.link_chars)
-        self.chars, self.prose, self._paragraphs, self._titles = self._totals(
-            own_chars, self._own_prose, self._tag_is["paragraph"], self._tag_is["title"]
-        )
-
-        cues = {attributes: _cues(attributes) for attributes in set(forest.attributes)}
-        as_boilerplate, as_content, hidden = np.array([cues[own] for own in forest.attributes]).T
-        self._is_margin = hidden | self._margins(as_boilerplate)
-        self.in_margin = self.trees.below(self._is_margin)
-        self.in_article = self.trees.below(self._tag_is["article"])
-
-        # Comments look just like an article, so looks count only outside the margins.
-        in_the_open = ~(self._is_margin | self.in_margin)
-        looks = [*self._markup(as_content, in_the_open), *self._wording(in_the_open)]
-        self.features = np.stack(
-            [self._is_margin, self.in_margin, in_the_open, *(own * in_the_open for own in looks)],
-            axis=1,
-        )
-
-    def _totals(self, *values: np.ndarray) -> np.ndarray:
+        self.chars, self.prose, self._blocks = self.totals(own_chars, self._own_prose, self.is_text)
+
+        is_heading = self.tag_is["title"] | self.tag_is["heading"]
+        is_eldest = self.trees.parents == np.arange(len(groups)) - 1
+        self._has_heading = np.roll(is_heading & is_eldest, -1)
+        self._in_heading = self.trees.below(is_heading)
+        self.pieces, hidden, is_anchor = {}, *np.zeros((2, len(groups)), bool)
+        for node, attributes in enumerate(forest.attributes):
+            if attributes:
+                first_grandchild = "".join(self.texts[node + 2 : node + 3])
+                heading = first_grandchild if self._has_heading[node] else ""
+                self.pieces[node], is_anchor[node] = _pieces(forest.tags[node], attributes, heading)
+                hidden[node] = HIDDEN.search(attributes) is not None
+        looks = [hidden, is_anchor, *self._markup(), *self._wording(), *self._place()]
+        self.looks = np.stack(looks, axis=1)
+
+    def features(self, slot_of: Mapping[str, int]) -> NodeFeatures:
+        """The looks, and those pieces of names that have a slot."""
+        held = [(n, slot_of[p]) for n, own in self.pieces.items() for p in own if p in slot_of]
+        return NodeFeatures(self.looks, *np.array(held, np.int64).reshape(-1, 2).T, len(slot_of))
+
+    def totals(self, *values: np.ndarray) -> np.ndarray:
+        """Each of these values summed over every node's subtree."""
         return self.trees.subtree_sums(np.stack(values, axis=1)).T
 
-    def _margins(self, named: np.ndarray) -> np.ndarray:
-        """A wrapper of the whole page is none, though it be a form or be called "with-sidebar"."""
-        share = self.prose / np.maximum(self.prose[self._root], 1)
-        has_no_title = self._titles[self._root] == 0
-        (articles,) = self._totals(self._tag_is["article"])
-        holds_the_rest = has_no_title & (articles == articles[self._root]) & (share > 0.95)
-        wraps_page = (self._paragraphs > 0) & ((self._titles > 0) & (share > 0.5) | holds_the_rest)
-        return self._tag_is["margin"] | (named | self._tag_is["form"]) & ~wraps_page
-
-    def _markup(self, named_content: np.ndarray, in_the_open: np.ndarray) -> list[np.ndarray]:
-        is_article = self._tag_is["article"] & in_the_open
-        (articles,) = self._totals(is_article)
-        in_header = self._tag_is["header"] | self.trees.below(self._tag_is["header"])
+    def _before(self, values: np.ndarray) -> np.ndarray:
+        """The sum over the nodes that begin earlier on the same page."""
+        earlier = np.cumsum(values) - values
+        return earlier - earlier[self._root]
+
+    def _markup(self) -> list[np.ndarray]:
+        trees, is_article = self.trees, self.tag_is["article"]
+        counted = (self.tag_is[kind] for kind in ("article", "main", "paragraph"))
+        articles, mains, nested = self.totals(*counted)
+        paragraphs = trees.child_sums(self.tag_is["paragraph"])
+        compounds = trees.child_sums(self._blocks > 1)
         return [
-            *self._tag_is.values(),
+            np.ones(len(articles)),
+            *self.tag_is.values(),
             self.in_article,
             articles > is_article,
             (articles[self._root] > 0) & (articles == 0) & ~self.in_article,
-            in_header & ~self.in_article,
-            named_content,
-            self.trees.below(named_content),
-            np.log1p(self._paragraphs),
+            (mains[self._root] > 0) & (mains == 0) & ~trees.below(self.tag_is["main"]),
+            is_article & (self._before(is_article) == 0),
+            _few_or_many(paragraphs),
+            _few_or_many(compounds),
+            _few_or_many(self._blocks),
+            self._has_heading,
+            self._has_heading & (paragraphs > 0),
+            self.tag_is["list"] & (nested > 0),
         ]
 
-    def _wording(self, in_the_open: np.ndarray) -> list[np.ndarray]:
-        blocks, sentences, copyrights, open_prose = self._totals(
-            self.is_text,
-            np.array([text.endswith(SENTENCE_ENDS) for text in self.texts]),
-            np.array(["©" in text for text in self.texts]),
-            self._own_prose * in_the_open,
+    def _wording(self) -> list[np.ndarray]:
+        ends_sentence = np.array([text.endswith(SENTENCE_ENDS) for text in self.texts])
+        is_label = self.is_text & ~ends_sentence & ~self._in_heading & (self.chars < 40)
+        sentences, copyrights, labels = self.totals(
+            ends_sentence, np.array(["©" in text for text in self.texts]), is_label
         )
-        page_share = open_prose / np.maximum(open_prose[self._root], 1)
-        link_share = 1 - self.prose / np.maximum(self.chars, 1)
+        # Such as a comment: a short line first, and sentences after it.
+        opens_with_label = np.append(is_label[self.is_text], False)[np.cumsum(self.is_text)]
+        is_signed = opens_with_label & (sentences > 0) & (self._blocks > 1)
+        blocks, link_share = np.maximum(self._blocks, 1), 1 - self.prose / np.maximum(self.chars, 1)
         return [
-            np.log1p(open_prose) / 5,
-            np.log1p(self.prose / np.maximum(blocks, 1)) / 5,
+            np.log1p(np.minimum(self.prose / blocks, 1000)) / 5,
             link_share,
             link_share > 0.7,
-            sentences / np.maximum(blocks, 1),
+            link_share > 0,
+            sentences / blocks,
+            np.minimum(labels, sentences) / blocks * 2,
+            is_signed,
+            self.trees.child_sums(is_signed) / np.maximum(self.trees.child_sums(blocks > 0), 1),
             (copyrights > 0) & (blocks <= 3) & ~self.in_article,
-            (self._titles > 0) & (link_share < 0.7),
+        ]
+
+    def _place(self) -> list[np.ndarray]:
+        """Where the node stands towards the page's title, its lead and the bulk of its prose."""
+        is_title = self.tag_is["title"] & (self.prose > 0)
+        is_body = (self._own_prose > 0) & ~self._in_heading & (self._before(is_title) > 0)
+        titles, leads = self.totals(is_title, is_body & (self._before(is_body) == 0))
+        page_prose, is_titled = np.maximum(self.prose[self._root], 1), titles[self._root] > 0
+        page_share = self.prose / page_prose
+        return [
+            titles > 0,
+            leads > 0,
+            self.trees.child_sums(is_title) > 0,
+            is_titled & (titles == 0) & (self._before(is_title) == 0),
+            is_titled & (titles + leads == 0),
+            self._before(self._own_prose) / page_prose,
             page_share,
-            page_share > 0.5,
+            np.sqrt(page_share) * ~is_titled,
             self.chars == self.chars[self._root],
         ]
 
 
-def _cues(attributes: str) -> tuple[bool, bool, bool]:
-    """Whether an element is named as boilerplate, named as content, and hidden."""
-    names = " ".join(NAMES.findall(attributes))
-    words = {word.lower() for word in NAME_WORD.findall(names)}
-    hidden = HIDDEN.search(attributes) is not None
-    return bool(words & BOILERPLATE_WORDS), bool(words & CONTENT_WORDS), hidden
+def _few_or_many(counts: np.ndarray) -> np.ndarray:
+    return counts / (counts + 2)
+
+
+def _pieces(tag: str, attributes: str, heading: str) -> tuple[list[str], bool]:
+    """The words and stems of an element's names, and whether its id repeats its heading."""
+    pieces, is_anchor = set(), False
+    for attribute, value in NAMES.findall(attributes):
+        for name in value.split():
+            words = [word.lower() for word in NAME_WORD.findall(name)]
+            context = NAME_CONTEXTS.get(tag, "box")
+            if attribute.lower() == "id" and (heading or tag == "section"):
+                context = "chapter"
+                is_anchor = bool(words) and words[0] in heading.lower()
+            pieces.update(f"{context} {word}" for word in words)
+            pieces.update(f"<{tag}> {word[: STEM_LETTERS[0]]}-" for word in words)
+            pieces.update(f"{context} ^{word[: STEM_LETTERS[0]]}" for word in words[:1])
+            pieces.update(f"{context} {word[:size]}-" for word in words for size in STEM_LETTERS)
+    return sorted(pieces), is_anchor

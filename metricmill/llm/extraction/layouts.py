@@ -1,59 +1,93 @@
 """Labelled pages in the common layouts, so that a model knows parts that its corpus may not mark.
 
-The model sees lengths, links and markup but no words, so the pages are filled with dummy text.
+A page's label is what was put into its article, whatever the markup says: names may be telling,
+meaningless or misleading. The model reads no running text, so the pages hold dummy words.
 """
 
 import random
+import string
 
 # Each part of a page: the element that marks it, and names that sites give it otherwise.
 PARTS = {
-    "masthead": ("header", ["header", "masthead", "top", "site-head"]),
-    "menu": ("nav", ["menu", "navbar", "breadcrumbs", "links"]),
-    "notice": ("dialog", ["cookie-notice", "consent", "banner"]),
-    "advert": ("aside", ["ad", "sponsored", "promo-text"]),
-    "sidebar": ("aside", ["sidebar", "related-posts", "widget", "rail"]),
-    "comments": ("section class='comments'", ["comments", "discussion", "post-replies"]),
-    "comment": ("article", ["comment", "comment-body", "entry"]),
-    "footer": ("footer", ["footer", "site-footer", "bottom"]),
-    "article": ("article", ["content", "post", "entry-content", "story"]),
-    "column": ("main", ["main", "container", "wrapper", "page"]),
+    "masthead": ("header", "header masthead topbar site-head"),
+    "menu": ("nav", "menu nav navbar navigation breadcrumbs pagination share social tags"),
+    "notice": ("dialog", "cookie notice consent banner popup modal newsletter subscribe"),
+    "advert": ("aside", "ad ad ads advert advertisement sponsored promo"),
+    "sidebar": ("aside", "sidebar related recommended widget rail"),
+    "comments": ("section class='comments'", "comments comment comment discussion responses"),
+    "comment": ("article", "comment reply entry item"),
+    "footer": ("footer", "footer copyright bottom"),
+    "article": ("article", "article content post entry story text"),
+    "column": ("main", "main container wrapper page"),
 }
 
+SIDE_BY_SIDE = ["{}{}"] * 6 + ["<div>{}{}</div>"] * 3 + ["<table><tr><td>{}<td>{}</table>"]
 
-def labelled_layouts(count: int) -> list[tuple[str, list[str]]]:
-    """Pages with the blocks of their main text; always the same ones."""
-    return [_Page(random.Random(seed)).build() for seed in range(count)]
+# How sites build a name around its telling word, and classes that only set the looks.
+NAME_FORMS = "{} {} {} {}list {}box {}-list {}-area {}-text {}Wrapper site-{} post-{}".split()
+STYLE_CLASSES = "row col clearfix wide text-left padding-top border-bottom pull-side".split()
+
+# How the name of some other part gets onto the article or a wrapper of it.
+MENTIONS = "has-{} with-{} no-{} tag-{} category-{}".split()
+CHAPTERS = "introduction background methods results discussion summary notes".split()
+PART_WORDS = [word for _, names in PARTS.values() for word in names.split()]
+
+
+def labelled_layouts(count: int, scrambled: bool = False) -> list[tuple[str, list[str]]]:
+    """Pages with the blocks of their main text; always the same ones.
+
+    With ``scrambled`` all parts bear random names, as they do on some of the pages in any case.
+    """
+    return [_Page(random.Random(seed), scrambled).build() for seed in range(count)]
 
 
 class _Page:
-    """One page, marked up with elements, with names, or with neither."""
+    """One page, whose parts are marked by elements, by names, or not at all."""
 
-    def __init__(self, rng: random.Random) -> None:
+    def __init__(self, rng: random.Random, scrambled: bool) -> None:
         self.rng = rng
-        self.style = rng.choice(["elements", "names", "plain"])
+        self.has_elements = rng.random() < 0.45
+        self.has_names = rng.random() < 0.75 and not scrambled
         self.main_blocks = []
 
     def build(self) -> tuple[str, list[str]]:
         rng = self.rng
         if rng.random() < 0.06:
-            return self._main_text(40) if rng.random() < 0.5 else self._story(), self.main_blocks
-        column = self._part("article", self._story()) + self._some(0.4, self._comments)
+            bare = self._main_text(40) if rng.random() < 0.4 else self._title() + self._story()
+            return bare, self.main_blocks
+        title, story = self._title(), self._story()
+        if rng.random() < 0.15:
+            column = title + self._part("article", story)
+        else:
+            column = self._part("article", title + story)
+        column += self._some(0.15, self._advert) + self._some(0.4, self._comments)
         if rng.random() < 0.5:
             column = self._part("column", self._some(0.3, self._menu) + column)
-        middle = "".join(rng.sample([column, self._some(0.6, self._sidebar)], 2))
-        if rng.random() < 0.3:
-            middle = f"<div>{middle}</div>"
-        above = self._some(0.6, self._masthead, self._menu, self._notice, self._advert)
-        below = self._some(0.3, self._advert, self._form) + self._some(0.9, self._footer)
+        sides = rng.sample([column, self._some(0.5, self._sidebar)], 2)
+        middle = rng.choice(SIDE_BY_SIDE)
+        above = self._some(0.5, self._masthead, self._menu, self._notice, self._advert)
+        below = self._some(0.3, self._advert, self._form) + self._some(0.8, self._footer)
         wrapper = rng.choice(["body"] * 6 + ["div", "div", "form"])
-        return f"<{wrapper}>{above}{middle}{below}</{wrapper}>", self.main_blocks
-
-    def _part(self, name: str, inner: str) -> str:
-        element, names = PARTS[name]
-        if self.style == "elements" and self.rng.random() < 0.8:
-            return f"<{element}>{inner}</{element.split()[0]}>"
-        label = "" if self.style == "plain" else self.rng.choice(names)
-        return f"<div class='{label}'>{inner}</div>"
+        return f"<{wrapper}>{above}{middle.format(*sides)}{below}</{wrapper}>", self.main_blocks
+
+    def _part(self, part: str, inner: str, tag: str = "div") -> str:
+        rng, (element, names) = self.rng, PARTS[part]
+        mention = ""
+        if part in ("article", "column") and self.has_names:
+            mention = self._some(0.4, lambda: rng.choice(MENTIONS).format(rng.choice(PART_WORDS)))
+        is_plain_element = " " not in element
+        chance = 0.4 if part in ("advert", "notice", "comments") else 0.85
+        if self.has_elements and (self.has_names or is_plain_element) and rng.random() < chance:
+            return f"<{element} class='{mention}'>{inner}</{element.split()[0]}>"
+        name = rng.choice(NAME_FORMS).format(rng.choice(names.split()))
+        if not self.has_names:
+            name = "".join(rng.choices(string.ascii_lowercase, k=6))
+        if rng.random() < 0.2:
+            return f"<{tag} id='{name}' class='{mention}'>{inner}</{tag}>"
+        return f"<{tag} class='{name} {self._style()} {mention}'>{inner}</{tag}>"
+
+    def _style(self) -> str:
+        return self._some(0.25, lambda: self.rng.choice(STYLE_CLASSES))
 
     def _some(self, chance: float, *makers) -> str:
         return "".join(make() for make in makers if self.rng.random() < chance)
@@ -69,70 +103,108 @@ class _Page:
         return f"<a href='#'>{self._words(most)}</a>"
 
     def _links(self, most: int) -> str:
-        if self.rng.random() < 0.3:
+        if self.rng.random() < 0.4:
             return self._several(7, lambda: f"{self._link(most)} | ")
-        return f"<ul>{self._several(7, lambda: f'<li>{self._link(most)}')}</ul>"
+        return f"<ul>{self._several(4, lambda: f'<li>{self._link(most)}')}</ul>"
 
     def _main_text(self, most: int, ending: str = ".") -> str:
         self.main_blocks.append(self._words(most) + (ending if self.rng.random() < 0.9 else ""))
         return self.main_blocks[-1]
 
+    def _title(self) -> str:
+        title = self._some(0.8, lambda: f"<h1>{self._main_text(10, '')}</h1>")
+        in_header = self.has_elements and self.rng.random() < 0.2
+        return f"<header>{title}</header>" if in_header else title
+
     def _story(self) -> str:
-        title = f"<h1>{self._main_text(10, '')}</h1>" if self.rng.random() < 0.8 else ""
-        if self.style == "elements" and self.rng.random() < 0.2:
-            title = f"<header>{title}</header>"
         tag = self.rng.choice(["p"] * 5 + ["div"])
         body = f"<{tag}>{self._main_text(80)}</{tag}>"
-        body += self._some(0.85, lambda: self._several(9, lambda: self._story_block(tag)))
-        return title + (f"<div>{body}</div>" if self.rng.random() < 0.3 else body)
+        body += self._some(0.85, lambda: self._several(7, lambda: self._story_block(tag)))
+        if self.rng.random() < 0.35:
+            name = "-".join(self.rng.sample(PARTS["article"][1].split(), self.rng.randint(0, 2)))
+            body = f"<div class='{name}'>{body}</div>"
+        return body + self._some(0.4 * self.has_names, self._comments)
 
     def _story_block(self, tag: str) -> str:
         kind = self.rng.random()
-        if kind < 0.08:
+        if kind < 0.04:
             return f"<h2>{self._main_text(7, '')}</h2>"
-        if kind < 0.14:
-            return f"<ul>{self._several(4, lambda: f'<li>{self._main_text(14)}')}</ul>"
-        if kind < 0.17:
-            return f"<table><tr>{self._several(4, lambda: f'<td>{self._main_text(3, "")}')}</table>"
-        if kind < 0.21:
-            return self.rng.choice([self._menu, self._form])()
-        if kind < 0.27 and self.style != "plain":
-            return self.rng.choice([self._advert, self._advert, self._comments, self._footer])()
-        if kind < 0.33:
-            return f"<section><p>{self._main_text(60)}</p></section>"
+        if kind < 0.12:
+            item, most = self.rng.choice([("<li>", 14), ("<li><p>", 45)])
+            return f"<ul>{self._several(4, lambda: item + self._main_text(most))}</ul>"
+        if kind < 0.15:
+            return f"<table><tr>{self._several(3, lambda: f'<td>{self._main_text(3, "")}')}</table>"
+        if kind < 0.22:
+            return self.rng.choice([self._menu, self._form, self._hidden])()
+        if kind < 0.42 and self.has_names:
+            inserts = [self._advert] * 4 + [self._notice, self._notice, self._sidebar, self._footer]
+            return self.rng.choice(inserts)()
+        if 0.42 < kind < 0.54:
+            return self._chapter()
         first, _, rest = self._main_text(self.rng.choice([6, 40, 120, 120])).partition(" ")
-        return f"<{tag}>{f'<a href=#>{first}</a>' if rest and kind < 0.5 else first} {rest}</{tag}>"
+        first = f"<a href=#>{first}</a>" if rest and kind > 0.9 else first
+        return f"<{tag} class='{self._style()}'>{first} {rest}</{tag}>"
+
+    def _chapter(self) -> str:
+        """A chapter is named after its subject, which may be anything."""
+        rng = self.rng
+        subject = rng.choice([rng.choice(CHAPTERS), f"{rng.choice(PART_WORDS)} {self._words(1)}"])
+        heading = f"{subject.title()} {self._words(1)}" if rng.random() < 0.9 else ""
+        self.main_blocks += [heading] * bool(heading)
+        body = self._several(2, lambda: f"<p>{self._main_text(60)}</p>")
+        tag = rng.choice(["section", "section", "div"])
+        heading = heading and f"<h2>{heading}</h2>"
+        return f"<{tag} id='{subject.replace(' ', '-')}'>{heading}{body}</{tag}>"
 
     def _masthead(self) -> str:
-        name = self.rng.choice(["<h1>{}</h1>", "<div>{}</div>"]).format(self._link(3))
-        motto = self._some(0.4, lambda: f"<p>{self._words(8)}</p>")
+        name = self.rng.choice(["<h1>{}</h1>", "<div>{}</div>", ""]).format(self._link(3))
+        motto = self._some(0.5, lambda: f"<p>{self._words(8)}</p>")
         return self._part("masthead", name + motto + self._some(0.5, self._menu))
 
     def _menu(self) -> str:
         return self._part("menu", self._links(2))
 
+    def _message(self, part: str) -> str:
+        form, tag = self.rng.choice([("<p>{}.</p>", "div"), ("{}. ", "div")] * 2 + [("{}. ", "p")])
+        return self._part(part, form.format(self._words(30)) + self._some(0.3, self._link), tag)
+
     def _notice(self) -> str:
-        text = self.rng.choice(["<p>{}.</p>", "{}. "]).format(self._words(30))
-        return self._part("notice", text + self._some(0.6, self._link))
+        return self._message("notice")
 
     def _advert(self) -> str:
-        return self._part("advert", f"{self._words(20)}. {self._some(0.4, self._link)}")
+        return self._message("advert")
+
+    def _hidden(self) -> str:
+        return f"<div hidden>{self._words(20)}.</div>"
 
     def _form(self) -> str:
-        return f"<form><p>{self._words(15)}.</p><label>{self._words(2)}</label><input></form>"
+        label = self._some(0.5, lambda: f"<label>{self._words(2)}</label>")
+        return f"<form><p>{self._words(15)}.</p>{label}<input></form>"
 
     def _sidebar(self) -> str:
-        about = self._some(0.4, lambda: f"<p>{self._words(35)}.</p>")
-        return self._part("sidebar", f"<h3>{self._words(3)}</h3>{about}{self._links(8)}")
+        heading = self._some(0.7, lambda: f"<h3>{self._words(3)}</h3>")
+        about = self._some(0.5, lambda: f"<p>{self._words(35)}.</p>")
+        links = self._some(0.5 if about and self.has_names else 1, lambda: self._links(8))
+        return self._part("sidebar", heading + about + links)
 
     def _comments(self) -> str:
-        def comment() -> str:
-            author = self.rng.choice([self._link(), self._words(3)])
-            remarks = self._several(3, lambda: f"<p>{self._words(45)}.</p>")
-            return self._part("comment", f"<div>{author}</div>{remarks}")
+        """Without names, comments can be told from the article only by their authors' lines."""
+        rng = self.rng
+        tag, is_signed = rng.choice(["div", "ol"]), not self.has_names or rng.random() < 0.4
 
-        return self._part("comments", f"<h3>{self._words(2)}</h3>{self._several(5, comment)}")
+        def comment() -> str:
+            remarks = self._several(2, lambda: f"<p>{self._words(45)}.</p>")
+            author = f"<div>{rng.choice([self._link(), self._words(3)])}</div>" * is_signed
+            if tag == "ol":
+                return f"<li>{author}{remarks}</li>"
+            return self._part("comment", author + remarks) if is_signed else remarks
+
+        heading = rng.choice(["", "", "<h3>Comments</h3>", f"<h3>{self._words(2)}</h3>"])
+        thread = self._several(rng.choice([2, 3, 7]), comment)
+        if is_signed and tag == "div" and rng.random() < 0.5:
+            return thread
+        return self._part("comments", heading * (tag == "div") + thread, tag)
 
     def _footer(self) -> str:
         text = self.rng.choice(["<p>© {}.</p>", "© {}", "{}."]).format(self._words(18))
-        return self._part("footer", text + self._some(0.5, lambda: self._links(2)))
+        return self._part("footer", text + self._some(0.4, lambda: self._links(2)))

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,25 +14,52 @@ from metricmill.llm.common.batches import map_texts
 from metricmill.llm.common.frames import packed, training_sample, unpacked
 from metricmill.llm.extraction.features import Nodes
 from metricmill.llm.extraction.layouts import labelled_layouts
-from metricmill.llm.extraction.tree_crf import content_marginals, fit_weights
+from metricmill.llm.extraction.tree_crf import (
+    BOILERPLATE,
+    CONTENT,
+    WRAPPER,
+    content_marginals,
+    fit_weights,
+)
 
 BLOCK_SEPARATOR = "\n\n"
-RIDGE = 0.5
+RIDGE = 0.2
+
+# A piece of a name gets weights if so many elements of the training pages have it.
+PIECE_COUNT = 2
 
 TRAINING_PAGES = 200
 TRAINING_PAGE_BYTES = 1 << 16
-LAYOUT_PAGES = 400
+LAYOUT_PAGES = 800
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """A fitted field: the slot of each piece of a name that it knows, and all features' weights."""
+
+    slot_of: dict[str, int]
+    weights: np.ndarray
+
+    def content_chances(self, nodes: Nodes) -> np.ndarray:
+        """The probability that each node belongs to its page's article."""
+        return content_marginals(nodes.trees, nodes.features(self.slot_of), self.weights)
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """``html`` and ``main_text`` of the pages whose authors marked their article as such.
+    """``html`` and ``main_text`` of the pages whose markup leaves no doubt about their article.
 
-    The label is the text in ``<article>`` or ``<main>``, less the parts marked as something else.
+    These have one ``<article>``, with nothing in it but unnamed headings, paragraphs and lists.
     """
 
     def marked_text(batch: pa.Array) -> pa.Array:
         nodes = Nodes(batch.to_pylist())
-        return _joined_blocks(nodes, nodes.in_article & ~nodes.in_margin)
+        kinds = ("text", "paragraph", "title", "heading", "list", "item")
+        is_plain = np.any([nodes.tag_is[kind] for kind in kinds], axis=0)
+        is_plain[list(nodes.pieces)] = False
+        is_doubtful = np.where(nodes.in_article, ~is_plain, nodes.tag_is["title"])
+        articles, doubts = nodes.totals(nodes.tag_is["article"], is_doubtful)[:, nodes.trees.roots]
+        is_sure = (articles == 1) & (doubts == 0)
+        return _joined_blocks(nodes, nodes.in_article & is_sure[nodes.trees.tree_of])
 
     labelled = pages.select("html", map_texts(_html(), marked_text, "string").alias("main_text"))
     return labelled.where("main_text != ''")
@@ -50,36 +78,32 @@ def train_extractor(
     max_pages: int = TRAINING_PAGES,
     max_page_bytes: int = TRAINING_PAGE_BYTES,
     layout_pages: int = LAYOUT_PAGES,
-) -> np.ndarray:
-    """The model's weights, from rows of ``html`` and its ``main_text`` in blocks.
+) -> Extractor:
+    """A model, learned from rows of ``html`` and its ``main_text`` in blocks.
 
     It is fitted on the ``training_pages`` among them, and on ``layout_pages`` built-in pages.
     """
     labelled = labelled.select(_html(), "main_text")
     sample = training_pages(labelled, max_pages, max_page_bytes).collect()
     examples = sorted((html, (text or "").split(BLOCK_SEPARATOR)) for html, text in sample)
-    examples += labelled_layouts(layout_pages)
-    if not examples:
-        raise ValueError("there are no labelled pages to learn from")
-    nodes = Nodes([html for html, _ in examples])
-    labels = _node_labels(nodes, [blocks for _, blocks in examples])
-    return fit_weights(nodes.trees, nodes.features, labels, RIDGE)
+    return _fit(examples + labelled_layouts(layout_pages))
 
 
-def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """Every row with the ``text`` of its article and the code points of that in ``n_chars``.
 
     The text is the blocks that are more likely content than not, in page order and divided by a
     blank line. Character references are decoded, and white space in a block becomes one space.
 
     Null or empty ``html`` gives an empty text. Blocks that are left open or closed twice are
-    repaired. Pages are read whole, where they lie. Each copy of a repeated row is extracted.
+    repaired, and one with even chances is left out. Pages of any length are read whole, where they
+    lie. Each copy of a repeated row is extracted, and an empty table stays empty.
     Other columns are passed on, unless a result takes their name.
     """
 
     def main_text(batch: pa.Array) -> pa.Array:
         nodes = Nodes(batch.to_pylist())
-        return _joined_blocks(nodes, content_marginals(nodes.trees, nodes.features, weights) > 0.5)
+        return _joined_blocks(nodes, model.content_chances(nodes) > 0.5)
 
     extracted = packed(pages, map_texts(_html(), main_text, "string").alias("text"))
     return unpacked(extracted, {"text": "text", "n_chars": F.length("text").cast("long")})
@@ -99,18 +123,31 @@ def _joined_blocks(nodes: Nodes, chosen: np.ndarray) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _node_labels(nodes: Nodes, main_blocks: Sequence[Sequence[str]]) -> np.ndarray:
+def _fit(examples: Sequence[tuple[str, Sequence[str]]]) -> Extractor:
+    if not examples:
+        raise ValueError("there are no labelled pages to learn from")
+    pages, main_blocks = zip(*examples)
+    nodes = Nodes(pages)
+    counts = Counter(piece for pieces in nodes.pieces.values() for piece in pieces)
+    known = sorted(piece for piece, count in counts.items() if count >= PIECE_COUNT)
+    slot_of = {piece: slot for slot, piece in enumerate(known)}
+    states = _node_states(nodes, main_blocks)
+    return Extractor(slot_of, fit_weights(nodes.trees, nodes.features(slot_of), states, RIDGE))
+
+
+def _node_states(nodes: Nodes, main_blocks: Sequence[Sequence[str]]) -> np.ndarray:
     """Content is the innermost element that holds all main blocks, and what holds any within it."""
     trees, wanted = nodes.trees, [Counter(blocks) for blocks in main_blocks]
     is_main = np.zeros(len(nodes.texts), bool)
     leaves = np.flatnonzero(nodes.is_text)
-    # Where a menu repeats a main block, such as the title, the copy outside the margins is meant.
-    for leaf in leaves[np.argsort(nodes.in_margin[leaves], kind="stable")].tolist():
+    # Where a menu repeats a main block, such as the title, the copy that is no link is meant.
+    for leaf in leaves[np.lexsort((-nodes.prose[leaves], ~nodes.in_article[leaves]))].tolist():
         left = wanted[trees.tree_of[leaf]]
         is_main[leaf] = left[nodes.texts[leaf]] > 0
         left[nodes.texts[leaf]] -= 1
 
-    main_chars = trees.subtree_sums(nodes.chars * is_main)
-    holds_all = (main_chars > 0) & (main_chars == main_chars[trees.roots[trees.tree_of]])
-    wraps_holder = trees.subtree_sums(holds_all & ~nodes.is_text) > 1
-    return (main_chars > 0) & (~wraps_holder | (main_chars == nodes.chars))
+    held = trees.subtree_sums(is_main)
+    is_box = ~(nodes.is_text | nodes.tag_is["paragraph"] | nodes.tag_is["title"])
+    holds_all = (held > 0) & (held == held[trees.roots[trees.tree_of]]) & is_box
+    wraps = trees.subtree_sums(holds_all) > holds_all
+    return np.select([wraps, held > 0], [WRAPPER, CONTENT], BOILERPLATE)

@@ -1,31 +1,55 @@
-"""A conditional random field on trees whose nodes are either boilerplate (0) or content (1).
+"""A conditional random field on trees whose nodes wrap the article, belong to it, or do neither.
 
-Each node has a potential for every pair of its parent's state and its own, log-linear in its
-features. A root's parent counts as boilerplate. All trees of a batch are handled together, one
-level of depth at a time.
+Each node has a potential for every pair of its parent's state and its own. All below boilerplate is
+boilerplate, and content wraps nothing; the other pairs are learned from the node's features. So
+what is known about one element, such as its name, reaches its whole subtree by the messages alone.
+A root's parent counts as a wrapper. All trees of a batch are handled together, level by level.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
+from metricmill.llm.common.arrays import runs
 from metricmill.llm.common.lbfgs import minimize
 
+WRAPPER, CONTENT, BOILERPLATE = range(3)
+
+# The pairs of a parent's state and its child's that have weights, and those whose potential is 1.
+WEIGHTED_PAIRS = ([WRAPPER, WRAPPER, CONTENT], [WRAPPER, CONTENT, BOILERPLATE])
+NEUTRAL_PAIRS = ([WRAPPER, CONTENT, BOILERPLATE], [BOILERPLATE, CONTENT, BOILERPLATE])
+
+# How a node's three scores enter those pairs. The last speaks for boilerplate under any parent, so
+# what is learned about an advert beside the article also holds for one inside it.
+SCORES_TO_PAIRS = np.array([[1.0, 0, 0], [0, 1, 0], [-1, -1, 1]])
+
 
 class Trees:
-    """The shape of a forest: each node's parent (-1 for a root), and the nodes of each depth."""
+    """A forest in document order: each node's parent (-1 for a root), and its levels."""
 
     def __init__(self, parents: np.ndarray, depths: np.ndarray) -> None:
         self.parents = parents
         by_depth = np.argsort(depths, kind="stable")
         self.roots, *self.levels = np.split(by_depth, np.cumsum(np.bincount(depths))[:-1])
         self.tree_of = np.cumsum(parents < 0) - 1
+        self.siblings = np.where(parents < 0, 1, np.bincount(parents + 1)[parents + 1])
+
+    def add_to_parents(self, totals: np.ndarray, level: np.ndarray, values: np.ndarray) -> None:
+        """Add the values of one level's nodes to the totals of their parents."""
+        eldest, _ = runs(self.parents[level])
+        totals[self.parents[level[eldest]]] += np.add.reduceat(values, eldest)
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         """Each node's value plus those of all nodes below it."""
         sums = values.astype(float)
         for level in reversed(self.levels):
-            np.add.at(sums, self.parents[level], sums[level])
+            self.add_to_parents(sums, level, sums[level])
         return sums
 
+    def child_sums(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the values of each node's children."""
+        return np.bincount(self.parents + 1, values, len(values) + 1)[1:]
+
     def below(self, marked: np.ndarray) -> np.ndarray:
         """Whether each node has a marked ancestor."""
         found = np.zeros_like(marked)
@@ -34,52 +58,92 @@ class Trees:
         return found
 
 
-def sum_product(trees: Trees, potentials: np.ndarray) -> tuple[np.ndarray, float]:
-    """The marginal of each ``[node, parent state, own state]``, and the log partition function.
+class NodeFeatures(NamedTuple):
+    """A ``dense`` row for each node, and after those columns sparse ones that ``holders`` have."""
 
-    ``potentials`` holds logarithms in the same shape. Upward, each node tells its parent what its
-    subtree weighs in either state of the parent. Downward, the parent's marginal says how likely
-    those states are.
-    """
-    inside = np.zeros((len(potentials), 2))
-    messages = np.zeros_like(inside)
+    dense: np.ndarray
+    holders: np.ndarray
+    slots: np.ndarray
+    n_slots: int
 
-    def send(nodes: np.ndarray) -> np.ndarray:
-        weights = potentials[nodes] + inside[nodes, None, :]
-        messages[nodes] = np.logaddexp(weights[..., 0], weights[..., 1])
-        return messages[nodes]
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each node's summed weights, given a row of weights for each feature."""
+        dense, sparse = np.split(weights, [self.dense.shape[1]])
+        held = [np.bincount(self.holders, own[self.slots], len(self.dense)) for own in sparse.T]
+        return self.dense @ dense + np.transpose(held)
 
-    for level in reversed(trees.levels):
-        np.add.at(inside, trees.parents[level], send(level))
-    log_partition = send(trees.roots)[:, 0].sum()
+    def gathered(self, values: np.ndarray) -> np.ndarray:
+        """Each feature's summed values, given a row of values for each node."""
+        held = [np.bincount(self.slots, own[self.holders], self.n_slots) for own in values.T]
+        return np.vstack([self.dense.T @ values, np.transpose(held)])
 
-    marginals = np.exp(potentials + inside[:, None, :] - messages[:, :, None])
-    marginals[trees.roots, 1] = 0
-    for level in trees.levels:
-        marginals[level] *= marginals[trees.parents[level]].sum(axis=1)[:, :, None]
-    return marginals, log_partition
 
+def sum_product(trees: Trees, potentials: np.ndarray) -> tuple[np.ndarray, float]:
+    """The marginal of each ``[node, parent state, own state]``, and the log partition function.
 
-def content_marginals(trees: Trees, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    ``potentials`` holds logarithms in the same shape. Upward, each node tells its parent what its
+    subtree weighs in each state of the parent. Downward, the parent's marginal says how likely
+    those states are.
+    """
+    # With the nodes on the last axis, each sum over states is a few whole-array operations.
+    by_state = np.ascontiguousarray(potentials.transpose(1, 2, 0))
+    inside, given_parent = np.zeros(by_state.shape[1:]), []
+    for level in (*reversed(trees.levels), trees.roots):
+        weights = by_state.take(level, axis=2) + inside.take(level, axis=1)
+        greatest = weights.max(axis=1, keepdims=True)
+        weights = np.exp(weights - greatest)
+        total = weights.sum(axis=1, keepdims=True)
+        given_parent.append(weights / total)
+        messages = (np.log(total) + greatest)[:, 0]
+        if level is not trees.roots:
+            trees.add_to_parents(inside.T, level, messages.T)
+
+    # The last column stands for the parent of the roots.
+    marginals, states = np.empty_like(by_state), np.zeros((len(inside), len(potentials) + 1))
+    states[WRAPPER, -1] = 1
+    for level in (trees.roots, *trees.levels):
+        pairs = given_parent.pop() * states.take(trees.parents[level], axis=1)[:, None]
+        marginals[:, :, level], states[:, level] = pairs, pairs.sum(axis=0)
+    return marginals.transpose(2, 0, 1), messages[WRAPPER].sum()
+
+
+def log_potentials(trees: Trees, features: NodeFeatures, weights: np.ndarray) -> np.ndarray:
+    """The input of ``sum_product``."""
+    potentials = np.full((3, 3, len(features.dense)), -np.inf)
+    potentials[NEUTRAL_PAIRS] = 0
+    potentials[WEIGHTED_PAIRS] = features.times(weights @ SCORES_TO_PAIRS).T
+    # Sheer length must not tip a subtree. So a wrapper's children share the chance of holding the
+    # article, and below content the potentials add up to 1, as they do below boilerplate.
+    potentials[WRAPPER, [WRAPPER, CONTENT]] -= np.log(trees.siblings)
+    potentials[CONTENT] -= np.logaddexp(0, potentials[CONTENT, BOILERPLATE])
+    return potentials.transpose(2, 0, 1)
+
+
+def content_marginals(trees: Trees, features: NodeFeatures, weights: np.ndarray) -> np.ndarray:
     """The probability that each node is content."""
-    marginals, _ = sum_product(trees, _potentials(features, weights))
-    return marginals[:, :, 1].sum(axis=1)
-
-
-def fit_weights(trees: Trees, features: np.ndarray, labels: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights that make the labelled trees most likely, under a ridge penalty."""
-    observed = np.zeros((len(labels), 2, 2))
-    parent_labels = labels[trees.parents] & (trees.parents >= 0)
-    observed[np.arange(len(labels)), parent_labels.astype(int), labels.astype(int)] = 1
-
-    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        potentials = _potentials(features, weights)
-        expected, log_partition = sum_product(trees, potentials)
-        loss = log_partition - (potentials * observed).sum() + ridge * weights @ weights / 2
-        return loss, (features.T @ (expected - observed).reshape(-1, 4)).ravel() + ridge * weights
-
-    return minimize(loss_and_gradient, 4 * features.shape[1])
-
-
-def _potentials(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return (features @ weights.reshape(-1, 4)).reshape(-1, 2, 2)
+    marginals, _ = sum_product(trees, log_potentials(trees, features, weights))
+    return marginals[:, :, CONTENT].sum(axis=1)
+
+
+def fit_weights(
+    trees: Trees, features: NodeFeatures, states: np.ndarray, ridge: float
+) -> np.ndarray:
+    """The weights that make the nodes' given states most likely, under a ridge penalty."""
+    seen = np.arange(len(states)), np.append(states, WRAPPER)[trees.parents], states
+    shape = features.dense.shape[1] + features.n_slots, len(WEIGHTED_PAIRS[0])
+    # The search moves faster if rare features take longer steps than those that every node has.
+    holders = features.gathered(np.ones((len(states), 1)))
+    unit = 1 / np.sqrt(1 + holders / 200)
+
+    def loss_and_gradient(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = scaled.reshape(shape) * unit
+        potentials = log_potentials(trees, features, weights)
+        errors, log_partition = sum_product(trees, potentials)
+        errors[seen] -= 1
+        below_content = errors[:, CONTENT]
+        below_content -= below_content.sum(axis=1)[:, None] * np.exp(potentials[:, CONTENT])
+        loss = log_partition - potentials[seen].sum() + ridge * np.sum(weights**2) / 2
+        gradient = features.gathered(errors[:, *WEIGHTED_PAIRS]) @ SCORES_TO_PAIRS.T
+        return loss, ((gradient + ridge * weights) * unit).ravel()
+
+    return minimize(loss_and_gradient, np.prod(shape), tolerance=3e-4).reshape(shape) * unit

@@ -9,6 +9,7 @@ import pytest
 
 from metricmill.llm.common.frames import read_corpus_table
 from metricmill.llm.extraction.dom import Forest
+from metricmill.llm.extraction.features import Nodes
 from metricmill.llm.extraction.layouts import labelled_layouts
 from metricmill.llm.extraction.main_text import (
     LAYOUT_PAGES,
@@ -16,7 +17,7 @@ from metricmill.llm.extraction.main_text import (
     label_by_markup,
     train_extractor,
 )
-from metricmill.llm.extraction.tree_crf import Trees, sum_product
+from metricmill.llm.extraction.tree_crf import CONTENT, WRAPPER, Trees, log_potentials, sum_product
 from metricmill.llm.queries import main_texts
 from metricmill.operators.reshape import literal_rows
 from tests.llm.corpus import pages, with_clashes
@@ -44,15 +45,36 @@ LAYOUTS = {
     "bare": STORY,
 }
 
+OPENING = f"<h1>Rivers &amp; lakes</h1><p>{FIRST}</p>"
+CLOSING = f"<h2>Outlook</h2><p>{SECOND}</p><p>Stay dry.</p>"
+INTRUDERS = {
+    "commentlist": f"<ol class=commentlist>{f'<li>{REMARK}</li>' * 3}</ol>",
+    "responses": f"<div class=responses>{REMARK * 3}</div>",
+    "advertising": "<div class=advertising><p>Buy boots today and save a third.</p></div>",
+    "a flood of comments": f"<div class=comments>{REMARK * 500}</div>",
+}
+MISLEADING_NAMES = {
+    **{
+        name: f"<article>{OPENING}<section id={name}>{CLOSING}</section></article>"
+        for name in ("discussion", "related-work", "binary-search")
+    },
+    "body": f"<article>{STORY.replace('</h1>', '</h1><div class=entry-content>')}</div></article>",
+    "loose list": f"<article>{STORY.replace('</h2>', '</h2><ol><li>')}</ol></article>",
+    "spacing": f"<article>{STORY.replace('<p>', '<p class=margin-bottom>')}</article>",
+    "tagged": STORY.replace("</h1>", "</h1><article class='post tag-social-media'>") + "</article>",
+    **{f"{name} inside": f"<article>{STORY}{own}</article>" for name, own in INTRUDERS.items()},
+    **{name: f"<main><article>{STORY}</article>{own}</main>" for name, own in INTRUDERS.items()},
+}
+
 
 @pytest.fixture(scope="module")
-def weights(spark):
+def model(spark):
     return train_extractor(label_by_markup(pages(spark, [])))
 
 
-def extracted(spark, weights, bodies):
+def extracted(spark, model, bodies):
     rows = pages(spark, [(n, None, body) for n, body in enumerate(bodies)])
-    return [row.text for row in sorted(extract_main_text(rows, weights).collect())]
+    return [row.text for row in sorted(extract_main_text(rows, model).collect())]
 
 
 def test_sum_product_equals_the_sum_over_all_labellings():
@@ -84,14 +106,30 @@ def test_blocks_of_malformed_and_unusual_markup(page, blocks):
     assert [text for text in Forest([page]).texts if text] == blocks
 
 
-def test_the_article_is_found_in_hand_written_layouts(spark, weights):
-    found = dict(zip(LAYOUTS, extracted(spark, weights, LAYOUTS.values())))
+def test_the_article_is_found_in_hand_written_layouts(spark, model):
+    found = dict(zip(LAYOUTS, extracted(spark, model, LAYOUTS.values())))
     assert found == dict.fromkeys(LAYOUTS, STORY_TEXT)
 
 
-def test_held_out_layouts(spark, weights):
-    bodies, wanted = zip(*labelled_layouts(LAYOUT_PAGES + 300)[LAYOUT_PAGES:])
-    found = {block for text in extracted(spark, weights, bodies) for block in text.split("\n\n")}
+def test_names_are_weighed_against_the_rest_of_the_markup(spark, model):
+    bodies = map(f"<nav>{LINKS}</nav>{{}}<footer>Legal</footer>".format, MISLEADING_NAMES.values())
+    found = dict(zip(MISLEADING_NAMES, extracted(spark, model, bodies)))
+    assert found == dict.fromkeys(MISLEADING_NAMES, STORY_TEXT)
+
+
+def test_a_trained_models_chances_equal_the_sum_over_all_labellings(model):
+    nodes = Nodes([f"<div class=post>{FIRST}<div class=box>Buy boots.</div></div>{REMARK}"])
+    potentials = log_potentials(nodes.trees, nodes.features(model.slot_of), model.weights)
+    states = np.array(list(product(range(3), repeat=len(potentials))))
+    of_parents = np.where(nodes.trees.parents < 0, WRAPPER, states[:, nodes.trees.parents])
+    odds = np.exp(potentials[np.arange(len(potentials)), of_parents, states].sum(axis=1))
+    assert model.content_chances(nodes) == pytest.approx(odds @ (states == CONTENT) / odds.sum())
+
+
+@pytest.mark.parametrize("scrambled", [False, True])
+def test_held_out_layouts(spark, model, scrambled):
+    bodies, wanted = zip(*labelled_layouts(LAYOUT_PAGES + 300, scrambled)[LAYOUT_PAGES:])
+    found = {block for text in extracted(spark, model, bodies) for block in text.split("\n\n")}
     expected = {block for blocks in wanted for block in blocks}
     assert len(found & expected) / len(found | expected) > 0.95
 
@@ -102,10 +140,10 @@ def test_labelled_pages_teach_the_model_something_else(spark):
     assert extracted(spark, train_extractor(labelled, layout_pages=0), [rows[0][0]]) == ["Note 0"]
 
 
-def test_odd_rows(spark, weights):
+def test_odd_rows(spark, model):
     bodies = [None, "", "<nav></nav>", "<div>" * 3000 + STORY, f"<p>{FIRST}" * 20_000, STORY, STORY]
     rows = with_clashes(pages(spark, [(None, None, body) for body in bodies]), "Text")
-    found = extract_main_text(rows, weights).collect()
+    found = extract_main_text(rows, model).collect()
     expected = [""] * 3 + [STORY_TEXT] * 3 + ["\n\n".join([FIRST] * 20_000)]
     assert sorted(row.text for row in found) == expected
     assert all(row.n_chars == len(row.text) and row["row"] == "mine" for row in found)
