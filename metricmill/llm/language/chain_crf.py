@@ -36,24 +36,23 @@ def forward_backward(
     ``emissions[element, label]``, in the chains' order, and ``transitions[from, to]`` are
     positive potentials. The forward values are rescaled at every step, so no length underflows.
     """
-    forward, scales = emissions.copy(), np.ones(len(emissions), emissions.dtype)
-    ones, links = np.ones(len(transitions), emissions.dtype), chains.links()
-
-    def rescale(step: slice) -> None:
-        scales[step] = forward[step] @ ones
-        forward[step] /= scales[step, None]
-
-    if chains.steps:
-        rescale(chains.steps[0])
+    forward, scales = emissions.copy(), np.ones((len(emissions), 1), emissions.dtype)
+    ones, links = np.ones((len(transitions), 1), emissions.dtype), chains.links()
+    # Each element's predecessor's forward values; zeros at the start of a chain.
+    previous = np.zeros_like(emissions)
+    for first in chains.steps[:1]:
+        scales[first] = forward[first] @ ones
+        forward[first] /= scales[first]
     for before, step in links:
-        forward[step] *= forward[before] @ transitions
-        rescale(step)
+        own = forward[step]
+        previous[step] = earlier = forward[before]
+        own *= earlier.dot(transitions)
+        scales[step] = total = own.dot(ones)
+        own /= total
 
-    backward, switches = np.ones_like(emissions), np.zeros_like(transitions)
-    scaled = emissions / scales[:, None]
+    backward, ahead, reverse = np.ones_like(emissions), emissions / scales, transitions.T.copy()
     for before, step in reversed(links):
-        ahead = scaled[step] * backward[step]
-        backward[before] = ahead @ transitions.T
-        switches += forward[before].T @ ahead
+        backward[before] = (ahead[step] * backward[step]).dot(reverse)
+    ahead *= backward
     forward *= backward
-    return forward, switches * transitions, float(np.log(scales).sum())
+    return forward, previous.T @ ahead * transitions, float(np.log(scales).sum())

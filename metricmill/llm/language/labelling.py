@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.llm.common.arrays import owners, ramps, runs
+from metricmill.llm.common.arrays import owners, runs
 from metricmill.llm.common.batches import lists, map_texts, structs
 from metricmill.llm.common.frames import packed, unpacked
 from metricmill.llm.language.chain_crf import Chains, forward_backward
@@ -14,8 +14,8 @@ from metricmill.llm.language.training import LanguageModel
 
 UNDETERMINED = "und"
 
-# A longer text is labelled as several chains side by side, which saves steps and skips no word.
-CHAIN_WORDS = 1024
+# A model takes about a megabyte per language in each Python worker.
+MAX_MODEL_BYTES = 256 << 20
 
 # The text that is labelled at once, times the number of languages.
 CHUNK_BYTES_BY_LANGUAGES = 1 << 23
@@ -34,9 +34,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``spans`` holds the runs of words with the same likeliest language, in code points, half-open.
 
     A text that is null or has no letter is ``und`` with score 0, and so is any text if the model
-    knows no language. Each copy of a repeated row is labelled, where it lies. Other columns are
-    passed on, unless a result takes their name.
+    knows no language. A text of any length is one chain. Each copy of a repeated row is labelled,
+    where it lies, and an empty table stays empty. Other columns are passed on, unless a result
+    takes their name. A model beyond ``MAX_MODEL_BYTES`` is refused, not broadcast.
     """
+    if model.weights.nbytes > MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {len(model.languages)} languages is too large to broadcast")
     if model.languages:
         fields = docs.sparkSession.sparkContext.broadcast(vars(model))
         result = map_texts(
@@ -54,9 +57,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _word_marginals(letters: LetterWords, model: LanguageModel) -> np.ndarray:
     scores = word_scores(word_features(letters.vocabulary, model.lexicon), model.weights)
     emissions = np.exp(scores - scores.max(axis=1, keepdims=True))
-    chains_per_text = -(-letters.counts // CHAIN_WORDS)
-    words_left = np.repeat(letters.counts, chains_per_text) - CHAIN_WORDS * ramps(chains_per_text)
-    chains = Chains(np.minimum(words_left, CHAIN_WORDS))
+    chains = Chains(letters.counts)
     rearranged, _, _ = forward_backward(
         chains,
         emissions.take(letters.codes[chains.order], axis=0),

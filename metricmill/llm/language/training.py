@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.llm.common.arrays import bounds_of, changes, owners, ramps, runs
+from metricmill.llm.common.arrays import bounds_of, owners, ramps
 from metricmill.llm.common.frames import training_sample
 from metricmill.llm.common.lbfgs import minimize
 from metricmill.llm.language.chain_crf import Chains, forward_backward
@@ -19,15 +19,16 @@ from metricmill.llm.language.features import (
     word_features,
     word_scores,
 )
+from metricmill.storage.workspace import materialize
 
 TRAINING_DOCS = 2000
-TRAINING_CHARS = 400
+TRAINING_CHAINS = 1600
 
 # A word enters the lexicon if the sample holds it this often.
 LEXICON_COUNT = 3
 
-# Training chains are spliced from runs of this many words on average, so many runs to a chain.
-MEAN_RUN_WORDS = 20
+# Training chains are spliced from runs, into which this cuts a whole text, at spaces if it has any.
+RUN_PATTERN = r"(?s).{1,120}(?:\s|\z)|.{120}"
 RUNS_PER_CHAIN = 4
 RIDGE = 10.0
 
@@ -43,21 +44,23 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_docs: int = TRAINING_DOCS, max_chars: int = TRAINING_CHARS, seed: int = 0
+    docs: DataFrame, max_docs: int = TRAINING_DOCS, max_chains: int = TRAINING_CHAINS, seed: int = 0
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a label or without a letter are left out.
 
-    The sample is at most ``max_docs`` documents, shared evenly among the languages, and of each a
-    random excerpt of ``max_chars``. Documents do not say where they switch language, so the chains
-    are spliced from runs of words of different documents, which teaches the transitions.
+    Documents do not say where they switch language, so whole texts are cut into runs of words, and
+    chains are spliced from runs of different documents, which teaches the transitions. The sample
+    is at most ``max_chains`` chains from at most ``max_docs`` documents, shared evenly among the
+    languages. More languages than the sample has places raise a ``ValueError``.
     """
+    has_letter, draw = F.col("text").rlike(r"\p{L}"), F.xxhash64(F.lit(seed), "text")
     labelled = docs.select(
         F.col("lang").cast("string"), F.make_valid_utf8(F.col("text").cast("string")).alias("text")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(draw, F.greatest(F.length("text") - max_chars, F.lit(0)) + 1).cast("int")
-    excerpts = labelled.select("lang", F.substring("text", start + 1, max_chars).alias("text"))
-    sample = training_sample(excerpts, draw, max_docs, by="lang").toArrow()
+    ).where(F.col("lang").isNotNull() & has_letter)
+    run = F.explode(F.regexp_extract_all("text", F.lit(RUN_PATTERN), 0)).alias("text")
+    runs = training_sample(labelled, draw, max_docs, by="lang").select("lang", run)
+    runs = materialize(runs.where(has_letter).distinct())
+    sample = training_sample(runs, draw, max_chains * RUNS_PER_CHAIN, by="lang").toArrow()
     return _fit(sample.sort_by([("lang", "ascending"), ("text", "ascending")]), seed)
 
 
@@ -85,13 +88,11 @@ def _fit(sample: pa.Table, seed: int) -> LanguageModel:
 
 
 def _splice(counts: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, Chains]:
-    """Cut texts into runs and shuffle these into chains; returns the words in the chains' order."""
-    text = owners(counts)
-    starts, sizes = runs(np.cumsum(changes(text) | (rng.random(len(text)) * MEAN_RUN_WORDS < 1)))
-    shuffled = rng.permutation(len(starts))
-    sizes = sizes[shuffled]
-    chains = Chains(np.diff(bounds_of(sizes)[:-1:RUNS_PER_CHAIN], append=len(text)))
-    return ramps(sizes, starts[shuffled])[chains.order], chains
+    """Shuffle runs of so many words into chains; returns the words in the chains' order."""
+    shuffled = rng.permutation(len(counts))
+    sizes, starts = counts[shuffled], bounds_of(counts)[shuffled]
+    chains = Chains(np.diff(bounds_of(sizes)[:-1:RUNS_PER_CHAIN], append=sizes.sum()))
+    return ramps(sizes, starts)[chains.order], chains
 
 
 def _maximize_likelihood(

@@ -2,10 +2,12 @@
 
 import random
 import zlib
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metricmill.llm.common.frames import read_corpus_table
 from metricmill.llm.language.chain_crf import Chains, forward_backward
@@ -57,6 +59,33 @@ def test_code_switched_text_is_cut_where_the_language_changes(spark, model):
     assert row.lang_pred == "aa" and 0.95 < row.score < 1
 
 
+def test_a_long_text_is_one_chain(spark, model):
+    rng = random.Random(4)
+    text = " ".join(prose(rng, size, lang) for lang, size in (("bb", 3000), ("aa", 2500)))
+    barely_switching = np.where(np.eye(3), 0.0, -60.0)
+    hard_of_hearing = replace(model, weights=model.weights / 1000, transitions=barely_switching)
+    (row,) = identify_languages(documents(spark, [(1, text)]), hard_of_hearing).collect()
+    assert len(row.spans) == 1
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    blank = replace(model, weights=model.weights * 0, transitions=model.transitions * 0)
+    (row,) = identify_languages(documents(spark, [(1, "щены")]), blank).collect()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
+
+
+def test_held_out_labels_change_nothing(spark, output):
+    rng = random.Random(5)
+    languages = ["aa", "bb"] * 20
+    docs = documents(spark, [(n, prose(rng, 9, lang), lang) for n, lang in enumerate(languages)])
+    relabelled = docs.withColumn("lang", F.expr("if(crc32(string(doc_id)) % 4 = 2, 'xx', lang)"))
+    found = []
+    for name, rows in (("real", docs), ("relabelled", relabelled)):
+        rows.write.parquet(f"{output}/{name}/documents.parquet")
+        found.append(sorted(document_languages(spark, f"{output}/{name}").collect()))
+    assert found[0] == found[1]
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     texts = [None, "", " \n", "12 + 34", "😀 — ©", "12 + 34"]
     rows = [*((None, text) for text in texts), (1, "ЩЕНЫ!"), (2, "漢字")]
