@@ -2,41 +2,35 @@
 
 The automaton does not hold every window of every item, which would take thirteen times the size
 of the benchmark. Each item is cut into consecutive *seeds* of half a window, so that any window
-contains a whole seed. A seed's match is then extended word by word, which gives exactly the
-windows that occur. Each normalized word is spelt as two characters, however long it is.
+contains a whole seed. The windows around a seed's match are then looked up among the benchmark's
+distinct ones, which costs the same however many items share the seed. Each normalized word is
+spelt as two characters, however long it is.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Sequence
 from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import total
-from metricmill.llm.common.arrays import bounds_of, merged_intervals, owners, ramps
+from metricmill.llm.common.arrays import bounds_of, merged_intervals, ramps
 from metricmill.llm.common.batches import lists, map_texts, slices_by_weight, structs
 from metricmill.llm.common.frames import packed, unpacked
 from metricmill.llm.common.words import ALPHANUMERIC, Words, utf8
-from metricmill.storage.workspace import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# An automaton takes about 25 times the bytes of its items in each Python worker.
-AUTOMATON_TEXT_BYTES = 12 << 20
+# A compiled benchmark takes about 35 times the bytes of its items in each Python worker.
+MAX_BENCHMARK_BYTES = 16 << 20
 
-# A match is extended once for each item that holds its seed, and a prompt may stand in all items.
-# So many extensions are made at a time.
-EXTENSIONS_AT_ONCE = 1 << 18
-
-# First word, end and item of stretches of text.
-Stretches = tuple[np.ndarray, np.ndarray, np.ndarray]
+# A window may stand in all items. So many pairs of a text and an item are listed at a time.
+PAIRS_AT_ONCE = 1 << 18
 
 SPAN_TYPE = "struct<first_word: long, end_word: long, start: long, end: long>"
 SCAN_TYPE = f"n_words long, spans array<{SPAN_TYPE}>, item_ids array<string>"
@@ -48,7 +42,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
     percent: int = CONTAMINATED_PERCENT,
-    automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Every row with ``n_words``, ``n_hit``, ``spans``, ``item_ids`` and ``contaminated``.
 
@@ -60,13 +54,14 @@ def find_contamination(
     ``item_ids`` holds the distinct ``item_id``s found, as sorted strings.
 
     The corpus is scanned once and never shuffled. The benchmark is measured before it is broadcast;
-    one beyond ``automaton_text_bytes`` is dealt into parts that are scanned for in turn.
+    one beyond ``max_benchmark_bytes`` is refused, as its automaton might not fit the workers.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
-    listed. Each copy of a repeated row is scanned. Other columns are passed on, unless a result
+    listed. Texts of any length are scanned whole, as is each copy of a repeated row. An empty table
+    stays empty, and an empty benchmark hits nothing. Other columns are passed on, unless a result
     takes their name.
     """
-    found = _scanned(docs, benchmark, fields, window, percent, automaton_text_bytes)
+    found = _scanned(docs, benchmark, fields, window, percent, max_benchmark_bytes)
     return unpacked(found, {name: name for name in found.columns if name != "row"})
 
 
@@ -76,50 +71,44 @@ def drop_contaminated(
     fields: Sequence[str] = ("text",),
     window: int = WINDOW_WORDS,
     percent: int = CONTAMINATED_PERCENT,
-    automaton_text_bytes: int = AUTOMATON_TEXT_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """The rows that ``find_contamination`` finds clean, unchanged."""
-    found = _scanned(docs, benchmark, fields, window, percent, automaton_text_bytes)
+    found = _scanned(docs, benchmark, fields, window, percent, max_benchmark_bytes)
     return unpacked(found.where("NOT contaminated"))
 
 
 class BenchmarkAutomaton:
-    """The seeds of some items, compiled for scanning."""
+    """The seeds of a benchmark compiled for scanning, and its distinct windows with their items."""
 
     def __init__(self, items: pa.Table, window: int) -> None:
-        self.item_ids = items["item_id"].combine_chunks()
-        self.words = Words(utf8(items["text"]), ALPHANUMERIC, lower=True)
-        encoded = self.words.to_arrow().dictionary_encode()
-        self.codes = encoded.indices.to_numpy()
+        self.item_ids, self.window = items["item_id"].combine_chunks(), window
+        self.stride = (window + 1) // 2
+        words = Words(utf8(items["text"]), ALPHANUMERIC, lower=True)
+        encoded = words.to_arrow().dictionary_encode()
+        codes, lengths, origins = encoded.indices.to_numpy(), words.counts, words.bounds[:-1]
         self.code_of = {word: code for code, word in enumerate(encoded.dictionary.to_pylist())}
 
-        lengths, stride = self.words.counts, (window + 1) // 2
-        self.reach = window - stride
-        self.needed = np.minimum(lengths, window)
-        self.seed_words = np.where(lengths < window, lengths, stride)
-        seeds_per_item = lengths // np.maximum(self.seed_words, 1)
-        item = owners(seeds_per_item)
-        firsts = self.words.bounds[item] + ramps(seeds_per_item) * stride
-
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        spelt, patterns = self._spell(self.codes), np.empty_like(firsts)
-        for seed, (first, size) in enumerate(zip(firsts.tolist(), self.seed_words[item].tolist())):
-            key = spelt[2 * first : 2 * (first + size)]
-            patterns[seed] = pattern = self.automaton.get(key, len(self.automaton))
-            self.automaton.add_word(key, pattern)
+        self.automaton, spelt = ahocorasick.Automaton(ahocorasick.STORE_INTS), self._spell(codes)
+        for origin, length in zip(origins.tolist(), lengths.tolist()):
+            size = max(length, 1) if length < window else self.stride
+            for first in range(origin, origin + length - size + 1, size):
+                self.automaton.add_word(spelt[2 * first : 2 * (first + size)], size)
         self.automaton.make_automaton()
-        self.seeds_by_pattern = firsts[np.argsort(patterns)]
-        self.pattern_bounds = bounds_of(np.bincount(patterns))
+
+        firsts = ramps(np.maximum(lengths - window + 1, lengths > 0), origins)
+        item = words.text_of(firsts)
+        keys = self._keys(codes, firsts, np.minimum(lengths, window)[item])
+        self.windows, number = np.unique(keys, return_inverse=True)
+        number, self.holders = np.divmod(np.unique(number << 32 | item), 1 << 32)
+        self.holder_bounds = bounds_of(np.bincount(number))
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """A value of ``SCAN_TYPE`` for each text."""
         words = Words(utf8(texts), ALPHANUMERIC, lower=True)
-        firsts = ends = text = holders = np.zeros(0, np.int64)
-        for more_firsts, more_ends, item in self._shared_stretches(words):
-            holders = np.union1d(holders, words.text_of(more_firsts) << 32 | item)
-            firsts, ends = np.append(firsts, more_firsts), np.append(ends, more_ends)
-            firsts, ends, text = merged_intervals(firsts, ends, words.text_of(firsts))
-        item_text, item = np.divmod(holders, 1 << 32)
+        firsts, ends, windows = self._occurrences(words)
+        item_text, item = self._items_of(words.text_of(firsts), windows)
+        firsts, ends, text = merged_intervals(firsts, ends, words.text_of(firsts))
         origins = words.bounds[text]
         in_words = {"first_word": firsts - origins, "end_word": ends - origins}
         spans = structs(in_words | words.char_spans(firsts, ends))
@@ -139,52 +128,43 @@ class BenchmarkAutomaton:
         characters = np.stack([high + base, low], axis=1).astype("<u4")
         return characters.tobytes().decode("utf-32-le", "surrogatepass")
 
-    def _shared_stretches(self, words: Words) -> Iterator[Stretches]:
-        """The stretches that equal a window or more of an item, a bounded number at a time."""
+    def _keys(self, codes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Stretches of at most a window as strings of equal length, which compare exactly."""
+        keys = np.full((len(firsts), self.window), -1, np.int32)
+        for place in range(self.window):
+            keys[place < sizes, place] = codes[firsts[place < sizes] + place]
+        return keys.view(f"S{keys.itemsize * self.window}").ravel()
+
+    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, the end and the number of every window that occurs in the texts."""
         encoded, unknown = words.to_arrow().dictionary_encode(), len(self.code_of)
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         codes = np.array([self.code_of.get(word, unknown) for word in distinct], np.int32)
         codes = codes[encoded.indices.to_numpy()]
         matches = self.automaton.iter(self._spell(codes)) if len(self.automaton) else ()
-        last, pattern = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-
-        uses = self.pattern_bounds[pattern + 1] - self.pattern_bounds[pattern]
-        for part in slices_by_weight(uses, EXTENSIONS_AT_ONCE):
-            seed = self.seeds_by_pattern[ramps(uses[part], self.pattern_bounds[pattern[part]])]
-            yield self._extend(words, codes, seed, np.repeat(last[part] // 2 + 1, uses[part]))
-
-    def _extend(
-        self, words: Words, codes: np.ndarray, seed: np.ndarray, end: np.ndarray
-    ) -> Stretches:
-        """Grow each seed's match, which stops before ``end``, and keep those that fill a window."""
-        item = self.words.text_of(seed)
-        first = end - self.seed_words[item]
-        text, shift = words.text_of(first), seed - first
-        lowest = np.maximum(words.bounds[text], self.words.bounds[item] - shift)
-        highest = np.minimum(words.bounds[text + 1], self.words.bounds[item + 1] - shift)
-
-        def agree(places: np.ndarray) -> np.ndarray:
-            return codes.take(places, mode="clip") == self.codes.take(places + shift, mode="clip")
-
-        for _ in range(self.reach):
-            first -= (first > lowest) & agree(first - 1)
-            end += (end < highest) & agree(end)
-        whole = (end <= highest) & (end - first >= self.needed[item])
-        return first[whole], end[whole], item[whole]
-
-
-class _Scanner:
-    """Compiles the broadcast items where they are used, once per task."""
-
-    def __init__(self, items: Broadcast, window: int) -> None:
-        self.items, self.window = items, window
-
-    @cached_property
-    def automaton(self) -> BenchmarkAutomaton:
-        return BenchmarkAutomaton(self.items.value, self.window)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        return self.automaton.scan(texts)
+        last, sizes = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+
+        # A match is either a short item as a whole, or a seed somewhere inside a full window.
+        firsts = last // 2 + 1 - sizes
+        shifts = np.arange(self.window - self.stride + 1)
+        around = np.unique(np.maximum(firsts[sizes == self.stride, None] - shifts, 0))
+        firsts, ends = np.append(firsts, around), np.append(firsts + sizes, around + self.window)
+        in_one_text = ends <= words.bounds[words.text_of(firsts) + 1]
+        firsts, ends = firsts[in_one_text], ends[in_one_text]
+        keys = self._keys(codes, firsts, ends - firsts)
+        number = np.searchsorted(self.windows, keys)
+        occurs = self.windows.take(number, mode="clip") == keys
+        return firsts[occurs], ends[occurs], number[occurs]
+
+    def _items_of(self, texts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and an item that holds one of the windows found in it."""
+        text, window = np.divmod(np.unique(texts << 32 | windows), 1 << 32)
+        starts, pairs = self.holder_bounds[window], np.zeros(0, np.int64)
+        counts = self.holder_bounds[window + 1] - starts
+        for part in slices_by_weight(counts, PAIRS_AT_ONCE):
+            items = self.holders[ramps(counts[part], starts[part])]
+            pairs = np.union1d(pairs, np.repeat(text[part], counts[part]) << 32 | items)
+        return np.divmod(pairs, 1 << 32)
 
 
 def _scanned(
@@ -193,33 +173,28 @@ def _scanned(
     fields: Sequence[str],
     window: int,
     percent: int,
-    automaton_text_bytes: int,
+    max_benchmark_bytes: int,
 ) -> DataFrame:
     if window < 1:
         raise ValueError(f"a window holds at least one word, not {window}")
     texts = F.array(*(F.col(field).cast("string") for field in fields))
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(texts).alias("text"))
     size = items.agg(total(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0]
-    n_parts = max(1, math.ceil(size / automaton_text_bytes))
-
-    def scan(part: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), n_parts) == part).distinct()
-        scanner = _Scanner(docs.sparkSession.sparkContext.broadcast(own.toArrow()), window)
-        return map_texts("row.text", scanner, SCAN_TYPE).alias("found")
-
-    scanned = packed(docs).select("row", scan(0)).select("row", "found.*")
-    for part in range(1, n_parts):
-        scanned = (
-            materialize(scanned)
-            .select("*", scan(part))
-            .select(
-                "row",
-                "n_words",
-                _merged_spans(F.concat("spans", "found.spans")).alias("spans"),
-                F.concat("item_ids", "found.item_ids").alias("item_ids"),
-            )
+    if size > max_benchmark_bytes:
+        raise ValueError(
+            f"the benchmark holds {size} bytes, more than max_benchmark_bytes allows; raise that "
+            "only if each Python worker has some 35 times as much memory"
         )
+    shared = docs.sparkSession.sparkContext.broadcast({"items": items.distinct().toArrow()})
 
+    def scan(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast value from task to task, and so compiles the automaton once.
+        if "automaton" not in shared.value:
+            shared.value["automaton"] = BenchmarkAutomaton(shared.value["items"], window)
+        return shared.value["automaton"].scan(texts)
+
+    found = map_texts("text", scan, SCAN_TYPE).alias("found")
+    scanned = packed(docs, found).select("row", "found.*")
     hit_words = F.aggregate(
         "spans", F.lit(0).cast("long"), lambda hit, span: hit + span.end_word - span.first_word
     )
@@ -231,17 +206,3 @@ def _scanned(
         "spans",
         F.sort_array(F.array_distinct(F.array_compact("item_ids"))).alias("item_ids"),
     ).withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= percent * F.col("n_words")))
-
-
-def _merged_spans(spans: Column) -> Column:
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        widened = last.withField("end_word", F.greatest(last.end_word, span.end_word)).withField(
-            "end", F.greatest(last.end, span.end)
-        )
-        before = F.slice(merged, 1, F.greatest(F.size(merged) - 1, F.lit(0)))
-        return F.when(span.first_word <= last.end_word, F.array_append(before, widened)).otherwise(
-            F.array_append(merged, span)
-        )
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(f"array<{SPAN_TYPE}>"), add)

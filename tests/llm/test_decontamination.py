@@ -61,8 +61,8 @@ def test_excerpts_of_every_length_and_offset_in_other_spellings(spark):
     assert_like_brute_force(spark, texts, items, 13)
 
 
-@pytest.mark.parametrize(("window", "limit"), [(1, 10**6), (6, 10**6), (7, 10**6), (7, 150)])
-def test_overlapping_matches_in_a_tiny_vocabulary_and_a_benchmark_in_parts(spark, window, limit):
+@pytest.mark.parametrize("window", [1, 6, 7, 9])
+def test_overlapping_matches_in_a_tiny_vocabulary(spark, window):
     rng = random.Random(window)
 
     def text(longest):
@@ -70,7 +70,26 @@ def test_overlapping_matches_in_a_tiny_vocabulary_and_a_benchmark_in_parts(spark
 
     items = [(n, text(20)) for n in range(14)]
     texts = [text(60) for _ in range(200)]
-    assert_like_brute_force(spark, texts, items, window, automaton_text_bytes=limit)
+    assert_like_brute_force(spark, texts, items, window)
+
+
+def test_a_benchmark_too_large_for_the_workers_is_refused(spark):
+    with pytest.raises(ValueError, match="holds 12 bytes"):
+        assert_like_brute_force(spark, [], [(1, "some item")], 13, max_benchmark_bytes=11)
+
+
+def test_a_seed_costs_the_same_however_many_items_share_it():
+    prompt, peaks = "choose the best answer to this question", []
+    texts = pa.array([f"{prompt} {' '.join(words(random.Random(n), 9))}" for n in range(500)])
+    for count in (10, 5000):
+        ids = [str(n) for n in range(count)]
+        items = pa.table({"item_id": ids, "text": [f"{prompt} a b c d e f{n}" for n in ids]})
+        automaton = BenchmarkAutomaton(items, 13)
+        tracemalloc.start()
+        assert not automaton.scan(texts).field("spans").flatten()
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
 
 
 def test_questions_and_answers_are_separate_texts_and_clean_rows_stay_unchanged(spark):
