@@ -7,16 +7,17 @@ covariance determinant, the halves are pooled, and all rows then reweight the po
 
 import math
 from collections.abc import Iterator
-from itertools import combinations_with_replacement
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import add_up
 from metricmill.llm.common.arrays import runs
-from metricmill.llm.common.batches import columns, lists, structs, whole_groups
+from metricmill.llm.common.batches import columns, whole_groups
 from metricmill.operators.joins import Lookup
 from metricmill.storage.workspace import materialize
 
@@ -24,16 +25,20 @@ BLOCK_ROWS = 1024
 CORE_SHARE = 0.5
 REWEIGHTING_SHARE = 0.975
 
+# An estimate from a few rows per dimension is worthless, and from twice as many already sound, so
+# the trust in it rises with this power of its size.
+TRUST_POWER = 4
 
-def fit_mcd(points: DataFrame, resolutions: np.ndarray, min_rows: int) -> DataFrame:
-    """``centre`` and ``whitening`` of the ``vector``s of each ``stratum`` (a long).
 
-    Equal vectors count once, so that a flood of copies cannot pass for the typical row. Strata with
-    under ``min_rows`` distinct vectors get no estimate. The squares of ``resolutions`` are added to
-    the diagonal of every covariance, as in the regularized MCD.
+def fit_mcd(points: DataFrame, resolutions: np.ndarray) -> DataFrame:
+    """The ``size``, ``centre`` and ``scatter`` of the ordinary ``vector``s of each ``stratum``.
+
+    Equal vectors count once, so that a flood of copies cannot pass for the typical row. The scatter
+    is the data's own. A feature's squared resolution is added to it only as far as the rows cannot
+    show a spread: in the share of them where the feature is 0, and in one part of their number.
     """
     points = materialize(points.select("stratum", "vector").distinct())
-    sizes = points.groupBy("stratum").count().where(F.col("count") >= min_rows)
+    sizes = points.groupBy("stratum").count()
     block = F.pmod(F.xxhash64("vector"), F.ceil(F.col("count") / BLOCK_ROWS))
     cores = (
         Lookup(sizes, ["stratum"])
@@ -45,12 +50,37 @@ def fit_mcd(points: DataFrame, resolutions: np.ndarray, min_rows: int) -> DataFr
             lambda batches: _block_cores(batches, resolutions), "stratum long, vector array<double>"
         )
     )
-    raw = Lookup(_estimates(cores, resolutions, CORE_SHARE), ["stratum"])
+    own = shrunk_metric(F.array(F.struct("size", "centre", "scatter")), 0).alias("metric")
+    metrics = _estimates(cores, resolutions, CORE_SHARE).select("stratum", own)
+    raw = Lookup(metrics.select("stratum", "metric.*"), ["stratum"])
     limit = chi_square_quantile(REWEIGHTING_SHARE, len(resolutions))
     ordinary = raw.attach_to(points).where(squared_distance(len(resolutions)) <= limit)
     return _estimates(ordinary, resolutions, REWEIGHTING_SHARE)
 
 
+def shrunk_metric(nested: Column, even_size: int) -> Column:
+    """``centre`` and ``whitening`` from an array of estimates of ever narrower strata.
+
+    Each is mixed with the outcome of those before it, half and half if it has ``even_size`` rows.
+    """
+
+    def mix(estimates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        centre, scatter = estimates[0]["centre"], estimates[0]["scatter"]
+        for own in estimates[1:]:
+            trust, gap = 1 / (1 + (even_size / own["size"]) ** TRUST_POWER), own["centre"] - centre
+            apart = trust * (1 - trust) * np.outer(gap, gap).ravel()
+            centre = centre + trust * gap
+            scatter = scatter + trust * (own["scatter"] - scatter) + apart
+        factor = np.linalg.cholesky(scatter.reshape(len(centre), -1))
+        return centre, np.linalg.inv(factor).ravel()
+
+    @F.pandas_udf("centre array<double>, whitening array<double>")
+    def metrics(chains: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(mix, chains), columns=["centre", "whitening"])
+
+    return metrics(nested)
+
+
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``vector``, given ``centre`` and ``whitening``."""
     vector, centre, whitening = F.col("vector"), F.col("centre"), F.col("whitening")
@@ -66,15 +96,15 @@ def least_determinant_half(vectors: np.ndarray, resolutions: np.ndarray) -> np.n
     """The rows of the best half found by concentration steps (Rousseeuw and Van Driessen, 1999).
 
     A step never raises the determinant, and each start is followed until that stops falling. The
-    starts are the rows nearest the median in three metrics.
+    starts are the rows nearest the median in three metrics. Of equally near rows the first count.
     """
     size = min(len(vectors), (len(vectors) + len(resolutions) + 1) // 2)
-    floor = np.diag(resolutions**2)
+    floor = np.diag(resolutions**2 * _unresolved((vectors == 0).mean(axis=0), len(vectors)))
 
     def nearest(centre: np.ndarray, scatter: np.ndarray) -> np.ndarray:
         offsets = vectors - centre
         distances = np.einsum("ij,ij->i", offsets @ np.linalg.inv(scatter), offsets)
-        return np.sort(np.argpartition(distances, size - 1)[:size])
+        return np.sort(np.argsort(distances, kind="stable")[:size])
 
     def concentrate(rows: np.ndarray) -> tuple[float, np.ndarray]:
         best = math.inf, rows
@@ -126,26 +156,25 @@ def _block_cores(
         yield batch.select(["stratum", "vector"]).take(np.concatenate(cores))
 
 
+def _unresolved[T: (np.ndarray, Column)](zero_share: T, size: int | Column) -> T:
+    return zero_share + 1 / size
+
+
 def _estimates(points: DataFrame, resolutions: np.ndarray, share: float) -> DataFrame:
-    """Mean and inverse Cholesky factor of rows that are the innermost ``share`` of a stratum."""
+    """The estimates from rows that are the innermost ``share`` of their stratum."""
     dimensions = len(resolutions)
     consistency = share / chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2)
-    row, column = np.triu_indices(dimensions + 1)
-
-    @F.arrow_udf("centre array<double>, whitening array<double>")
-    def estimate(moments: pa.Array) -> pa.Array:
-        products = np.empty((len(moments), dimensions + 1, dimensions + 1))
-        products[:, row, column] = moments.flatten().to_numpy().reshape(len(moments), -1)
-        products[:, column, row] = products[:, row, column]
-        centre = products[:, 0, 1:]
-        covariance = products[:, 1:, 1:] - centre[:, :, None] * centre[:, None, :]
-        scatter = consistency * covariance + np.diag(resolutions**2)
-        parts = {"centre": centre, "whitening": np.linalg.inv(np.linalg.cholesky(scatter))}
-        return structs(
-            {name: lists(part.ravel(), [part[0].size] * len(part)) for name, part in parts.items()}
-        )
-
-    terms = [F.lit(1.0), *(F.col("vector")[i] for i in range(dimensions))]
-    moments = F.array(*(F.avg(a * b) for a, b in combinations_with_replacement(terms, 2)))
-    pooled = points.groupBy("stratum").agg(moments.alias("moments"))
-    return pooled.select("stratum", estimate("moments").alias("fit")).select("stratum", "fit.*")
+    features = [F.col("vector")[i] for i in range(dimensions)]
+    means = list(map(F.avg, features))
+
+    def entry(i: int, j: int) -> Column:
+        covariance = consistency * (F.avg(features[i] * features[j]) - means[i] * means[j])
+        if i != j:
+            return covariance
+        zero_share = F.avg((features[i] == 0).cast("double"))
+        return covariance + _unresolved(zero_share, F.count("*")) * float(resolutions[i] ** 2)
+
+    scatter = F.array(*(entry(*sorted(pair)) for pair in product(range(dimensions), repeat=2)))
+    return points.groupBy("stratum").agg(
+        F.count("*").alias("size"), F.array(*means).alias("centre"), scatter.alias("scatter")
+    )

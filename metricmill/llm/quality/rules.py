@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.llm.common.frames import packed, unpacked
-from metricmill.llm.quality.mcd import chi_square_quantile, fit_mcd, squared_distance
+from metricmill.llm.quality.mcd import chi_square_quantile, fit_mcd, shrunk_metric, squared_distance
 from metricmill.llm.quality.statistics import RESOLUTIONS, feature_vector, text_counts
 from metricmill.operators.joins import Lookup
 from metricmill.storage.workspace import materialize
@@ -19,13 +19,15 @@ class QualityRules:
     """What rejects a document.
 
     ``tail`` is the share of a normal population that would lie beyond the rejecting distance.
-    ``min_peers`` is the number of distinct documents that an estimate needs.
+    A stratum of ``even_peers`` distinct documents counts as much as the broader one around it.
+    A text of under ``steady_words`` is granted the extra scatter that so few words have by chance.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     tail: float = 1e-6
-    min_peers: int = 50
+    even_peers: int = 20
+    steady_words: int = 100
 
     def base_failed(self, counts: Column) -> Column:
         """Whether the text is too short or too repetitive, whatever its peers are like."""
@@ -37,12 +39,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """Per row: ``doc_id``, the text's counts, ``base_failed``, ``distance`` and ``kept``.
 
     ``distance`` is the Mahalanobis distance from the MCD estimate of the documents of the same
-    ``lang`` and ``source`` that pass the fixed limits. With too few of those, the language's
-    estimate applies, then that of the corpus; without any, it is null and only the limits judge.
+    ``lang`` and ``source`` that pass the fixed limits. The fewer these are, the more their estimate
+    leans on the language's, and that on the corpus's. It is null only if no document passes.
 
     A null or empty text has no words and fails. A null language or source is a group of its own.
-    Every copy of a repeated row is judged, but copies count once in an estimate. ``doc_id`` is
-    only passed on, and other columns are ignored.
+    Texts of any length are counted whole. Every copy of a repeated row is judged, but copies count
+    once in an estimate, where ties go to the smaller vector. An empty table gives no rows.
+    ``doc_id`` is only passed on, and other columns are ignored.
     """
     counted = _counted(docs)
     return _judged(counted, _fit(counted, rules), rules).select(
@@ -65,28 +68,31 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def _fit(counted: DataFrame, rules: QualityRules) -> Lookup:
-    """For each language and source, the estimate of its narrowest stratum that has one."""
+    """For each language and source, its estimate, shrunk towards those of the broader strata."""
     strata = F.array(
-        *(F.xxhash64(F.lit(depth), F.to_json(F.struct(*PEERS[:depth]))) for depth in (2, 1)),
         F.lit(0).cast("long"),
+        *(F.xxhash64(F.lit(depth), F.to_json(F.struct(*PEERS[:depth]))) for depth in (1, 2)),
     )
     counts = F.col("counts")
     points = counted.where(~rules.base_failed(counts)).select(
         F.explode(strata).alias("stratum"), feature_vector(counts).alias("vector")
     )
-    estimates = Lookup(fit_mcd(points, RESOLUTIONS, rules.min_peers), ["stratum"])
+    estimates = Lookup(fit_mcd(points, RESOLUTIONS), ["stratum"])
     groups = counted.select(*PEERS).distinct()
-    choices = groups.select(*PEERS, F.posexplode(strata).alias("breadth", "stratum"))
-    narrowest = (F.min_by(part, "breadth").alias(part) for part in ("centre", "whitening"))
-    return Lookup(estimates.attach_to(choices).groupBy(*PEERS).agg(*narrowest), PEERS)
+    choices = groups.select(*PEERS, F.posexplode(strata).alias("depth", "stratum"))
+    nested = F.sort_array(F.collect_list(F.struct("depth", "size", "centre", "scatter")))
+    chains = estimates.attach_to(choices).groupBy(*PEERS).agg(nested.alias("nested"))
+    metrics = chains.withColumn("metric", shrunk_metric(F.col("nested"), rules.even_peers))
+    return Lookup(metrics.select(*PEERS, "metric.*"), PEERS)
 
 
 def _judged(counted: DataFrame, estimates: Lookup, rules: QualityRules) -> DataFrame:
     counts = F.col("counts")
     limit = chi_square_quantile(1 - rules.tail, len(RESOLUTIONS)) ** 0.5
+    steadiness = F.least(counts["n_words"] / rules.steady_words, F.lit(1.0))
     return (
         estimates.attach_to(counted, "left")
         .withColumns({"vector": feature_vector(counts), "base_failed": rules.base_failed(counts)})
-        .withColumn("distance", F.sqrt(squared_distance(len(RESOLUTIONS))))
+        .withColumn("distance", F.sqrt(squared_distance(len(RESOLUTIONS)) * steadiness))
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit))
     )

@@ -25,8 +25,8 @@ COUNTED_BYTES = {
 }
 COUNTS = ("n_words", *COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words", "n_echoes")
 
-# Each feature's resolution: a difference that is ordinary between good texts even where a source
-# is very uniform. It is added to the fitted scatter, which also keeps that invertible.
+# Each feature's resolution: a difference that is ordinary between good texts. It stands in for the
+# fitted spread where there is none, as for a feature that is 0 in most texts.
 WORD_LENGTH_RESOLUTION = 0.08
 SHARE_RESOLUTIONS = {
     ("n_symbols", "word_chars"): 0.035,

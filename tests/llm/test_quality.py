@@ -6,15 +6,22 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metricmill.llm.common.frames import read_corpus_table
-from metricmill.llm.quality.mcd import chi_square_quantile, fit_mcd, least_determinant_half
+from metricmill.llm.quality.mcd import (
+    chi_square_cdf,
+    chi_square_quantile,
+    fit_mcd,
+    least_determinant_half,
+)
 from metricmill.llm.quality.rules import drop_low_quality, judge_quality
+from metricmill.llm.quality.statistics import COUNTS, RESOLUTIONS, feature_vector
 from metricmill.llm.queries import quality_verdicts
 from metricmill.llm.sql import BASE_QUALITY_COUNTS
 from metricmill.operators.reshape import literal_rows
 from tests.compare import assert_matches_sql
-from tests.llm.corpus import ODD_TEXTS, documents, prose, spaced_words, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, spaced_words, with_clashes, words
 
 BASE_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -29,7 +36,7 @@ def brute_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
-def test_counts_are_exact_on_odd_rows_and_only_the_limits_judge_without_peers(spark):
+def test_counts_are_exact_on_odd_rows_and_a_few_peers_reject_none_of_their_own(spark):
     rng = random.Random(1)
     chorus = prose(rng, 9)
     texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "a " * 50_000, "x\r\nx\nx \nx", "<b>&</b> 5% | #"]
@@ -41,7 +48,7 @@ def test_counts_are_exact_on_odd_rows_and_only_the_limits_judge_without_peers(sp
     assert Counter((row.doc_id, *(row[name] for name in BASE_COUNTS)) for row in found) == Counter(
         (doc_id, *brute_counts(text)) for doc_id, text in rows
     )
-    assert all(row.distance is None and row.kept != row.base_failed for row in found)
+    assert all(row.distance >= 0 and row.kept != row.base_failed for row in found)
     assert sorted(row.n_words for row in found if row.kept) == [20, 60, 200_000]
 
 
@@ -78,11 +85,59 @@ def test_pooled_blocks_recover_a_covariance_despite_a_quarter_of_outliers(spark)
     vectors = np.vstack([inliers, rng.normal([3, -4], 1, size=(2000, 2))]).tolist()
     rows = [*((7, vector) for vector in vectors), (8, [0.0, 0.0])]
     points = literal_rows(spark, rows, "stratum long, vector array<double>")
-    (fit,) = fit_mcd(points, np.full(2, 1e-3), min_rows=10).collect()
+    fit, lone = sorted(fit_mcd(points, np.full(2, 1e-3)).collect())
 
-    whitening = np.reshape(fit.whitening, (2, 2))
     assert fit.centre == pytest.approx([1, 2], abs=0.1)
-    assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(covariance, rel=0.15)
+    assert fit.scatter == pytest.approx(covariance.ravel(), rel=0.15)
+    assert lone.scatter == pytest.approx([2e-6, 0, 0, 2e-6])
+
+
+def dense_estimate(vectors):
+    """The size, centre and scatter of one block's ordinary rows."""
+
+    def estimate(rows, share):
+        consistency = share / chi_square_cdf(chi_square_quantile(share, 8), 10)
+        floor = RESOLUTIONS**2 * ((rows == 0).mean(axis=0) + 1 / len(rows))
+        return rows.mean(axis=0), consistency * np.cov(rows.T, ddof=0) + np.diag(floor)
+
+    vectors = np.unique(vectors, axis=0)
+    raw = estimate(vectors[least_determinant_half(vectors, RESOLUTIONS)], 0.5)
+    ordinary = vectors[squared_distances(vectors, *raw) <= chi_square_quantile(0.975, 8)]
+    return len(ordinary), *estimate(ordinary, 0.975)
+
+
+def squared_distances(vectors, centre, scatter):
+    return np.vecdot(vectors - centre, np.linalg.solve(scatter, (vectors - centre).T).T)
+
+
+def test_distances_equal_numpy_and_catch_a_text_that_only_breaks_a_correlation(spark):
+    rng = random.Random(5)
+
+    def text(capital_every, stop_every):
+        return " ".join(
+            (word if n % capital_every else word.title()) + ("" if n % stop_every else ".")
+            for n, word in enumerate(words(rng, rng.randint(80, 400)))
+        )
+
+    texts = [text(length, length) for length in rng.choices(range(4, 13), k=600)] + [text(5, 12)]
+    is_small = np.arange(len(texts)) < 25
+    docs = documents(spark, [(n, own, "aa", str(is_small[n])) for n, own in enumerate(texts)])
+    judged = judge_quality(docs).withColumn("vector", feature_vector(F.struct(*COUNTS)))
+    found = judged.orderBy("doc_id").toPandas()
+    vectors = np.vstack(found.vector)
+    assert list(found.kept) == [True] * 600 + [False]
+    ordinary, odd = vectors[:-1], vectors[-1]
+    assert (ordinary.min(axis=0) <= odd).all() and (odd <= ordinary.max(axis=0)).all()
+
+    _, broad_centre, broad_scatter = dense_estimate(vectors)
+    for own in (is_small, ~is_small):
+        size, centre, scatter = dense_estimate(vectors[own])
+        shares, centres = [size**4, 20**4], np.array([centre, broad_centre])
+        between = np.cov(centres.T, ddof=0, aweights=shares)
+        within = np.average([scatter, broad_scatter], axis=0, weights=shares)
+        squares = squared_distances(vectors[own], np.average(centres, 0, shares), within + between)
+        expected = np.sqrt(squares * np.minimum(found.n_words[own] / 100, 1))
+        np.testing.assert_allclose(found.distance[own], expected, rtol=1e-6)
 
 
 @pytest.mark.parametrize(("share", "freedom", "value"), [(0.95, 1, 3.8415), (0.975, 7, 16.0128)])
