@@ -1,27 +1,29 @@
-"""Finding licence notices: look up rare words, line them up by position, verify the key phrases."""
+"""Finding licence notices: look up rare words, line them up by position, verify the key phrases.
+
+A key phrase must stand word for word, so wherever it does, its rarest word stands too. Posting each
+phrase under that word therefore loses no notice, and a file need look up only its words of highest
+inverse document frequency (IDF): those as rare as the commonest word that has a posting.
+"""
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.llm.licenses.templates import TEMPLATES, WORD_PATTERN, Template
 from metricmill.operators.reshape import literal_rows
-
-# A template is posted under so many of its rarest words, and is a candidate wherever so many of
-# them stand at the template's own distances from each other.
-POSTED_WORDS = 6
-ALIGNED_WORDS = 2
+from metricmill.storage.workspace import write_and_reread
 
 # How many words a notice may have gained on either side, and the least score that is accepted.
 SLACK_WORDS = 6
 MIN_SCORE = 0.7
 
-POSTING_SCHEMA = "word string, template int, offset int, vote long, length int, slack int"
-TEMPLATE_SCHEMA = (
-    "template int, label string, is_base boolean, votes_needed int, key_phrases array<string>, "
+# Shifts, and the notice's ``first`` and ``last`` possible word, count from the posted word.
+POSTING_SCHEMA = (
+    "word string, companions array<struct<shift: int, word: string>>, first int, last int, "
+    "label string, is_base boolean, key_phrases array<string>, "
     "terms array<struct<word: string, share: double>>"
 )
 FILE = ["doc_id", "text_hash", "n_words"]
@@ -33,39 +35,41 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     ``n_base`` counts the places of base phrases, and ``first_word`` and ``last_word`` are their
     smallest and largest start, from 0. ``base_labels`` and ``labels`` are sorted and joined by
     commas. A match scores the share of its template's words that it holds, each weighted by its
-    inverse document frequency (IDF) in ``docs``; ``score`` is the best match's, or 0.
+    IDF in ``docs``; ``score`` is the best match's, or 0.
 
-    The texts are read twice, for the frequencies and for the matches, and never shuffled. Only the
-    templates and their words are broadcast or collected.
+    The texts are split once, whole, and never shuffled; only their licence words and the positions
+    of these are kept. Only the templates and their words are broadcast or collected.
 
-    A null text is empty. Rows equal in ``doc_id`` and text are one document and give one row; a
-    null id is an id like any other. Other columns are ignored.
+    A null text is empty, and an empty table gives no rows. Ties in IDF change no result. Rows equal
+    in ``doc_id`` and text are one document and give one row; a null id is an id like any other.
+    Other columns are ignored.
     """
     if not templates or not all(template.words for template in templates):
         raise ValueError("a scan needs templates, and each of them a word")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    files = docs.select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0).alias("words"),
-    )
-    postings, details = _index(files, templates)
-    verified = _candidates(files, postings).join(F.broadcast(details), "template", "left")
-    matches = verified.withColumn("score", _score())
+    vocabulary = sorted({word for template in templates for word in template.words})
+    files = write_and_reread(_licence_words(docs, vocabulary), "licence-words")
+    idf = _inverse_frequencies(files, vocabulary)
+    postings = [posting for template in templates for posting in _postings(template, idf)]
+    least_idf = min(idf[word] for word, *_ in postings)
+    rare_words = [word for word in vocabulary if idf[word] >= least_idf]
+
+    index = literal_rows(docs.sparkSession, postings, POSTING_SCHEMA)
+    reach = max(len(template.words) for template in templates) + SLACK_WORDS
+    matches = _candidates(_rare_hits(files, rare_words, reach), index).withColumn("score", _score())
     accepted = F.col("score") >= MIN_SCORE
-    base_start = F.when(accepted & F.col("is_base"), F.col("start"))
+    is_base = accepted & F.col("is_base")
 
     def labels(chosen: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(chosen, F.col("label")))), ",")
 
+    places = F.collect_set(F.when(is_base, F.struct("start", "label", "passage")))
     return (
         matches.groupBy(*FILE)
         .agg(
-            F.count(base_start).alias("n_base"),
-            F.min(base_start).alias("first_word"),
-            F.max(base_start).alias("last_word"),
-            labels(accepted & F.col("is_base")).alias("base_labels"),
+            F.size(places).cast("long").alias("n_base"),
+            F.min(F.when(is_base, F.col("start"))).alias("first_word"),
+            F.max(F.when(is_base, F.col("start"))).alias("last_word"),
+            labels(is_base).alias("base_labels"),
             labels(accepted).alias("labels"),
             F.max(F.when(accepted, F.round("score", 9)).otherwise(0.0)).alias("score"),
         )
@@ -73,72 +77,98 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     )
 
 
+def _licence_words(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+    """Each file's ``hits``: the ``position`` and ``word`` of all its words that a template has."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+
+    def hit(word: Column, position: Column) -> Column:
+        placed = F.struct(position.alias("position"), word.alias("word"))
+        return F.when(word.isin(*vocabulary), placed)
+
+    split = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words.alias("words"))
+    return split.select(
+        "doc_id",
+        "text_hash",
+        F.size("words").cast("long").alias("n_words"),
+        F.array_compact(F.transform("words", hit)).alias("hits"),
+    )
+
+
 def _inverse_frequencies(files: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
     """The smoothed IDF of each word. The empty word stands in every file, and so counts them."""
-    present = F.array_distinct(F.filter("words", lambda word: word.isin(*vocabulary)))
-    held = files.select(F.explode(F.array_append(present, "")).alias("word"))
+    held = files.select(F.explode(F.array_append(F.array_distinct("hits.word"), "")).alias("word"))
     counts = dict(held.groupBy("word").count().collect())
     n_files = counts.get("", 0)
     return {word: 1 + math.log((1 + n_files) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
-def _index(files: DataFrame, templates: Sequence[Template]) -> tuple[DataFrame, DataFrame]:
-    """The postings of the templates' rarest words, and what verifying each template takes."""
-    idf = _inverse_frequencies(files, sorted({word for own in templates for word in own.words}))
-    postings, details = [], []
-    for number, template in enumerate(templates):
-        words, slack = template.words, 0 if template.is_base else SLACK_WORDS
-        n_posted = min(POSTED_WORDS, max(ALIGNED_WORDS, 2 * len(words) // 3), len(words))
-        rarest = sorted(enumerate(words), key=lambda placed: -idf[placed[1]])[:n_posted]
-        postings += [
-            (word, number, offset, 1 << rank, len(words), slack)
-            for rank, (offset, word) in enumerate(rarest)
-        ]
-        distinct = sorted(set(words))
-        weight = sum(idf[word] for word in distinct)
-        terms = [{"word": word, "share": idf[word] / weight} for word in distinct]
-        demands = min(ALIGNED_WORDS, n_posted), template.key_phrases, terms
-        details.append((number, template.label, template.is_base, *demands))
-    return (
-        literal_rows(files.sparkSession, postings, POSTING_SCHEMA),
-        literal_rows(files.sparkSession, details, TEMPLATE_SCHEMA),
-    )
+def _postings(template: Template, idf: Mapping[str, float]) -> list[tuple]:
+    """A row of ``POSTING_SCHEMA`` for each of the template's key phrases."""
+    words, slack = template.words, 0 if template.is_base else SLACK_WORDS
+    distinct = sorted(set(words))
+    terms = [{"word": word, "share": idf[word] / sum(map(idf.get, distinct))} for word in distinct]
+    demands = template.label, template.is_base, template.key_phrases, terms
+    postings = []
+    for phrase in template.key_places:
+        rarest, *others = sorted(phrase, key=lambda place: -idf[words[place]])
+        companions = [{"shift": place - rarest, "word": words[place]} for place in others]
+        reach = -rarest - slack, len(words) - 1 - rarest + slack
+        postings.append((words[rarest], companions, *reach, *demands))
+    return postings
 
 
-def _candidates(files: DataFrame, postings: DataFrame) -> DataFrame:
-    """Per file, template and ``start``: the ``votes`` of rare words, and the ``passage`` there.
+def _rare_hits(files: DataFrame, rare_words: Sequence[str], reach: int) -> DataFrame:
+    """A row for each rare ``word`` of a file, and at least one for every file.
 
-    Postings agree on a start exactly if their words stand at the right relative positions. A
-    file's first word is kept even without a posting, so that every file has a row.
+    It carries the ``hits`` within ``reach`` of it, among which it has the given ``place``.
     """
-    start = F.col("position") - F.col("offset")
-    first = F.greatest(start - F.col("slack"), F.lit(0))
-    passage = F.slice("words", first + 1, start + F.col("length") + F.col("slack") - first)
-    return (
-        files.withColumn("n_words", F.size("words").cast("long"))
-        .select("*", F.posexplode_outer("words").alias("position", "word"))
-        .join(F.broadcast(postings), "word", "left")
-        .where("template IS NOT NULL OR coalesce(position, 0) = 0")
-        .select(
-            *FILE,
-            "template",
-            "vote",
-            start.cast("long").alias("start"),
-            F.concat(F.lit(" "), F.array_join(passage, " "), F.lit(" ")).alias("passage"),
-        )
-        .groupBy(*FILE, "template", "start", "passage")
-        .agg(F.bit_count(F.bit_or("vote")).alias("votes"))
+
+    def with_neighbours(hit: Column, place: Column) -> Column:
+        before = F.least(place, F.lit(reach))
+        near = F.slice("hits", place - before + 1, before + 1 + reach).alias("hits")
+        found = F.struct(hit.word.alias("word"), before.alias("place"), near)
+        return F.when(hit.word.isin(*rare_words), found)
+
+    rare = F.array_compact(F.transform("hits", with_neighbours))
+    return files.select(*FILE, F.inline_outer(rare))
+
+
+def _candidates(rare_hits: DataFrame, index: DataFrame) -> DataFrame:
+    """The rare words with their postings, and the ``start`` that each posting implies.
+
+    Where a posting's companions stand at their relative positions, the row also has the ``passage``
+    of licence words around it, in which a bar marks each gap.
+    """
+
+    def at(shift: Column | int) -> Column:
+        return F.get("hits", F.col("place") + shift)
+
+    def stands(companion: Column) -> Column:
+        found = at(companion.shift)
+        return (found.position - at(0).position == companion.shift) & (found.word == companion.word)
+
+    def spelt(shift: Column) -> Column:
+        gap = F.when(at(shift).position - at(shift - 1).position > 1, "| ").otherwise("")
+        is_near = (at(shift).position - at(0).position).between(F.col("first"), F.col("last"))
+        return F.when(is_near, F.concat(gap, at(shift).word))
+
+    around = F.array_join(F.transform(F.sequence("first", "last"), spelt), " ")
+    passage = F.when(F.forall("companions", stands), F.concat(F.lit(" "), around, F.lit(" ")))
+    return rare_hits.join(F.broadcast(index), "word", "left").withColumns(
+        {"start": (at(0).position + F.col("first")).cast("long"), "passage": passage}
     )
 
 
 def _score() -> Column:
-    """A candidate's score; null unless it has the votes and holds every key phrase."""
+    """A candidate's score; null unless its passage holds every key phrase."""
 
     def holds(phrase: Column) -> Column:
         return F.contains("passage", F.concat(F.lit(" "), phrase, F.lit(" ")))
 
     present = F.filter("terms", lambda term: holds(term.word))
     return F.when(
-        (F.col("votes") >= F.col("votes_needed")) & F.forall("key_phrases", holds),
+        F.forall("key_phrases", holds),
         F.aggregate(present, F.lit(0.0), lambda score, term: score + term.share),
     )

@@ -34,10 +34,17 @@ class Template:
     def is_base(self) -> bool:
         return "{" not in self.text
 
+    @property
+    def key_places(self) -> list[range]:
+        """For each key phrase, the numbers of its words among the template's."""
+        if self.is_base:
+            return [range(len(self.words))]
+        braces = (found.span() for found in re.finditer(r"\{.*?\}", self.text))
+        return [range(*(len(words_of(self.text[:end])) for end in ends)) for ends in braces]
+
     @property
     def key_phrases(self) -> list[str]:
-        phrases = [self.text] if self.is_base else re.findall(r"\{(.*?)\}", self.text)
-        return [" ".join(words_of(phrase)) for phrase in phrases]
+        return [" ".join(self.words[place] for place in phrase) for phrase in self.key_places]
 
 
 # Three base phrases, then the customary wording of common licence notices.
@@ -67,8 +74,11 @@ TEMPLATES = (
         "under the terms of the {GNU General Public License} as published by the Free Software "
         "Foundation; either {version 2} of the License",
     ),
+    Template("lgpl", "{SPDX-License-Identifier: LGPL}"),
     Template("lgpl", "under the {GNU Lesser General Public License}"),
+    Template("agpl-3", "{SPDX-License-Identifier: AGPL-3.0}"),
     Template("agpl-3", "under the {GNU Affero General Public License}"),
+    Template("mpl-2", "{SPDX-License-Identifier: MPL-2.0}"),
     Template("mpl-2", "subject to the terms of the {Mozilla Public License}, v. {2.0}"),
     Template("bsd", "{SPDX-License-Identifier: BSD}"),
     Template(
@@ -83,8 +93,11 @@ TEMPLATES = (
     ),
     Template("unlicense", "{free and unencumbered software} released into the {public domain}"),
     Template("cc0", "{CC0 1.0} Universal"),
-    Template("cc-by", "{Creative Commons Attribution 4.0} International"),
-    Template("cc-by", "{CC BY 4.0}"),
+    *(
+        Template("cc-by", f"{{{name} {version}}}")
+        for name in ("Creative Commons Attribution", "CC BY")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+    ),
     Template("cc-by-sa", "{Creative Commons Attribution-ShareAlike}"),
     Template("cc-by-sa", "{CC BY-SA}"),
     Template("cc-by-nc", "{Creative Commons Attribution-NonCommercial}"),

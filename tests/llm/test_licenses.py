@@ -1,15 +1,18 @@
 """Base phrases, notices that vary, and look-alikes that lack a key phrase."""
 
+import math
+import random
 import re
+from collections import Counter
 
 import pytest
 
-from metricmill.llm.licenses.scan import scan_licenses
+from metricmill.llm.licenses.scan import MIN_SCORE, SLACK_WORDS, scan_licenses
 from metricmill.llm.licenses.templates import TEMPLATES, Template
 from metricmill.llm.queries import license_labels
 from metricmill.llm.sql import BASE_LICENSE_PHRASES
 from tests.compare import assert_matches_sql
-from tests.llm.corpus import ODD_TEXTS, documents, plain_words, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_words, with_clashes
 
 
 def scanned(spark, texts, *templates):
@@ -50,6 +53,46 @@ def test_a_notice_may_vary_but_not_in_its_key_phrases(spark):
     assert 0.7 < found[0].score < 1 and found[0].n_base == 0
 
 
+def test_identifier_lines_and_older_versions(spark):
+    notices = [f"SPDX-License-Identifier: {name}" for name in ("LGPL-2.1", "AGPL-3.0", "MPL-2.0")]
+    found = scanned(spark, [*notices, "Creative Commons Attribution 3.0"])
+    assert [row.labels for row in found] == ["lgpl", "agpl-3", "mpl-2", "cc-by"]
+
+
+def brute_force(texts):
+    """Each text's labels and best score, by laying every template over it at every position."""
+    files = list(map(plain_words, texts))
+    holders = Counter(word for words in files for word in set(words))
+    matches = [[] for _ in files]
+    for template in TEMPLATES:
+        own, places = template.words, template.key_places
+        slack = 0 if template.is_base else SLACK_WORDS
+        idf = {word: 1 + math.log((1 + len(files)) / (1 + holders[word])) for word in own}
+        for words, found in zip(files, matches):
+            word_at = dict(enumerate(words)).get
+            for start in range(-len(own), len(words)):
+                if any(all(word_at(start + n) == own[n] for n in phrase) for phrase in places):
+                    near = words[max(start - slack, 0) : start + len(own) + slack]
+                    score = sum(idf.get(word, 0) for word in set(near)) / sum(idf.values())
+                    whole = all(f" {key} " in f" {' '.join(near)} " for key in template.key_phrases)
+                    found += [(template.label, score)] * (whole and score >= MIN_SCORE)
+    return [
+        (",".join(sorted(dict(found))), pytest.approx(max((s for _, s in found), default=0)))
+        for found in matches
+    ]
+
+
+def test_the_index_finds_what_trying_every_template_everywhere_finds(spark):
+    rng = random.Random(0)
+    # Notices garbled for the test.
+    notices = [edited(rng, own.words * 2, rng.randint(0, 5)) for own in TEMPLATES * 12]
+    cuts = (rng.randrange(len(words)) for words in notices)
+    texts = [" ".join(words[cut:] + rng.choice(notices)[:9]) for words, cut in zip(notices, cuts)]
+    found = [(row.labels, row.score) for row in scanned(spark, texts)]
+    assert found == brute_force(texts)
+    assert len({score for _, score in found}) > 5
+
+
 def test_a_phrase_that_overlaps_itself(spark):
     (found,) = scanned(spark, ["la la la la"], [Template("song", "la la"), Template("note", "la")])
     assert (found.n_base, found.last_word, found.labels) == (7, 3, "note,song")
