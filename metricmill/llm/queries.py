@@ -128,7 +128,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each embedding whose id is divisible by 50, its five largest inner products with others."""
+    """For each embedding whose id is divisible by 50, its five largest inner products."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return top_inner_products(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 

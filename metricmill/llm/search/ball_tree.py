@@ -56,7 +56,7 @@ class Leaders(NamedTuple):
 class BallTree(NamedTuple):
     """A complete binary tree of balls, in which node ``n`` has the children ``2n+1`` and ``2n+2``.
 
-    Each node holds the ``points`` in its half-open ``span``, of which ``least_ids`` has the least id.
+    A node holds the ``points`` in its half-open span, and knows the least id among them.
     """
 
     ids: np.ndarray

@@ -1,8 +1,8 @@
 """Writing pages into an archive folder and reading them back, all or by record id.
 
 An archive is ``bundles/*.warc.zst`` and a Parquet ``index``. Executors write and read the bundles
-through PyArrow's file systems (local, HDFS, S3, GCS). A bundle gets its name only once it is whole,
-and belongs to the archive only if the committed index names it, so a task may be run again.
+through PyArrow's file systems once Hadoop has resolved any mount. A bundle is named only when
+whole, and belongs to the archive only if the committed index names it, so a task may be run again.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ from metricmill.llm.warc.records import decode_record, encode_record
 from metricmill.llm.warc.seekable import SeekableReader, SeekableWriter
 from metricmill.operators.joins import Lookup
 from metricmill.settings import full_parallelism
-from metricmill.storage.files import qualified
+from metricmill.storage import files
 
 INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, offset long, length long"
 RECORD_SCHEMA = (
@@ -35,6 +35,12 @@ RECORD_SCHEMA = (
     "refers_to_record string, payload_bytes long, payload_digest string, payload binary"
 )
 
+# Hadoop's schemes, and PyArrow's for the same stores.
+ARROW_SCHEMES = {
+    **{scheme: scheme for scheme in ("file", "hdfs", "gs", "abfs", "abfss")},
+    **dict.fromkeys(("s3", "s3a", "s3n"), "s3"),
+}
+
 # Neighbouring frames are read by the same task, so that it seldom has to load a seek table.
 FRAMES_READ_TOGETHER = 8
 
@@ -68,8 +74,9 @@ def write_archive(
     A null ``html`` is an empty payload, and a null or empty ``url`` reads back as null. Characters
     that a URI cannot hold are percent-encoded. A null id comes last, and record ids break ties.
     Rows that are equal in all three columns each get a record, of the same id and type. A record is
-    never divided, however long it is. Other columns are ignored.
+    never divided, however long it is. Other columns are ignored. No rows give an empty archive.
     """
+    files.make_folder(pages.sparkSession, folder)
     bundles = _bundles_uri(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
@@ -115,8 +122,16 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     )
 
 
+def arrow_uri(hadoop_path: str) -> str:
+    """A path with one of Hadoop's schemes as the URI under which PyArrow opens the same place."""
+    scheme, _, rest = hadoop_path.partition(":")
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"bundles can lie on {', '.join(ARROW_SCHEMES)}, but not on {scheme}")
+    return quote(f"{ARROW_SCHEMES[scheme]}:{rest}", safe=":/@")
+
+
 def _bundles_uri(spark: SparkSession, folder: str) -> str:
-    return quote(f"{qualified(spark, folder)}/bundles", safe=":/@")
+    return arrow_uri(f"{files.resolved(spark, folder)}/bundles")
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:

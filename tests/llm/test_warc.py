@@ -13,7 +13,13 @@ from pyspark import TaskContext
 
 from metricmill.llm.queries import archived_pages
 from metricmill.llm.sql import ARCHIVED_PAGES
-from metricmill.llm.warc.archive import BundleLayout, read_archive, read_index, write_archive
+from metricmill.llm.warc.archive import (
+    BundleLayout,
+    arrow_uri,
+    read_archive,
+    read_index,
+    write_archive,
+)
 from metricmill.llm.warc.seekable import SeekableReader, SeekableWriter
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, pages, prose, with_clashes
@@ -88,6 +94,28 @@ def test_equal_payloads_revisit_the_smallest_id(spark, output, as_if_large):
     assert {row.url for row in found} == {None, "http://example.org/%C3%A9%0D%0AA:%20b"}
 
 
+def test_an_archive_on_a_mount_equals_a_comparison_of_all_payloads(spark, output, mounted):
+    rng = random.Random(4)
+    bodies = [None, "", "x" * 99, "x" * 100, *(prose(rng, 30) for _ in range(20))]
+    payloads = {n: rng.choice(bodies) for n in rng.sample(range(1000), 90)}
+    write_archive(pages(spark, [(n, None, body) for n, body in payloads.items()]), mounted(output))
+    expected = []
+    for n, body in payloads.items():
+        first = min(other for other in payloads if payloads[other] == body)
+        is_revisit = first < n and len((body or "").encode()) >= 100
+        expected.append((n, "revisit", first) if is_revisit else (n, "response", None))
+    found = read_archive(spark, mounted(output)).select("page_id", "record_type", "refers_to")
+    assert sorted(found.collect()) == sorted(expected)
+
+
+def test_hadoop_schemes_become_those_of_pyarrow():
+    # The buckets are made up, and none is contacted.
+    assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a%20b"
+    assert arrow_uri("hdfs://node:8020/a") == "hdfs://node:8020/a"
+    with pytest.raises(ValueError, match="not on ftp"):
+        arrow_uri("ftp://host/a")
+
+
 def test_a_task_that_fails_midway_leaves_each_record_once(spark, output, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 5})
     bundles = Path(output, "bundles")
