@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes all that the one before it kept. The first four return the columns of their input;
-the last adds each draw's place in the mix.
+the last adds each draw's place in the mix. All of them read texts of any length whole and leave an
+empty table empty. Extra columns pass through under any name, unless the last stage adds that name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from metricmill.storage.workspace import scratch_folder
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive, or an outlier for its language and source.
 
-    Null and empty texts are too short. Every copy of a repeated row shares its verdict.
+    Null and empty texts are too short, and no text is too long. Every copy of a repeated row shares
+    its verdict, and a text exactly at a limit stays. Other columns stay, whatever their names.
     """
     return drop_low_quality(docs)
 
@@ -27,7 +29,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a five-word Jaccard similarity of 0.8.
 
-    One copy of a repeated row stays. Texts without words are in no group, and all stay.
+    One copy of a repeated row stays; a tie of ids goes by a hash of the text. Texts without words
+    are in no group, and all stay. Long texts count whole. Other columns stay, whatever their names.
     """
     return drop_near_duplicates(docs)
 
@@ -36,6 +39,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Cut every passage of twenty words or more that stands earlier, and recount ``n_chars``.
 
     A document that loses all its words goes. One that has none, null included, stays as it is.
+    Rows equal in id and text get the same result; other ties of ids go by a hash of the text. Long
+    texts are read whole. Other columns stay, whatever their names.
     """
     return drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -43,7 +48,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that take a twentieth of their words from the folder's ``benchmark``.
 
-    Texts without words are clean, and an empty benchmark drops nothing.
+    Texts without words are clean, and an empty benchmark drops nothing. Exactly a twentieth drops a
+    text and all its copies. Long texts are read whole. Other columns stay, whatever their names.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -51,7 +57,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many words as are left, with the sources evened out; one row per draw.
 
-    Texts without words are never drawn. A null source is a source of its own.
+    Texts without words are never drawn. A null source is a source of its own. Long texts are drawn
+    whole. Rows equal in id and text may swap places. An added column replaces one of its name.
     """
     return temperature_mix(docs)
 

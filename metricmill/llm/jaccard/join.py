@@ -32,7 +32,8 @@ def near_duplicate_groups(
 
     A text shorter than a shingle is one shingle. A null or wordless text links with nothing. Each
     copy of a repeated row is returned and links with the others. Rows that only share an id are not
-    linked, and a null id names no component. Other columns are ignored.
+    linked, and a null id names no component. Texts of any length are shingled whole, and an empty
+    table gives no rows. Other columns are ignored.
     """
     return _grouped(docs, shingle_words, threshold).select(
         "doc_id",

@@ -100,8 +100,9 @@ def temperature_mix(
 
     ``tokens`` counts a row's tokens; by default they are the words of ``text``. Rows without tokens
     are never drawn. A null source is a source of its own, and each copy of a repeated row is a
-    document. The seed alone decides the draws. The ``carried`` columns, by default all, are passed
-    on through the one shuffle, unless a result takes their name.
+    document. The seed alone decides the draws, except that rows equal in id and text tie and may
+    swap places. A text of any length is drawn whole, and an empty table gives no draws. The
+    ``carried`` columns, by default all, pass the one shuffle, unless a result takes their name.
     """
     if tokens is None:
         tokens = map_texts("text", lambda texts: pa.array(Words(utf8(texts)).counts), "long")

@@ -35,7 +35,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     Null, empty and short texts stay as they are. A null ``doc_id`` comes last, and different texts
     under one id are ordered by a hash. Rows equal in id and text are one place in the corpus and
-    get the same result. Other columns are passed on, unless a result takes their name.
+    get the same result. Texts of any length are read whole, and an empty table stays empty. Other
+    columns are passed on, unless a result takes their name.
     """
     return unpacked(_shortened(docs, window), {name: name for name in RESULTS})
 

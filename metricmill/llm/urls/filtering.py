@@ -37,11 +37,13 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (
 
     The longest rule that fits decides, and of equally long ones the first. Without one, a page is
     blocked exactly if its canonical URL is that of a ``url`` in the blocklist, which may be of any
-    size. Pages that a Bloom filter of the list turns away stay where they are; only its possible
-    hits go through the exact hash join, which removes the false ones. A frequent URL is salted.
+    size. Pages that a Bloom filter of the list turns away stay where they are. Only those marked
+    ``possible_hit`` go through the exact hash join, which removes the false hits. A frequent URL is
+    salted.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed; in the list, it
     is ignored. Each copy of a repeated page is judged, and repeats in the list change nothing.
+    URLs of any length are compared whole. No pages give no rows, and an empty list blocks nothing.
     Other columns are passed on, unless a result takes their name.
     """
     canonical = canonical_url("url").alias("canonical_url")
@@ -62,6 +64,7 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (
             "rule": "rule.name",
             "verdict": F.coalesce("rule.verdict", by_list),
             "canonical_url": "canonical_url",
+            "possible_hit": "possible_hit",
             "listed": "listed",
         },
     )

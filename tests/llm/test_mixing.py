@@ -5,11 +5,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from metricmill.llm.mixing import MixTarget, choose_exponent, temperature_mix
-from tests.llm.corpus import documents, with_clashes
+from metricmill.llm.queries import source_mix
+from tests.llm.corpus import documents, spaced_words, with_clashes
 
 SIZES, COUNTS = np.array([100, 1000, 100_000]), np.array([3, 1, 1])
 TOTAL = int(SIZES @ COUNTS)
@@ -84,3 +86,26 @@ def test_odd_rows(spark):
         (3, 1, 0, "mine"): 2,
         (4, 200_000, 0, "mine"): 1,
     }
+
+
+def test_the_report_fills_the_budgets_that_a_plain_search_of_exponents_gives(spark, sample_dir):
+    sizes, longest = Counter(), 0
+    for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
+        sizes[row["source"]] += len(spaced_words(row["text"]))
+        longest = max(longest, len(spaced_words(row["text"])))
+
+    def weights(exponent):
+        whole = sum(size**exponent for size in sizes.values())
+        return {source: size**exponent / whole for source, size in sizes.items()}
+
+    def is_even(exponent):
+        return -sum(w * math.log(w, len(sizes)) for w in weights(exponent).values()) >= 0.95
+
+    def repeats_little(exponent):
+        return all(w * sizes.total() <= 4 * sizes[name] for name, w in weights(exponent).items())
+
+    grid = [step / 10_000 for step in range(10_001)]
+    expected = weights(max(max(filter(is_even, grid)), min(filter(repeats_little, grid))))
+    by_source = source_mix(spark, sample_dir).groupBy("source", "weight").sum("n_tokens").collect()
+    assert {source: weight for source, weight, _ in by_source} == pytest.approx(expected, rel=1e-3)
+    assert all(abs(drawn - w * sizes.total()) <= longest / 2 + 1 for _, w, drawn in by_source)

@@ -1,6 +1,7 @@
 """The five stages on planted cases, and every query on empty tables."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,26 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, output):
     assert kept["source_mixing"].count(10) > 1 and len(set(kept["source_mixing"])) < len(texts)
 
 
+def test_a_run_keeps_a_very_long_text_whole_and_one_of_its_copies(spark, output):
+    rng = random.Random(2)
+    texts = [prose(rng, size) for size in (100_000, 200, 200)]
+    rows = [*enumerate(texts), (7, texts[0]), (8, None)]
+    mix = corpus_pipeline.run(spark, write_tables(spark, output, rows, []))
+    assert sorted(mix.select("doc_id", "text", "kept").collect()) == [
+        (number, text, "mine") for number, text in enumerate(texts)
+    ]
+
+
+def test_later_stages_pass_wordless_rows_on_until_the_mix(spark, output):
+    rows = [(None, None, None, None), (None, None, None, None), (1, ""), (2, "a few words")]
+    folder = write_tables(spark, output, rows, [(None, None)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    *filters, (_, mixing) = corpus_pipeline.STAGES[1:]
+    for _, stage in filters:
+        assert Counter(stage(spark, docs, folder).collect()) == Counter(docs.collect())
+    assert [row.doc_id for row in mixing(spark, docs, folder).collect()] == [2]
+
+
 @pytest.mark.parametrize(
     "query",
     [

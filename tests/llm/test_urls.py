@@ -1,5 +1,6 @@
 """Canonical URLs, the Bloom filter, and verdicts by rules and list. All URLs are made up."""
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -79,6 +80,29 @@ def test_the_longest_rule_decides_before_the_list(spark):
     assert "mine" not in {row.host for row in found}
 
 
+def test_verdicts_equal_trying_every_rule_and_a_set_of_the_listed_pages(spark):
+    rng = random.Random(0)
+    hosts = ["a.com", "b.a.com", "ba.com", "a.net", "b.a.net"]
+    places = [(host, f"/{part}/{n}") for host in hosts for part in "xy" for n in range(900)]
+    listed = set(rng.sample(places, 2000))
+    judged = rng.sample(places, 8000)
+    # The last two are equally long, and both fit the pages of b.a.net below /x/.
+    rules = [Rule(BLOCK, "a.com", "/x/"), Rule(ALLOW, "b.a.net"), Rule(BLOCK, "a.net", "/x/")]
+
+    def verdict(host, path):
+        on_host = (rule for rule in rules if f".{host}".endswith(f".{rule.host}"))
+        fitting = (rule for rule in on_host if path.startswith(rule.path))
+        by_list = Rule(BLOCK if (host, path) in listed else ALLOW, "")
+        return max(fitting, key=lambda rule: len(rule.name), default=by_list).verdict
+
+    rows = [(n, f"https://{host}{path}?ref=x", None) for n, (host, path) in enumerate(judged)]
+    blocklist = urls(spark, [f"HTTP://www.{host.upper()}:80{path}/" for host, path in listed])
+    found = sorted(judge_urls(pages(spark, rows), blocklist, rules).collect())
+    assert [row.verdict for row in found] == [verdict(*place) for place in judged]
+    assert [row.listed for row in found] == [place in listed for place in judged]
+    assert 0 < sum(row.possible_hit and not row.listed for row in found) < 40
+
+
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), urls(spark, ["http://a.org"])).count() == 0
     (row,) = judge_urls(pages(spark, [(1, "http://a.org", "")]), urls(spark, [])).collect()
