@@ -1,5 +1,7 @@
 """Each corpus operator applied to the whole tables of a data folder, as a compact report."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,14 +148,17 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deviation(model: Whitening) -> Column:
+    """Overflow is tested for, since in a large table every row would pay for an exception."""
+    largest = 2**63 - 1
+
     def square(entry: Column, total: Column) -> Column:
         gap = F.try_subtract(F.try_multiply(entry, F.lit(model.size)), total)
-        return F.try_multiply(gap, gap)
+        return F.when(gap.between(-math.isqrt(largest), math.isqrt(largest)), gap * gap)
 
     # Beyond this a sum of doubles may have been rounded.
     totals = [int(total) if abs(total) < 2**53 else None for total in model.total]
     squares = F.zip_with("embedding", F.lit(totals).cast("array<long>"), square)
-    return F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: F.try_add(a, b))
+    return F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: F.when(a <= largest - b, a + b))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,8 +139,9 @@ def test_the_report_on_the_sample(spark, sample_dir):
     assert found.identity_error.nunique() == 1 and found.identity_error[0] < 1e-10
 
 
-def test_a_deviation_beyond_64_bits_is_null(spark, output):
-    rows = [(1, [0.0]), (2, [1e7]), (3, [-1e7]), (4, [1e30]), *enumerate(ODD_VECTORS[:1], 5)]
+@pytest.mark.parametrize("far", [8e5, 1e7], ids=["in the sum", "in one square"])
+def test_a_deviation_beyond_64_bits_is_null(spark, output, far):
+    rows = [(1, [0.0, 0.0]), (2, [far, far]), (3, [-far, -far]), (4, [1e30, 0.0]), (5, None)]
     embeddings(spark, rows).write.parquet(f"{output}/embeddings.parquet")
     report = whitened_embeddings(spark, output)
     assert dict(report.select("vec_id", "deviation").collect()) == {1: 0, 2: None, 3: None}
