@@ -6,9 +6,8 @@ it needs. A set takes its cheapest units and joins every list up to the rank of
 similar sets then both join the cheapest list that they share: every cheaper unit has failed, and
 fewer units can fail than either set has taken.
 
-The subsets alone serve most sets. Only those that would need a long list also index their
-one-deletion neighbourhoods, which lets them take two units from a rare segment and none from a
-crowded one.
+Every set indexes its subsets and their one-deletion neighbourhoods, and the ranking alone decides
+how many units it takes from a segment: two from a rare one, and none from a crowded one.
 """
 
 from collections.abc import Iterator
@@ -24,7 +23,6 @@ from metricmill.llm.jaccard.segments import Segments, layouts
 from metricmill.operators.joins import Lookup, salted_join
 from metricmill.storage.workspace import materialize
 
-SHORT_LIST = 64
 CHUNK_TOKENS = 1 << 18
 
 KEY_SCHEMA = (
@@ -34,19 +32,14 @@ KEY_SCHEMA = (
 
 def candidate_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of ``set_id`` and ``group`` such that any two similar sets share a group."""
-    by_subsets = materialize(_allocate(sets, threshold, deletions=False))
-    is_short = F.col("cost") <= SHORT_LIST
-    crowded_ids = by_subsets.where(~is_short).select("set_id").distinct()
-    crowded = materialize(sets.join(crowded_ids.hint("shuffle_hash"), "set_id", "left_semi"))
-    postings = by_subsets.where(is_short).union(_allocate(crowded, threshold, deletions=True))
-    return _merge_lists(materialize(postings.select("set_id", "leader").distinct()))
+    return _merge_lists(materialize(_allocate(sets, threshold).distinct()))
 
 
-def _allocate(sets: DataFrame, threshold: Fraction, deletions: bool) -> DataFrame:
-    """The lists that each set joins, as ``set_id``, ``cost`` and ``leader``."""
+def _allocate(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The lists that each set joins, as ``set_id`` and ``leader``."""
     keys = (
         sets.select("set_id", "tokens")
-        .mapInArrow(lambda batches: _keys(batches, threshold, deletions), KEY_SCHEMA)
+        .mapInArrow(lambda batches: _keys(batches, threshold), KEY_SCHEMA)
         .select(
             "set_id",
             "level",
@@ -69,19 +62,17 @@ def _allocate(sets: DataFrame, threshold: Fraction, deletions: bool) -> DataFram
     hits = salted_join(keys, shared, ["key"], strategy="shuffle_hash", counted_in="cost")
 
     dearest_first = [F.desc("cost"), F.desc("leader")]
-    units = F.col("whole").cast("int")
-    if deletions:
-        in_segment = Window.partitionBy("set_id", "level", "segment").orderBy(*dearest_first)
-        units += (F.row_number().over(in_segment) == 1).cast("int")
-        hits = hits.repartition("set_id")
+    in_segment = Window.partitionBy("set_id", "level", "segment").orderBy(*dearest_first)
+    units = F.col("whole").cast("int") + (F.row_number().over(in_segment) == 1).cast("int")
     as_dear = Window.partitionBy("set_id", "level").orderBy(*dearest_first)
     return (
-        hits.withColumn("units", units)
+        hits.repartition("set_id")
+        .withColumn("units", units)
         .groupBy("set_id", "level", "spare", "cost", "leader")
         .agg(F.sum("units").alias("units"))
         .withColumn("dear_units", F.sum("units").over(as_dear))
         .where("dear_units > spare")
-        .select("set_id", "cost", "leader")
+        .select("set_id", "leader")
     )
 
 
@@ -95,9 +86,7 @@ def _merge_lists(postings: DataFrame) -> DataFrame:
     return Lookup(homes, ["leader"]).attach_to(postings).select("set_id", "group").distinct()
 
 
-def _keys(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction, deletions: bool
-) -> Iterator[pa.RecordBatch]:
+def _keys(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """Per set and band: its keys with their segments, and the units that it can ``spare``."""
     for batch in batches:
         for part in slices_by_weight(flattened(batch["tokens"])[1], CHUNK_TOKENS):
@@ -105,10 +94,11 @@ def _keys(
             tokens, sizes = flattened(batch["tokens"][part])
             for level, layout in enumerate(layouts(sizes, threshold)):
                 segments = Segments(tokens.to_numpy().view(np.uint64), sizes, layout)
-                kinds = [(True, segments.subset_keys(), segments.number, layout.n_segments)]
-                if deletions:
-                    numbers = segments.number[segments.of_token]
-                    kinds.append((False, segments.deletion_keys(), numbers, sizes[layout.sets]))
+                of_tokens = segments.number[segments.of_token]
+                kinds = [
+                    (True, segments.subset_keys(), segments.number, layout.n_segments),
+                    (False, segments.deletion_keys(), of_tokens, sizes[layout.sets]),
+                ]
                 for whole, keys, numbers, counts in kinds:
                     yield pa.record_batch(
                         {

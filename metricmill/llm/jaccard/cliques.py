@@ -25,8 +25,6 @@ def find_cliques(
     ``crowds`` names the ``group``s to search and their ``size``; a set tries only its largest.
     ``root`` is the clique's smallest set, and ``links`` adds up the ``copies`` of its other sets.
     """
-    if crowds.isEmpty():
-        return sets.limit(0).select(*(F.col("set_id").alias(name) for name in CLIQUE_COLUMNS))
     largest = F.max_by("group", F.struct("size", "group")).alias("crowd")
     homes = Lookup(crowds, ["group"]).attach_to(members).groupBy("set_id").agg(largest)
     crowded = materialize(sets.join(homes.hint("shuffle_hash"), "set_id"))

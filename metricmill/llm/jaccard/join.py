@@ -1,5 +1,6 @@
 """Near-duplicate groups: the connected components of the exact Jaccard self-join."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from metricmill.llm.common.frames import DOCUMENT_KEY, document_key, packed, unp
 from metricmill.llm.jaccard.allocation import candidate_groups
 from metricmill.llm.jaccard.screening import unsettled_documents
 from metricmill.llm.jaccard.shingles import set_summary, token_set
+from metricmill.llm.jaccard.spanning import linked_components
 from metricmill.llm.jaccard.verification import verified_links
 from metricmill.operators.components import connected_components
 from metricmill.operators.joins import Lookup, salted_join
@@ -19,6 +21,9 @@ from metricmill.storage.workspace import materialize
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+# From the sets and their candidate groups to the ``component`` of each ``set_id`` with a partner.
+Linker = Callable[[DataFrame, DataFrame, Fraction], DataFrame]
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
@@ -34,12 +39,32 @@ def near_duplicate_groups(
     copy of a repeated row is returned and links with the others. Rows that only share an id are not
     linked, and a null id names no component. Texts of any length are shingled whole, and an empty
     table gives no rows. Other columns are ignored.
+
+    Counting links means finding each one. Where the groups suffice, ``near_duplicate_components``
+    costs far less on large crowds of near copies.
     """
-    return _grouped(docs, shingle_words, threshold).select(
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    return _grouped(docs, shingle_words, threshold, _counted_components).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce(n_links, F.lit(0)).alias("n_links"),
+    )
+
+
+def near_duplicate_components(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """``near_duplicate_groups`` with ``group_size``, the component's rows, in place of ``n_links``.
+
+    The components are exactly the same, for odd rows too. Documents that other links already
+    connect are not compared, so the work on a well-linked crowd grows only with its size.
+    """
+    return _grouped(docs, shingle_words, threshold, linked_components).select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
@@ -49,8 +74,8 @@ def drop_near_duplicates(
     """One unchanged row of each of the ``near_duplicate_groups``: that with the smallest id."""
     is_first = F.struct(*DOCUMENT_KEY) == F.col("first")
     surplus = Lookup(
-        _grouped(docs, shingle_words, threshold)
-        .where("n_links > 0")
+        _grouped(docs, shingle_words, threshold, linked_components)
+        .where("group_size > 1")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.max(is_first).alias("one_stays"), F.count("*").alias("rows"))
         .where("rows > 1 OR NOT one_stays")
@@ -64,7 +89,7 @@ def drop_near_duplicates(
     return unpacked(kept)
 
 
-def _grouped(docs: DataFrame, length: int, threshold: float) -> DataFrame:
+def _grouped(docs: DataFrame, length: int, threshold: float, link: Linker) -> DataFrame:
     """Every row's summary, with the facts about its group unless it was settled as lone."""
     if length < 1 or not 0.5 <= threshold <= 1:
         raise ValueError(f"cannot join shingles of {length} words at a similarity of {threshold}")
@@ -77,8 +102,7 @@ def _grouped(docs: DataFrame, length: int, threshold: float) -> DataFrame:
     unsettled = unsettled_documents(docs, rows, length, exact)
     classes = _classes(rows.join(unsettled.hint("shuffle_hash"), "doc", "left_semi"))
     sets = _sets(docs, classes, length)
-    links = materialize(verified_links(sets, candidate_groups(sets, exact), exact))
-    facts = _class_facts(classes, links)
+    facts = _class_facts(classes, link(sets, candidate_groups(sets, exact), exact))
     worded = rows.where("n_shingles > 0")
     return stack(
         salted_join(worded, facts, ["digest"], "left", "shuffle_hash", counted_in="copies"),
@@ -111,26 +135,28 @@ def _sets(docs: DataFrame, classes: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _class_facts(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per ``digest``: ``copies``, ``n_links``, and its group's ``component_id`` and ``first``."""
+def _counted_components(sets: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """A ``Linker`` that also gives ``links``, the copies of all of a set's partners."""
+    links = materialize(verified_links(sets, groups, threshold))
     edges = links.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
-    linked = (
+    return (
         stack(links, connected_components(edges).withColumnRenamed("node", "set_id"))
         .groupBy("set_id")
         .agg(total("links").alias("links"), F.max("component").alias("component"))
     )
+
+
+def _class_facts(classes: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each class with any ``links``, and its group's ``component_id``, ``first`` and size."""
     members = materialize(
-        classes.join(linked.hint("shuffle_hash"), "set_id", "left").select(
-            "digest",
-            "first",
-            "doc_id",
-            "copies",
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-            F.coalesce("component", "set_id").alias("component"),
-        )
+        classes.join(linked.hint("shuffle_hash"), "set_id", "left")
+        .withColumn("component", F.coalesce("component", "set_id"))
+        .drop("set_id")
     )
     groups = members.groupBy("component").agg(
-        F.min("doc_id").alias("component_id"), F.min("first").alias("first")
+        F.min("doc_id").alias("component_id"),
+        F.min("first").alias("first"),
+        F.sum("copies").alias("group_size"),
     )
     named = Lookup(groups, ["component"]).attach_to(members.drop("doc_id", "first"))
     return named.drop("component")

@@ -15,13 +15,12 @@ from metricmill.llm.jaccard.cliques import find_cliques
 from metricmill.operators.joins import Lookup
 from metricmill.storage.workspace import materialize
 
-# A larger group is dealt into blocks of about this size. A tile compares two blocks.
+# A group is dealt into blocks, and a tile compares two of them. Blocks grow with the root of the
+# group, between these bounds: small ones spread the work, and large ones spare the shuffle.
+LEAST_BLOCK_SETS = 64
 BLOCK_SETS = 768
 BLOCK_TOKENS = 1 << 19
 
-# A set travels to one tile per block. Beyond this many, seeking a clique first costs less.
-CROWD_BLOCKS = 8
-
 MATRIX_CELLS = 1 << 21
 
 
@@ -32,74 +31,106 @@ def verified_links(sets: DataFrame, groups: DataFrame, threshold: Fraction) -> D
     or else in the smallest group that holds both, so the sums over all rows are exact. ``root`` is
     the smallest set that those links lead to, so these edges connect what all links connect.
     """
+    members, sizes = measured_groups(sets, groups)
+    clique_links = find_cliques(sets, members, sizes.select("group", "size"), threshold)
+    cliques = clique_links.select("set_id", F.col("root").alias("cluster"))
+    placed = placed_sets(sets, members, cliques, block_plans(sizes, members, cliques))
+    return compare(placed, every_tile(), threshold).unionByName(clique_links)
+
+
+def measured_groups(sets: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The groups' members, and the ``size`` and total ``n_shingles`` of those with several."""
     members = materialize(groups.join(sets.select("set_id", "n_shingles"), "set_id"))
-    sizes = materialize(_sizes(members, "group").where("size > 1"))
-    crowds = sizes.where(_blocks(F.col("size"), F.col("n_shingles")) > CROWD_BLOCKS)
-    clique_links = find_cliques(sets, members, crowds.select("group", "size"), threshold)
-    cliques = clique_links.select("set_id", F.col("root").alias("clique")).hint("shuffle_hash")
-    memberships = (
-        Lookup(_block_plans(sizes, members.join(cliques, "set_id")), ["group"])
-        .attach_to(members)
-        .groupBy("set_id")
-        .agg(F.collect_list(F.struct("group", "core", "core_blocks", "blocks")).alias("plans"))
-    )
-    tiles = _tiles(
-        sets.join(memberships.hint("shuffle_hash"), "set_id").join(cliques, "set_id", "left")
-    )
-    return (
-        tiles.repartition("group", "tile")
-        .sortWithinPartitions("group", "tile", "set_id")
-        .mapInArrow(lambda rows: _verify(rows, threshold), "set_id long, root long, links long")
-        .unionByName(clique_links)
-    )
+    return members, materialize(_sizes(members, "group").where("size > 1"))
 
 
 def _sizes(members: DataFrame, *keys: str) -> DataFrame:
     return members.groupBy(*keys).agg(F.count("*").alias("size"), *sums("n_shingles"))
 
 
-def _blocks(n_sets: Column, n_tokens: Column) -> Column:
-    return F.ceil(F.greatest(n_sets / BLOCK_SETS, n_tokens / BLOCK_TOKENS))
+def block_count(n_sets: Column, n_tokens: Column, wanted_sets: Column) -> Column:
+    """The number of blocks that hold ``wanted_sets`` each, as far as the bounds allow."""
+    block_sets = F.least(F.greatest(wanted_sets, F.lit(LEAST_BLOCK_SETS)), F.lit(BLOCK_SETS))
+    return F.ceil(F.greatest(n_sets / block_sets, n_tokens / BLOCK_TOKENS))
 
 
-def _block_plans(sizes: DataFrame, clique_members: DataFrame) -> DataFrame:
-    """Per group: its largest clique as ``core``, the ``core_blocks`` and the others' ``blocks``."""
+def block_plans(sizes: DataFrame, members: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``sizes`` with each group's ``core``, the ``core_blocks`` and the other sets' ``blocks``.
+
+    ``clusters`` gives a ``cluster`` to the sets that need no comparison with each other, and the
+    core is the cluster with the most sets in the group.
+    """
     measures = ("size", "n_shingles")
-    largest = F.max(F.struct(*measures, "clique")).alias("core")
-    cores = _sizes(clique_members, "group", "clique").groupBy("group").agg(largest)
-    in_core = [F.coalesce(F.col("core")[name], F.lit(0)) for name in measures]
+    largest = F.max(F.struct(*measures, "cluster")).alias("core")
+    clustered = members.join(clusters.hint("shuffle_hash"), "set_id")
+    cores = _sizes(clustered, "group", "cluster").groupBy("group").agg(largest)
+    inside = [F.coalesce(F.col("core")[name], F.lit(0)) for name in measures]
+    outside = [F.col(name) - own for name, own in zip(measures, inside)]
+    wanted_sets = F.sqrt(LEAST_BLOCK_SETS * outside[0])
     return sizes.join(cores.hint("shuffle_hash"), "group", "left").select(
-        "group",
-        F.col("core.clique").alias("core"),
-        _blocks(*in_core).alias("core_blocks"),
-        _blocks(*(F.col(name) - own for name, own in zip(measures, in_core))).alias("blocks"),
+        *sizes.columns,
+        F.col("core.cluster").alias("core"),
+        block_count(*inside, wanted_sets).alias("core_blocks"),
+        block_count(*outside, wanted_sets).alias("blocks"),
     )
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """A row per set and tile. The core's blocks come last and never meet each other."""
-    in_core, draw = F.col("clique") == F.col("core"), F.xxhash64("set_id")
-    blocks, all_blocks = F.col("blocks"), F.col("blocks") + F.col("core_blocks")
-    dealt = F.when(in_core, blocks + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, blocks))
-    block, other = F.col("block"), F.col("other")
+def placed_sets(
+    sets: DataFrame, members: DataFrame, clusters: DataFrame, plans: DataFrame
+) -> DataFrame:
+    """A row per set and planned group, with the plan, the set's ``cluster`` and its ``groups``.
+
+    A group that lies wholly in one cluster has nothing to compare, and is left out.
+    """
+    memberships = (
+        Lookup(plans.where("blocks > 0"), ["group"])
+        .attach_to(members.select("set_id", "group"))
+        .groupBy("set_id")
+        .agg(F.collect_list(F.struct(*plans.columns)).alias("plans"))
+    )
     return (
-        sets.select("*", F.inline("plans"))
-        .withColumns({"block": dealt, "meets": F.when(in_core, blocks).otherwise(all_blocks)})
-        .where("meets > 0")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+        sets.join(memberships.hint("shuffle_hash"), "set_id")
+        .join(clusters.hint("shuffle_hash"), "set_id", "left")
         .select(
-            "group",
-            (F.least(block, other) * all_blocks + F.greatest(block, other)).alias("tile"),
-            F.signum(block - other).cast("int").alias("side"),
             "set_id",
             "copies",
-            F.coalesce("clique", "set_id").alias("clique"),
-            F.col("plans.group").alias("groups"),
             "tokens",
+            F.coalesce("cluster", "set_id").alias("cluster"),
+            F.col("plans.group").alias("groups"),
+            F.inline("plans"),
         )
     )
 
 
+def tile_seat(tile: Column, side: Column) -> Column:
+    """A set's place in a tile. Side -1 meets side 1, and side 0 meets itself."""
+    return F.struct(tile.cast("long").alias("tile"), side.cast("int").alias("side"))
+
+
+def every_tile() -> Column:
+    """The seats in which a placed set meets its whole group. The core never meets itself."""
+    in_core, draw = F.col("cluster") == F.col("core"), F.xxhash64("set_id")
+    blocks, all_blocks = F.col("blocks"), F.col("blocks") + F.col("core_blocks")
+    own = F.when(in_core, blocks + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, blocks))
+    met = F.sequence(F.lit(0), F.when(in_core, blocks).otherwise(all_blocks) - 1)
+
+    def seat(other: Column) -> Column:
+        tile = F.least(own, other) * all_blocks + F.greatest(own, other)
+        return tile_seat(tile, F.signum(own - other))
+
+    return F.transform(met, seat)
+
+
+def compare(placed: DataFrame, seats: Column, threshold: Fraction) -> DataFrame:
+    """Send the placed sets to their seats; per tile, the ``root`` and ``links`` of linked sets."""
+    return (
+        placed.select("group", F.inline(seats), "set_id", "copies", "cluster", "groups", "tokens")
+        .repartition("group", "tile")
+        .sortWithinPartitions("group", "tile", "set_id")
+        .mapInArrow(lambda rows: _verify(rows, threshold), "set_id long, root long, links long")
+    )
+
+
 def overlaps(
     values: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
@@ -140,13 +171,13 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[
 
 
 def _similar_pairs(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    group, side, clique = columns(tile, "group", "side", "clique")
+    group, side, cluster = columns(tile, "group", "side", "cluster")
     left, right = side <= 0, side >= 0
     tokens, sizes = flattened(tile["tokens"])
     shared = overlaps(tokens.to_numpy(), owners(sizes), left, right)
     union = sizes[left, None] + sizes[right] - shared
     similar = threshold.denominator * shared >= threshold.numerator * union
-    similar &= clique[left, None] != clique[right]
+    similar &= cluster[left, None] != cluster[right]
     if not side.any():
         similar = np.triu(similar, 1)
 

@@ -14,7 +14,7 @@ from metricmill.llm.extraction.main_text import (
     train_extractor,
     training_pages,
 )
-from metricmill.llm.jaccard.join import near_duplicate_groups
+from metricmill.llm.jaccard.join import near_duplicate_components
 from metricmill.llm.language.labelling import identify_languages
 from metricmill.llm.language.training import train_language_model
 from metricmill.llm.licenses.scan import scan_licenses
@@ -60,7 +60,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of close copies, which share nine tenths of their word triples."""
-    return near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
+    return near_duplicate_components(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

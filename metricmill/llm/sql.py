@@ -87,7 +87,7 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
 FROM texts LEFT JOIN kept USING (doc_id)
 """
 
-SIMILAR_DOCUMENTS = f"""
+LINKED_DOCUMENTS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_SPACED_WORDS.format(_LOWERED)} AS words FROM documents),
 shingles AS (SELECT DISTINCT doc_id, phrase FROM ({_windows("texts", "doc_id", 3, True)})),
 sizes AS (
@@ -107,6 +107,11 @@ SELECT doc_id, n AS n_shingles,
 FROM sizes
 """
 
+SIMILAR_DOCUMENTS = f"""
+SELECT doc_id, n_shingles, component_id, count(*) OVER (PARTITION BY component_id) AS group_size
+FROM ({LINKED_DOCUMENTS})
+"""
+
 BENCHMARK_OVERLAP = f"""
 WITH texts AS (SELECT doc_id, {_PLAIN_WORDS.format(_LOWERED)} AS words FROM documents),
 items AS (SELECT item_id, {_PLAIN_WORDS.format(_LOWERED)} AS words FROM benchmark),

@@ -7,13 +7,20 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from metricmill.llm.jaccard import allocation, screening, verification
+from metricmill.concurrency import run_together
+from metricmill.llm.common.frames import read_corpus_table
+from metricmill.llm.jaccard import screening, spanning, verification
 from metricmill.llm.jaccard.cliques import find_cliques
-from metricmill.llm.jaccard.join import drop_near_duplicates, near_duplicate_groups
+from metricmill.llm.jaccard.join import (
+    drop_near_duplicates,
+    near_duplicate_components,
+    near_duplicate_groups,
+)
 from metricmill.llm.jaccard.segments import layouts
 from metricmill.llm.queries import similar_documents
-from metricmill.llm.sql import SIMILAR_DOCUMENTS
+from metricmill.llm.sql import LINKED_DOCUMENTS, SIMILAR_DOCUMENTS
 from metricmill.operators.reshape import literal_rows
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import (
@@ -42,9 +49,45 @@ def brute_force(texts, length, threshold):
     return [(n, len(sets[n]), component[n], links[n]) for n in range(len(texts))]
 
 
+def with_group_sizes(rows):
+    sizes = Counter(row[2] for row in rows)
+    return [(*row[:3], sizes[row[2]]) for row in rows]
+
+
 def assert_like_brute_force(spark, texts, length, threshold):
-    found = near_duplicate_groups(documents(spark, enumerate(texts)), length, threshold).collect()
-    assert sorted(map(tuple, found)) == brute_force(texts, length, threshold)
+    docs, expected = documents(spark, enumerate(texts)), brute_force(texts, length, threshold)
+    counted, spanned = run_together(
+        spark,
+        [
+            lambda: near_duplicate_groups(docs, length, threshold).collect(),
+            lambda: near_duplicate_components(docs, length, threshold).collect(),
+        ],
+    )
+    assert sorted(map(tuple, counted)) == expected
+    assert sorted(map(tuple, spanned)) == with_group_sizes(expected)
+
+
+def loose_crowd(size, changes):
+    """Copies of a text, each with other words replaced, so that few pairs reach 0.9."""
+    rng = random.Random(size)
+    texts = []
+    for copy in range(size):
+        replaced = rng.sample(range(300), rng.choice(changes))
+        texts.append(" ".join(f"x{copy}" if n in replaced else f"w{n}" for n in range(300)))
+    return texts
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """The rows that each pass of the search for components sends to its tiles."""
+    sent = []
+
+    def counting(placed, seats, threshold):
+        sent.append(placed.select(F.explode(seats)).count())
+        return verification.compare(placed, seats, threshold)
+
+    monkeypatch.setattr(spanning, "compare", counting)
+    return sent
 
 
 @pytest.mark.parametrize(("length", "threshold"), [(3, 0.9), (5, 0.8)])
@@ -66,7 +109,6 @@ def test_near_copies_of_every_size_chains_and_boilerplate(spark, length, thresho
 
 @pytest.mark.parametrize("threshold", [0.5, 0.75])
 def test_a_small_universe_with_crowded_lists_and_many_tiles(spark, monkeypatch, threshold):
-    monkeypatch.setattr(allocation, "SHORT_LIST", 4)
     monkeypatch.setattr(verification, "BLOCK_SETS", 16)
     monkeypatch.setattr(verification, "MATRIX_CELLS", 256)
     monkeypatch.setattr(screening, "MERGE_KEYS", 8)
@@ -89,6 +131,22 @@ def test_crowds_of_close_copies_with_fringes_keep_every_link(spark, monkeypatch,
     assert_like_brute_force(spark, [" ".join(text) for text in texts], 5, 0.8)
 
 
+def test_what_the_trials_leave_unlinked_meets_its_whole_crowd(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(verification, "BLOCK_SETS", 12)
+    texts = loose_crowd(600, [3, 3, 3, 3, 4, 5])
+    found = near_duplicate_components(documents(spark, enumerate(texts)), 3, 0.9).collect()
+    assert sorted(map(tuple, found)) == with_group_sizes(brute_force(texts, 3, 0.9))
+    assert len(tile_rows) > 1
+
+
+def test_a_loose_crowd_travels_to_a_few_tiles_per_text(spark, tile_rows):
+    size = 5000
+    docs = documents(spark, enumerate(loose_crowd(size, [3])))
+    found = near_duplicate_components(docs, 3, 0.9).select("component_id", "group_size")
+    assert [tuple(row) for row in found.distinct().collect()] == [(0, size)]
+    assert sum(tile_rows) < 3.5 * size
+
+
 def test_a_clique_takes_the_sets_within_half_the_allowance_of_the_centre(spark):
     centre = list(range(100))
     tokens = [centre, centre[10:], centre[:-11], [*centre, *range(200, 212)], list(range(113))]
@@ -133,3 +191,8 @@ def test_a_threshold_below_a_half_is_refused(spark):
 
 def test_the_query_matches_the_sql(spark, sample_dir):
     assert_matches_sql(similar_documents(spark, sample_dir), SIMILAR_DOCUMENTS, sample_dir)
+
+
+def test_the_counted_links_match_the_sql(spark, sample_dir):
+    counted = near_duplicate_groups(read_corpus_table(spark, sample_dir, "documents"), 3, 0.9)
+    assert_matches_sql(counted, LINKED_DOCUMENTS, sample_dir)
