@@ -26,6 +26,7 @@ from metricmill.plans.mart import jobs as mart_jobs
 from metricmill.plans.models.backtest import midnights, run_backtest
 from metricmill.plans.models.scoring import read_model_inputs, run_scoring, run_training
 from metricmill.plans.models.term_weights import learn_comment_terms
+from metricmill.plans.models.upkeep import run_drift_check
 from metricmill.plans.monitoring.alerts import check_latest_quarter
 from metricmill.plans.reports.app_report import send_app_report
 from metricmill.plans.reports.feed_report import archive_digests, send_feed_report
@@ -256,6 +257,21 @@ def score_models(
     return run_scoring(inputs, models, output, run_date or _today(), version)
 
 
+def check_drift(
+    spark: SparkSession,
+    data_dir: str,
+    models: str,
+    output: str,
+    cutoff: date,
+    run_date: date | None = None,
+    version: int | None = None,
+) -> DataFrame:
+    """Compare the rows to be scored with those that the stored models learned from."""
+    inputs = read_model_inputs(spark, data_dir, cutoff)
+    new_rows = {name: rows.where("NOT for_training") for name, rows in inputs.items()}
+    return run_drift_check(new_rows, models, output, run_date or _today(), version)
+
+
 def comment_terms(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Learn and store how much each word makes a comment negative."""
     return learn_comment_terms(read_table(spark, data_dir, SHOP_COMMENTS), output)
@@ -331,6 +347,7 @@ COMMANDS = (
     survival_review,
     train_models,
     score_models,
+    check_drift,
     comment_terms,
     forecast_backtest,
     stream,

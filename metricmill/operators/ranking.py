@@ -87,6 +87,13 @@ def value_ranks(
     return running_totals(distinct, by, [value], F.col("ties"))
 
 
+def quantile_bin(bins: int) -> Column:
+    """Over ``value_ranks``: which of so many equal parts, from 0, holds a value's middle rank."""
+    if bins < 1:
+        raise ValueError(f"cannot divide values into {bins} bins")
+    return F.expr(f"int((2 * total_before + ties) * {bins:d} div (2 * group_total))")
+
+
 def exact_quantile(value: str, level: float) -> Column:
     """Aggregate over ``value_ranks``: the value at zero-based position ``floor(level * n)``."""
     return _value_at(value, F.floor(F.col("group_total") * F.lit(_as_level(level))))

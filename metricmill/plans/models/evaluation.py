@@ -4,9 +4,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricmill.operators.ranking import quantile_bin, value_ranks
 from metricmill.operators.reshape import literal_rows
 from metricmill.plans.models.training import TEST
 from metricmill.storage.tables import publish
@@ -65,6 +66,36 @@ def classifier_quality(rows: DataFrame, label: str = "label") -> Quality:
     return {"roc_auc": evaluator.evaluate(rows) if found["has_both"] else None, "f1": found["f1"]}
 
 
+def gains(rows: DataFrame, bands: int = 10) -> DataFrame:
+    """What acting on the best-scored rows would reach, from their ``score`` and 0/1 ``label``.
+
+    Rows fall into ``bands`` of about equal size, the highest scores in band 1. Equal scores share
+    a band, which can leave others empty and unlisted. A band's ``mean_score`` is near its ``rate``
+    if the scores are true chances. ``reach`` and ``recall`` are the shares of all rows and of all
+    positives from its ``least_score`` up, and ``lift`` their ratio. Rows with a null are left out.
+    """
+    judged = rows.select("score", "label").dropna()
+    banded = (
+        value_ranks(judged, [], "score", F.sum("label").alias("positives"))
+        .groupBy((bands - quantile_bin(bands)).alias("band"))
+        .agg(
+            F.min("score").alias("least_score"),
+            F.sum("ties").alias("scored"),
+            F.sum("positives").alias("positives"),
+            (F.sum(F.col("score") * F.col("ties")) / F.sum("ties")).alias("mean_score"),
+        )
+    )
+
+    def share_so_far(count: str) -> Column:
+        so_far = F.sum(count).over(Window.orderBy("band"))
+        return F.try_divide(so_far, F.sum(count).over(Window.partitionBy()))
+
+    rate = F.col("positives") / F.col("scored")
+    reach, recall = share_so_far("scored"), share_so_far("positives")
+    shares = {"rate": rate, "reach": reach, "recall": recall, "lift": recall / reach}
+    return banded.withColumns(shares)
+
+
 def scored_classes(name: str, estimates: DataFrame, key: str) -> Scored:
     """A binary classifier's result: a ``score`` and a 0/1 ``prediction`` for each key."""
     predictions = materialize(

@@ -10,11 +10,13 @@ from metricmill.plans import defaults
 from metricmill.plans.models.backtest import midnights, run_backtest
 from metricmill.plans.models.churn import bank_churn, feed_churn
 from metricmill.plans.models.demand import taxi_demand
+from metricmill.plans.models.evaluation import gains, held_out
 from metricmill.plans.models.plan_choice import plan_choice
 from metricmill.plans.models.prices import listing_prices, select_price_model
 from metricmill.plans.models.scoring import read_model_inputs, run_scoring, run_training
 from metricmill.plans.models.sentiment import comment_sentiment
 from metricmill.plans.models.term_weights import learn_comment_terms
+from metricmill.plans.models.upkeep import input_drift
 from metricmill.sources import schemas
 from metricmill.sources.tables import read_feed, read_mobile_tables, read_table
 from metricmill.storage.workspace import scratch_folder
@@ -26,6 +28,11 @@ def bank_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank_churn(customers).report(scratch_folder(spark, "models"))
 
 
+def churn_campaign_gains(spark: SparkSession, data_dir: str, bands: int = 10) -> DataFrame:
+    """How many of the leaving customers a campaign finds in each tenth of the churn scores."""
+    return gains(held_out(bank_churn_model(spark, data_dir)), bands)
+
+
 def feed_churn_model(
     spark: SparkSession, data_dir: str, monday: date = defaults.CHURN_MONDAY
 ) -> DataFrame:
@@ -84,6 +91,13 @@ def stored_model_scoring(
     return run_scoring(inputs, f"{folder}/models", folder, cutoff)
 
 
+def model_input_drift(
+    spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF
+) -> DataFrame:
+    """How far new customers and adverts differ from those that the stored models learn from."""
+    return input_drift(read_model_inputs(spark, data_dir, cutoff))
+
+
 def taxi_forecast_backtest(
     spark: SparkSession,
     data_dir: str,

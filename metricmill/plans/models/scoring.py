@@ -1,5 +1,6 @@
 """Train the churn and price models once, and score new customers and adverts in another job."""
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
+from metricmill.operators.drift import fit_profile
 from metricmill.operators.reshape import literal_rows, stack_labelled
 from metricmill.plans.models import churn, prices
 from metricmill.plans.models.evaluation import (
@@ -49,6 +51,12 @@ class Recipe:
     target: str = "label"
     score: str = "estimate"
 
+    def profile(self, rows: DataFrame) -> DataFrame:
+        """The distribution of each column that the features' SQL names."""
+        sql = " ".join([*self.features.numeric, *self.features.categorical])
+        named = set(re.findall(r"\w+", sql))
+        return fit_profile(rows, [column for column in rows.columns if column in named])
+
 
 RECIPES = {
     "churn": Recipe("customer_id", churn.BANK_FEATURES, logistic_regression, classifier_quality),
@@ -73,7 +81,8 @@ def train_model(recipe: Recipe, labelled: DataFrame, seed: int, location: str) -
         estimator.setSeed(seed)
     rows = labelled.withColumn("target", F.expr(recipe.target))
     scorer = Scorer(fit(rows, [recipe.key], recipe.features, estimator), recipe.key, recipe.score)
-    ModelStore(labelled.sparkSession, location).save(scorer)
+    profile = recipe.profile(rows.where("target IS NOT NULL"))
+    ModelStore(labelled.sparkSession, location).save(scorer, profile)
     return scorer
 
 

@@ -3,6 +3,7 @@
 A version's folder holds all that scoring needs, and scoring uses none of the training code's
 settings: ``pipeline`` is the MLlib model with the values it fills in, ``categories`` the table of
 what was learned about each category, and ``manifest`` the SQL that makes features and scores.
+Its ``profile`` describes the training rows, so that new ones can be compared with them.
 """
 
 import json
@@ -50,7 +51,7 @@ class ModelStore:
         """The versions that were stored to their end, oldest first."""
         return [n for n in self._begun() if files.data_files(self.spark, self._part(n, "manifest"))]
 
-    def save(self, scorer: Scorer) -> int:
+    def save(self, scorer: Scorer, profile: DataFrame | None = None) -> int:
         """Store a model, whose features are SQL text, as the next version; returns its number."""
         encoder, version = scorer.model.encoder, max(self._begun(), default=0) + 1
         manifest = json.dumps(
@@ -64,6 +65,8 @@ class ModelStore:
         scorer.model.pipeline.write().session(self.spark).save(self._part(version, "pipeline"))
         if encoder.categories:
             encoder.categories.table.write.parquet(self._part(version, "categories"))
+        if profile is not None:
+            profile.write.parquet(self._part(version, "profile"))
         # The manifest comes last, so that scoring never meets half a model.
         lines = literal_rows(self.spark, [[manifest]], "value string")
         lines.write.text(self._part(version, "manifest"))
@@ -71,10 +74,7 @@ class ModelStore:
 
     def load(self, version: int | None = None) -> Scorer:
         """The given version, or the latest."""
-        stored = self.versions()
-        version = max(stored, default=None) if version is None else version
-        if version not in stored:
-            raise FileNotFoundError(f"{self.location} holds no such model; its versions: {stored}")
+        version = self._chosen(version)
         manifest = json.loads(self.spark.read.text(self._part(version, "manifest")).first()[0])
         features, categories = Features(**manifest["features"]), None
         if features.categorical:
@@ -84,6 +84,20 @@ class ModelStore:
         pipeline = PipelineModel.load(self._part(version, "pipeline"))
         return Scorer(Model(encoder, pipeline), manifest["key"], manifest["score"])
 
+    def profile(self, version: int | None = None) -> DataFrame:
+        """The profile of the rows that the given version, or the latest, learned from."""
+        path = self._part(self._chosen(version), "profile")
+        if not files.data_files(self.spark, path):
+            raise FileNotFoundError(f"the model was stored without a profile at {path}")
+        return self.spark.read.parquet(path)
+
+    def _chosen(self, version: int | None) -> int:
+        stored = self.versions()
+        version = max(stored, default=None) if version is None else version
+        if version not in stored:
+            raise FileNotFoundError(f"{self.location} holds no such model; its versions: {stored}")
+        return version
+
     def _begun(self) -> list[int]:
         return sorted(map(int, partition_values(self.spark, self.location, "version")))
 

@@ -9,6 +9,7 @@ from metricmill.plans.audience import sql as audience
 from metricmill.plans.experiments import sql as experiments
 from metricmill.plans.logs import sql as logs
 from metricmill.plans.mart import sql as mart
+from metricmill.plans.models import sql as models
 from metricmill.plans.monitoring import sql as monitoring
 from metricmill.plans.reports import sql as reports
 from metricmill.plans.studies import sql as studies
@@ -16,9 +17,10 @@ from metricmill.streaming import sql as streaming
 from tests.compare import assert_matches_sql
 
 QUERIES = ready_made_queries()
+MODULES = (streaming, mart, reports, monitoring, experiments, audience, logs, studies, models)
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (streaming, mart, reports, monitoring, experiments, audience, logs, studies)
+    for module in MODULES
     for name in QUERIES
     if hasattr(module, name.upper())
 }
