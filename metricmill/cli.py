@@ -62,6 +62,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "buckets": {"type": int, "help": "default: by the size of the logs and the cluster"},
     "models": {"help": "the folder of the stored models"},
     "version": {"type": int, "help": "the models' version; default: the latest"},
+    "bands": {"type": int, "help": "into how many equal parts the scores are divided"},
     "mart": {"help": "the mart's folder"},
     "output": {"help": "the folder for the job's tables and outbox"},
     "register_as": {"metavar": "TABLE", "help": "also expose the mart in the catalog"},
