@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metricmill.concurrency import run_together
 from metricmill.functions.numeric import sums
 from metricmill.functions.times import DAY, QUARTER_HOUR, slot_number
-from metricmill.operators.reshape import stack_labelled
+from metricmill.operators.reshape import literal_rows, stack_labelled
 from metricmill.sources.schemas import LOG_TABLES
 from metricmill.storage.user_tables import UserTable, buckets_for
 
@@ -42,6 +42,15 @@ def publish_logs(
     return tables
 
 
+def catch_up_logs(
+    feed: DataFrame, messages: DataFrame, tables: Mapping[str, UserTable]
+) -> DataFrame:
+    """Bring both published tables up to date, and return each ``log`` with its ``added_rows``."""
+    spark, pairs = feed.sparkSession, zip(tables.values(), (feed, messages))
+    added = run_together(spark, (partial(table.catch_up, log) for table, log in pairs))
+    return literal_rows(spark, zip(tables, added), "log string, added_rows bigint")
+
+
 def user_rhythms(tables: Mapping[str, UserTable]) -> DataFrame:
     """``activity_rhythm`` of each published ``log``."""
     rhythms = {log: table.per_user(activity_rhythm) for log, table in tables.items()}

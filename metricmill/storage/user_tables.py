@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from metricmill.storage import files
 # The table property that lists the accounts with more rows than a whole bucket should hold.
 BUSY_ACCOUNTS = "metricmill.busyAccounts"
 
+# The table properties that say how its files are laid out.
+BUCKETS, COLUMNS = "metricmill.buckets", "metricmill.columns"
+
 
 @dataclass(frozen=True)
 class UserTable:
@@ -34,17 +37,16 @@ class UserTable:
         """Make the name stand for exactly these rows, in place of any published before.
 
         They go to a new folder below ``location``, and the name moves there only after they have
-        been counted back. Earlier folders stay for the queries that still read them.
+        been counted back. Earlier folders stay for the queries that still read them. Unless the
+        buckets or columns change, the move is one step, so a reader never finds the name missing.
         """
-        if self.spark.catalog.tableExists(self.name) and self.busy_accounts() is None:
+        exists = self.spark.catalog.tableExists(self.name)
+        before = self._properties() if exists else {}
+        if exists and BUSY_ACCOUNTS not in before:
             raise ValueError(f"the table {self.name} exists and was not published by this job")
         rows = log.select(*self.table.types)
         expected = rows.count()
-        # Fewer accounts than there are buckets can each exceed a bucket's share.
-        share = max(expected / buckets, ROWS_PER_TASK.get(self.spark))
-        counts = rows.where("user_id IS NOT NULL").groupBy("user_id").count()
-        large = counts.where(F.col("count") > share).collect()
-        slices = {user: math.ceil(count / share) for user, count in sorted(large)}
+        slices = _busy_slices(rows, expected, buckets)
 
         version = uuid.uuid4().hex
         draft = f"{self.name}_{version}"
@@ -57,14 +59,48 @@ class UserTable:
             self._forget(draft)
         if stored != expected:
             raise ValidationError(f"{self.name}: {stored} rows were stored of {expected}")
+        if (before.get(BUCKETS), before.get(COLUMNS)) == (str(buckets), self.table.ddl):
+            self._alter("LOCATION :value", folder)
+            self._note_busy(slices)
+            return
         self._forget(self.name)
         self.spark.sql(
             f"CREATE TABLE IDENTIFIER(:name) ({self.table.ddl}) USING parquet "
             f"CLUSTERED BY (user_id) SORTED BY (user_id, time) INTO {buckets:d} BUCKETS "
-            f"LOCATION :folder TBLPROPERTIES ('{BUSY_ACCOUNTS}' = :busy)",
+            f"LOCATION :folder TBLPROPERTIES ('{BUSY_ACCOUNTS}' = :busy, "
+            f"'{BUCKETS}' = '{buckets:d}', '{COLUMNS}' = '{self.table.ddl}')",
             args={"name": self.name, "folder": folder, "busy": " ".join(map(str, slices))},
         )
 
+    def catch_up(self, log: DataFrame) -> int:
+        """Add the log's rows that were loaded after the table's last, and return their number.
+
+        Only those rows are shuffled and written, as more files of the same buckets, and running it
+        again adds none. If the table's count is not that of the log's earlier rows, as after a
+        backdated delivery or a write that stopped halfway, it raises ``ValidationError`` before it
+        writes; ``publish`` mends that, and also merges the files.
+        """
+        buckets = int(self._properties().get(BUCKETS, 0))
+        if not buckets:
+            raise ValueError(f"the table {self.name} must be published by this job first")
+        self.spark.catalog.refreshTable(self.name)
+        held, last = self.read().agg(F.count("*"), F.unix_micros(F.max("loaded_at"))).first()
+        rows = log.select(*self.table.types)
+        is_new = F.col("loaded_at") > F.timestamp_micros(F.lit(last)) if held else F.lit(True)
+        expected, added = rows.agg(F.count("*"), F.count_if(is_new)).first()
+        if expected - added != held:
+            raise ValidationError(
+                f"{self.name} holds {held} rows, but the log {expected - added} that are as old"
+            )
+        if added:
+            arrived = rows.where(is_new)
+            placed = _by_bucket(arrived, buckets, _busy_slices(arrived, added, buckets))
+            placed.write.insertInto(self.name)
+        if (stored := self.read().count()) != expected:
+            raise ValidationError(f"{self.name}: {stored} rows were stored of {expected}")
+        self._note_busy(_busy_slices(rows, expected, buckets))
+        return added
+
     def read(self) -> DataFrame:
         """The log's declared columns; a table that lacks one or has it mistyped is refused."""
         rows = self.spark.table(self.name)
@@ -73,8 +109,7 @@ class UserTable:
 
     def busy_accounts(self) -> list[int] | None:
         """The accounts that are too large for a bucket, or ``None`` for a table from elsewhere."""
-        shown = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": self.name})
-        listed = dict(shown.collect()).get(BUSY_ACCOUNTS)
+        listed = self._properties().get(BUSY_ACCOUNTS)
         return None if listed is None else list(map(int, listed.split()))
 
     def per_user(self, query: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -89,6 +124,19 @@ class UserTable:
         unbucketed = rows.where(user.isin(busy)).withColumn("user_id", user.bitwiseOR(0))
         return query(rows.where(~user.isin(busy) | user.isNull())).unionByName(query(unbucketed))
 
+    def _properties(self) -> dict[str, str]:
+        shown = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": self.name})
+        return dict(shown.collect())
+
+    def _note_busy(self, accounts: Iterable[int]) -> None:
+        """The list only chooses a plan, so a reader that meets an old one gets the right rows."""
+        self._alter(f"TBLPROPERTIES ('{BUSY_ACCOUNTS}' = :value)", " ".join(map(str, accounts)))
+
+    def _alter(self, setting: str, value: str) -> None:
+        arguments = {"name": self.name, "value": value}
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET {setting}", args=arguments)
+        self.spark.catalog.refreshTable(self.name)
+
     def _forget(self, name: str) -> None:
         """Take the name of one of this job's external tables out of the catalog; its files stay."""
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
@@ -100,6 +148,14 @@ def buckets_for(spark: SparkSession, rows: int) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
+def _busy_slices(rows: DataFrame, size: int, buckets: int) -> dict[int, int]:
+    """The accounts that exceed a bucket's share, fewer than the buckets, and by how many times."""
+    share = max(size / buckets, ROWS_PER_TASK.get(rows.sparkSession))
+    counts = rows.where("user_id IS NOT NULL").groupBy("user_id").count()
+    large = counts.where(F.col("count") > share).collect()
+    return {user: math.ceil(count / share) for user, count in sorted(large)}
+
+
 def _by_bucket(rows: DataFrame, buckets: int, slices: dict[int, int]) -> DataFrame:
     """One task for each bucket, which gives it one file, but busy accounts in so many slices."""
     place = user = F.col("user_id")
