@@ -9,7 +9,7 @@ from metricmill.plans import defaults
 from metricmill.plans.audience import active_users, activity, funnel, lifecycle, segments
 from metricmill.plans.audience.contacts import contact_groups
 from metricmill.plans.audience.sessions import user_sessions
-from metricmill.plans.audience.survival import cohort_lifetimes, run_survival_review
+from metricmill.plans.audience.survival import cohort_lifetimes, run_survival_review, trait_hazards
 from metricmill.sources.tables import read_feed, read_logs, read_messages
 from metricmill.storage.workspace import scratch_folder
 
@@ -149,3 +149,10 @@ def campaign_lifetimes(
 ) -> DataFrame:
     """How long each week's paid and organic newcomers stay, and whether they differ."""
     return cohort_lifetimes(read_feed(spark, data_dir), cutoff)
+
+
+def user_hazard_ratios(
+    spark: SparkSession, data_dir: str, cutoff: date = defaults.SURVIVAL_CUTOFF
+) -> DataFrame:
+    """How source, system, gender and age each change the rate at which users leave."""
+    return trait_hazards(read_feed(spark, data_dir), cutoff)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricmill.operators.hazards import hazard_ratios
 from metricmill.operators.survival import kaplan_meier, life_table, lifetimes, log_rank_test
 from metricmill.plans.audience.lifecycle import user_lifespans
 from metricmill.storage.tables import publish
@@ -15,6 +16,18 @@ PAID, ORGANIC = "ads", "organic"
 # Mean lifetimes count each user's first four weeks.
 HORIZON_DAYS = 28
 
+# Each trait is set against an organic Android user of gender 0 who is 25 to 34 years old.
+TRAITS = {
+    "paid": f"source = '{PAID}'",
+    "ios": "os = 'iOS'",
+    "gender_1": "gender = 1",
+    "under_25": "age BETWEEN 1 AND 24",
+    "over_34": "age BETWEEN 35 AND 120",
+    "incomplete_profile": (
+        "(os IN ('iOS', 'Android') AND gender IN (0, 1) AND age BETWEEN 1 AND 120) IS NOT TRUE"
+    ),
+}
+
 
 def user_stays(feed: DataFrame, cutoff: date) -> DataFrame:
     """The paid and organic users who came by the cut-off, with the ``day_n`` of their last visit.
@@ -55,3 +68,30 @@ def cohort_lifetimes(feed: DataFrame, cutoff: date) -> DataFrame:
     table = materialize(life_table(stays, cohort, "day_n", "is_lost"))
     typical = lifetimes(kaplan_meier(table, cohort, "day_n"), cohort, "day_n", HORIZON_DAYS)
     return typical.join(log_rank_test(table, "source", PAID, "day_n", cohort[:1]), cohort[:1])
+
+
+def stays_with_traits(feed: DataFrame, cutoff: date) -> DataFrame:
+    """``user_stays`` with the ``cohort_week`` and a flag for each of the ``TRAITS``.
+
+    Traits are those of the first visit, since only users who stay get to report later ones. Among
+    rows of the same instant, the least system, gender and age count, nulls first.
+    """
+    profile = ("os", "gender", "age")
+    ends = F.array(F.min("time"), F.max("time")).alias("ends")
+    visits = materialize(feed.groupBy("user_id", "source", *profile).agg(ends))
+    first = F.min(F.struct(F.col("ends")[0], *profile))
+    profiles = visits.groupBy("user_id").agg(*(first[name].alias(name) for name in profile))
+    stays = user_stays(visits.withColumn("time", F.explode("ends")), cutoff)
+    flags = (F.expr(f"({sql}) IS TRUE AS {name}") for name, sql in TRAITS.items())
+    week = F.trunc("first_date", "week").alias("cohort_week")
+    return stays.join(profiles, "user_id").select(*stays.columns, week, *flags)
+
+
+def trait_hazards(feed: DataFrame, cutoff: date) -> DataFrame:
+    """How much faster users with each trait leave than like ones who came in the same week.
+
+    This tells a campaign that brings fickle users from one that only reaches a fickle age group.
+    """
+    stays = stays_with_traits(feed, cutoff)
+    ratios = hazard_ratios(stays, "day_n", "is_lost", list(TRAITS), ["cohort_week"])
+    return ratios.withColumnRenamed("covariate", "trait")
