@@ -12,6 +12,7 @@ from metricmill.catalog import ready_made_queries
 from metricmill.commands import COMMANDS, STREAMS
 from metricmill.operators.bands import BandRule
 from metricmill.periods import Period
+from metricmill.plans.models.scoring import RECIPES
 from metricmill.session import build_session
 
 PREVIEW_ROWS = 60
@@ -61,7 +62,11 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "location": {"help": "the folder for the tables' files"},
     "buckets": {"type": int, "help": "default: by the size of the logs and the cluster"},
     "models": {"help": "the folder of the stored models"},
-    "version": {"type": int, "help": "the models' version; default: the latest"},
+    "model": {"choices": list(RECIPES)},
+    "version": {"type": int, "help": "the models' version; default: the one in use"},
+    "forest": {"action": "store_true", "help": "train random forests instead of linear models"},
+    "reasons": {"type": int, "help": "how many reasons to give for each score"},
+    "coverage": {"type": float, "help": "the share of hours that a range should hold"},
     "bands": {"type": int, "help": "into how many equal parts the scores are divided"},
     "mart": {"help": "the mart's folder"},
     "output": {"help": "the folder for the job's tables and outbox"},

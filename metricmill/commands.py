@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from metricmill.operators.bands import STANDARD_RULE, BandRule
+from metricmill.operators.reshape import literal_rows
 from metricmill.operators.seasonal import DAY_HOURS
 from metricmill.periods import Period, within
 from metricmill.plans.audience.survival import run_survival_review
@@ -24,8 +25,17 @@ from metricmill.plans.logs import warehouse
 from metricmill.plans.logs.load import store_logs
 from metricmill.plans.mart import jobs as mart_jobs
 from metricmill.plans.models.backtest import midnights, run_backtest
-from metricmill.plans.models.scoring import read_model_inputs, run_scoring, run_training
-from metricmill.plans.models.term_weights import learn_comment_terms
+from metricmill.plans.models.intervals import COVERAGE, run_interval_backtest
+from metricmill.plans.models.reasons import REASONS, run_explanations
+from metricmill.plans.models.releases import run_release_review
+from metricmill.plans.models.scoring import (
+    read_model_inputs,
+    rows_to_score,
+    run_scoring,
+    run_training,
+)
+from metricmill.plans.models.store import ModelStore
+from metricmill.plans.models.term_weights import learn_comment_terms, run_comment_triage
 from metricmill.plans.models.upkeep import run_drift_check
 from metricmill.plans.monitoring.alerts import check_latest_quarter
 from metricmill.plans.reports.app_report import send_app_report
@@ -85,6 +95,14 @@ def publish_logs(
     return warehouse.user_rhythms(tables)
 
 
+def catch_up_logs(
+    spark: SparkSession, data_dir: str, feed_table: str, message_table: str
+) -> DataFrame:
+    """Add newly loaded rows to the published tables, without rewriting the others."""
+    tables = warehouse.open_logs(spark, feed_table, message_table)
+    return warehouse.catch_up_logs(*read_checked_logs(spark, data_dir), tables)
+
+
 def daily_mart(
     spark: SparkSession,
     data_dir: str,
@@ -237,10 +255,35 @@ def survival_review(spark: SparkSession, data_dir: str, output: str, cutoff: dat
 
 
 def train_models(
-    spark: SparkSession, data_dir: str, models: str, cutoff: date, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    models: str,
+    cutoff: date,
+    seed: int = 0,
+    forest: bool = False,
 ) -> DataFrame:
     """Store a new version of the churn model and of the price model."""
-    return run_training(read_model_inputs(spark, data_dir, cutoff), seed, models)
+    return run_training(read_model_inputs(spark, data_dir, cutoff), seed, models, forest)
+
+
+def review_models(
+    spark: SparkSession,
+    data_dir: str,
+    models: str,
+    output: str,
+    cutoff: date,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Release each model's latest version if it clearly beats the one in use."""
+    new_rows = rows_to_score(read_model_inputs(spark, data_dir, cutoff))
+    return run_release_review(new_rows, models, output, run_date or _today())
+
+
+def release_model(spark: SparkSession, models: str, model: str, version: int) -> DataFrame:
+    """Put a stored version into use without a test, for instance to undo a release."""
+    store = ModelStore(spark, f"{models}/{model}")
+    store.release(version)
+    return literal_rows(spark, enumerate(store.releases(), 1), "release int, version int")
 
 
 def score_models(
@@ -257,6 +300,21 @@ def score_models(
     return run_scoring(inputs, models, output, run_date or _today(), version)
 
 
+def explain_scores(
+    spark: SparkSession,
+    data_dir: str,
+    models: str,
+    output: str,
+    cutoff: date,
+    run_date: date | None = None,
+    version: int | None = None,
+    reasons: int = REASONS,
+) -> DataFrame:
+    """List the features that move each new row's score most."""
+    new_rows = rows_to_score(read_model_inputs(spark, data_dir, cutoff))
+    return run_explanations(new_rows, models, output, run_date or _today(), version, reasons)
+
+
 def check_drift(
     spark: SparkSession,
     data_dir: str,
@@ -267,8 +325,7 @@ def check_drift(
     version: int | None = None,
 ) -> DataFrame:
     """Compare the rows to be scored with those that the stored models learned from."""
-    inputs = read_model_inputs(spark, data_dir, cutoff)
-    new_rows = {name: rows.where("NOT for_training") for name, rows in inputs.items()}
+    new_rows = rows_to_score(read_model_inputs(spark, data_dir, cutoff))
     return run_drift_check(new_rows, models, output, run_date or _today(), version)
 
 
@@ -277,6 +334,19 @@ def comment_terms(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return learn_comment_terms(read_table(spark, data_dir, SHOP_COMMENTS), output)
 
 
+def triage_comments(
+    spark: SparkSession,
+    data_dir: str,
+    models: str,
+    output: str,
+    run_date: date | None = None,
+    reasons: int = REASONS,
+) -> DataFrame:
+    """Score the unrated comments with the word weights that comment-terms stored."""
+    comments = read_table(spark, data_dir, SHOP_COMMENTS)
+    return run_comment_triage(comments, models, output, run_date or _today(), reasons)
+
+
 def forecast_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -290,6 +360,20 @@ def forecast_backtest(
     return run_backtest(orders, period, midnights(nights), horizon, output)
 
 
+def forecast_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    period: Period,
+    nights: Period,
+    horizon: int = DAY_HOURS,
+    coverage: float = COVERAGE,
+) -> DataFrame:
+    """Give each night's taxi forecasts a range, and store how often it held."""
+    orders = read_table(spark, data_dir, TAXI_ORDERS)
+    return run_interval_backtest(orders, period, midnights(nights), horizon, coverage, output)
+
+
 def stream(
     spark: SparkSession,
     job: str,
@@ -331,6 +415,7 @@ COMMANDS = (
     load_logs,
     import_logs,
     publish_logs,
+    catch_up_logs,
     daily_mart,
     backfill_mart,
     correct_mart,
@@ -346,10 +431,15 @@ COMMANDS = (
     early_review,
     survival_review,
     train_models,
+    review_models,
+    release_model,
     score_models,
+    explain_scores,
     check_drift,
     comment_terms,
+    triage_comments,
     forecast_backtest,
+    forecast_intervals,
     stream,
     sql,
 )

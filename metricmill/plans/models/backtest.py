@@ -68,6 +68,11 @@ def run_backtest(
 ) -> DataFrame:
     """Return the ``zone_forecasts``, and store their ``forecast_errors``."""
     forecasts = materialize(zone_forecasts(orders, period, origins, horizon))
-    first, last = (f"{end(map(as_utc, origins)):%Y-%m-%dT%H}" for end in (min, max))
-    publish(output, f"{first}_{last}_{horizon}h", {"forecast_errors": forecast_errors(forecasts)})
+    publish(output, run_label(origins, horizon), {"forecast_errors": forecast_errors(forecasts)})
     return forecasts
+
+
+def run_label(origins: Sequence[datetime], horizon: int) -> str:
+    """The name under which a backtest's tables are stored."""
+    first, last = (f"{end(map(as_utc, origins)):%Y-%m-%dT%H}" for end in (min, max))
+    return f"{first}_{last}_{horizon}h"

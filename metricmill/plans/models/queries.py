@@ -11,11 +11,19 @@ from metricmill.plans.models.backtest import midnights, run_backtest
 from metricmill.plans.models.churn import bank_churn, feed_churn
 from metricmill.plans.models.demand import taxi_demand
 from metricmill.plans.models.evaluation import gains, held_out
+from metricmill.plans.models.intervals import COVERAGE, run_interval_backtest
 from metricmill.plans.models.plan_choice import plan_choice
 from metricmill.plans.models.prices import listing_prices, select_price_model
-from metricmill.plans.models.scoring import read_model_inputs, run_scoring, run_training
+from metricmill.plans.models.reasons import REASONS, run_explanations
+from metricmill.plans.models.releases import run_release_review
+from metricmill.plans.models.scoring import (
+    read_model_inputs,
+    rows_to_score,
+    run_scoring,
+    run_training,
+)
 from metricmill.plans.models.sentiment import comment_sentiment
-from metricmill.plans.models.term_weights import learn_comment_terms
+from metricmill.plans.models.term_weights import learn_comment_terms, run_comment_triage
 from metricmill.plans.models.upkeep import input_drift
 from metricmill.sources import schemas
 from metricmill.sources.tables import read_feed, read_mobile_tables, read_table
@@ -79,6 +87,14 @@ def comment_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_comment_terms(comments, scratch_folder(spark, "models")).drop("idf")
 
 
+def unrated_comment_triage(spark: SparkSession, data_dir: str, reasons: int = REASONS) -> DataFrame:
+    """Each unrated comment's chance of being negative, and the words that speak for it most."""
+    comments = read_table(spark, data_dir, schemas.SHOP_COMMENTS)
+    folder = scratch_folder(spark, "models")
+    learn_comment_terms(comments, folder)
+    return run_comment_triage(comments, folder, folder, defaults.RUN_DATE, reasons)
+
+
 def stored_model_scoring(
     spark: SparkSession,
     data_dir: str,
@@ -91,6 +107,32 @@ def stored_model_scoring(
     return run_scoring(inputs, f"{folder}/models", folder, cutoff)
 
 
+def stored_model_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.TRAINING_CUTOFF,
+    reasons: int = REASONS,
+) -> DataFrame:
+    """The features that move each new customer's and advert's score most, and by how much."""
+    inputs, folder = read_model_inputs(spark, data_dir, cutoff), scratch_folder(spark, "reasons")
+    models = f"{folder}/models"
+    run_training(inputs, defaults.SEED, models)
+    return run_explanations(rows_to_score(inputs), models, folder, cutoff, reasons=reasons)
+
+
+def model_release_review(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.TRAINING_CUTOFF,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Whether random forests should replace the linear churn and price models, by paired tests."""
+    inputs, folder = read_model_inputs(spark, data_dir, cutoff), scratch_folder(spark, "releases")
+    for forest in (False, True):
+        run_training(inputs, seed, f"{folder}/models", forest)
+    return run_release_review(rows_to_score(inputs), f"{folder}/models", folder, cutoff)
+
+
 def model_input_drift(
     spark: SparkSession, data_dir: str, cutoff: date = defaults.TRAINING_CUTOFF
 ) -> DataFrame:
@@ -108,3 +150,16 @@ def taxi_forecast_backtest(
     """Each night's forecast of the next day's hourly taxi orders per zone, beside naive ones."""
     orders = read_table(spark, data_dir, schemas.TAXI_ORDERS)
     return run_backtest(orders, period, midnights(nights), horizon, scratch_folder(spark, "models"))
+
+
+def taxi_forecast_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = defaults.HISTORY,
+    nights: Period = defaults.BACKTEST_NIGHTS,
+    coverage: float = COVERAGE,
+) -> DataFrame:
+    """Each night's range for the next day's hourly taxi orders per zone, from earlier errors."""
+    orders = read_table(spark, data_dir, schemas.TAXI_ORDERS)
+    output = scratch_folder(spark, "models")
+    return run_interval_backtest(orders, period, midnights(nights), DAY_HOURS, coverage, output)

@@ -1,8 +1,7 @@
 """Train the churn and price models once, and score new customers and adverts in another job."""
 
-import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
 from metricmill.operators.drift import fit_profile
+from metricmill.operators.paired import compare_errors, compare_roc_areas
 from metricmill.operators.reshape import literal_rows, stack_labelled
 from metricmill.plans.models import churn, prices
 from metricmill.plans.models.evaluation import (
@@ -26,9 +26,11 @@ from metricmill.plans.models.training import (
     HOLDOUT_EVERY,
     Features,
     binary_label,
+    columns_named,
     fit,
     linear_regression,
     logistic_regression,
+    random_forest,
 )
 from metricmill.plans.studies.property import distinct_listings
 from metricmill.sources.schemas import BANK_CUSTOMERS, PROPERTY_LISTINGS
@@ -42,29 +44,37 @@ class Recipe:
     """How a model is learned from rows with a ``key`` and a ``label``, and how it is judged.
 
     ``target`` is SQL on the label, and ``score`` the SQL that turns an ``estimate`` of it back.
+    ``compare`` tests the scores of two versions against each other.
     """
 
     key: str
     features: Features
     estimator: Callable[[], Estimator]
     quality: Callable[[DataFrame], Quality]
+    compare: Callable[[DataFrame], DataFrame]
     target: str = "label"
     score: str = "estimate"
 
     def profile(self, rows: DataFrame) -> DataFrame:
         """The distribution of each column that the features' SQL names."""
-        sql = " ".join([*self.features.numeric, *self.features.categorical])
-        named = set(re.findall(r"\w+", sql))
-        return fit_profile(rows, [column for column in rows.columns if column in named])
+        sql = [*self.features.numeric, *self.features.categorical]
+        return fit_profile(rows, columns_named(sql, rows.columns))
 
 
 RECIPES = {
-    "churn": Recipe("customer_id", churn.BANK_FEATURES, logistic_regression, classifier_quality),
+    "churn": Recipe(
+        "customer_id",
+        churn.BANK_FEATURES,
+        logistic_regression,
+        classifier_quality,
+        compare_roc_areas,
+    ),
     "price": Recipe(
         "listing_id",
         prices.FLAT_FEATURES,
         linear_regression,
         lambda rows: measure(rows, mae=mean_absolute_error("score")),
+        compare_errors,
         target="ln(label)",
         score=prices.PRICE_OF_ESTIMATE,
     ),
@@ -87,7 +97,7 @@ def train_model(recipe: Recipe, labelled: DataFrame, seed: int, location: str) -
 
 
 def score_rows(location: str, rows: DataFrame, version: int | None = None) -> DataFrame:
-    """``row_id`` and ``score`` of new rows by a stored model, the latest unless one is named.
+    """``row_id`` and ``score`` of new rows by a stored version, by default the one in use.
 
     Nothing is learned. Missing, non-finite and unseen values drop no row, and the score is null
     only if the model had no training rows.
@@ -117,13 +127,24 @@ def read_model_inputs(spark: SparkSession, data_dir: str, cutoff: date) -> dict[
     }
 
 
-def run_training(inputs: Mapping[str, DataFrame], seed: int, models: str) -> DataFrame:
-    """Store a new version of each model below ``models``, and return the versions' numbers."""
+def rows_to_score(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each model's rows that are not for training."""
+    return {name: rows.where("NOT for_training") for name, rows in inputs.items()}
+
+
+def run_training(
+    inputs: Mapping[str, DataFrame], seed: int, models: str, forest: bool = False
+) -> DataFrame:
+    """Store a new version of each model below ``models``, and return the versions' numbers.
+
+    With ``forest``, random forests take the place of the recipes' linear estimators.
+    """
     spark = next(iter(inputs.values())).sparkSession
     shared_folder(spark)
 
     def train(name: str) -> tuple[str, int]:
-        train_model(RECIPES[name], inputs[name].where("for_training"), seed, f"{models}/{name}")
+        recipe = replace(RECIPES[name], estimator=random_forest) if forest else RECIPES[name]
+        train_model(recipe, inputs[name].where("for_training"), seed, f"{models}/{name}")
         return name, ModelStore(spark, f"{models}/{name}").versions()[-1]
 
     versions = run_together(spark, (partial(train, name) for name in inputs))

@@ -4,6 +4,7 @@ A version's folder holds all that scoring needs, and scoring uses none of the tr
 settings: ``pipeline`` is the MLlib model with the values it fills in, ``categories`` the table of
 what was learned about each category, and ``manifest`` the SQL that makes features and scores.
 Its ``profile`` describes the training rows, so that new ones can be compared with them.
+Beside the versions, ``releases`` records in order which of them was put into use.
 """
 
 import json
@@ -32,9 +33,13 @@ class Scorer:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Each row's key as ``row_id`` and its ``score``, which depends on no other row."""
+        return self.with_score(rows, "_score").select(self.key, "_score").toDF("row_id", "score")
+
+    def with_score(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows, key first, with their score in one more column."""
         try:
-            estimates = self.model.estimate(rows)
-            return estimates.select(F.col(self.key), F.expr(self.score_sql)).toDF("row_id", "score")
+            carried = self.key, *rows.drop(self.key).columns
+            return self.model.estimate(rows).select(*carried, F.expr(self.score_sql).alias(name))
         except AnalysisException as error:
             reason = error.getMessage().partition("\n")[0]
             raise SchemaError(f"the rows do not suit the model: {reason}") from error
@@ -72,8 +77,27 @@ class ModelStore:
         lines.write.text(self._part(version, "manifest"))
         return version
 
+    def releases(self) -> list[int]:
+        """The versions that were put into use, in that order."""
+        return [version for _, version in self._release_entries()]
+
+    def release(self, version: int) -> None:
+        """Put a stored version into use; an earlier one undoes a release.
+
+        An entry is an empty folder, so it appears whole or not at all. If two jobs release at the
+        same moment, all readers agree on the higher version.
+        """
+        version, entries = self._chosen(version), self._release_entries()
+        number, current = max(entries, default=(0, None))
+        if version != current:
+            files.make_folder(self.spark, f"{self.location}/releases/entry={number + 1}-{version}")
+
+    def in_use(self) -> int:
+        """The version that was released last or, before any release, the latest."""
+        return self._chosen(None)
+
     def load(self, version: int | None = None) -> Scorer:
-        """The given version, or the latest."""
+        """The given version, or the one in use."""
         version = self._chosen(version)
         manifest = json.loads(self.spark.read.text(self._part(version, "manifest")).first()[0])
         features, categories = Features(**manifest["features"]), None
@@ -85,7 +109,7 @@ class ModelStore:
         return Scorer(Model(encoder, pipeline), manifest["key"], manifest["score"])
 
     def profile(self, version: int | None = None) -> DataFrame:
-        """The profile of the rows that the given version, or the latest, learned from."""
+        """The profile of the rows that the given version, or the one in use, learned from."""
         path = self._part(self._chosen(version), "profile")
         if not files.data_files(self.spark, path):
             raise FileNotFoundError(f"the model was stored without a profile at {path}")
@@ -93,11 +117,16 @@ class ModelStore:
 
     def _chosen(self, version: int | None) -> int:
         stored = self.versions()
-        version = max(stored, default=None) if version is None else version
+        if version is None and stored:
+            version = (self.releases() or stored)[-1]
         if version not in stored:
             raise FileNotFoundError(f"{self.location} holds no such model; its versions: {stored}")
         return version
 
+    def _release_entries(self) -> list[tuple[int, ...]]:
+        entries = partition_values(self.spark, f"{self.location}/releases", "entry")
+        return sorted(tuple(map(int, entry.split("-"))) for entry in entries)
+
     def _begun(self) -> list[int]:
         return sorted(map(int, partition_values(self.spark, self.location, "version")))
 

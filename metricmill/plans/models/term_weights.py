@@ -5,7 +5,7 @@ The model is one table of terms. It is stored as it is, and scores any texts by
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricmill.concurrency import run_together
@@ -15,9 +15,11 @@ from metricmill.functions.text import words
 from metricmill.operators.joins import Lookup
 from metricmill.operators.sparse_logistic import INTERCEPT, fit_sparse_logistic
 from metricmill.plans.models.evaluation import Scored, classifier_quality, held_out
+from metricmill.plans.models.reasons import REASONS
 from metricmill.plans.models.sentiment import comment_sentiment
 from metricmill.plans.models.training import SCORE_PLACES, binary_label, with_split
 from metricmill.plans.studies.comments import inverse_frequency, tfidf
+from metricmill.storage import files
 from metricmill.storage.tables import publish
 from metricmill.storage.workspace import materialize, shared_folder
 
@@ -44,15 +46,42 @@ def score_texts(weights: DataFrame, texts: DataFrame, text: str) -> DataFrame:
 
     Terms that the model does not know are ignored. A model without weights gives a null ``score``.
     """
+    return _weighed_terms(weights, texts, text).groupBy(texts.drop(text).columns).agg(_score())
+
+
+def explain_texts(
+    weights: DataFrame, texts: DataFrame, text: str, reasons: int = REASONS
+) -> DataFrame:
+    """``score_texts`` with ``telling_terms``: the words that raise the score most, in that order.
+
+    They are joined by spaces, and ties go by the word. A text without such words has none.
+    """
     carried = texts.drop(text).columns
-    terms = F.explode(F.array_append(words(text), INTERCEPT)).alias("term")
-    counts = texts.select(*carried, terms).groupBy(*carried, "term").count()
-    is_word, value = F.col("term") != INTERCEPT, F.col("count") * F.col("idf")
-    length = F.sqrt(total(value**2, is_word))
-    evidence = F.zeroifnull(F.try_divide(total(value * F.col("weight"), is_word), length))
-    margin = F.max(F.when(~is_word, F.col("weight"))) + evidence
-    known = Lookup(weights, ["term"]).attach_to(counts, "left")
-    return known.groupBy(carried).agg(F.round(sigmoid(margin), SCORE_PLACES).alias("score"))
+    push = F.when(F.col("term") != INTERCEPT, F.col("value") * F.col("weight"))
+    place = F.row_number().over(Window.partitionBy(carried).orderBy(F.desc(push), "term"))
+    telling = F.when((push > 0) & (F.col("_place") <= reasons), F.struct("_place", "term"))
+    listed = F.array_join(F.sort_array(F.collect_list(telling))["term"], " ")
+    placed = _weighed_terms(weights, texts, text).withColumn("_place", place)
+    return placed.groupBy(carried).agg(_score(), listed.alias("telling_terms"))
+
+
+def stored_term_weights(spark: SparkSession, models: str) -> DataFrame:
+    """The model that ``learn_comment_terms`` stored in a folder."""
+    if not files.list_names(spark, f"{models}/model_quality/run={NAME}"):
+        raise FileNotFoundError(f"{models} holds no finished model of comment terms")
+    return spark.read.parquet(f"{models}/term_weights/run={NAME}")
+
+
+def run_comment_triage(
+    comments: DataFrame, models: str, output: str, run: object, reasons: int = REASONS
+) -> DataFrame:
+    """Store and return ``comment_scores``: the unrated comments, explained by the stored model."""
+    weights = stored_term_weights(comments.sparkSession, models)
+    unrated = comments.where(binary_label("is_negative").isNull())
+    texts = unrated.select("comment_id", "posted_at", "body")
+    scores = materialize(explain_texts(weights, texts, "body", reasons))
+    publish(output, run, {"comment_scores": scores})
+    return scores
 
 
 def learn_comment_terms(comments: DataFrame, output: str) -> DataFrame:
@@ -68,3 +97,20 @@ def learn_comment_terms(comments: DataFrame, output: str) -> DataFrame:
     beside = {f"naive_bayes_{name}": value for name, value in baseline.quality.items()}
     Scored(NAME, scores, quality | beside).report(output)
     return weights
+
+
+def _weighed_terms(weights: DataFrame, texts: DataFrame, text: str) -> DataFrame:
+    """A row per text and distinct term, the intercept included, with its unscaled TF-IDF value."""
+    carried = texts.drop(text).columns
+    terms = F.explode(F.array_append(words(text), INTERCEPT)).alias("term")
+    counts = texts.select(*carried, terms).groupBy(*carried, "term").count()
+    known = Lookup(weights, ["term"]).attach_to(counts, "left")
+    return known.withColumn("value", F.col("count") * F.col("idf"))
+
+
+def _score() -> Column:
+    is_word, value = F.col("term") != INTERCEPT, F.col("value")
+    length = F.sqrt(total(value**2, is_word))
+    evidence = F.zeroifnull(F.try_divide(total(value * F.col("weight"), is_word), length))
+    margin = F.max(F.when(~is_word, F.col("weight"))) + evidence
+    return F.round(sigmoid(margin), SCORE_PLACES).alias("score")

@@ -4,14 +4,15 @@ A model learns from the rows whose ``target`` is not null. Held-out labels are n
 nothing that is fitted, not even a mean for imputation, can depend on them.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,12 @@ def binary_label(column: str) -> Column:
     return F.when(F.col(column).isin(0, 1), F.col(column))
 
 
+def columns_named(expressions: Sequence[str], columns: Sequence[str]) -> list[str]:
+    """Those of the columns whose names occur in some SQL expressions."""
+    named = set(re.findall(r"\w+", " ".join(expressions)))
+    return [column for column in columns if column in named]
+
+
 def logistic_regression() -> LogisticRegression:
     """A classifier that estimates a probability. Its penalty keeps it finite on separable data."""
     return LogisticRegression(labelCol="target", regParam=1e-3, tol=1e-8, maxIter=1000)
@@ -62,6 +69,11 @@ def linear_regression() -> LinearRegression:
     return LinearRegression(labelCol="target", solver="normal", regParam=1e-4)
 
 
+def random_forest() -> RandomForestRegressor:
+    """A regressor that finds bends and interactions. For a 0/1 target it estimates a chance."""
+    return RandomForestRegressor(labelCol="target", numTrees=40, maxDepth=7, minInstancesPerNode=10)
+
+
 @dataclass(frozen=True)
 class Features:
     """Numeric and categorical expressions, as columns or SQL. No value ever drops a row.
@@ -109,6 +121,14 @@ class Encoder:
             rows = rated.select(*rows.columns, rate.alias(f"_rate{i}"))
         return rows.withColumns({f"_number{i}": own for i, own in enumerate(self.features.numbers)})
 
+    def averages(self) -> Iterator[tuple[Column | str, dict[str, Column]]]:
+        """Each feature, with the values of its encoded columns that stand for an average row."""
+        numeric, to_fill_in = self.features.numeric, F.lit(None).cast("double")
+        for i, feature in enumerate(numeric):
+            yield feature, {f"_number{i}": to_fill_in, f"_number{len(numeric) + i}": to_fill_in}
+        for i, feature in enumerate(self.features.categorical):
+            yield feature, {f"_rate{i}": F.round(F.lit(self.mean_target), SCORE_PLACES)}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -119,11 +139,15 @@ class Model:
 
     def estimate(self, rows: DataFrame, leave_out: bool = False) -> DataFrame:
         """Add the ``estimate`` of the target; a logistic model gives the chance that it is 1."""
+        return self.predict(self.encoder.encode(rows, leave_out)).select(*rows.columns, "estimate")
+
+    def predict(self, encoded: DataFrame) -> DataFrame:
+        """``estimate`` for rows that have been through the encoder."""
         estimate = F.col("prediction")
         if isinstance(self.pipeline.stages[-1], LogisticRegressionModel):
             estimate = vector_to_array(F.col("probability"))[1]
-        predicted = self.pipeline.transform(self.encoder.encode(rows, leave_out))
-        return predicted.select(*rows.columns, F.round(estimate, SCORE_PLACES).alias("estimate"))
+        predicted = self.pipeline.transform(encoded)
+        return predicted.select(*encoded.columns, F.round(estimate, SCORE_PLACES).alias("estimate"))
 
 
 def fit(

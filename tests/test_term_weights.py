@@ -70,6 +70,13 @@ def test_stored_weights_and_quality_equal_a_dense_fit(spark, sample_dir, tmp_pat
     assert quality["roc_auc"] == pytest.approx(area, abs=2e-3)
     assert min(quality["roc_auc"], quality["naive_bayes_roc_auc"]) > 0.75
 
+    unrated = [row for row in comments if row["is_negative"] not in (0, 1)]
+    chances = 1 / (1 + np.exp(-dense_tfidf(unrated, idf) @ weights[:-1] - weights[-1]))
+    triage = commands.triage_comments(spark, str(tmp_path), output, output)
+    expected = {row["comment_id"]: chance for row, chance in zip(unrated, chances)}
+    assert expected
+    assert dict(triage.select("comment_id", "score").collect()) == pytest.approx(expected, abs=1e-3)
+
 
 def test_weights_too_many_to_broadcast_give_the_same_fit(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": 2})
