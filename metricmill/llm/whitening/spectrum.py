@@ -67,5 +67,8 @@ class Spectrum(NamedTuple):
     def merged(self, other: Self) -> Self:
         """The spectrum of both sets of vectors. Each eigenpair of the smaller set is an update."""
         small, large = sorted((self, other), key=lambda spectrum: spectrum.size)
-        terms = (small.vectors * np.sqrt(small.values)).T
-        return large.updated(Scatter(small.size, small.total, terms))
+        return large.updated(small.scatter())
+
+    def scatter(self) -> Scatter:
+        """The same vectors' scatter, with a term for each eigenpair."""
+        return Scatter(self.size, self.total, (self.vectors * np.sqrt(self.values)).T)

@@ -8,16 +8,18 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.llm.common.batches import lists
 from metricmill.llm.common.frames import packed, unpacked
 from metricmill.llm.common.vectors import from_bytes, matrix_of, to_bytes
 from metricmill.llm.whitening.spectrum import Scatter, Spectrum
+from metricmill.operators.reshape import literal_rows
 from metricmill.storage.workspace import materialize
 
 COMPONENTS = 8
@@ -39,7 +41,8 @@ class Whitening:
     """What was learned from ``size`` vectors that add up to ``total``.
 
     The columns of ``components`` are unit eigenvectors of their covariance (divisor ``size``), by
-    falling ``variances``. Each has its largest entry positive.
+    falling ``variances``. Each has its largest entry positive. The whole ``spectrum`` is kept, so
+    that a later fit can go on from it.
     """
 
     size: int
@@ -47,6 +50,7 @@ class Whitening:
     components: np.ndarray
     variances: np.ndarray
     total_variance: float
+    spectrum: Spectrum
 
     @property
     def explained(self) -> list[float | None]:
@@ -54,9 +58,25 @@ class Whitening:
         total = self.total_variance
         return [variance / total if total else None for variance in self.variances.tolist()]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, bit for bit, in a new folder."""
+        stored = to_bytes(self.components, self.variances, self.total_variance, *self.spectrum)
+        literal_rows(spark, [[stored]], "model binary").write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that ``save`` stored, in any session."""
+        stored = spark.read.parquet(folder).first().model
+        axes, variances, variance, size, *rest = from_bytes(stored)
+        spectrum = Spectrum(int(size), *rest)
+        return cls(spectrum.size, spectrum.total, axes, variances, float(variance), spectrum)
+
 
 def fit_whitening(
-    rows: DataFrame, column: str = "embedding", components: int = COMPONENTS
+    rows: DataFrame,
+    column: str = "embedding",
+    components: int = COMPONENTS,
+    earlier: Whitening | None = None,
 ) -> Whitening:
     """The leading ``components`` of all usable vectors, or all components if there are fewer.
 
@@ -67,27 +87,32 @@ def fit_whitening(
     A vector is usable unless it is null or empty, holds a null or non-finite entry, or has another
     length than most. Every copy of a repeated row counts. Equal variances come in any order.
     Without usable vectors there are no components.
+
+    Given an ``earlier`` model, the fit covers its vectors too, without reading them again: its
+    spectrum stands for them in both passes. Only vectors of their length are then usable.
     """
     vectors = rows.select(column).toDF("vector")
-    lengths = vectors.groupBy(F.array_size("vector").alias("length")).count().where("length > 0")
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    dimension = commonest["length"] if commonest else 0
+    known = earlier.spectrum if earlier and earlier.size else Spectrum.of((), _dimension(vectors))
+    dimension = len(known.total)
     spectrum = _fold(
         vectors, dimension, Spectrum, lambda parts: Spectrum.of(parts, dimension), Spectrum.merged
-    )
+    ).merged(known)
     if not spectrum.size:
-        return Whitening(0, np.zeros(dimension), np.zeros((dimension, 0)), np.zeros(0), 0.0)
+        return Whitening(0, spectrum.total, np.zeros((dimension, 0)), np.zeros(0), 0.0, spectrum)
 
     size, mean = int(spectrum.size), spectrum.total / spectrum.size
     basis = spectrum.vectors[:, ::-1][:, : components + GUARD_COMPONENTS].copy()
     within = _scatter(vectors, dimension, lambda matrix: (matrix - mean) @ basis)
+    shifted = (known.total - known.size * mean) @ basis
+    within = within.plus(Scatter(known.size, shifted, known.scatter().terms @ basis))
     _, spreads, turn = np.linalg.svd(within.terms)
     variances = np.pad(spreads**2 / size, (0, len(turn) - len(spreads)))[:components]
     axes = basis @ turn[:components].T
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(axes.shape[1])])
     total_variance = float(spectrum.values.sum() / size)
     variances[variances <= NOISE_SHARE * max(total_variance, mean @ mean * 1e-6)] = 0.0
-    return Whitening(size, spectrum.total, axes, variances, total_variance * bool(variances.any()))
+    total_variance *= bool(variances.any())
+    return Whitening(size, spectrum.total, axes, variances, total_variance, spectrum)
 
 
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding") -> DataFrame:
@@ -124,6 +149,13 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
     return float(np.abs(found.terms.T @ found.terms / found.size - np.eye(rank)).max())
 
 
+def _dimension(vectors: DataFrame) -> int:
+    """The commonest length of the vectors that are not empty; a tie goes to the shorter."""
+    lengths = vectors.groupBy(F.array_size("vector").alias("length")).count().where("length > 0")
+    commonest = lengths.orderBy(F.desc("count"), "length").first()
+    return commonest["length"] if commonest else 0
+
+
 def _scatter(
     vectors: DataFrame, dimension: int, project: Callable[[np.ndarray], np.ndarray]
 ) -> Scatter:

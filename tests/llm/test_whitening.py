@@ -8,7 +8,13 @@ from metricmill.llm import sql
 from metricmill.llm.queries import whitened_embeddings
 from metricmill.llm.whitening.secular import rank_one_update, secular_roots
 from metricmill.llm.whitening.spectrum import BLOCK_FACTOR, Spectrum
-from metricmill.llm.whitening.transform import FAN_IN, fit_whitening, identity_error, whiten
+from metricmill.llm.whitening.transform import (
+    FAN_IN,
+    Whitening,
+    fit_whitening,
+    identity_error,
+    whiten,
+)
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_VECTORS, embeddings, with_clashes
 
@@ -145,3 +151,18 @@ def test_a_deviation_beyond_64_bits_is_null(spark, output, far):
     embeddings(spark, rows).write.parquet(f"{output}/embeddings.parquet")
     report = whitened_embeddings(spark, output)
     assert dict(report.select("vec_id", "deviation").collect()) == {1: 0, 2: None, 3: None}
+
+
+def test_a_stored_model_goes_on_with_a_delivery_as_if_it_had_seen_all(spark, output):
+    points = np.random.default_rng(5).integers(-40, 40, (90, 12)) * np.arange(1.0, 13) + 10**5
+    points[60:, 0] += 900
+    rows = list(enumerate(points.tolist()))
+    fit_whitening(embeddings(spark, rows[:60]), components=2).save(spark, output)
+    delivery = embeddings(spark, [*rows[60:], *[(-1, [1.0])] * 40, (-2, None)])
+    model = fit_whitening(delivery, components=3, earlier=Whitening.load(spark, output))
+
+    expected, explained = dense_whitening(points, 3)
+    found = (points - model.total / model.size) @ model.components / np.sqrt(model.variances)
+    assert model.size == 90
+    assert model.explained == pytest.approx(explained, rel=1e-10)
+    assert np.abs(found) == pytest.approx(np.abs(expected), abs=1e-9)
