@@ -69,19 +69,28 @@ def audit_sources(
     row is a document. Ties go to the first name in byte order. Other columns are ignored, and an
     empty table gives empty results. The sizes of the tiles change no result.
     """
+    return audit_counts(term_counts(docs), min_documents, top_terms, band_sources, strip_terms)
+
+
+def audit_counts(
+    counts: DataFrame,
+    min_documents: int = MIN_DOCUMENTS,
+    top_terms: int = TOP_TERMS,
+    band_sources: int = BAND_SOURCES,
+    strip_terms: int = STRIP_TERMS,
+) -> SourceAudit:
+    """``audit_sources`` from the documents' ``term_counts``, which can be stored and revised."""
     by_term = Window.partitionBy("lang", "term")
     is_term = F.col("term") != BLANK
     cells = materialize(
-        term_counts(docs)
-        .select(
+        counts.select(
             *GROUP,
             "term",
             "count",
             F.sum("count").over(by_term).alias("lang_count"),
             F.sum("documents").over(by_term).alias("documents"),
             (F.col("source") == F.min("source").over(by_term)).alias("is_first"),
-        )
-        .where((F.col("documents") >= min_documents) | ~is_term)
+        ).where((F.col("documents") >= min_documents) | ~is_term)
     )
     by_lang = Window.partitionBy("lang")
     groups = (

@@ -12,10 +12,11 @@ from metricmill.functions.numeric import sums
 from metricmill.llm.common.arrays import changes, owners, runs
 from metricmill.llm.common.batches import CHUNK_BYTES, columns, slices_by_weight
 from metricmill.llm.common.words import ALPHABETIC, Words, utf8
+from metricmill.operators.reshape import stack
 
 GROUP = ["lang", "source"]
 
-# No real term is empty. Every group gets this one, uncounted, so that it occurs even without words.
+# No real term is empty. Every document holds this one 0 times, so that a group needs no words.
 BLANK = ""
 
 COUNT_SCHEMA = "lang string, source string, term string, count long, documents long"
@@ -25,7 +26,27 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """Per ``lang``, ``source`` and ``term``: its ``count``, and the ``documents`` that hold it."""
     read = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in GROUP)
     texts = docs.select(*read, F.col("text").cast("string").alias("text"))
-    partial = texts.mapInArrow(_count_partition, COUNT_SCHEMA)
+    return _summed(texts.mapInArrow(_count_partition, COUNT_SCHEMA))
+
+
+def revised_counts(
+    counts: DataFrame, added: DataFrame | None = None, removed: DataFrame | None = None
+) -> DataFrame:
+    """A corpus's ``term_counts`` after documents came or went, from the texts of those alone.
+
+    Rare terms are among the counts, so a term can cross the audit's threshold either way. A group
+    that loses all its documents goes. Removing more than the corpus holds fails the job.
+    """
+    parts = [counts] if added is None else [counts, term_counts(added)]
+    if removed is not None:
+        negated = {name: -F.col(name) for name in ("count", "documents")}
+        parts.append(term_counts(removed).withColumns(negated))
+    overdrawn = F.raise_error(F.lit("the documents to remove were not all in the corpus"))
+    stays = F.when(F.least("count", "documents") < 0, overdrawn).otherwise(F.col("documents") > 0)
+    return _summed(stack(*parts)).where(stays)
+
+
+def _summed(partial: DataFrame) -> DataFrame:
     return partial.groupBy(*GROUP, "term").agg(*sums("count", "documents"))
 
 
@@ -56,6 +77,6 @@ def _count_chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
         | {
             "term": pa.concat_arrays([terms, pa.repeat(BLANK, len(blanks))]),
             "count": np.append(counts, blanks),
-            "documents": np.append(holders, blanks),
+            "documents": np.append(holders, group_sizes),
         }
     )

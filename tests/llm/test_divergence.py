@@ -9,7 +9,8 @@ import pytest
 
 from metricmill.llm import sql
 from metricmill.llm.divergence import audit
-from metricmill.llm.divergence.audit import audit_sources
+from metricmill.llm.divergence.audit import audit_counts, audit_sources
+from metricmill.llm.divergence.counts import revised_counts, term_counts
 from metricmill.llm.divergence.quadtree import QuadTree, facing_leaves, price_row_pairs
 from metricmill.llm.queries import source_divergence
 from metricmill.operators.reshape import literal_rows
@@ -122,3 +123,18 @@ def test_shares_stay_exact_for_huge_counts(spark):
 
 def test_the_report_on_the_sample(spark, sample_dir):
     assert_matches_sql(source_divergence(spark, sample_dir), sql.SOURCE_DIVERGENCE, sample_dir)
+
+
+def test_revised_counts_are_those_of_the_revised_corpus(spark):
+    def docs(*rows):
+        return literal_rows(spark, rows, "lang string, source string, text string")
+
+    kept = [("en", "a", "oak elm"), ("en", "b", "oak oak ash"), ("en", "mute", None)]
+    gone = [("en", "a", "oak elm"), ("en", "spam", "elm"), ("en", "mute", "")]
+    new = [("en", "b", "ash fir"), (None, None, "oak")]
+    counts = revised_counts(term_counts(docs(*kept, *gone)), docs(*new), docs(*gone))
+    assert sorted(counts.collect()) == sorted(term_counts(docs(*kept, *new)).collect())
+    marks = audit_counts(counts, min_documents=2).terms.select("source", "term")
+    assert sorted(marks.collect()) == [("a", "oak"), ("b", "ash")]
+    with pytest.raises(Exception, match="not all in the corpus"):
+        revised_counts(term_counts(docs(*kept)), removed=docs(*gone)).collect()
