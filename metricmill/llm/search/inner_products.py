@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import total
@@ -23,7 +24,7 @@ from metricmill.llm.common.arrays import runs
 from metricmill.llm.common.batches import columns
 from metricmill.llm.common.vectors import from_bytes, matrix_of, to_bytes
 from metricmill.llm.search.ball_tree import LEAF_POINTS, NO_SCORE, BallTree, Leaders
-from metricmill.operators.reshape import stack
+from metricmill.operators.reshape import literal_rows, stack
 from metricmill.storage.workspace import materialize
 
 SCALE = 256
@@ -39,6 +40,8 @@ WAVE_GROWTH = 16
 # Two vectors whose squared lengths stay below this have a score that fits 64 bits.
 LONGEST_SQUARED = 2.0**62
 
+TREE_SCHEMA = "shard long, tree binary"
+SETTINGS_SCHEMA = "shards long, scale double"
 BLOCK_SCHEMA = "home long, block long, queries binary, leaders binary, kth binary"
 MATCH_SCHEMA = "query_id long, rank int, vec_id long, score long"
 
@@ -51,6 +54,28 @@ class VectorIndex:
     shards: int
     scale: float
 
+    def plus(self, other: Self) -> Self:
+        """An index of the vectors of both, such as a corpus and a delivery. No tree is rebuilt."""
+        if other.scale != self.scale:
+            raise ValueError(f"scores at the scales {self.scale} and {other.scale} do not compare")
+        later = other.trees.withColumn("shard", F.col("shard") + self.shards)
+        return VectorIndex(stack(self.trees, later), self.shards + other.shards, self.scale)
+
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder. Its settings come last, so half an index never loads."""
+        # A tree takes tens of megabytes, and Parquet would buffer a hundred before it looks.
+        checks = {f"parquet.page.size.row.check.{end}": 1 for end in ("min", "max")}
+        self.trees.write.options(**checks).parquet(f"{folder}/trees")
+        settings = [(self.shards, float(self.scale))]
+        stored = literal_rows(self.trees.sparkSession, settings, SETTINGS_SCHEMA)
+        stored.write.parquet(f"{folder}/settings")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that ``save`` stored, in any session."""
+        settings = spark.read.parquet(f"{folder}/settings").first()
+        return cls(spark.read.schema(TREE_SCHEMA).parquet(f"{folder}/trees"), *settings)
+
 
 def build_index(
     rows: DataFrame,
@@ -76,7 +101,7 @@ def build_index(
             tree = BallTree.build(np.concatenate(ids), points, leaf_points)
             yield pa.record_batch({"shard": [shard], "tree": [to_bytes(*tree)]})
 
-    trees = _dealt(rows, shards).mapInArrow(plant, "shard long, tree binary")
+    trees = _dealt(rows, shards).mapInArrow(plant, TREE_SCHEMA)
     return VectorIndex(materialize(trees), shards, scale)
 
 

@@ -8,7 +8,12 @@ import pytest
 from metricmill.llm import sql
 from metricmill.llm.queries import best_matches
 from metricmill.llm.search.ball_tree import BallTree, Leaders
-from metricmill.llm.search.inner_products import WAVE_GROWTH, build_index, top_inner_products
+from metricmill.llm.search.inner_products import (
+    WAVE_GROWTH,
+    VectorIndex,
+    build_index,
+    top_inner_products,
+)
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_VECTORS, embeddings, with_clashes
 
@@ -31,7 +36,7 @@ def clustered(rng, size):
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 33, 200])
-@pytest.mark.parametrize("largest", [1, 100, 10**9])
+@pytest.mark.parametrize("largest", [1, 100, 1500, 4000, 10**9])
 def test_a_tree_finds_what_scoring_every_point_finds(size, largest):
     rng = np.random.default_rng(size)
     ids, points = rng.permutation(size) - 3, rng.integers(-largest, largest + 1, (size, 3))
@@ -101,3 +106,14 @@ def test_nothing_to_match_gives_no_rows(spark):
 
 def test_the_report_on_the_sample(spark, sample_dir):
     assert_matches_sql(best_matches(spark, sample_dir), sql.BEST_MATCHES, sample_dir)
+
+
+def test_a_stored_index_takes_in_a_delivery_without_rebuilding(spark, output, mounted):
+    rows = list(enumerate((clustered(np.random.default_rng(3), 90) / 256).tolist()))
+    build_index(embeddings(spark, rows[:60])).save(mounted(output))
+    stored = VectorIndex.load(spark, mounted(output))
+    index = stored.plus(build_index(embeddings(spark, rows[60:])))
+    found = top_inner_products(index, embeddings(spark, rows[::9]), k=3)
+    assert sorted(found.collect()) == brute_force(rows, rows[::9], 3)
+    with pytest.raises(ValueError, match="do not compare"):
+        stored.plus(VectorIndex(stored.trees, stored.shards, 100))
