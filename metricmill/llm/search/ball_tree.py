@@ -15,8 +15,11 @@ LEAF_POINTS = 256
 # Radii are widened by this share of a ball's reach, so that rounding cannot make a bound too low.
 ROUNDING_MARGIN = 1e-9
 
-# Doubles, which multiply much faster than whole numbers, hold every whole number below this.
-EXACT_IN_DOUBLES = 2**52
+# Floats multiply much faster than whole numbers, and hold every whole number below these.
+EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: np.inf}
+
+# A kth score is far below a bound if the gap exceeds this share of the ball's reach.
+FAR_BELOW = 0.5
 
 # What an open place among the leaders holds; any match beats it.
 NO_SCORE, NO_ID = -(2**63) + 1, 2**63 - 1
@@ -37,6 +40,10 @@ class Leaders(NamedTuple):
         """Each query's kth match alone, which is what a newcomer has to beat."""
         return Leaders(self.scores[:, -1:], self.ids[:, -1:])
 
+    def are_full(self, queries: np.ndarray) -> np.ndarray:
+        """Whether each of these queries has all its places taken."""
+        return self.scores[queries, -1] != NO_SCORE
+
     def are_beaten(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Whether each of these matches would come before its query's kth."""
         kth = self.scores[queries, -1]
@@ -92,20 +99,22 @@ class BallTree(NamedTuple):
     def search(self, queries: np.ndarray, own_ids: np.ndarray | None, leaders: Leaders) -> int:
         """Enter the tree's best points among the ``leaders``; returns how many scores that took.
 
-        Every query visits the child with the higher bound first, and skips a node that cannot beat
-        its kth match. Queries that reach a node at the same time are handled together. A point
-        whose id is the query's own is no match.
+        A query visits the child with the higher bound first, and skips a node that cannot beat its
+        kth match. Queries that reach a node at the same time are handled together; those whose kth
+        is far below both bounds gain nothing by an order of their own, and keep to the majority's.
+        A point whose id is the query's own is no match.
         """
         width = min(queries.shape[1], self.points.shape[1])
         queries, points, centres = (a[:, :width] for a in (queries, self.points, self.centres))
         lengths = np.linalg.norm(queries, axis=1)
         largest = lengths.max() * (np.linalg.norm(self.centres[0]) + self.radii[0])
-        queries = queries.astype(float if largest < EXACT_IN_DOUBLES else np.int64)
+        queries = queries.astype(next(kind for kind, end in EXACT_BELOW.items() if largest < end))
 
         def scan(node: int, asking: np.ndarray) -> int:
             leaf = slice(*self.spans[node])
             table = queries[asking] @ points[leaf].astype(queries.dtype).T
-            row, column = np.nonzero(table >= leaders.scores[asking, -1:].astype(table.dtype))
+            contends = table >= leaders.scores[asking, -1:].astype(table.dtype)
+            row, column = np.divmod(np.flatnonzero(contends), table.shape[1])
             matches = asking[row], table[row, column].astype(np.int64), self.ids[leaf][column]
             wins = leaders.are_beaten(*matches)
             if own_ids is not None:
@@ -124,6 +133,9 @@ class BallTree(NamedTuple):
             reach = np.outer(self.radii[children], lengths[asking])
             to_left, to_right = np.floor(centres[children] @ queries[asking].T + reach)
             left_first = to_left >= to_right
+            slack = np.minimum(to_left, to_right) - leaders.scores[asking, -1]
+            indifferent = (slack > FAR_BELOW * reach.min(axis=0)) & leaders.are_full(asking)
+            left_first[indifferent] = 2 * np.count_nonzero(left_first) >= len(asking)
             return (
                 visit(left, asking[left_first], to_left[left_first])
                 + visit(right, asking, to_right)
