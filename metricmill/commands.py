@@ -51,6 +51,7 @@ from metricmill.streaming.experiments import ExperimentStream
 from metricmill.streaming.job import BYTES_PER_BATCH
 from metricmill.streaming.mart import MartStream
 from metricmill.streaming.monitoring import AlertStream, MetricsStream, SettledMetricsStream
+from metricmill.streaming.outages import OutageStream
 from metricmill.streaming.replay import replay
 from metricmill.streaming.replies import ReplyStream
 
@@ -58,6 +59,7 @@ STREAMS = {
     "metrics": MetricsStream,
     "settled-metrics": SettledMetricsStream,
     "alerts": AlertStream,
+    "outages": OutageStream,
     "replies": ReplyStream,
     "mart": MartStream,
     "experiments": ExperimentStream,

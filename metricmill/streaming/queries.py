@@ -9,6 +9,7 @@ from metricmill.streaming.audience import ActiveUsersStream, UserLifespanStream
 from metricmill.streaming.experiments import ExperimentStream
 from metricmill.streaming.mart import MartStream
 from metricmill.streaming.monitoring import AlertStream, MetricsStream, SettledMetricsStream
+from metricmill.streaming.outages import OutageStream
 from metricmill.streaming.replay import replay
 from metricmill.streaming.replies import ReplyStream
 
@@ -28,6 +29,11 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(AlertStream(spark, scratch_folder(spark, "live-alerts")), data_dir)
 
 
+def stream_outage_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notices posted when a log resumes after quarter hours in which no row came in time."""
+    return replay(OutageStream(spark, scratch_folder(spark, "live-outages")), data_dir)
+
+
 def stream_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart, maintained batch by batch."""
     return replay(MartStream(spark, scratch_folder(spark, "live-mart")), data_dir)

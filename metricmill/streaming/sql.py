@@ -21,6 +21,18 @@ SELECT metric, ts, value, low, up, deviation_pct
 FROM ({bands_of(series_of(f"loaded_at < {_QUARTER_END}"))}) WHERE is_alert
 """
 
+STREAM_OUTAGE_NOTICES = f"""
+WITH quarters AS (
+    SELECT log, time_bucket(INTERVAL 15 MINUTE, time)::TIMESTAMP AS ts,
+           count(DISTINCT user_id) AS users
+    FROM {_BOTH_LOGS} WHERE loaded_at < {_QUARTER_END} GROUP BY ALL
+)
+SELECT log, lag(ts) OVER in_order + INTERVAL 15 MINUTE AS gap_start, ts AS gap_end,
+       date_diff('minute', gap_start, gap_end) // 15 AS silent_quarters,
+       lag(users) OVER in_order AS users_before, users AS users_after
+FROM quarters WINDOW in_order AS (PARTITION BY log ORDER BY ts) QUALIFY silent_quarters > 0
+"""
+
 STREAM_DAILY_MART = DAILY_MART_BACKFILL
 
 STREAM_EXPERIMENT_MONITOR = EXPERIMENT_CTR_TESTS

@@ -7,6 +7,7 @@ import pytest
 from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.streaming import sql
 from metricmill.streaming.monitoring import AlertStream, MetricsStream
+from metricmill.streaming.outages import OutageStream
 from metricmill.streaming.replies import ReplyStream
 from tests.compare import assert_matches_sql, rows_of, stored_rows
 from tests.tables import at, event, message, write_part
@@ -73,6 +74,20 @@ def test_a_clock_a_year_ahead_changes_no_other_quarter(spark, output, deliver, c
     }
 
 
+def test_an_outage_across_a_restart_is_posted_once_when_the_log_has_resumed(spark, output, deliver):
+    early = [event(1, NOON), event(2, NOON), event(1, minute(50))]
+    deliver(OutageStream(spark, output), FEED, early)
+    job = OutageStream(spark, output)
+    assert job.result().isEmpty()
+
+    deliver(job, FEED, [event(3, minute(20), loaded_at=minute(55)), event(1, minute(60))])
+    job.finish()
+    assert [row["text"] for row in stored_rows(output, "outbox")] == [
+        "No feed rows came in time from 2023-03-01 12:15 to 2023-03-01 12:45 UTC\n"
+        "Users per quarter: 2 before, 1 after"
+    ]
+
+
 def replies(job):
     return {f"{row.pop('ts'):%H:%M}": tuple(row.values()) for row in rows_of(job.result())}
 
