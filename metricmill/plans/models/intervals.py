@@ -57,8 +57,9 @@ def with_intervals(
     """Add to ``zone_forecasts`` the whole numbers ``low`` and ``high``, and what they rest on.
 
     That is the forecast's ``size_class`` and the number of ``errors`` of that class in the hours
-    that ended within so many ``days`` up to its origin. With too few, both ends are null. They are
-    rounded outward where they would else hold no whole number.
+    that ended within so many ``days`` up to its origin. With too few, both ends are null. ``low`` is
+    rounded down: the worst shortfalls of a class are the empty hours of its largest forecasts, so
+    rounding it up would miss every one of those.
     """
     forecast, hour = F.col("forecast"), F.unix_seconds("hour_start")
     # The spread of a count grows with the root of its mean.
@@ -73,9 +74,10 @@ def with_intervals(
     )
     key = ["origin", "size_class"]
     bounds = Lookup(conformal_bounds(errors.dropna(), key, "error", coverage), key)
-    low = F.ceil(forecast + F.col("least") * spread - NOISE)
-    high = F.floor(forecast + F.col("most") * spread + NOISE)
-    ends = {"low": F.least(low, high), "high": F.greatest(low, high)}
+    ends = {
+        name: F.floor(forecast + F.col(error) * spread + NOISE)
+        for name, error in {"low": "least", "high": "most"}.items()
+    }
     return bounds.attach_to(classed, "left").select(
         *classed.columns,
         F.zeroifnull("errors").alias("errors"),

@@ -45,9 +45,10 @@ def test_intervals_use_only_earlier_hours_and_hold_nine_in_ten(spark, sample_dir
         if tail := (len(errors) + 1) // 20:
             spread = math.sqrt(row["forecast"] + 1)
             low, high = (round(row["forecast"] + errors[n] * spread, 9) for n in (tail - 1, -tail))
-            ends = sorted(max(end, 0) for end in (math.ceil(low), math.floor(high)))
+            ends = [max(math.floor(end), 0) for end in (low, high)]
         assert [row["errors"], row["low"], row["high"]] == [len(errors), *ends]
 
+    assert {row["low"] for row in rows if row["forecast"] < 1} == {None, 0}
     classes = stored_rows(output, "interval_coverage")
     hours = sum(own["hours"] for own in classes)
     assert hours > 0.9 * len(rows)
