@@ -14,6 +14,9 @@ from metricmill.operators.reshape import stack
 from metricmill.storage.outbox import MESSAGE_SCHEMA, Outbox
 from metricmill.streaming.monitoring import ClosingStream
 
+# A quiet hour can be empty by chance, but hardly a stretch that should have had this many users.
+MIN_MISSED_USERS = 20
+
 NOTICE_SCHEMA = (
     f"{MESSAGE_SCHEMA}, log string, gap_start timestamp, gap_end timestamp, "
     "silent_quarters bigint, users_before bigint, users_after bigint"
@@ -27,17 +30,24 @@ class OutageStream(ClosingStream):
     sides of it. It thus reports a finished outage and how well the log recovered; a log that is
     still silent has no clock to close a quarter by. Rows that fill the gap later change nothing.
     Only the open quarters are in the state, and one closed quarter is looked back on.
+
+    A run counts if, at the rate of the quarter before it, it lacks ``min_missed_users``.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, min_missed_users: int = MIN_MISSED_USERS
+    ) -> None:
         super().__init__(spark, output, timedelta(0))
+        self.min_missed_users = min_missed_users
         self.outbox = Outbox(spark, f"{output}/outbox", NOTICE_SCHEMA)
         # Two appends to one folder at the same time would share its staging area.
         self._posting = Lock()
 
     def after_closing(self, closed: DataFrame, before: DataFrame) -> None:
+        missed_users = F.col("users_before") * F.col("silent_quarters")
+        outages = _gaps(stack(before, closed)).where(missed_users >= self.min_missed_users)
         with self._posting:
-            self.outbox.post(_with_message(_gaps(stack(before, closed))))
+            self.outbox.post(_with_message(outages))
 
     def result(self) -> DataFrame:
         return self.outbox.read().drop("message_id", "text", "posted_on")

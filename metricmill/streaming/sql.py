@@ -30,7 +30,8 @@ WITH quarters AS (
 SELECT log, lag(ts) OVER in_order + INTERVAL 15 MINUTE AS gap_start, ts AS gap_end,
        date_diff('minute', gap_start, gap_end) // 15 AS silent_quarters,
        lag(users) OVER in_order AS users_before, users AS users_after
-FROM quarters WINDOW in_order AS (PARTITION BY log ORDER BY ts) QUALIFY silent_quarters > 0
+FROM quarters WINDOW in_order AS (PARTITION BY log ORDER BY ts)
+QUALIFY users_before * silent_quarters >= 20
 """
 
 STREAM_DAILY_MART = DAILY_MART_BACKFILL

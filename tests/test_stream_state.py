@@ -76,8 +76,8 @@ def test_a_clock_a_year_ahead_changes_no_other_quarter(spark, output, deliver, c
 
 def test_an_outage_across_a_restart_is_posted_once_when_the_log_has_resumed(spark, output, deliver):
     early = [event(1, NOON), event(2, NOON), event(1, minute(50))]
-    deliver(OutageStream(spark, output), FEED, early)
-    job = OutageStream(spark, output)
+    deliver(OutageStream(spark, output, min_missed_users=4), FEED, early)
+    job = OutageStream(spark, output, min_missed_users=4)
     assert job.result().isEmpty()
 
     deliver(job, FEED, [event(3, minute(20), loaded_at=minute(55)), event(1, minute(60))])
