@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricmill.functions.numeric import total
 from metricmill.llm.common.batches import flattened, lists, slices_by_weight
 from metricmill.llm.jaccard.segments import Segments, layouts
 from metricmill.operators.joins import Lookup, salted_join
+from metricmill.settings import tasks_for
 from metricmill.storage.workspace import materialize
 
 CHUNK_TOKENS = 1 << 18
@@ -32,10 +34,12 @@ KEY_SCHEMA = (
 
 def candidate_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of ``set_id`` and ``group`` such that any two similar sets share a group."""
-    return _merge_lists(materialize(_allocate(sets, threshold).distinct()))
+    tasks = tasks_for(sets.sparkSession, sets.agg(total("n_shingles")).first()[0])
+    postings = materialize(_allocate(sets, threshold, tasks).distinct().coalesce(tasks))
+    return _merge_lists(postings)
 
 
-def _allocate(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _allocate(sets: DataFrame, threshold: Fraction, tasks: int) -> DataFrame:
     """The lists that each set joins, as ``set_id`` and ``leader``."""
     keys = (
         sets.select("set_id", "tokens")
@@ -58,6 +62,7 @@ def _allocate(sets: DataFrame, threshold: Fraction) -> DataFrame:
         )
         .where("cost > 1 AND has_subset")
         .drop("has_subset")
+        .coalesce(tasks)
     )
     hits = salted_join(keys, shared, ["key"], strategy="shuffle_hash", counted_in="cost")
 
@@ -83,6 +88,7 @@ def _merge_lists(postings: DataFrame) -> DataFrame:
     """
     nearest = F.min("leader").over(Window.partitionBy("set_id"))
     homes = postings.withColumn("home", nearest).groupBy("leader").agg(F.min("home").alias("group"))
+    homes = homes.coalesce(tasks_for(postings.sparkSession, postings.count()))
     return Lookup(homes, ["leader"]).attach_to(postings).select("set_id", "group").distinct()
 
 

@@ -1,4 +1,8 @@
-"""Near-duplicate groups: the connected components of the exact Jaccard self-join."""
+"""Near-duplicate groups: the connected components of the exact Jaccard self-join.
+
+The screen usually leaves a small part of the corpus, which many short steps then go over. So each
+stored table has only as many partitions as its rows or tokens are worth.
+"""
 
 from collections.abc import Callable
 from fractions import Fraction
@@ -16,6 +20,7 @@ from metricmill.llm.jaccard.verification import verified_links
 from metricmill.operators.components import connected_components
 from metricmill.operators.joins import Lookup, salted_join
 from metricmill.operators.reshape import stack
+from metricmill.settings import tasks_for
 from metricmill.storage.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -100,9 +105,10 @@ def _grouped(docs: DataFrame, length: int, threshold: float, link: Linker) -> Da
         docs.select("doc_id", *document_key(), summary).select("doc_id", *DOCUMENT_KEY, "summary.*")
     )
     unsettled = unsettled_documents(docs, rows, length, exact)
-    classes = _classes(rows.join(unsettled.hint("shuffle_hash"), "doc", "left_semi"))
+    tasks = tasks_for(docs.sparkSession, rows.count())
+    classes = _classes(rows.join(unsettled.hint("shuffle_hash"), "doc", "left_semi"), tasks)
     sets = _sets(docs, classes, length)
-    facts = _class_facts(classes, link(sets, candidate_groups(sets, exact), exact))
+    facts = _class_facts(classes, link(sets, candidate_groups(sets, exact), exact), tasks)
     worded = rows.where("n_shingles > 0")
     return stack(
         salted_join(worded, facts, ["digest"], "left", "shuffle_hash", counted_in="copies"),
@@ -110,7 +116,7 @@ def _grouped(docs: DataFrame, length: int, threshold: float, link: Linker) -> Da
     )
 
 
-def _classes(rows: DataFrame) -> DataFrame:
+def _classes(rows: DataFrame, tasks: int) -> DataFrame:
     """One row per distinct set, however many ``copies`` of it there are."""
     return materialize(
         rows.where("n_shingles > 0")
@@ -119,7 +125,9 @@ def _classes(rows: DataFrame) -> DataFrame:
             F.min(F.struct(*DOCUMENT_KEY)).alias("first"),
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
+            F.min("n_shingles").alias("n_shingles"),
         )
+        .coalesce(tasks)
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
@@ -127,9 +135,11 @@ def _classes(rows: DataFrame) -> DataFrame:
 def _sets(docs: DataFrame, classes: DataFrame, length: int) -> DataFrame:
     """The ``tokens`` of each class, from its first document."""
     firsts = Lookup(classes.select("first.*", "set_id", "copies"), DOCUMENT_KEY)
+    n_tokens = classes.agg(total("n_shingles")).first()[0]
     return materialize(
         firsts.attach_to(docs.select(*document_key(), "text"))
         .dropDuplicates(["set_id"])
+        .coalesce(tasks_for(docs.sparkSession, n_tokens))
         .select("set_id", "copies", token_set("text", length).alias("tokens"))
         .withColumn("n_shingles", F.size("tokens"))
     )
@@ -146,17 +156,18 @@ def _counted_components(sets: DataFrame, groups: DataFrame, threshold: Fraction)
     )
 
 
-def _class_facts(classes: DataFrame, linked: DataFrame) -> DataFrame:
+def _class_facts(classes: DataFrame, linked: DataFrame, tasks: int) -> DataFrame:
     """Each class with any ``links``, and its group's ``component_id``, ``first`` and size."""
     members = materialize(
         classes.join(linked.hint("shuffle_hash"), "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
-        .drop("set_id")
+        .drop("set_id", "n_shingles")
+        .coalesce(tasks)
     )
     groups = members.groupBy("component").agg(
         F.min("doc_id").alias("component_id"),
         F.min("first").alias("first"),
         F.sum("copies").alias("group_size"),
     )
-    named = Lookup(groups, ["component"]).attach_to(members.drop("doc_id", "first"))
+    named = Lookup(groups.coalesce(tasks), ["component"]).attach_to(members.drop("doc_id", "first"))
     return named.drop("component")

@@ -22,6 +22,7 @@ from metricmill.llm.jaccard.verification import (
     tile_seat,
 )
 from metricmill.operators.components import connected_components
+from metricmill.settings import tasks_for
 from metricmill.storage.workspace import materialize, write_and_reread
 
 # One tile would link a set only to its neighbours there; the second ties the tiles together.
@@ -31,18 +32,19 @@ TRIAL_TILES = 2
 def linked_components(sets: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """``set_id`` and ``component``, the id of one of its sets, for every set with a partner."""
     members, sizes = measured_groups(sets, groups)
+    tasks = tasks_for(sets.sparkSession, members.count())
     clusters = members.limit(0).select("set_id", F.col("set_id").alias("cluster"))
     unfinished = sizes.withColumn("last_blocks", F.lit(None).cast("long"))
     blocks = F.col("blocks")
     halved = F.coalesce(2 * blocks <= F.col("last_blocks"), F.lit(True))
 
     for trial in itertools.count():
-        plans = block_plans(unfinished, members, clusters)
+        plans = block_plans(unfinished, members, clusters).coalesce(tasks)
         plans = materialize(plans.withColumn("on_trial", halved & (blocks > TRIAL_TILES)))
         seats = F.when(F.col("on_trial"), _random_tiles(trial)).otherwise(every_tile())
         # No link is counted, so a pair need not be left to the first group that holds it.
         placed = placed_sets(sets, members, clusters, plans).withColumn("groups", F.array("group"))
-        clusters = _merged(clusters, compare(placed, seats, threshold))
+        clusters = _merged(clusters, compare(placed, seats, threshold), tasks)
         unfinished = plans.where("on_trial").select(*sizes.columns, blocks.alias("last_blocks"))
         if unfinished.isEmpty():
             return clusters.withColumnRenamed("cluster", "component")
@@ -55,8 +57,9 @@ def _random_tiles(trial: int) -> Column:
     return F.array_distinct(F.array(*(tile_seat(F.pmod(draw, tiles), F.lit(0)) for draw in draws)))
 
 
-def _merged(clusters: DataFrame, links: DataFrame) -> DataFrame:
-    edges = materialize(links.select("set_id", "root").toDF("a", "b"))
+def _merged(clusters: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    # The shuffle of ``distinct`` leaves the comparisons before it all their own tasks.
+    edges = materialize(links.select("set_id", "root").toDF("a", "b").distinct().coalesce(tasks))
     if edges.isEmpty():
         return clusters
     components = connected_components(edges.union(clusters))

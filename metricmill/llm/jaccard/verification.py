@@ -13,6 +13,7 @@ from metricmill.llm.common.arrays import bounds_of, owners, runs
 from metricmill.llm.common.batches import columns, flattened, whole_groups
 from metricmill.llm.jaccard.cliques import find_cliques
 from metricmill.operators.joins import Lookup
+from metricmill.settings import tasks_for
 from metricmill.storage.workspace import materialize
 
 # A group is dealt into blocks, and a tile compares two of them. Blocks grow with the root of the
@@ -40,8 +41,10 @@ def verified_links(sets: DataFrame, groups: DataFrame, threshold: Fraction) -> D
 
 def measured_groups(sets: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The groups' members, and the ``size`` and total ``n_shingles`` of those with several."""
-    members = materialize(groups.join(sets.select("set_id", "n_shingles"), "set_id"))
-    return members, materialize(_sizes(members, "group").where("size > 1"))
+    tasks = tasks_for(sets.sparkSession, sets.count())
+    measured = groups.join(sets.select("set_id", "n_shingles"), "set_id")
+    members = materialize(measured.coalesce(tasks))
+    return members, materialize(_sizes(members, "group").where("size > 1").coalesce(tasks))
 
 
 def _sizes(members: DataFrame, *keys: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metricmill.operators.joins import Lookup
 from metricmill.operators.reshape import one_row_each
+from metricmill.settings import tasks_for
 from metricmill.storage.workspace import write_and_reread
 
 
@@ -22,15 +23,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after an arbitrary one of its nodes. Every step merges each node into the
     neighbour of the lowest rank, until no edge is left. With random ranks a step removes a constant
-    share of the nodes, so even a long chain takes a logarithmic number of steps.
+    share of the nodes, so even a long chain takes a logarithmic number of steps. A step's tasks
+    follow the edges that are left, so the many small steps at the end cost little.
     """
-    merges = []
+    spark, merges = edges.sparkSession, []
+    tasks = tasks_for(spark, edges.count())
     for step in itertools.count():
-        merge = Lookup(_merge_targets(edges, step), ["node"])
+        merge = Lookup(_merge_targets(edges, step).coalesce(tasks), ["node"])
         merges.append(merge.table)
-        edges = write_and_reread(_contract(edges, merge), "edges")
-        if edges.isEmpty():
+        edges = write_and_reread(_contract(edges, merge).coalesce(tasks), "edges")
+        n_edges = edges.count()
+        if not n_edges:
             break
+        tasks = tasks_for(spark, n_edges)
+        edges = edges.coalesce(tasks)
 
     components = merges.pop().withColumnRenamed("target", "component")
     for merged in reversed(merges):

@@ -147,6 +147,25 @@ def test_a_loose_crowd_travels_to_a_few_tiles_per_text(spark, tile_rows):
     assert sum(tile_rows) < 3.5 * size
 
 
+def test_few_steps_over_a_small_chain_start_a_task_per_shuffle_partition(spark, configure):
+    partitions = 23
+    configure(
+        {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    texts = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in range(0, 120, 4)]
+    tracker = spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup(), default=-1)
+    found = near_duplicate_components(documents(spark, enumerate(texts)), 3, 0.9).collect()
+    assert sorted(map(tuple, found)) == with_group_sizes(brute_force(texts, 3, 0.9))
+
+    jobs = (tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup() if job > last_job)
+    stages = filter(None, map(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}))
+    assert 0 < sum(stage.numCompletedTasks >= partitions for stage in stages) <= 25
+
+
 def test_a_clique_takes_the_sets_within_half_the_allowance_of_the_centre(spark):
     centre = list(range(100))
     tokens = [centre, centre[10:], centre[:-11], [*centre, *range(200, 212)], list(range(113))]
