@@ -9,6 +9,7 @@ from metricmill.operators.reshape import literal_rows, stack
 from metricmill.plans.events import both_logs
 from metricmill.plans.mart.jobs import missed_nightly_run
 from metricmill.plans.reports import REPORT_HOUR
+from metricmill.settings import tasks_for
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -42,8 +43,12 @@ def distinct_events(log: DataFrame) -> DataFrame:
     """One row per event, with its number of ``copies`` and ``first_loaded_at``.
 
     Events have no id, so rows that differ in nothing but ``loaded_at`` are the same event.
+
+    Few rows are repeats, so merging them before the shuffle would make each task hold all that it
+    reads. They are counted and shuffled first instead, to as many tasks as their number needs.
     """
-    events = log.groupBy(*(name for name in log.columns if name != "loaded_at"))
+    keys = [name for name in log.columns if name != "loaded_at"]
+    events = log.repartition(tasks_for(log.sparkSession, log.count()), *keys).groupBy(*keys)
     return events.agg(F.count("*").alias("copies"), F.min("loaded_at").alias("first_loaded_at"))
 
 

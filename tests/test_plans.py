@@ -4,11 +4,14 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricmill import Period
 from metricmill.catalog import ready_made_queries
 from metricmill.periods import within
+from metricmill.plans.logs.audits import distinct_events
 from metricmill.plans.logs.load import store_logs
+from metricmill.settings import ROWS_PER_TASK
 from metricmill.sources.tables import read_feed
 from tests.tables import event, logs
 
@@ -81,6 +84,24 @@ def test_the_scorecard_takes_the_feed_from_its_stored_user_days(final_plan):
     assert not scans(plan, "feed_actions") and len(scans(plan, "message_actions")) == 1
 
 
+def test_no_task_holds_more_events_as_the_log_grows(spark, configure, capsys):
+    configure({ROWS_PER_TASK.key: 500, "spark.sql.shuffle.partitions": 2})
+    for size in (2000, 8000):
+        log = spark.range(size + 10).select(
+            (F.col("id") % 2).alias("user_id"),
+            F.timestamp_seconds(F.col("id") % size).alias("time"),
+            F.timestamp_seconds("id").alias("loaded_at"),
+        )
+        events = distinct_events(log)
+        per_task = events.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("copies"))
+        _, held, copies = zip(*per_task.collect())
+        assert (sum(held), sum(copies)) == (size, size + 10)
+        assert max(held) < 600
+
+    events.explain()
+    assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
 def test_a_period_prunes_the_folders_of_the_store(spark, output, capsys):
     store_logs(*logs(spark, [event(1, "2023-03-01"), event(1, "2023-03-02")]), output)
     day = within(read_feed(spark, output), Period(date(2023, 3, 2), date(2023, 3, 2)))
