@@ -26,6 +26,9 @@ BROADCAST_BYTES = Limit("spark.metricmill.broadcastBytes", 64 * 1024 * 1024)
 # The number of rows beyond which one key's work is split over several tasks.
 ROWS_PER_TASK = Limit("spark.metricmill.rowsPerTask", 1_000_000)
 
+# The entries of expiring state that one batch of a replay should bring to a task at most.
+STATE_PER_TASK = Limit("spark.metricmill.statePerTask", 1_000_000)
+
 # Below this many rows per task, starting a task of an iterative fit costs more than running it.
 MIN_ROWS_PER_TASK = 20_000
 

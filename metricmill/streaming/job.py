@@ -68,6 +68,9 @@ class StreamingJob(ABC):
     # Whether the result depends on the files landing in order of ``loaded_at``.
     needs_arrival_order: ClassVar[bool] = False
 
+    # The most entries that a row adds to state that expires; 0 for a job without such state.
+    expiring_entries: int = 0
+
     # Whether an aggregation passes on a group at every ``update``, or once it expires (``append``).
     output_mode: ClassVar[str] = "update"
 

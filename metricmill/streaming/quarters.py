@@ -49,6 +49,7 @@ class QuarterStream(StreamingJob):
 
     columns = ("user_id", "receiver_id", "time", "action", "loaded_at")
     needs_arrival_order = True
+    expiring_entries = 1
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)

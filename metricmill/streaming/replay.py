@@ -4,17 +4,22 @@ Spark's file stream takes whole files in the order in which they appear. So the
 logs are copied once into spans of ``loaded_at``, and these are let into a landing folder one after
 another. However the stored files are cut or ordered, the job sees bounded batches in order of
 arrival. What has landed and the job's checkpoint together say where a stopped replay goes on.
+
+State expires only between batches, so a batch holds the entries of all its rows at once. For a job
+with such state a longer log therefore makes more batches, not larger ones.
 """
 
 import math
 import uuid
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import total
+from metricmill.functions.times import HOUR, slot_number
 from metricmill.operators.reshape import stack_labelled
+from metricmill.settings import STATE_PER_TASK, tasks_for
 from metricmill.sources.schemas import LOG_TABLES
 from metricmill.sources.tables import log_columns_ddl, read_table
 from metricmill.storage import files
@@ -61,7 +66,10 @@ def _earlier_copy(job: StreamingJob) -> str | None:
 
 
 def _copy_in_spans(job: StreamingJob, data_dir: str, bytes_per_batch: int) -> str:
-    """Spans of about equally many rows, one for each ``bytes_per_batch`` of the logs' files."""
+    """Spans of about equally many rows, one for each ``bytes_per_batch`` of the logs' files.
+
+    There are more if the job's state needs that. A span lies in files that each suit one task.
+    """
     spark, tables = job.spark, {log: LOG_TABLES[log] for log in job.logs}
     paths = [table.path(data_dir) for table in tables.values()]
     listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
@@ -70,7 +78,13 @@ def _copy_in_spans(job: StreamingJob, data_dir: str, bytes_per_batch: int) -> st
 
     logs = {log: read_table(spark, data_dir, table) for log, table in tables.items()}
     arrival = F.coalesce(F.unix_micros("loaded_at"), F.lit(0)).cast("double").alias("arrival")
-    rows = stack_labelled("log", logs).select(*job.columns, "log", arrival)
+    # A user's rows of one hour are written together, so the task that reads them can merge them.
+    visit = F.hash("user_id", slot_number("loaded_at", HOUR)).alias("visit")
+    rows = stack_labelled("log", logs).select(*job.columns, "log", arrival, visit)
+    n_rows = rows.count()
+    task_rows = math.ceil(STATE_PER_TASK.get(spark) / max(1, job.expiring_entries))
+    if job.expiring_entries:
+        spans = max(spans, math.ceil(n_rows / (task_rows * _state_tasks(spark))))
     shares = [number / spans for number in range(1, spans)]
     cuts = rows.agg(F.percentile_approx("arrival", shares, 10 * spans)).first()[0] or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
@@ -78,6 +92,16 @@ def _copy_in_spans(job: StreamingJob, data_dir: str, bytes_per_batch: int) -> st
 
     copy = f"{job.output}/copies/{uuid.uuid4().hex}"
     numbered = placed.withColumn("span", F.col("span").cast("int")).drop("arrival")
-    numbered.hint("rebalance", "span").write.parquet(copy, partitionBy="span")
+    writers = math.ceil(tasks_for(spark, n_rows) / spans)
+    writer = F.col("span") * writers + F.pmod("visit", writers)
+    dealt = numbered.repartitionById(spans * writers, writer).drop("visit")
+    dealt.write.option("maxRecordsPerFile", task_rows).parquet(copy, partitionBy="span")
     files.make_folder(spark, f"{copy}/{COMPLETE}")
     return copy
+
+
+def _state_tasks(spark: SparkSession) -> int:
+    """The tasks that share a batch's state. Partitions beyond the cores bring no more memory."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    return min(int(partitions), cores) if partitions.isdigit() else cores

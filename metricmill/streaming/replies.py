@@ -6,6 +6,7 @@ it. When no arrival can add to these any more, they leave the state together, an
 over each conversation finds the answers.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,6 +52,7 @@ class ReplyStream(StreamingJob):
     ) -> None:
         super().__init__(spark, output)
         self.within, self.max_skew = (int(span.total_seconds()) for span in (within, max_skew))
+        self.expiring_entries = 1 + math.ceil(self.within / QUARTER_HOUR)
         self.quarters = UpsertTable(spark, f"{output}/replies", REPLY_SCHEMA, ["ts"])
 
     def transform(self, events: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Backtests read through Spark alone, cut large files into batches, and resume after a stop."""
 
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from metricmill import commands
 from metricmill.plans.logs.sql import EVENT_LOG_LOAD
+from metricmill.sources.schemas import FEED, MESSAGES
 from metricmill.storage import files
 from metricmill.streaming import sql
 from metricmill.streaming.audience import UserLifespanStream
@@ -14,6 +17,7 @@ from metricmill.streaming.monitoring import MetricsStream
 from metricmill.streaming.replay import replay
 from metricmill.streaming.replies import ReplyStream
 from tests.compare import assert_matches_sql, stored_rows
+from tests.tables import at, message, write_part
 
 
 def test_one_unordered_file_becomes_even_batches_in_order_of_arrival(spark, awkward_dir, output):
@@ -23,6 +27,31 @@ def test_one_unordered_file_becomes_even_batches_in_order_of_arrival(spark, awkw
     assert max(map(len, spans)) < 1.5 * min(map(len, spans))
 
 
+@pytest.mark.parametrize(
+    ("kind", "entries", "expected"),
+    [
+        pytest.param(ReplyStream, 150, sql.STREAM_REPLY_MONITOR, id="replies"),
+        pytest.param(MetricsStream, 30, sql.STREAM_METRICS_15M, id="metrics"),
+    ],
+)
+def test_batches_and_their_files_hold_only_the_rows_that_the_state_has_room_for(
+    spark, tmp_path, output, configure, kind, entries, expected
+):
+    configure({"spark.metricmill.statePerTask": entries, "spark.sql.shuffle.partitions": 2})
+    noon = at("2023-03-01 12:00")
+    chat = [message(n % 3 + 1, 2 - n % 2, noon + timedelta(minutes=7 * n)) for n in range(230)]
+    write_part(tmp_path, MESSAGES, chat)
+    write_part(tmp_path, FEED, [])
+    assert_matches_sql(replay(kind(spark, output), str(tmp_path)), expected, str(tmp_path))
+
+    spans = [
+        [pq.read_metadata(file).num_rows for file in span.glob("[!.]*.parquet")]
+        for span in Path(output, "landing").iterdir()
+    ]
+    assert sum(map(sum, spans)) == len(chat)
+    assert max(map(sum, spans)) <= 70 and max(map(max, spans)) <= 30
+
+
 def test_a_replay_resumes_wherever_it_was_stopped(spark, awkward_dir, output, monkeypatch):
     def stop_after(owner, name, calls):
         original, made = getattr(owner, name), []
