@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark is configured for (HDFS, object store, local)."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +42,13 @@ def data_files(spark: SparkSession, path: str) -> set[str]:
     return {name for name in list_names(spark, path) if not name.startswith(("_", "."))}
 
 
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """The lines of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode().splitlines()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new path, which must be free, on the same file system."""
     file_system, location = _locate(spark, source)

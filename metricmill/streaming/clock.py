@@ -4,10 +4,13 @@ A watermark on ``time`` could be dragged ahead by one fast device, and all other
 late. Here ``loaded_at`` moves the watermark, and each piece of state names its own deadline.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions.times import DAY
+from metricmill.storage import files
 
 # A watermark starts at 1970 and drops whatever is due by then, so the clock runs 2,000 years fast.
 HEAD_START_SECONDS = 730_485 * DAY
@@ -28,3 +31,12 @@ def expiring(events: DataFrame, deadline: Column) -> DataFrame:
     # Spark holds the watermark against whichever column carries this mark, as windows do.
     mark = clocked.schema["_clock"].metadata
     return clocked.select(*events.columns, on_the_clock(deadline).alias("expires", metadata=mark))
+
+
+def expired_until(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """The latest deadline, in epoch seconds, whose groups leave the state by the end of a batch.
+
+    Spark records a batch's watermark in its offset log before running it, and reuses it on a retry.
+    """
+    _version, metadata, *_ = files.read_lines(spark, f"{checkpoint}/offsets/{batch_id}")
+    return json.loads(metadata)["batchWatermarkMs"] // 1000 - HEAD_START_SECONDS

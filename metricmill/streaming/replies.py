@@ -4,6 +4,9 @@ Joining the stream with itself would pair every message with every later one of
 Instead, the state gathers for each quarter hour its messages and each pair's first message after
 it. When no arrival can add to these any more, they leave the state together, and one ordered pass
 over each conversation finds the answers.
+
+Quarters that close in the same batch hold each other's answers. One pass therefore covers a stretch
+of them, and needs the messages after its last quarter only.
 """
 
 import math
@@ -13,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricmill.functions.actions import MESSAGE_LOG
-from metricmill.functions.times import QUARTER_HOUR, slot_number, slot_start
+from metricmill.functions.times import QUARTER_HOUR, quarter_start, slot_number
 from metricmill.storage import files
 from metricmill.storage.tables import UpsertTable
-from metricmill.streaming.clock import expiring
+from metricmill.streaming.clock import expired_until, expiring
 from metricmill.streaming.job import FINAL_BATCH, StreamingJob
 
 ONE_HOUR = timedelta(hours=1)
@@ -27,6 +30,9 @@ REPLY_SCHEMA = "ts timestamp, messages bigint, answered bigint, mean_wait_second
 # Times are in microseconds. ``own_time`` is null for a message of a later quarter than ``slot``.
 HELD_KEY = ("expires", "slot", "user_id", "receiver_id", "own_time")
 
+# Longer stretches shuffle fewer messages twice; shorter ones spread a busy chat over more tasks.
+QUARTERS_PER_STRETCH = 16
+
 
 class ReplyStream(StreamingJob):
     """Appends each quarter hour's ``messages``, those ``answered`` and their mean wait, once.
@@ -68,16 +74,18 @@ class ReplyStream(StreamingJob):
         return expiring(copies, deadline).groupBy(*HELD_KEY).agg(F.min(sent).alias("sent"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        pair = F.least("user_id", "receiver_id"), F.greatest("user_id", "receiver_id")
-        latest_first = Window.partitionBy("slot", *pair).orderBy(F.desc("sent"))
+        chat = ("stretch", "low_id", "high_id")
+        # Shuffling first keeps the window's working columns out of the shuffle.
+        messages = self._in_stretches(batch, batch_id).repartition(*chat)
+        latest_first = Window.partitionBy(*chat).orderBy(F.desc("sent"))
         later = latest_first.rangeBetween(Window.unboundedPreceding, -1)
-        goes_up = F.col("user_id") < F.col("receiver_id")
+        goes_up = F.col("goes_up")
         up, down = (F.min(F.when(way, F.col("sent"))).over(later) for way in (goes_up, ~goes_up))
-        waits = batch.withColumn("wait", F.when(goes_up, down).otherwise(up) - F.col("sent"))
+        waits = messages.withColumn("wait", F.when(goes_up, down).otherwise(up) - F.col("sent"))
         wait = F.when(F.col("wait") <= self.within * MICROS, F.col("wait"))
         quarters = (
-            waits.where("own_time IS NOT NULL")
-            .groupBy(slot_start("slot").alias("ts"))
+            waits.where("is_own")
+            .groupBy(quarter_start(F.timestamp_micros("sent")).alias("ts"))
             .agg(
                 F.count("*").alias("messages"),
                 F.count(wait).alias("answered"),
@@ -93,3 +101,20 @@ class ReplyStream(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.quarters.read()
+
+    def _in_stretches(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each stretch's own messages, and each pair's first ones after its last closed quarter."""
+        slot, is_own = F.col("slot"), F.isnotnull("own_time")
+        is_last = (slot + 1) % QUARTERS_PER_STRETCH == 0
+        if batch_id != FINAL_BATCH:
+            now = expired_until(self.spark, self.checkpoint, batch_id)
+            first_open = (now - self.within - self.max_skew) // QUARTER_HOUR
+            is_last |= slot + 1 >= first_open
+        return batch.where(is_own | is_last).select(
+            F.least("user_id", "receiver_id").alias("low_id"),
+            F.greatest("user_id", "receiver_id").alias("high_id"),
+            "sent",
+            F.floor(slot / QUARTERS_PER_STRETCH).alias("stretch"),
+            (F.col("user_id") < F.col("receiver_id")).alias("goes_up"),
+            is_own.alias("is_own"),
+        )

@@ -1,15 +1,18 @@
 """Streams forget what can no longer change a result, and only that."""
 
+import random
 from datetime import timedelta
 
 import pytest
 
 from metricmill.sources.schemas import FEED, MESSAGES
+from metricmill.storage.tables import UpsertTable
 from metricmill.streaming import sql
 from metricmill.streaming.monitoring import AlertStream, MetricsStream
 from metricmill.streaming.outages import OutageStream
 from metricmill.streaming.replies import ReplyStream
 from tests.compare import assert_matches_sql, rows_of, stored_rows
+from tests.counters import run_and_count
 from tests.tables import at, event, message, write_part
 
 NOON = at("2023-03-01 12:00")
@@ -127,3 +130,41 @@ def test_what_counts_as_a_message_and_as_its_answer(spark, output, deliver):
     deliver(job, MESSAGES, counted + delivered_again + unaddressed + skewed)
     job.finish()
     assert replies(job) == {"12:00": (7, 2, 90.5), "13:00": (1, 0, None)}
+
+
+def test_quarters_that_close_together_shuffle_a_message_about_once(
+    spark, output, deliver, monkeypatch
+):
+    shuffled = []
+
+    def count_instead(table, rows, batch_id):
+        shuffled.append(run_and_count(rows, "shuffleRecordsWritten"))
+
+    monkeypatch.setattr(UpsertTable, "upsert", count_instead)
+    # Made-up messages, each between two other users.
+    sent = [message(n, n + 1, minute(n / 4)) for n in range(1, 4000)]
+    job = ReplyStream(spark, output)
+    deliver(job, MESSAGES, sent)
+    job.finish()
+    assert len(sent) <= sum(shuffled) < 1.5 * len(sent)
+
+
+@pytest.mark.parametrize("idle_batches", [True, False])
+def test_answers_are_found_across_stretches_and_batches(
+    spark, tmp_path, output, deliver, configure, idle_batches
+):
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": idle_batches})
+    # Made-up chats on both sides of the epoch, with odd receivers, skewed clocks and repeats.
+    rng, eve, rows = random.Random(5), at("1969-12-31 12:00"), []
+    for _ in range(900):
+        sent = eve + timedelta(minutes=rng.randrange(24 * 60))
+        loaded = sent + timedelta(minutes=rng.choice([-61, -60, 0, 0, 20, 60, 61]))
+        receiver = rng.choice([None, 0, 1, 2, 3, 4])
+        rows += [message(rng.randint(1, 4), receiver, sent, loaded_at=loaded)] * rng.randint(1, 2)
+    rows.sort(key=lambda row: row["loaded_at"])
+
+    job = ReplyStream(spark, output)
+    for first in range(0, len(rows), 300):
+        deliver(job, MESSAGES, rows[first : first + 300])
+    job.finish()
+    assert_matches_sql(job.result(), sql.STREAM_REPLY_MONITOR, str(tmp_path))
