@@ -1,6 +1,9 @@
 """What is in the logs: column profiles, repeated deliveries and late arrivals."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.numeric import total
@@ -13,6 +16,15 @@ from metricmill.settings import tasks_for
 
 MICROS_PER_SECOND = 1_000_000
 
+# Busy accounts are found by counting rows in this many buckets of users, however large the log is.
+USER_BUCKETS = 10_000
+
+# A bucket is busy if it exceeds the average one by this share of a task's rows.
+BUSY_SHARE = 0.02
+
+# Whole users fill tasks less evenly than single events do, so they get this many times the tasks.
+HEADROOM = 1.25
+
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: its type, the row count, and its non-null and exact distinct counts.
@@ -48,8 +60,32 @@ def distinct_events(log: DataFrame) -> DataFrame:
     reads. They are counted and shuffled first instead, to as many tasks as their number needs.
     """
     keys = [name for name in log.columns if name != "loaded_at"]
-    events = log.repartition(tasks_for(log.sparkSession, log.count()), *keys).groupBy(*keys)
-    return events.agg(F.count("*").alias("copies"), F.min("loaded_at").alias("first_loaded_at"))
+    tasks, task = _tasks_by_user(log, keys)
+    # With the times in front, the values that a user repeats lie side by side in the shuffle.
+    times = ("time", "loaded_at")
+    return (
+        log.select(*times, *log.drop(*times).columns)
+        .repartitionById(tasks, task)
+        .groupBy(*keys, task.alias("_task"))
+        .agg(F.count("*").alias("copies"), F.min("loaded_at").alias("first_loaded_at"))
+        .drop("_task")
+    )
+
+
+def _tasks_by_user(log: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """How many tasks the log needs, and each row's task, which is the same for equal ``keys``.
+
+    A user's rows repeat most of their values, so they compress well if they travel together. Only
+    the rows of busy accounts are spread event by event.
+    """
+    bucket = F.pmod(F.hash("user_id"), USER_BUCKETS)
+    sizes = dict(log.groupBy(bucket).count().collect())
+    rows = sum(sizes.values())
+    tasks = math.ceil(HEADROOM * tasks_for(log.sparkSession, rows))
+    limit = rows / USER_BUCKETS + BUSY_SHARE * rows / tasks
+    is_busy = bucket.isin([number for number, size in sizes.items() if size > limit])
+    spread = F.when(is_busy, F.hash(*keys)).otherwise(F.xxhash64("user_id"))
+    return tasks, F.pmod(spread, tasks).cast("int")
 
 
 def late_arrivals(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """The shape of the physical plans, which decides whether they hold at scale."""
 
+import random
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,13 @@ from metricmill.catalog import ready_made_queries
 from metricmill.periods import within
 from metricmill.plans.logs.audits import distinct_events
 from metricmill.plans.logs.load import store_logs
+from metricmill.plans.logs.sql import FEED_DISTINCT_EVENTS
 from metricmill.settings import ROWS_PER_TASK
+from metricmill.sources.schemas import FEED
 from metricmill.sources.tables import read_feed
-from tests.tables import event, logs
+from tests.compare import assert_matches_sql
+from tests.counters import run_and_count
+from tests.tables import at, event, frame, logs, write_part
 
 QUERIES = ready_made_queries()
 
@@ -102,6 +107,39 @@ def test_no_task_holds_more_events_as_the_log_grows(spark, configure, capsys):
     assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange")[2]
 
 
+def test_events_are_shuffled_once_and_in_fewer_bytes_than_if_scattered(spark, configure):
+    configure({ROWS_PER_TASK.key: 5000})
+    # Made-up visits of eight events each.
+    rng, start, rows = random.Random(1), at("2023-03-01"), []
+    for user in range(5000):
+        traits = {"age": rng.randrange(90), "exp_group": rng.randrange(5)}
+        traits |= {name: f"{name} {rng.randrange(9)}" for name in ("os", "source", "country")}
+        rows += [event(user, start + timedelta(seconds=9 * user + n), **traits) for n in range(8)]
+    log = frame(spark, FEED, rows)
+
+    assert run_and_count(distinct_events(log), "shuffleRecordsWritten") == len(rows)
+    scattered = run_and_count(log.repartition(10, *log.columns), "shuffleBytesWritten")
+    assert run_and_count(distinct_events(log), "shuffleBytesWritten") < 0.7 * scattered
+
+
+@pytest.mark.parametrize("size", [0, 6000])
+def test_busy_accounts_are_spread_and_odd_events_still_merge(spark, tmp_path, configure, size):
+    configure({ROWS_PER_TASK.key: 500})
+    # Made-up rows: a quarter have no user, a quarter share one, and all are delivered twice.
+    rng, start, rows = random.Random(2), at("2023-03-01"), []
+    for number in range(size // 2):
+        user = rng.choice([None, -1, rng.randrange(900), rng.randrange(900)])
+        time = start + timedelta(microseconds=number) if number % 50 else None
+        row = event(user, time, rng.choice([None, "", "view", "View"]))
+        rows += [row, row | {"loaded_at": start + timedelta(days=rng.choice([-1, 1]))}]
+    write_part(tmp_path, FEED, rows)
+
+    events = distinct_events(read_feed(spark, str(tmp_path)))
+    assert_matches_sql(events, FEED_DISTINCT_EVENTS, str(tmp_path))
+    per_task = events.groupBy(F.spark_partition_id()).agg(F.sum("copies")).collect()
+    assert all(received < 600 for _, received in per_task)
+
+
 def test_a_period_prunes_the_folders_of_the_store(spark, output, capsys):
     store_logs(*logs(spark, [event(1, "2023-03-01"), event(1, "2023-03-02")]), output)
     day = within(read_feed(spark, output), Period(date(2023, 3, 2), date(2023, 3, 2)))
