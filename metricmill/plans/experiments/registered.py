Work out the schedule once in stream_experiment_monitor

Symptom: stream_experiment_monitor ran the same stages over the experiments table in every batch.
Evidence: Each batch scanned that table three times and rebuilt the same lookup of arms by date: 9 of the run's 24 file-scanning stages.
Fix: Keep the dates and the lookup in a Schedule that batches share, renewed at each start and hourly. Tests of touched experiments need no registry rows. Open-ended experiments are still cut to each batch's dates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 772 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.72 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3356 -> 2385 s, shuffle 11.34 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 17.90 -> 10.26 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 912 -> 692 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.69 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricmill.functions.actions import count_likes, count_views
@@ -39,25 +41,56 @@ EARLIER_CTR = Ratio("earlier_likes", "earlier_views")
 LONGEST_PLANNED_DAYS = 1000
 
 
+class Schedule:
+    """When the experiments run, worked out once for any number of parts of the feed."""
+
+    def __init__(self, experiments: DataFrame, span: Period | None) -> None:
+        self.experiments, self.span = experiments, span
+        self.is_open_ended = bool(span) and (span.last - span.first).days > LONGEST_PLANNED_DAYS
+
+    @classmethod
+    def of(cls, experiments: DataFrame) -> Self:
+        """The schedule whose ``span`` is just the experiments' own dates."""
+        return cls(experiments, _span(experiments))
+
+    def arm_days(self, feed_days: DataFrame) -> Lookup:
+        """The arms by ``exp_group`` and ``date``. Open-ended ones are first cut to the log."""
+        if not self.is_open_ended:
+            return self._planned_days
+        start, end = map(F.unix_date, PERIOD_COLUMNS)
+        first, last = feed_days.agg(*(F.unix_date(of("date")) for of in (F.min, F.max))).first()
+        return self._days(F.greatest(start, F.lit(first or 0)), F.least(end, F.lit(last or 0)))
+
+    @cached_property
+    def _planned_days(self) -> Lookup:
+        return self._days(*map(F.unix_date, PERIOD_COLUMNS))
+
+    def _days(self, start: Column, end: Column) -> Lookup:
+        dates = F.explode(F.transform(F.sequence(start, end), lambda n: F.date_from_unix_date(n)))
+        arm_days = experiment_arms(self.experiments).where(start <= end).withColumn("date", dates)
+        return Lookup(arm_days, ["exp_group", "date"])
+
+
 def experiment_arms(experiments: DataFrame) -> DataFrame:
     """Two rows per experiment, one for each ``arm`` with its ``exp_group``."""
     arms = one_row_each(*({"arm": F.lit(arm), "exp_group": f"{arm}_group"} for arm in ARMS))
     return experiments.select("experiment_id", *PERIOD_COLUMNS, arms)
 
 
-def experiment_units(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+def experiment_units(feed: DataFrame, experiments: DataFrame | Schedule) -> DataFrame:
     """Likes, views and CTR per experiment, arm and user.
 
-    A row counts in every experiment whose arm and dates it fits.
+    A row counts in every experiment whose arm and dates it fits. To take the feed in batches, pass
+    the same ``Schedule`` with each.
     """
-    span = _span(experiments)
-    return with_ctr(_units_of(_feed_days(feed, span), experiments, span).drop(*PERIOD_COLUMNS))
+    schedule = experiments if isinstance(experiments, Schedule) else Schedule.of(experiments)
+    return with_ctr(_units_of(_feed_days(feed, schedule.span), schedule).drop(*PERIOD_COLUMNS))
 
 
 def unit_days(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """The likes and views of each of the ``experiment_units`` on each ``date`` with rows."""
     span = _span(experiments)
-    days = _enrolled(_feed_days(feed, span), experiments, span)
+    days = _enrolled(_feed_days(feed, span), Schedule(experiments, span))
     return days.select(*UNIT_KEY, "date", *CTR.counters)
 
 
@@ -70,7 +103,7 @@ def units_with_history(feed: DataFrame, experiments: DataFrame, days: int) -> Da
     )
     is_before = F.datediff("start_date", "date").between(1, days)
     return (
-        _units_of(feed_days, experiments, span)
+        _units_of(feed_days, Schedule(experiments, span))
         .join(earlier.hint("merge"), "user_id")
         .groupBy(*UNIT_KEY, *CTR.counters)
         .agg(*(total(name, is_before).alias(name) for name in EARLIER_CTR.counters))
@@ -86,7 +119,7 @@ def units_before_and_during(
     phases = (experiments.withColumns({"start_date": first_day, "end_date": eve}), experiments)
     span = _span(stack(*phases))
     feed_days = materialize(_feed_days(feed, span))
-    units = (_units_of(feed_days, phase, span) for phase in phases)
+    units = (_units_of(feed_days, Schedule(phase, span)) for phase in phases)
     return tuple(with_ctr(own.drop(*PERIOD_COLUMNS)) for own in units)
 
 
@@ -95,22 +128,13 @@ def _feed_days(feed: DataFrame, period: Period | None) -> DataFrame:
     return days.agg(count_likes(), count_views())
 
 
-def _enrolled(feed_days: DataFrame, experiments: DataFrame, span: Period | None) -> DataFrame:
-    """Each user's day once for every experiment that ran on its arm that day.
-
-    The experiments are listed by date for the join, so open-ended ones are first cut to the log.
-    """
-    start, end = map(F.unix_date, PERIOD_COLUMNS)
-    if span and (span.last - span.first).days > LONGEST_PLANNED_DAYS:
-        first, last = feed_days.agg(*(F.unix_date(of("date")) for of in (F.min, F.max))).first()
-        start, end = F.greatest(start, F.lit(first or 0)), F.least(end, F.lit(last or 0))
-    dates = F.explode(F.transform(F.sequence(start, end), lambda day: F.date_from_unix_date(day)))
-    arm_days = experiment_arms(experiments).where(start <= end).withColumn("date", dates)
-    return Lookup(arm_days, ["exp_group", "date"]).attach_to(feed_days)
+def _enrolled(feed_days: DataFrame, schedule: Schedule) -> DataFrame:
+    """Each user's day once for every experiment that ran on its arm that day."""
+    return schedule.arm_days(feed_days).attach_to(feed_days)
 
 
-def _units_of(feed_days: DataFrame, experiments: DataFrame, span: Period | None) -> DataFrame:
-    during = _enrolled(feed_days, experiments, span)
+def _units_of(feed_days: DataFrame, schedule: Schedule) -> DataFrame:
+    during = _enrolled(feed_days, schedule)
     return during.groupBy(*UNIT_KEY, "exp_group", *PERIOD_COLUMNS).agg(*sums(*CTR.counters))
 
 
@@ -183,7 +207,7 @@ def scorecard(feed: DataFrame, messages: DataFrame, experiments: DataFrame) -> D
     day, start, end = F.col("date"), F.col("start_date"), F.col("end_date")
     came_back = F.col("in_feed") & F.datediff(day, end).between(1, RETURN_DAYS)
     outcomes = (
-        _units_of(feed_days, experiments, observed)
+        _units_of(feed_days, Schedule(experiments, observed))
         .join(user_days.hint("merge"), "user_id")
         .groupBy(*UNIT_KEY, *CTR.counters)
         .agg(

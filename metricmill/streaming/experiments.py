@@ -1,16 +1,18 @@
 """Follow all registered experiments while they run."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricmill.functions.actions import FEED_LOG
 from metricmill.functions.numeric import sums
 from metricmill.operators.reshape import stack
-from metricmill.plans.experiments.registered import UNIT_KEY, ctr_tests, experiment_units
+from metricmill.plans.experiments.registered import UNIT_KEY, Schedule, ctr_tests, experiment_units
 from metricmill.plans.experiments.units import CTR, with_ctr
 from metricmill.storage.tables import UpsertTable
 from metricmill.storage.workspace import cached, materialize
-from metricmill.streaming.job import StreamingJob
+from metricmill.streaming.job import BYTES_PER_BATCH, RunningJob, StreamingJob
 
 UNIT_SCHEMA = (
     "experiment_id bigint, arm string, user_id bigint, exp_group int, likes bigint, views bigint, "
@@ -21,6 +23,9 @@ TEST_SCHEMA = (
     "mean_treatment double, t_stat double, p_value double"
 )
 
+# The schedule lies in the shared folder, whose files may expire, so it is renewed this often.
+SCHEDULE_SECONDS = 3600
+
 
 class ExperimentStream(StreamingJob):
     """Stored per-user counters, and Welch's test of CTR for each experiment that a batch touches.
@@ -37,10 +42,19 @@ class ExperimentStream(StreamingJob):
         self.experiments = experiments
         self.units = UpsertTable(spark, f"{output}/units", UNIT_SCHEMA, UNIT_KEY)
         self.tests = UpsertTable(spark, f"{output}/tests", TEST_SCHEMA, ["experiment_id"])
+        self._schedule: Schedule | None = None
+        self._scheduled_at = 0.0
+
+    def start(
+        self, data_dir: str, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+    ) -> RunningJob:
+        self._schedule = None
+        return super().start(data_dir, every, bytes_per_batch)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        schedule = self._current_schedule()
         with cached(batch):
-            added = materialize(experiment_units(batch, self.experiments))
+            added = materialize(experiment_units(batch, schedule))
         # No more ids than there are registered experiments; as a filter they reach the scan.
         ids = [row[0] for row in added.select("experiment_id").distinct().collect()]
         is_touched = F.col("experiment_id").isin(ids)
@@ -52,9 +66,16 @@ class ExperimentStream(StreamingJob):
             .transform(with_ctr)
         )
         self.units.upsert(units.where("changed").drop("changed"), batch_id)
-        self.tests.upsert(ctr_tests(units, self.experiments.where(is_touched)), batch_id)
+        # Every touched experiment has units, so none needs a row from the registry.
+        self.tests.upsert(ctr_tests(units, self.experiments.limit(0)), batch_id)
 
     def result(self) -> DataFrame:
         tested = self.tests.read()
         untouched = self.experiments.join(tested, "experiment_id", "left_anti")
         return stack(tested, ctr_tests(self.units.read(before_batch=0), untouched))
+
+    def _current_schedule(self) -> Schedule:
+        now = time.monotonic()
+        if self._schedule is None or now - self._scheduled_at >= SCHEDULE_SECONDS:
+            self._schedule, self._scheduled_at = Schedule.of(self.experiments), now
+        return self._schedule
