Stop caching batches that stream_experiment_monitor reads once

Symptom: stream_experiment_monitor copied every raw batch into the executors' cache before counting it.
Evidence: Three stages did nothing but fill that cache, at about 3 CPU seconds each, and its 142 MB were read back exactly once.
Fix: Aggregate straight from the stream's scan. A batch is cached only for open-ended experiments, which need a second pass to find its dates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 772 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.72 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3356 -> 2385 s, shuffle 11.34 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 17.90 -> 10.26 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 912 -> 692 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.69 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,6 +1,7 @@
 """Follow all registered experiments while they run."""
 
 import time
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ class ExperimentStream(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         schedule = self._current_schedule()
-        with cached(batch):
+        # Only open-ended experiments need a second pass over the batch, to find its dates.
+        with cached(batch) if schedule.is_open_ended else nullcontext():
             added = materialize(experiment_units(batch, schedule))
         # No more ids than there are registered experiments; as a filter they reach the scan.
         ids = [row[0] for row in added.select("experiment_id").distinct().collect()]

@@ -49,6 +49,23 @@ def test_later_batches_do_not_read_the_registry_again(spark, tmp_path, output, m
     assert reads.value == 4 * per_start
 
 
+@pytest.mark.parametrize(("entry", "needs_copy"), [(PLANNED, False), (OPEN_ENDED, True)])
+def test_a_batch_is_read_once_and_cached_only_if_it_is_needed_twice(
+    spark, tmp_path, output, monkeypatch, entry, needs_copy
+):
+    original, copied = experiments.experiment_units, []
+
+    def watching(batch, schedule):
+        copied.append(batch.storageLevel.useMemory)
+        return original(batch, schedule)
+
+    monkeypatch.setattr(experiments, "experiment_units", watching)
+    job = ExperimentStream(spark, output, frame(spark, EXPERIMENTS, [entry]))
+    (query,) = run(job, tmp_path, view_by(1) * 5).queries
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 5
+    assert copied == [needs_copy]
+
+
 @pytest.mark.parametrize(
     "registry",
     [
